@@ -40,6 +40,11 @@ def is_finite(*names: str) -> Column:
     return F.expr(finite_sql(*names))
 
 
+def epoch_micros_sql(time: str) -> str:
+    """SQL for a ``timestamp_ntz`` as microseconds since 1970, whatever the session's time zone."""
+    return f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000)"
+
+
 def cell_of(size: float, name: str = "cell", axes: Sequence[str] = XY) -> list[Column]:
     """The grid cell of a point, as ``<name>_x``, ``<name>_y`` and so on."""
     return [F.expr(f"floor({axis} / {double_sql(size)}) AS {name}_{axis}") for axis in axes]

@@ -48,8 +48,9 @@ def from_array_column(
 ) -> DataFrame:
     """A cloud from each row's list of (x, y, z) structs. Null entries and null coordinates become NaN."""
     others = [f"`{name}`" for name in table.columns if name not in (source, column)]
-    entries = table.selectExpr(f"{source} AS source_id", f"posexplode({column}) AS (point_index, _point)", *others)
-    points = entries.selectExpr(*POINT_KEY, *[f"coalesce(_point.{axis}, {NAN}) AS {axis}" for axis in XYZ], *others)
+    entries = table.selectExpr(f"{source} AS source_id", f"posexplode({column}) AS (_place, _point)", *others)
+    coordinates = [f"coalesce(_point.{axis}, {NAN}) AS {axis}" for axis in XYZ]
+    points = entries.selectExpr("source_id", "bigint(_place) AS point_index", *coordinates, *others)
     return with_chunks(points, points_per_chunk)
 
 
