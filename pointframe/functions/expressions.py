@@ -40,6 +40,10 @@ def is_finite(*names: str) -> Column:
     return F.expr(finite_sql(*names))
 
 
+def squared_length_sql(components: Iterable[str]) -> str:
+    return f"({' + '.join(f'({component}) * ({component})' for component in components)})"
+
+
 def epoch_micros_sql(time: str) -> str:
     """SQL for a ``timestamp_ntz`` as microseconds since 1970, whatever the session's time zone."""
     return f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)) * 1000000)"

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK, with_chunks
 from pointframe.functions.crs import Catalog, catalog_from_table, projected_only
 from pointframe.functions.expressions import is_one_of, normalised
+from pointframe.operators.polygons import HAS_USABLE_RING
 from pointframe.operators.reproject import PerRow, SystemName, reproject
 from pointframe.operators.skew import attach
 from pointframe.sources.las.headers import describe_files
@@ -42,6 +43,12 @@ def repeated_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.where("earlier_survey_id IS NOT NULL").distinct()
 
 
+def usable_areas(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The drawn areas of one kind whose ring has at least three vertices, all finite."""
+    areas = read_table(spark, data_dir, "areas")
+    return areas.where(areas["area_kind"] == kind).where(HAS_USABLE_RING)
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return catalog_from_table(read_table(spark, data_dir, "crs_defs"))
 

@@ -1,4 +1,4 @@
-"""Write a family of clouds as one partitioned table."""
+"""Write many clouds as one table, in such a way that each can be read alone."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 
 from pointframe import storage
-from pointframe.runtime import write_table
+from pointframe.runtime import materialize, write_table
 
 
 def write_per_key(rows: DataFrame, path: str, column: str, keys: Iterable[str | int]) -> DataFrame:
@@ -22,3 +22,13 @@ def write_per_key(rows: DataFrame, path: str, column: str, keys: Iterable[str |
         if f"{column}={key}" not in present:
             rows.drop(column).limit(0).write.parquet(f"{path}/{column}={quote(str(key), safe=' ')}")
     return written
+
+
+def write_clustered(rows: DataFrame, path: str, *order: str) -> DataFrame:
+    """Write a table sorted by ``order`` across its files, and return it as read back.
+
+    A filter on the leading columns then skips all other row groups by their statistics. Unlike a folder
+    per key, this suits millions of small keys and one huge key alike.
+    """
+    # Range partitioning samples its input, which would otherwise be computed twice.
+    return write_table(materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path)
