@@ -11,7 +11,7 @@ from pointframe.runtime import output_folder, write_table
 from pointframe.sources.las.copier import copy_las_files
 from pointframe.sources.las.headers import IS_READABLE, IS_SOUND, OFFSETS, SCALES, embedded_crs
 from pointframe.sources.las.layout import RETURN_NUMBERS
-from pointframe.sources.las.reader import read_points
+from pointframe.sources.las.reader import read_points, scan_blocks
 
 QUARANTINE_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp_ntz, verdict string, file_bytes binary"
 
@@ -37,6 +37,22 @@ def las_validation(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return files.selectExpr("file_id", "byte_count", "verdict", declared, "lost_count")
 
 
+def laz_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every whole LAS and LAZ delivery block by block, and report the points and bounds found in each.
+
+    A compressed file and its uncompressed twin give the same row. The ``status`` is 'read'; 'damaged' if
+    a block would not decompress; or 'no_decoder' for LAZ where the optional decoder isn't installed.
+    """
+    files = delivered_files(spark, data_dir).where("verdict IN ('readable', 'compressed')")
+    extremes = {name: f"{name[:3]}({name})" for name in BOUNDS}
+    found = scan_blocks(files).groupBy("source_id")
+    found = found.agg(*aggregates(points_read="sum(points_read)", **extremes, problem="min(problem)"))
+    declared = files.selectExpr("source_id", "file_path", "is_compressed", "point_count AS declared_count")
+    status = "CASE WHEN points_read = declared_count THEN 'read' WHEN problem IS NULL THEN 'no_decoder' ELSE 'damaged' END"
+    scanned = declared.join(found, "source_id", "left").fillna({"points_read": 0})
+    return scanned.withColumn("status", F.expr(status)).withColumnRenamed("source_id", "file_id")
+
+
 def audit_headers(files: DataFrame) -> DataFrame:
     """Each readable file's true bounds and ``return_counts``, and whether its header agrees with them."""
     returns = f"array({', '.join(f'count_if(return_number = {number})' for number in RETURN_NUMBERS)})"

@@ -1,109 +1,31 @@
-"""File-to-file jobs: read LAS, apply stages, write LAS.
+"""File-to-file jobs over all delivered files at once: read LAS, apply stages, write LAS.
 
-``transform_file`` and ``copy_file`` do it for one path, as the command line does. The others do it for
-every delivered file at once. They write ``files/`` and a ``report`` table that accounts for each input.
+Each writes ``files/`` and a versioned ``report`` table that accounts for every input.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK, XYZ
-from pointframe.functions.crs import Catalog, is_geographic, is_proj_text, projected_only
-from pointframe.functions.expressions import double_sql, one_of_sql, path_sql, text_sql
+from pointframe.functions.crs import Catalog, projected_only
+from pointframe.functions.expressions import double_sql, one_of_sql, path_sql
 from pointframe.jobs.inputs import delivered_files, has_projected_crs, read_catalog
-from pointframe.operators.pointwise import swap_xy, translate
+from pointframe.operators.pointwise import translate
 from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach
-from pointframe.operators.thinning import decimate
 from pointframe.plans.requests import run_requests, validate_requests, with_verdicts
-from pointframe.plans.stages import Stage, as_stages, run_stages
 from pointframe.plans.standard import STANDARD_CRS, STANDARD_POINTS_PER_CHUNK, reproject_and_thin
 from pointframe.runtime import materialize, output_folder
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.copier import copy_las_files, with_record_digest
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES
-from pointframe.sources.las.reader import LOSSLESS, open_files, read_points, written_files
-from pointframe.sources.las.writer import (
-    DEGREE_SCALE,
-    LAYOUT_COLUMNS,
-    METRE_SCALE,
-    require_free_target,
-    require_written,
-    write_las,
-    write_las_files,
-)
+from pointframe.sources.las.reader import LOSSLESS, read_points, written_files
+from pointframe.sources.las.writer import DEGREE_SCALE, LAYOUT_COLUMNS, METRE_SCALE, write_las_files
 from pointframe.sources.tables import read_table
 
 
-@dataclass(frozen=True)
-class PointCounts:
-    read: int
-    written: int
-
-
-def _open_one_file(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    files = open_files(spark, path)
-    if files.count() != 1:
-        raise ValueError(f"{path} must name exactly one LAS file")
-    return files
-
-
-def transform_file(
-    spark: SparkSession,
-    infile: str | os.PathLike,
-    outfile: str | os.PathLike,
-    stages: Iterable[Stage | str],
-    overwrite: bool = False,
-    points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK,
-) -> PointCounts:
-    """Apply stages to one LAS or LAZ file. The result keeps the input's format and all its attributes.
-
-    It also keeps the scales and offsets, unless a stage reprojects: then they are chosen anew, the header
-    states the new system, and geographic coordinates are stored longitude first, as LAS requires.
-    """
-    stages = as_stages(stages)
-    require_free_target(outfile, overwrite)
-    files = _open_one_file(spark, infile)
-    points = run_stages(read_points(files, points_per_chunk, LOSSLESS), stages)
-    last = next((stage.arguments for stage in reversed(stages) if "to_crs" in stage.arguments), {})
-    crs = last.get("to_crs")
-    if crs is not None and is_geographic(crs) and not (last.get("always_xy") or is_proj_text(crs)):
-        points = swap_xy(points)
-    header = files.first()
-    return PointCounts(header.point_count, write_las(points, outfile, header, crs, overwrite).point_count)
-
-
-def reproject_thin_file(
-    spark: SparkSession, infile: str | os.PathLike, from_crs: str, outfile: str | os.PathLike
-) -> PointCounts:
-    """Run the standard delivery chain on one file whose system is ``from_crs``."""
-
-    def chain(points: DataFrame, to_crs: str) -> DataFrame:
-        return reproject_and_thin(points, lambda kept: reproject(kept, from_crs, to_crs))
-
-    stage = Stage("standard", chain, (STANDARD_CRS,))
-    return transform_file(spark, infile, outfile, [stage], points_per_chunk=STANDARD_POINTS_PER_CHUNK)
-
-
-def copy_file(
-    spark: SparkSession,
-    infile: str | os.PathLike,
-    outfile: str | os.PathLike,
-    points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK,
-) -> int:
-    """Copy one LAS or LAZ file to uncompressed LAS, replacing ``outfile``, and return its point count."""
-    target = text_sql(require_free_target(outfile, overwrite=True))
-    files = _open_one_file(spark, infile)
-    report = copy_las_files(files, target, overwrite=True, block_points=points_per_chunk)
-    return require_written(report).point_count
-
-
 def _publish_report(files: DataFrame, written: DataFrame, out: str, skipped: str = "NULL") -> None:
     """Account for every input. ``skipped`` is SQL for the status of a readable file that had no target."""
     outputs = written.selectExpr("source_id", "status", "path", "point_count AS output_count")

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from pointframe import storage
 from pointframe.operators.ranking import first_per_key
+from pointframe.operators.skew import attach
 
 
 class BatchTable:
@@ -82,8 +83,8 @@ class KeyedTable:
         base = max((key for key in self._snapshots.batches() if last is None or key <= last), default=-1)
         snapshot = self._snapshots.read(base, base).selectExpr("*", f"{base}L AS _batch", "false AS _removed")
         history = snapshot.unionByName(self._changes.read(base + 1, last))
-        if matching is not None:
-            history = history.join(matching.distinct(), matching.columns, "semi")
+        if matching is not None and history.inputFiles():
+            history = attach(history, matching.distinct(), matching.columns, "semi")
         current = first_per_key(history, self.keys, F.desc("_batch"), "_removed").where("NOT _removed")
         return current.select(*self._snapshots.schema.names)
 

@@ -8,6 +8,10 @@ from typing import BinaryIO
 MISSING_DECODER = "Reading LAZ needs the packages laspy and lazrs (or laszip) on every node"
 
 
+class DecodingError(ValueError):
+    """The compressed data is damaged."""
+
+
 def has_decoder() -> bool:
     return find_spec("laspy") is not None and any(find_spec(backend) for backend in ("lazrs", "laszip"))
 
@@ -18,6 +22,9 @@ def decompress(file: BinaryIO, first_point: int, point_count: int) -> bytes:
 
     # One thread per task: Spark already keeps every core busy.
     backends = (laspy.LazBackend.Lazrs, laspy.LazBackend.Laszip)
-    with laspy.open(file, closefd=False, laz_backend=backends) as reader:
-        reader.seek(first_point)
-        return reader.read_points(point_count).array.tobytes()
+    try:
+        with laspy.open(file, closefd=False, laz_backend=backends) as reader:
+            reader.seek(first_point)
+            return reader.read_points(point_count).array.tobytes()
+    except (laspy.LaspyException, RuntimeError, ValueError, IndexError) as error:
+        raise DecodingError(f"Cannot decompress from point {first_point}: {error}") from error

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pointframe import storage
 from pointframe.cloud import BLOCK_POINTS, DEFAULT_POINTS_PER_CHUNK, XYZ, require_count, with_chunks
-from pointframe.runtime import materialize, ship_package, task_count
+from pointframe.functions.expressions import BOUNDS
+from pointframe.runtime import extend_rows, materialize, ship_package, task_count
 from pointframe.sources.las import laz, records
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, describe_files, is_inline, read_headers
 from pointframe.sources.las.layout import ATTRIBUTES, RECORD_TAIL
@@ -119,6 +120,23 @@ def read_points(
     return with_chunks(decode_blocks(cut_blocks(files, carry), attributes), points_per_chunk)
 
 
+def _scan_block(row: dict) -> dict:
+    block = row["block"]
+    try:
+        stored = records.decode(load_block(block), block["point_format"], block["record_length"], ())
+    except laz.DecodingError as error:
+        return {"problem": str(error)}
+    axes = {axis: values.to_numpy() * row[f"scale_{axis}"] + row[f"offset_{axis}"] for axis, values in zip(XYZ, stored.flatten())}
+    extremes = {f"{end}_{axis}": getattr(values, end)() for axis, values in axes.items() for end in ("min", "max")}
+    return {"points_read": len(stored), **extremes}
+
+
+def scan_blocks(files: DataFrame) -> DataFrame:
+    """Decode every block to its ``points_read`` and bounds, or to the ``problem`` that its decoder reports."""
+    columns = ", ".join(["points_read bigint", *(f"{name} double" for name in BOUNDS), "problem string"])
+    return extend_rows(spread_blocks(cut_blocks(files)), _scan_block, columns, keep=["source_id", "block_id"])
+
+
 def open_files(spark: SparkSession, paths: str | os.PathLike | Iterable[str | os.PathLike]) -> DataFrame:
     """The stored file table for ``paths``. Raises ValueError if one of the files can't be decoded."""
     files = materialize(read_headers(spark, paths))
