@@ -132,7 +132,9 @@ def reproject(
         return map_points(points, _transform_with_pyproj, args=(from_crs, to_crs, always_xy))
 
     rows = swap_xy(points) if source.longitude_first else points
-    in_space = source.geocentric or target.geocentric or source.datum != target.datum
+    # Within one datum, latitude and longitude carry over, so only the geocentric side's ellipsoid matters.
+    is_shifted = source.datum != target.datum
+    in_space = source.geocentric or target.geocentric or is_shifted
     if source.geocentric:
         rows = source.evaluate(rows, [_READ_GEOCENTRIC])
     else:
@@ -140,14 +142,15 @@ def reproject(
         if in_space or source.column or target.column:
             rows = compute_once(rows, {"_lat": "_lat", "_lon": "_lon"})
         if in_space:
-            rows = source.evaluate(rows, projections.TO_GEOCENTRIC)
-    if source.datum != target.datum:
+            rows = (source if is_shifted else target).evaluate(rows, projections.TO_GEOCENTRIC)
+    if is_shifted:
         rows = _evaluate(rows, [projections.datum_shift(source.datum, target.datum)])
     if target.geocentric:
         rows = target.evaluate(rows, [_WRITE_GEOCENTRIC])
     else:
-        land = projections.FROM_GEOCENTRIC if in_space else []
-        rows = target.evaluate(rows, land + projections.project(target.projections))
+        if in_space:
+            rows = (target if is_shifted else source).evaluate(rows, projections.FROM_GEOCENTRIC)
+        rows = target.evaluate(rows, projections.project(target.projections))
     axes = XYZ if source.geocentric or target.geocentric else XY
     rows = _publish(rows, axes, _same_system(source, target), points.columns)
     return swap_xy(rows) if target.longitude_first else rows

@@ -49,7 +49,7 @@ def write_piece(staged: str, offset: int, data: bytes | memoryview) -> None:
         file.write(data)
 
 
-def _publish(file: dict) -> dict:
+def publish_file(file: dict) -> dict:
     staged, path = file["staged_path"], file["path"]
     if file["head_size"] + (file["piece_size"] or 0) != file["byte_count"]:
         raise OSError(f"The pieces of {path} don't add up to its planned size")
@@ -76,6 +76,6 @@ def publish_files(opened: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     sizes = pieces.groupBy("staged_path").agg(F.expr("sum(piece_size) AS piece_size"))
     staged = opened.where("status = 'staged'").join(sizes, "staged_path", "left")
-    published = extend_rows(staged, _publish, "status string").drop("piece_size")
+    published = extend_rows(staged, publish_file, "status string").drop("piece_size")
     report = published.unionByName(opened.where("status != 'staged'"))
     return materialize(report.drop("staged_path", "head_size"))
