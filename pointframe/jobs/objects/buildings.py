@@ -20,7 +20,7 @@ from pointframe.runtime import materialize
 GROUND_BAND = 3.0
 ROOF_TOLERANCE, LEAST_ROOF_POINTS = 0.15, 10
 ROOF_LINK_RADIUS, ROOF_LINK_NEIGHBOURS = 2.0, 6
-OUTLINE_CELL_SIZE, OUTLINE_MARGIN, LEAST_OUTLINE_AREA = 1.5, 0.1, 6.0
+LEAST_OUTLINE_AREA = 6.0
 
 
 def building_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def building_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     points = archive_points(spark, data_dir).where(BUILDING).select(*POINT_KEY, *POSITION)
     roofs = materialize(density_clusters(points, ROOF_LINK_RADIUS, ROOF_LINK_NEIGHBOURS).where("cluster IS NOT NULL"))
     measures = roofs.groupBy("cluster").agg(F.expr("count(*) AS roof_count"), F.expr("max(z) AS top_z"))
-    outlines = square_outlines(roofs, "cluster", OUTLINE_CELL_SIZE, OUTLINE_MARGIN).join(measures, "cluster")
+    outlines = square_outlines(roofs, "cluster", cell_size=1.5, shortest_side=2.5, margin=0.1).join(measures, "cluster")
     return outlines.selectExpr(
         "survey_id",
         *[f"cluster.{name} AS building_{name}" for name in POINT_KEY],

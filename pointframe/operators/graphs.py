@@ -109,6 +109,7 @@ def path_positions(links: DataFrame, level: int = 0) -> DataFrame:
     if is_complete:
         return local.select("a", "b", "steps")
     anchors = local.selectExpr("b AS a").distinct()
-    further = path_positions(local.where("steps > 0").join(anchors, "a"), level + 1)
-    further = materialize(further.selectExpr("a AS b", "b AS start", "steps AS earlier"))
-    return attach(local, further, "b", "left").selectExpr("a", "coalesce(start, b) AS b", "steps + coalesce(earlier, 0) AS steps")
+    further = materialize(path_positions(local.where("steps > 0").join(anchors, "a"), level + 1))
+    starts = further.selectExpr("a AS b", "b AS start", "steps AS earlier")
+    others = attach(local.join(further, "a", "anti"), starts, "b", "left")
+    return others.selectExpr("a", "coalesce(start, b) AS b", "steps + coalesce(earlier, 0) AS steps").union(further)

@@ -1,23 +1,26 @@
 """Square-cornered outlines around clusters of points.
 
 A cluster's smallest enclosing rectangle gives its main directions. A grid fitted into that rectangle is
-marked where it has points, its small gaps are closed, and the rim of the marked cells is traced.
+marked where it has points, its small gaps are closed, and the rim of the marked cells is traced
+and rid of its jogs.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.expressions import aggregates, double_sql
+from pointframe.functions.expressions import double_sql
 from pointframe.operators.contours import trace_contours
 from pointframe.operators.hulls import convex_hulls
 from pointframe.operators.polygons import RING_SIGNED_AREA
 from pointframe.operators.ranking import with_row_ids
 from pointframe.operators.rasters import filter_raster, over_windows
 from pointframe.operators.skew import attach
-from pointframe.runtime import extend_rows, materialize
+from pointframe.runtime import extend_rows
 
 _FRAME_COLUMNS = "cosine double, sine double, start_u double, start_v double, length_u double, length_v double"
 
@@ -46,10 +49,32 @@ def _close_gaps(marks: np.ndarray) -> list[np.ndarray]:
     return [np.where(grown > 0, closed, np.nan)]
 
 
-def square_outlines(points: DataFrame, key: str, cell_size: float, margin: float) -> DataFrame:
+def _tidy_ring(rim: dict, shortest_side: float) -> dict:
+    """Drop the shortest side, by bringing its two neighbours into line, until all are long enough."""
+    turns = [(turn["cell_x"], turn["cell_y"]) for turn in rim["turns"]]
+    cells = np.roll(turns, -turns.index(min(turns)), axis=0)
+    # A traced square has, at its middle, the corner that its four cells share.
+    corners = (cells + 1) * (rim["step_u"], rim["step_v"]) + (rim["origin_u"], rim["origin_v"])
+    while len(corners) > 4:
+        sides = np.roll(corners, -1, axis=0) - corners
+        lengths = np.abs(sides).sum(axis=1)
+        if lengths.min() >= shortest_side:
+            break
+        corners, sides, lengths = (np.roll(rows, 1 - lengths.argmin(), axis=0) for rows in (corners, sides, lengths))
+        across = int(np.abs(sides[1::2, 1]).sum() + np.abs(sides[::2, 0]).sum() > 0)
+        is_step = sides[0] @ sides[2] > 0
+        share = lengths[2] / (lengths[0] + lengths[2]) if is_step else float(lengths[2] > lengths[0])
+        corners[[0, 3], across] = corners[1, across] + share * sides[1, across]
+        corners = np.delete(corners, [1, 2], axis=0)
+    direction = complex(rim["cosine"], rim["sine"])
+    ring = [{"x": corner.real, "y": corner.imag} for corner in (corners @ (1, 1j) * direction).tolist()]
+    return {"ring": ring, "orientation": np.angle(direction, deg=True)}
+
+
+def square_outlines(points: DataFrame, key: str, cell_size: float, shortest_side: float, margin: float) -> DataFrame:
     """A counter-clockwise ``ring`` around each separate part of each cluster, and its ``orientation`` in degrees.
 
-    Sides are at least about ``cell_size`` long. ``margin`` widens the shape, since the outermost points
+    Jogs below ``shortest_side`` are evened out. ``margin`` widens the shape, since the outermost points
     lie a little inside the true edge. A ``key`` belongs to one ``survey_id``.
     """
     frames = extend_rows(convex_hulls(points, key), _smallest_rectangle, _FRAME_COLUMNS, keep=[key])
@@ -71,15 +96,9 @@ def square_outlines(points: DataFrame, key: str, cell_size: float, margin: float
     )
     shape_key = ["survey_id", "frame"]
     shapes = filter_raster(marks.distinct(), "mark", _close_gaps, 2, ["mark"], shape_key)
-    # The square at (cell_x, cell_y) has the corner that four cells share in its middle.
-    corners = attach(materialize(trace_contours(shapes, "mark", shape_key).where("is_turn")), frames, "frame").selectExpr(
-        "*",
-        "origin_u + (cell_x + 1) * step_u AS u",
-        "origin_v + (cell_y + 1) * step_v AS v",
-        "struct(u * cosine - v * sine AS x, u * sine + v * cosine AS y) AS corner",
-    )
-    rings = corners.groupBy("survey_id", key, "line_id").agg(
-        *aggregates(ring="sort_array(collect_list(struct(position, corner))).corner", orientation="degrees(max(atan2(sine, cosine)))")
-    )
-    from_least = "slice(concat(ring, ring), int(array_position(ring, array_min(ring))), size(ring))"
-    return rings.where(f"{RING_SIGNED_AREA} > 0").selectExpr("survey_id", key, f"{from_least} AS ring", "orientation")
+    turns = trace_contours(shapes, "mark", shape_key).where("is_turn").groupBy(*shape_key, "line_id")
+    rims = turns.agg(F.expr("sort_array(collect_list(struct(position, cell_x, cell_y))) AS turns")).join(frames, "frame")
+    tidy = partial(_tidy_ring, shortest_side=shortest_side)
+    rings = extend_rows(rims, tidy, "ring array<struct<x: double, y: double>>, orientation double", ["survey_id", key])
+    # Courtyards are traced clockwise.
+    return rings.where(f"{RING_SIGNED_AREA} > 0")

@@ -66,7 +66,7 @@ def test_footprints_are_convex_hulls(spark, archive, points, tmp_path):
         own = points[points.source_id == stored["source_id"]]
         places, ring = (own.x + 1j * own.y).to_numpy(), np.array([complex(v["x"], v["y"]) for v in stored["ring"]])
         sides = np.roll(ring, -1) - ring
-        assert set(ring) <= set(places) and ((places[:, None] - ring) * sides.conj()).imag.min() > -1e-6
+        assert set(ring) <= set(places) and ((places[:, None] - ring) * np.sign(sides).conj()).imag.min() > -1e-6
         area = ((ring - ring[0]).conj() * sides).imag.sum() / 2
         assert rows[stored["source_id"]][1:4] == pytest.approx((len(own), area, np.abs(sides).sum()))
 

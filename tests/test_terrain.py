@@ -38,7 +38,8 @@ def test_tile_triangles_are_exactly_those_with_empty_circles(places, step):
     for corners in combinations(range(len(exact)), 3):
         a, b, c = (exact[index] for index in corners)
         sides = [circle_side(a, b, c, d) for d in exact]
-        if cross(a, b, c) and max(sides) <= 0 and sides.index(0) == corners[0]:
+        in_fan = all(d >= a and cross(b, c, d) * cross(b, c, a) >= 0 for d, side in zip(exact, sides) if side == 0)
+        if cross(a, b, c) and max(sides) <= 0 and in_fan:
             expected.append(corners)
     assert sorted(tuple(row) for row in triangulate(*xy.T) if row[0] != OUTSIDE) == expected
 
