@@ -59,7 +59,7 @@ def has_small_chunks(points: DataFrame) -> bool:
 
 
 def with_blocks(points: DataFrame) -> DataFrame:
-    """Add ``block_id``, unless the source has set it and is already partitioned by it."""
+    """Add ``block_id``, unless it is there already; keeping the column lets Spark reuse a shuffle on it."""
     if "block_id" in points.columns:
         return points
     return points.withColumn("block_id", F.expr(f"point_index div {BLOCK_POINTS}"))

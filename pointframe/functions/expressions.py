@@ -80,20 +80,21 @@ def is_one_of(name: str, texts: Iterable[str]) -> Column:
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Like ``withColumns`` with SQL expressions, for the end of a long formula.
+    """Like ``withColumns`` with SQL expressions, for the end of a long formula. It guards against two things.
 
-    The values pass through a one-row ``inline``, which prevents two things. Catalyst pushes a filter
-    below a projection by pasting in the projected expressions, so a chain of formulas would grow
-    exponentially; it can't push one below the generator that made the column. And the JVM does not
-    JIT-compile a method of over 8,000 bytes, which several formulas fused together would be; the
-    lambda ends the fused code here. Partitioning is kept, and filters on other columns still pass.
+    Catalyst pushes a filter below a projection by pasting in the projected expressions, so a chain of
+    formulas would grow exponentially. It can't push one below a generator, hence the one-row ``inline``.
+
+    The JVM doesn't JIT-compile a method of over 8,000 bytes, and several formulas fused into one would
+    run ten times slower. Spark never fuses code across a lambda, hence the filter that keeps every row.
+
+    Partitioning is kept, and filters on other columns still pass.
     """
-    values = [f"({sql}) AS _value_{name}" for name, sql in columns.items()]
-    fields = ", ".join(f"_value_{name} AS _once_{name}" for name in columns)
+    fields = ", ".join(f"({sql}) AS _once_{name}" for name, sql in columns.items())
     names = dict.fromkeys([*rows.columns, *columns])
     return (
-        rows.selectExpr("*", *values)
-        .selectExpr("*", f"inline(transform(array(0), _ -> struct({fields})))")
+        rows.selectExpr("*", f"inline(array(struct({fields})))")
+        .where(f"forall(array(_once_{next(iter(columns))}), _ -> true)")
         .selectExpr(*[f"_once_{name} AS {name}" if name in columns else f"`{name}`" for name in names])
     )
 

@@ -154,7 +154,7 @@ def constants(system: CoordinateSystem) -> dict[str, float]:
     own = _OWN_CONSTANTS[system.projection](system, e) if system.projection in _OWN_CONSTANTS else {}
     return {
         **own,
-        "family": PROJECTIONS.index(system.projection),
+        "family": float(PROJECTIONS.index(system.projection)),
         "radius": own.get("radius", system.semi_major) / system.unit_metres,
         "meridian": math.radians(system.lon_origin),
         "false_easting": system.false_easting,
@@ -178,20 +178,20 @@ def _latitude_steps(given: str, wanted: str, series: str) -> list[Step]:
 def _krueger_steps(series: str) -> list[Step]:
     """Add sin(2z) P(w) to the complex number z = _v + i _u, where w = cos(2z)."""
     c0, c1, c2, c3, c4, c5 = (f"{{{series}_{power}}}" for power in range(SERIES_ORDER))
+    cosh = "(0.5D * (_exp + 1 / _exp))"
+    b4 = f"({c4} + 2 * _re * {c5})"
+    b3 = f"({c3} + 2 * _re * {b4} - _norm * {c5})"
+    b1 = f"({c1} + 2 * _re * _b2 - _norm * _b3)"
     return [
         {
             "_sin": "sin(2 * _v)",
             "_cos": "cos(2 * _v)",
             "_exp": f"IF(abs(_u) < {double_sql(_MAX_ETA)}, exp(2 * _u), {NAN})",
         },
-        {"_cosh": "0.5D * (_exp + 1 / _exp)"},
-        {"_re": "_cos * _cosh", "_im": "_sin * (_cosh - _exp)"},
-        # Dividing P by the real quadratic that has w as a root leaves P(w) = _b1 w + (c0 - |w|^2 _b2).
-        {"_norm": "_re * _re + _im * _im", "_b4": f"{c4} + 2 * _re * {c5}"},
-        {"_b3": f"{c3} + 2 * _re * _b4 - _norm * {c5}"},
-        {"_b2": f"{c2} + 2 * _re * _b3 - _norm * _b4"},
-        {"_b1": f"{c1} + 2 * _re * _b2 - _norm * _b3"},
-        {"_re": f"{c0} + _re * _b1 - _norm * _b2", "_im": "_im * _b1"},
+        {"_cosh": cosh, "_re": f"_cos * {cosh}", "_norm": f"{cosh} * {cosh} - _sin * _sin"},
+        # Dividing P by the real quadratic that has w as a root leaves P(w) = b1 w + (c0 - |w|^2 b2).
+        {"_b3": b3, "_b2": f"{c2} + 2 * _re * {b3} - _norm * {b4}"},
+        {"_re": f"{c0} + _re * {b1} - _norm * _b2", "_im": f"_sin * (_cosh - _exp) * {b1}"},
         {
             "_v": "_v + _sin * _cosh * _re - _cos * (_exp - _cosh) * _im",
             "_u": "_u + _sin * _cosh * _im + _cos * (_exp - _cosh) * _re",
@@ -201,7 +201,7 @@ def _krueger_steps(series: str) -> list[Step]:
 
 # Between the plane (_u east and _v north, in units of {radius}) and the sphere (_aux and _dlon).
 _FROM_PLANE: dict[str, list[Step]] = {
-    "geographic": [{"_aux": f"IF(abs(x) <= 90, radians(x), {NAN})", "_dlon": f"radians(coalesce(y, {NAN}))"}],
+    "geographic": [{"_aux": f"IF(abs(x) <= 90, radians(x), {NAN})", "_dlon": "radians(y)"}],
     "web_mercator": [{"_aux": "atan(sinh(_v))", "_dlon": "_u"}],
     "transverse_mercator": [
         {"_v": "_v + {origin}"},
@@ -257,10 +257,7 @@ def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str]
 def unproject(projections: Collection[str]) -> list[Step]:
     """From ``x`` and ``y`` in any of the projections to ``_lat`` and ``_lon`` in radians."""
     return [
-        {
-            "_u": f"(coalesce(x, {NAN}) - {{false_easting}}) / {{radius}}",
-            "_v": f"(coalesce(y, {NAN}) - {{false_northing}}) / {{radius}}",
-        },
+        {"_u": "(x - {false_easting}) / {radius}", "_v": "(y - {false_northing}) / {radius}"},
         *_by_projection(_FROM_PLANE, projections),
         *_latitude_steps("_aux", "_lat", "from_aux"),
         {"_lon": _wrapped("_dlon + {meridian}")},

@@ -26,7 +26,7 @@ def las_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, o
     path = f"{path_sql(out, 'files/%s.las', 'source_id')} AS path"
     header = ["las_version", "point_format", *SCALES, *OFFSETS, "crs"]
     targets = archive_sources(spark, data_dir).selectExpr("source_id", path, *header)
-    report = write_las_files(archive_points(spark, data_dir), targets, overwrite=overwrite)
+    report = write_las_files(archive_points(spark, data_dir), targets, overwrite=overwrite, cache=False)
     publish_version(report, f"{out}/report")
     shown = [*STORED, "intensity", "return_number", "classification", "gps_time", "red"]
     return read_points(written_files(report), attributes=shown).selectExpr("source_id", "point_index AS out_index", *shown)
@@ -77,6 +77,7 @@ def array_to_las(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         f"{path_sql(out, 'files/%s.las', 'sensor_id')} AS path",
         *[f"0D AS {name}" for name in OFFSETS],
     )
-    report = write_las_files(ranked.selectExpr("sensor_id AS source_id", "position AS point_index", *XYZ), targets)
+    clouds = ranked.selectExpr("sensor_id AS source_id", "position AS point_index", *XYZ)
+    report = write_las_files(clouds, targets, cache=False)
     records = read_points(written_files(write_table(report, f"{out}/report")), attributes=STORED)
     return records.selectExpr("source_id AS sensor_id", "point_index AS out_index", *STORED)

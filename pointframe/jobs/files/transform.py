@@ -150,7 +150,7 @@ def las_stage_list_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = attach(points, targets.select("source_id", "is_geographic"), "source_id").withColumns(
         {"x": F.expr("IF(is_geographic, y, x)"), "y": F.expr("IF(is_geographic, x, y)")}
     )
-    outputs = write_las_files(stored, targets).join(targets.select("source_id", "input_count"), "source_id")
+    outputs = write_las_files(stored, targets, cache=False).join(targets.select("source_id", "input_count"), "source_id")
     report = requests.join(outputs.withColumnRenamed("source_id", "request_id"), "request_id", "left").selectExpr(
         "request_id",
         "outfile",

@@ -32,7 +32,7 @@ def tile_split_buffered(spark: SparkSession, data_dir: str, out_dir: str | None
     targets = clouds.where("position = 0").selectExpr(
         "source_id", f"{path} AS path", "'1.4' AS las_version", f"{TILE_FORMAT} AS point_format"
     )
-    index = write_las_files(clouds, targets).select("source_id.*", "path", "status", "point_count", *BOUNDS)
+    index = write_las_files(clouds, targets, cache=False).select("source_id.*", "path", "status", "point_count", *BOUNDS)
     write_table(index, f"{out}/index")
     return members.select(*TILE_KEY, *POINT_KEY, "is_buffer")
 

@@ -20,7 +20,7 @@ def with_point_rank(points: DataFrame, name: str, per_chunk: bool = False) -> Da
     """Add each point's rank by ``point_index``, from 0, within its cloud or within its chunk.
 
     Both the join and the window work on (source, block), so together they need one shuffle of the
-    points, and none if a reader has already partitioned them that way.
+    points. The LAS writer groups by the same key, and so needs no shuffle after it.
     """
     run = "chunk_id" if per_chunk else "bigint(0)"
     blocks = with_blocks(points).withColumn("_run", F.expr(run))

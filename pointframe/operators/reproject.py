@@ -25,7 +25,7 @@ from pointframe.functions.crs import (
     is_proj_text,
     resolve,
 )
-from pointframe.functions.expressions import INFINITY, compute_once, double_sql, finite_sql, one_of_sql
+from pointframe.functions.expressions import INFINITY, NAN, compute_once, double_sql, finite_sql, one_of_sql
 from pointframe.functions.projections import Step
 from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.user_functions import map_points
@@ -72,15 +72,22 @@ class _Side:
         varying = {name: f"_{self.role}_{name}" for name in names if not self._is_fixed(name)}
         if self.column:
             table = {column: [values[name] for values in self.constants] for name, column in varying.items()}
-            lookup = rows.sparkSession.createDataFrame(pa.table({self.column: list(self.systems), **table}))
+            schema = ", ".join([f"{self.column} string", *(f"{column} double NOT NULL" for column in table)])
+            lookup = rows.sparkSession.createDataFrame(pa.table({self.column: list(self.systems), **table}), schema)
             rows = rows.join(F.broadcast(lookup), self.column)
         values = {name: varying.get(name) or double_sql(self.constants[0][name]) for name in names}
-        return _evaluate(rows, [{name: sql.format(**values) for name, sql in step.items()} for step in steps])
+        filled = [{name: sql.format(**values) for name, sql in step.items()} for step in steps]
+        return _evaluate(rows, filled).drop(*varying.values())
 
 
 def _evaluate(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """One projection per step. With NaN in place of null, the generated code needs no null checks."""
+    present = set(rows.columns)
     for step in steps:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+        replaced = ", ".join(present & step.keys())
+        values = [f"coalesce({sql}, {NAN}) AS {name}" for name, sql in step.items()]
+        rows = rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", *values)
+        present |= step.keys()
     return rows
 
 

@@ -17,11 +17,6 @@ from pointframe.sources.las.reader import cut_blocks, is_decodable, load_block,
 
 _HASH_BUFFER = 8 << 20
 
-# Waveform data and extended records follow the points; whatever else is there is not part of the file.
-_TRAILER_START = """array_min(filter(
-    array(waveform_start, evlr_start),
-    start -> start >= points_offset + IF(is_compressed, 0, body_size) AND start < byte_count))"""
-
 
 def _open_copy(file: dict, overwrite: bool, restate: bool) -> dict:
     preamble = Preamble(file["preamble"])
@@ -50,9 +45,9 @@ def copy_las_files(
     Returns ``source_id``, ``path``, ``point_count`` and a ``status``: 'written' or 'exists'.
     """
     require_count("block_points", block_points)
-    files = files.where(is_decodable()).selectExpr("*", "point_count * record_length AS body_size")
-    files = files.selectExpr("*", f"{_TRAILER_START} AS trailer_start")
-    files = files.selectExpr("*", "coalesce(byte_count - trailer_start, 0) AS trailer_size")
+    files = files.where(is_decodable()).selectExpr(
+        "*", "point_count * record_length AS body_size", "coalesce(byte_count - trailer_start, 0) AS trailer_size"
+    )
     details = ["preamble", "body_size", "trailer_start", "trailer_size", "return_counts", *BOUNDS]
     planned = files.selectExpr("source_id", f"{target_path} AS path", "point_count", *details)
     opened = extend_rows(planned, partial(_open_copy, overwrite=overwrite, restate=restate), staging.OPENED_COLUMNS)

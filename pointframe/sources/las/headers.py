@@ -1,22 +1,26 @@
 """File tables: one row per LAS file, with its header and a verdict, and no point decoded.
 
 A file table holds its files either inline, in ``file_bytes``, or by ``path``. The reader, the copier
-and every job take both kinds. Headers are parsed by SQL expressions, so no content can fail a job.
+and every job take both kinds. No content can fail a job: it only changes a verdict.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from pointframe import storage
 from pointframe.cloud import XYZ
-from pointframe.functions.expressions import BOUNDS, INFINITY, NAN, compute_once, finite_sql
-from pointframe.runtime import extend_rows
+from pointframe.functions.expressions import BOUNDS
+from pointframe.runtime import extend_rows, ship_package
 from pointframe.sources.las import layout
 from pointframe.sources.las.layout import HEADER
 
@@ -26,78 +30,59 @@ IS_READABLE = "verdict = 'readable'"
 IS_SOUND = "verdict NOT IN ('not_las', 'bad_header')"
 
 _LONG_MAX = (1 << 63) - 1
+_VERBATIM = ("header_size", "points_offset", "vlr_count", "record_length", *SCALES, *OFFSETS, *BOUNDS)
+_DESCRIPTION = f"""
+    byte_count bigint, verdict string, lost_count bigint, las_version string, point_format int,
+    is_compressed boolean, point_count bigint, return_counts array<bigint>, trailer_start bigint,
+    header_size bigint, points_offset bigint, vlr_count bigint, record_length int,
+    {", ".join(f"{name} double" for name in (*SCALES, *OFFSETS, *BOUNDS))}"""
 
 
-def _header_bits(offset: int, size: int) -> str:
-    """SQL for a little-endian integer, taken from ``_digits``: the header's bytes reversed, in hex."""
-    return f"bigint(conv(substr(_digits, {2 * (HEADER.itemsize - offset - size) + 1}, {2 * size}), 16, -10))"
-
-
-def _raw_field(name: str) -> str:
-    dtype, offset = HEADER.fields[name]
-    if not dtype.shape:
-        return f"{_header_bits(offset, dtype.itemsize)} AS _{name}"
-    size = dtype.base.itemsize
-    items = [_header_bits(start, size) for start in range(offset, offset + dtype.itemsize, size)]
-    return f"array({', '.join(items)}) AS _{name}"
-
-
-def _as_double(bits: str) -> str:
-    """SQL for the IEEE 754 double that has these 64 bits."""
-    exponent, fraction = f"(shiftright({bits}, 52) & 2047)", f"({bits} & {(1 << 52) - 1})"
-    return f"""IF({bits} < 0, -1D, 1D) * CASE {exponent}
-        WHEN 2047 THEN IF({fraction} = 0, {INFINITY}, {NAN})
-        WHEN 0 THEN {fraction} * pow(2, -1074)
-        ELSE ({fraction} + {1 << 52}) * pow(2, {exponent} - 1075) END"""
-
-
-def _with_header_fields(files: DataFrame, content: str) -> DataFrame:
-    doubles = [*SCALES, *OFFSETS, *BOUNDS]
-    positions = ["header_size", "points_offset", "vlr_count"]
-    raw = [name for name in HEADER.names if HEADER[name].base.kind in "uf"]
-    padded = f"rpad(hex(substring(coalesce({content}, X''), 1, {HEADER.itemsize})), {2 * HEADER.itemsize}, '0')"
-    bits = files.selectExpr("*", f"reverse(regexp_replace({padded}, '(.)(.)', '$2$1')) AS _digits")
-    bits = bits.selectExpr("*", *map(_raw_field, raw))
-    fields = {
-        "has_signature": f"coalesce(substring({content}, 1, 4) = binary('LASF'), false)",
-        "least_header_size": f"IF(_major = 1, get(array{layout.HEADER_SIZES}, int(_minor)), NULL)",
-        "las_version": "concat(_major, '.', _minor)",
-        "point_format": "int(_format_byte & 127)",
-        "is_compressed": "_format_byte >= 128",
-        "record_length": "int(_record_length)",
-        "global_encoding": "int(_global_encoding)",
-        "point_count": f"IF(_minor = 4, IF(_count < 0, {_LONG_MAX}, _count), _legacy_count)",
-        "return_counts": "IF(_minor = 4, _returns, _legacy_returns)",
-        "waveform_start": "IF(_minor >= 3, _waveform_start, 0)",
-        "evlr_start": "IF(_minor = 4 AND _evlr_count > 0, _evlr_start, 0)",
-        **{name: f"_{name}" for name in positions},
-        **{name: _as_double(f"_{name}") for name in doubles},
-    }
-    return compute_once(bits, fields).select(*dict.fromkeys([*files.columns, *fields]))
-
-
-def _with_verdict(files: DataFrame) -> DataFrame:
-    sound = f"""coalesce(
-        least(byte_count, points_offset) >= least_header_size
-        AND record_length >= get(array{layout.RECORD_LENGTHS}, point_format)
-        AND {finite_sql(*SCALES, *OFFSETS)} AND least({", ".join(SCALES)}) > 0, false)"""
-    lost = "greatest(point_count - greatest(byte_count - points_offset, 0) div greatest(record_length, 1), 0)"
-    verdict = f"""CASE WHEN NOT has_signature THEN 'not_las' WHEN NOT {sound} THEN 'bad_header'
-        WHEN is_compressed THEN 'compressed' WHEN {lost} > 0 THEN 'truncated' ELSE 'readable' END"""
+def _is_sound(header: dict, byte_count: int) -> bool:
+    point_format = header["format_byte"] & 127
     return (
-        files.withColumn("verdict", F.expr(verdict))
-        .withColumn("lost_count", F.expr(f"IF(verdict IN ('truncated', 'readable'), {lost}, NULL)"))
-        .drop("has_signature", "least_header_size")
+        header["major"] == 1
+        and header["minor"] < len(layout.HEADER_SIZES)
+        and min(byte_count, header["points_offset"]) >= layout.HEADER_SIZES[header["minor"]]
+        and point_format < len(layout.RECORD_LENGTHS)
+        and header["record_length"] >= layout.RECORD_LENGTHS[point_format]
+        and all(0 < header[name] < math.inf for name in SCALES)
+        and all(math.isfinite(header[name]) for name in OFFSETS)
     )
 
 
-def _fetch_preamble(file: dict) -> dict:
+def _describe(head: bytes, byte_count: int) -> dict:
+    """The columns of ``_DESCRIPTION`` for a file of this length that starts with ``head``."""
+    header = dict(zip(HEADER.names, np.frombuffer(head.ljust(HEADER.itemsize, b"\0"), HEADER, 1).item()))
+    if header["signature"] != b"LASF":
+        return {"byte_count": byte_count, "verdict": "not_las"}
+    if not _is_sound(header, byte_count):
+        return {"byte_count": byte_count, "verdict": "bad_header"}
+    minor, start, length = header["minor"], header["points_offset"], header["record_length"]
+    count, returns = (header[name if minor == 4 else f"legacy_{name}"] for name in ("count", "returns"))
+    count, is_compressed = min(count, _LONG_MAX), header["format_byte"] >= 128
+    lost = None if is_compressed else max(count - max(byte_count - start, 0) // length, 0)
+    # Waveform data and extended records may follow the points; anything else there is not part of the file.
+    pointers = [header["waveform_start"] * (minor >= 3), header["evlr_start"] * (minor == 4)]
+    points_end = start if is_compressed else start + count * length
+    return {
+        "byte_count": byte_count,
+        "verdict": "compressed" if is_compressed else "truncated" if lost else "readable",
+        "lost_count": lost,
+        "las_version": f"1.{minor}",
+        "point_format": header["format_byte"] & 127,
+        "is_compressed": is_compressed,
+        "point_count": count,
+        "return_counts": returns.astype(np.int64).tolist(),
+        "trailer_start": min((pointer for pointer in pointers if points_end <= pointer < byte_count), default=None),
+        **{name: header[name] for name in _VERBATIM},
+    }
+
+
+def _describe_stored(file: dict) -> dict:
     with storage.open_input(file["path"]) as stream:
-        preamble, size = stream.read(HEADER.itemsize), stream.size()
-        header = np.frombuffer(preamble.ljust(HEADER.itemsize, b"\0"), HEADER)[0]
-        if header["signature"] == b"LASF" and len(preamble) < header["points_offset"] <= size:
-            preamble = stream.read_at(int(header["points_offset"]), 0)
-    return {"preamble": preamble, "byte_count": size}
+        description = _describe(stream.read(HEADER.itemsize), stream.size())
+        return {**description, "preamble": stream.read_at(min(description.get("points_offset", 0), stream.size()), 0)}
 
 
 def is_inline(files: DataFrame) -> bool:
@@ -107,18 +92,24 @@ def is_inline(files: DataFrame) -> bool:
 def describe_files(files: DataFrame) -> DataFrame:
     """Make a file table from rows that have ``file_bytes`` or a ``path``.
 
-    Adds the header's fields, which mean something only where it is sound; ``preamble``, the bytes before
+    Adds the header's fields, null unless it is sound; ``preamble``, the bytes before
     the points; ``byte_count``; ``lost_count``, the declared records that aren't wholly there; and
     ``verdict``, the first of not_las, bad_header, compressed, truncated and readable that applies.
     """
-    if is_inline(files):
-        content = "file_bytes"
-        files = files.withColumn("byte_count", F.expr("bigint(coalesce(octet_length(file_bytes), 0))"))
-    else:
-        content = "preamble"
-        files = extend_rows(files, _fetch_preamble, "preamble binary, byte_count bigint")
-    described = _with_verdict(_with_header_fields(files, content))
-    return described.withColumn("preamble", F.expr(f"substring({content}, 1, least(points_offset, length({content})))"))
+    if not is_inline(files):
+        return extend_rows(files, _describe_stored, f"{_DESCRIPTION}, preamble binary")
+    ship_package(files.sparkSession)
+    schema = StructType.fromDDL(_DESCRIPTION)
+    arrow_type = to_arrow_type(schema)
+
+    @F.arrow_udf(schema)
+    def describe(heads: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(map(_describe, heads.fill_null(b"").to_pylist(), sizes.fill_null(0).to_pylist()), arrow_type)
+
+    # Only the head goes to Python. Unpacking by a generator keeps later filters from repeating the call.
+    description = describe(F.substring("file_bytes", 1, HEADER.itemsize), F.octet_length("file_bytes"))
+    described = files.select("*", F.inline(F.array(description)))
+    return described.withColumn("preamble", F.expr("substring(file_bytes, 1, least(points_offset, byte_count))"))
 
 
 def read_headers(spark: SparkSession, paths: str | os.PathLike | Iterable[str | os.PathLike]) -> DataFrame:

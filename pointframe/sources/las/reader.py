@@ -1,8 +1,7 @@
 """From file tables to points.
 
 Files are cut into blocks of records, the blocks are spread over tasks by (source, block), and each is
-decoded by one NumPy call. The points keep that partitioning, which is the one that decimation and the
-writer need, so a file-to-file job never shuffles a point.
+decoded by one NumPy call. So a large file is read by many tasks, and many small files by few.
 """
 
 from __future__ import annotations

@@ -137,7 +137,9 @@ def _write_block(points: pa.Table, slots: pa.Table) -> pa.Table:
     return slots.select(["staged_path", "piece_size"])
 
 
-def write_las_files(points: DataFrame, targets: DataFrame, key: str = "source_id", overwrite: bool = False) -> DataFrame:
+def write_las_files(
+    points: DataFrame, targets: DataFrame, key: str = "source_id", overwrite: bool = False, cache: bool = True
+) -> DataFrame:
     """Write one uncompressed LAS file per row of ``targets``, and report on each.
 
     A target has a ``path`` of its own and a value of ``key``. It gets the clouds whose points all have
@@ -149,9 +151,12 @@ def write_las_files(points: DataFrame, targets: DataFrame, key: str = "source_id
     The report has each file's ``point_count`` and bounds, and a ``status``: 'written'; 'exists', unless
     ``overwrite``; 'bad_header'; or 'unstorable' if any value is out of range. A refused file is not
     touched and doesn't stop the others, and an old file is replaced only by a complete new one.
+
+    The points are read twice. Turn ``cache`` off if they come straight from a stored table.
     """
     attributes = [name for name in (*layout.ATTRIBUTES, layout.RECORD_TAIL) if name in points.columns]
-    points = with_blocks(points).selectExpr(f"{key} AS _file", *_BLOCK_KEY, "point_index", *XYZ, *attributes).persist()
+    points = with_blocks(points).selectExpr(f"{key} AS _file", *_BLOCK_KEY, "point_index", *XYZ, *attributes)
+    points = points.persist() if cache else points
     try:
         limited = _limited_columns(points)
         blocks = materialize(_summarise_blocks(points, limited))

@@ -33,10 +33,10 @@ def large_file(tmp_path_factory):
     return path
 
 
-def test_a_large_file_is_thinned_block_by_block_without_shuffling_points(spark, large_file, tmp_path):
+def test_a_large_file_is_thinned_block_by_block_with_one_shuffle(spark, large_file, tmp_path):
     thinned = pf.decimate(pf.filter_box(pf.read_las(spark, large_file, 100_000), min_z=0), 7)
     above_decoding = plan_of(thinned).split("ArrowEvalPython")[0]
-    assert "Window" in above_decoding and "Exchange" not in above_decoding
+    assert "Window" in above_decoding and above_decoding.count("Exchange") == 1
     pf.write_las(thinned, tmp_path / "out.las", pf.read_headers(spark, large_file).first())
     chunks = np.split(unpack(large_file.read_bytes()).xyz, [100_000])
     expected = np.concatenate([chunk[chunk[:, 2] >= 0][::7] for chunk in chunks])
