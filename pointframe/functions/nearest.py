@@ -1,0 +1,74 @@
+"""The nearest neighbours within one tile. Points are packed in small boxes, and far boxes are skipped."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+_QUERY_BOX, _TARGET_BOX = 384, 64
+
+
+def _boxes(points: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Halve the members along their longest axis until each part has ``size`` or fewer."""
+    if len(members) <= size:
+        yield members
+        return
+    own, half = points.take(members, axis=1), len(members) // 2
+    members = members[own[(own.max(axis=1) - own.min(axis=1)).argmax()].argpartition(half)]
+    yield from _boxes(points, members[:half], size)
+    yield from _boxes(points, members[half:], size)
+
+
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of the first ``k`` points at each place; further copies can't be among the k nearest."""
+    order = np.lexsort(points)
+    is_needed = np.ones(len(order), bool)
+    is_needed[k:] = (points[:, order[k:]] != points[:, order[:-k]]).any(axis=0)
+    return order[is_needed]
+
+
+def _squared_length(components: np.ndarray) -> np.ndarray:
+    return np.square(components, out=components).sum(axis=0)
+
+
+def _squared_gap(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray) -> np.ndarray:
+    return _squared_length(np.maximum(np.maximum(other_low - high, low - other_high), 0))
+
+
+def k_nearest(queries: np.ndarray, targets: np.ndarray, k: int, limit2: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` least squared distances, and the index of its nearest target (the lowest on a tie).
+
+    Both arrays have a row per axis. Distances above ``limit2``, or that have no target, are infinite.
+    """
+    found, closest = np.full((queries.shape[1], k), np.inf), np.zeros(queries.shape[1], np.int64)
+    if not queries.size or not targets.size:
+        return found, closest
+    boxes = list(_boxes(targets, _first_copies(targets, k), max(_TARGET_BOX, 2 * k)))
+    # One row of target indexes per box, padded with the index of an extra target at infinity.
+    members = np.full((len(boxes), max(k, *map(len, boxes))), -1)
+    for row, box in zip(members, boxes):
+        row[: len(box)] = box
+    packed = np.pad(targets, [(0, 0), (0, 1)], constant_values=np.inf).take(members, axis=1)
+    low, high = packed.min(axis=2), packed.max(axis=2, where=members >= 0, initial=-np.inf)
+
+    for rows in _boxes(queries, np.arange(queries.shape[1]), _QUERY_BOX):
+        own = queries.take(rows, axis=1)[:, :, None]
+        own_low, own_high = own.min(axis=1), own.max(axis=1)
+        # Every box holds k targets, or all there are, so any one box bounds how far to look.
+        reach2 = min(limit2, _squared_length(np.maximum(own_high - low, high - own_low)).min())
+        near = np.flatnonzero(_squared_gap(own_low, own_high, low, high) <= reach2)
+        if not len(near):
+            continue
+        gaps = _squared_gap(own, own, low.take(near, axis=1)[:, None], high.take(near, axis=1)[:, None])
+        to_nearest_box = _squared_length(own - packed.take(near[gaps.argmin(axis=1)], axis=1))
+        bound = np.minimum(to_nearest_box.min(axis=1) if k == 1 else np.sort(to_nearest_box)[:, k - 1], limit2)
+        asker, box = np.nonzero(gaps <= bound[:, None])
+        distances = _squared_length(own.take(asker, axis=1) - packed.take(near[box], axis=1))
+        pair, slot = np.nonzero(distances <= bound[asker, None])
+        asker, distance, target = asker[pair], distances[pair, slot], members[near[box[pair]], slot]
+        order = np.lexsort((target, distance, asker))
+        place = np.arange(len(asker)) - np.searchsorted(asker, asker)
+        found[rows[asker[place < k]], place[place < k]] = distance[order[place < k]]
+        closest[rows[asker[place == 0]]] = target[order[place == 0]]
+    return found, closest

@@ -6,11 +6,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointframe.cloud import POSITION
 from pointframe.functions.classes import GROUND, HIGH_VEGETATION, NOT_NOISE, VEGETATION
 from pointframe.functions.expressions import aggregates, finite_sql
 from pointframe.jobs.inputs import archive_points, usable_areas
 from pointframe.jobs.learning.training import in_fixed_order, with_feature_vector
-from pointframe.operators.neighbours import POSITION
 from pointframe.operators.polygons import points_in_rings
 from pointframe.runtime import materialize, output_folder, write_table
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointframe.cloud import POINT_KEY
+from pointframe.cloud import POINT_KEY, POSITION
 from pointframe.functions.classes import BUILDING, VEGETATION
 from pointframe.jobs.inputs import archive_points
 from pointframe.operators.clustering import density_clusters
 from pointframe.operators.local_shape import with_surface_normals
-from pointframe.operators.neighbours import POSITION
 
 
 def surface_normals(spark: SparkSession, data_dir: str, radius: float = 1.5) -> DataFrame:

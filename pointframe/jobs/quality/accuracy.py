@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.cloud import POINT_KEY, XY, XYZ
+from pointframe.cloud import POINT_KEY, POSITION, XY, XYZ
 from pointframe.functions.classes import BUILDING, GROUND, NOT_NOISE
 from pointframe.functions.crs import projected_only
 from pointframe.functions.expressions import aggregates, finite_sql
 from pointframe.jobs.coordinates.systems import GEOGRAPHIC_CRS
 from pointframe.jobs.inputs import archive_points, archive_sources, has_projected_crs, read_catalog, repeated_surveys
-from pointframe.jobs.terrain.ground import ground_places
 from pointframe.operators.local_shape import with_outlier_flag
-from pointframe.operators.neighbours import POSITION, NeighbourSearch, roughly_near
+from pointframe.operators.nearest import roughly_near, with_nearest
 from pointframe.operators.registration import PAIR, move_points, register_surveys
 from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach
@@ -21,7 +20,7 @@ from pointframe.runtime import materialize, output_folder, write_table
 from pointframe.sources.tables import read_table
 
 CONTROL_RADIUS = 2.0
-CHANGE_SEARCH_RADII, CHANGE_DISTANCE = (1.25, 5.0), 2
+CHANGE_SEARCH_RADIUS, CHANGE_DISTANCE = 5.0, 2
 MATCH_RADIUS, MATCH_ITERATIONS = 2.0, 10
 
 
@@ -42,11 +41,10 @@ def control_point_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = reproject(positions, GEOGRAPHIC_CRS, PerRow("crs", projected_only(catalog)), catalog=catalog)
     positions = materialize(positions.where(finite_sql(*XY)).drop("crs"))
 
-    ground = archive_points(spark, data_dir).select(*POSITION, "classification").where(GROUND)
-    search = NeighbourSearch(ground_places(roughly_near(ground, positions, CONTROL_RADIUS, XY)), [CONTROL_RADIUS], XY)
-    matches = search.nearest(positions, fields=["z"]).selectExpr("control_id", "get(nearest, 0).z AS z")
+    ground = roughly_near(archive_points(spark, data_dir).where(GROUND).select(*POSITION), positions, CONTROL_RADIUS)
+    matches = with_nearest(positions, materialize(ground), CONTROL_RADIUS, axes=XY).select("control_id", "near_z")
     errors = controls.join(matches, "control_id", "left").selectExpr(
-        "survey_id", "coalesce(nullif(lower(trim(land_cover)), ''), 'unknown') AS cover", "z - height AS error"
+        "survey_id", "coalesce(nullif(lower(trim(land_cover)), ''), 'unknown') AS cover", "near_z - height AS error"
     )
     return errors.groupBy("survey_id", "cover").agg(
         *aggregates(
@@ -65,13 +63,11 @@ def cloud_to_cloud_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     points = archive_points(spark, data_dir).where(NOT_NOISE).select(*POINT_KEY, *POSITION)
     later = attach(points, pairs, "survey_id").selectExpr(*POINT_KEY, "earlier_survey_id AS survey_id", *XYZ)
     earlier = attach(points, pairs.selectExpr("earlier_survey_id AS survey_id").distinct(), "survey_id", "semi")
-    search = NeighbourSearch(materialize(earlier.select(*POSITION).distinct()), CHANGE_SEARCH_RADII)
-    found = search.nearest(later.select(*POSITION).distinct()).selectExpr(*POSITION, "get(nearest, 0).distance2 AS distance2")
-    return attach(later, materialize(found), POSITION).selectExpr(
+    return with_nearest(later, earlier.select(*POSITION), CHANGE_SEARCH_RADIUS).selectExpr(
         *POINT_KEY,
         "survey_id AS earlier_survey_id",
-        "sqrt(distance2) AS nearest_distance",
-        f"coalesce(distance2 > {CHANGE_DISTANCE**2}, true) AS is_changed",
+        "sqrt(get(distances2, 0)) AS nearest_distance",
+        f"coalesce(get(distances2, 0) > {CHANGE_DISTANCE**2}, true) AS is_changed",
     )
 
 

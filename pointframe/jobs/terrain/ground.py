@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.cloud import POINT_KEY, XY, XYZ
+from pointframe.cloud import POINT_KEY, POSITION, XY
 from pointframe.functions.classes import GROUND, NOISE, NOT_NOISE
 from pointframe.functions.expressions import aggregates, cell_of, double_sql
 from pointframe.jobs.inputs import archive_points
 from pointframe.jobs.terrain.grids import CELL_SIZE, lowest_ground
 from pointframe.operators.contours import trace_contours
-from pointframe.operators.neighbours import NeighbourSearch
+from pointframe.operators.nearest import with_nearest
 from pointframe.operators.rasters import CELL_KEY, open_surface, rasterise
 from pointframe.operators.skew import attach
 from pointframe.operators.triangulation import delaunay_mesh
@@ -19,7 +19,6 @@ from pointframe.runtime import materialize, output_folder, write_table
 
 # Each opening's reach in cells, and how far above its surface a ground point may lie.
 OPENINGS = ((1, 0.5), (2, 1.0), (4, 2.0))
-GROUND_SEARCH_RADII = (1.5, 10.0)
 
 
 def ground_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,22 +33,11 @@ def ground_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ground_places(points: DataFrame) -> DataFrame:
-    """The stored, distinct (x, y) of each survey's ground points, at their lowest z."""
-    return materialize(points.where(GROUND).groupBy("survey_id", *XY).agg(F.min("z").alias("z")))
-
-
-def height_above_ground(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's height above the horizontally nearest ground point; null if none is within 10 m."""
+def height_above_ground(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
+    """Each point's height above the horizontally nearest ground point (the lowest on a tie), if one is in reach."""
     points = archive_points(spark, data_dir)
-    spot = ["survey_id", *XY]
-    ground = ground_places(points)
-    # Where there is a ground point, it is its own nearest, so only the other places are searched for.
-    others = points.where(f"NOT ({GROUND})").select(*spot).distinct().join(ground, spot, "anti")
-    found = NeighbourSearch(ground, GROUND_SEARCH_RADII, XY).nearest(others, fields=["z"])
-    levels = materialize(found.selectExpr(*spot, "get(nearest, 0).z AS ground_z")).union(ground)
-    levelled = attach(points.select(*POINT_KEY, "survey_id", *XYZ), levels, spot)
-    return levelled.selectExpr(*POINT_KEY, "ground_z", "z - ground_z AS above_ground")
+    found = with_nearest(points.select(*POINT_KEY, *POSITION), points.where(GROUND).select(*POSITION), radius, axes=XY)
+    return found.selectExpr(*POINT_KEY, "near_z AS ground_z", "z - near_z AS above_ground")
 
 
 def terrain_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XYZ
+from pointframe.cloud import POSITION, XYZ
 from pointframe.functions.expressions import aggregates, cell_of
 from pointframe.operators.graphs import connected_components
-from pointframe.operators.neighbours import POSITION, NeighbourSearch, without_closer
+from pointframe.operators.neighbours import neighbours_within, without_closer
 from pointframe.operators.ranking import with_row_ids
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
@@ -25,21 +25,21 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     summary = aggregates(copies="count(*)", name="min(struct(source_id, point_index))")
     places = with_row_ids(points.groupBy(*POSITION).agg(*summary), "node")
 
-    everyone = NeighbourSearch(places.select(*POSITION, "copies"), [radius], merge={"near_copies": "sum(near_copies)"})
-    counted = everyone.within(places.drop("copies")).groupBy(*POSITION, "node", "name.source_id", "name.point_index")
+    pairs = neighbours_within(places, places.select(*POSITION, "copies"), radius, {"near_copies": "sum(near_copies)"})
+    counted = pairs.groupBy(*POSITION, "node", "name.source_id", "name.point_index")
     places = materialize(counted.agg(F.expr(f"sum(near_copies) >= {min_neighbours} AS is_core")))
     cores = places.where("is_core").select(*POSITION, "node")
 
     # A merged group is narrower than the radius, so it is connected in itself and one edge to it is enough.
-    touching = NeighbourSearch(cores, [radius], merge={"near_node": "min(near_node)"}).within(cores)
+    touching = neighbours_within(cores, cores, radius, {"near_node": "min(near_node)"})
     components = connected_components(touching.where("near_node < node").selectExpr("node AS a", "near_node AS b", *POSITION))
     cores = places.where("is_core").join(components, "node", "left")
     cores = materialize(cores.withColumn("component", F.coalesce("component", "node")))
     names = materialize(cores.groupBy("component").agg(F.expr("min(struct(source_id, point_index)) AS cluster")))
     cores = attach(cores, names, "component").select(*POSITION, "cluster")
 
-    reaching = NeighbourSearch(cores, [radius], merge={"near_cluster": "min(near_cluster)"})
-    borders = reaching.within(places.where("NOT is_core").select(*POSITION)).groupBy(*POSITION)
+    others = places.where("NOT is_core").select(*POSITION)
+    borders = neighbours_within(others, cores, radius, {"near_cluster": "min(near_cluster)"}).groupBy(*POSITION)
     borders = borders.agg(*aggregates(cluster="min(near_cluster)", point_role="'border'"))
     labelled = materialize(cores.withColumn("point_role", F.lit("core")).unionByName(borders))
     return attach(points, labelled, POSITION, "left").fillna({"point_role": "noise"})
@@ -55,7 +55,7 @@ def spaced_subset(points: DataFrame, spacing: float) -> DataFrame:
     undecided = points.selectExpr(*POSITION, lot)
     kept = [undecided.limit(0)]
     while not undecided.isEmpty():
-        best = undecided.groupBy("survey_id", *cell_of(spacing / 2, "cube", XYZ)).agg(F.expr("min(struct(lot, x, y, z)) AS best"))
+        best = undecided.groupBy(*cell_of(spacing / 2, "cube", XYZ), "survey_id").agg(F.expr("min(struct(lot, x, y, z)) AS best"))
         rivals = materialize(best.select("survey_id", "best.*"))
         kept.append(materialize(without_closer(rivals, rivals, spacing, "near_lot < lot")))
         undecided = materialize(without_closer(undecided, kept[-1].select(*POSITION), spacing))

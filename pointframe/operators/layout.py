@@ -63,7 +63,7 @@ def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6
     if not hot.isEmpty():
         salted = with_salt(rows, hot, root)
         windows = [
-            Window.partitionBy(*root, "_salt", *_cube_indexes(root_size / 2**level)).orderBy(*_centre_order(root_size / 2**level))
+            Window.partitionBy(*_cube_indexes(root_size / 2**level), *root, "_salt").orderBy(*_centre_order(root_size / 2**level))
             for level in range(depth)
         ]
         can_win = reduce(or_, [F.row_number().over(window) <= level + 1 for level, window in enumerate(windows)])
@@ -73,7 +73,7 @@ def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6
     rows = rows.repartition(*root)
     for level in range(depth):
         size = root_size / 2**level
-        free_first = Window.partitionBy(*root, *_cube_indexes(size)).orderBy(F.desc("detail_level"), *_centre_order(size))
+        free_first = Window.partitionBy(*_cube_indexes(size), *root).orderBy(F.desc("detail_level"), *_centre_order(size))
         wins = (F.row_number().over(free_first) == 1) & F.expr(f"detail_level = {depth}")
         rows = rows.withColumn("detail_level", F.when(wins, level).otherwise(F.col("detail_level")))
     return reduce(DataFrame.unionByName, losers, rows).select(*points.columns, "detail_level")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XYZ
+from pointframe.cloud import POSITION, XYZ
 from pointframe.functions.expressions import aggregates, double_sql
-from pointframe.operators.neighbours import POSITION, NeighbourSearch
-from pointframe.operators.search_tree import BASE_SIZE
+from pointframe.operators.nearest import with_nearest
+from pointframe.operators.neighbours import MERGE_CUBE_SIZE, neighbours_within
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, ship_package
 
@@ -23,22 +23,12 @@ _AXIS_PAIRS = tuple(combinations_with_replacement(XYZ, 2))
 _LEAST_NEIGHBOURS, _LEAST_EIGEN_GAP, _LEAST_COMPONENT = 4, 1e-4, 1e-6
 
 
-def _places(points: DataFrame) -> DataFrame:
-    return materialize(points.groupBy(*POSITION).agg(F.expr("count(*) AS copies")))
-
-
-def with_outlier_flag(points: DataFrame, k: int, deviations: float, radii: Sequence[float] = (2.0, 6.0)) -> DataFrame:
-    """Add ``mean_distance`` to the ``k`` nearest other points, and ``is_outlier`` if that is high for the survey.
-
-    ``radii`` only tune the speed: the first should hold k neighbours for most points.
-    """
-    places = _places(points)
-    # A point finds itself first, at distance 0, and no place is needed more than k + 1 times.
-    targets = places.selectExpr(*POSITION, f"explode(sequence(1, least(copies, {k + 1})))").select(*POSITION)
-    found = NeighbourSearch(targets, radii).nearest(places, k + 1, unbounded=True)
-    mean = "try_divide(aggregate(nearest, 0D, (total, one) -> total + sqrt(one.distance2)), size(nearest) - 1)"
-    distances = materialize(found.selectExpr(*POSITION, f"{mean} AS mean_distance"))
-    measured = materialize(attach(points, distances, POSITION))
+def with_outlier_flag(points: DataFrame, k: int, deviations: float) -> DataFrame:
+    """Add ``mean_distance`` to the ``k`` nearest other points, and ``is_outlier`` if that is high for the survey."""
+    # A point finds itself first, at distance 0.
+    found = with_nearest(points, points.select(*POSITION), math.inf, k + 1)
+    total = " + ".join(f"coalesce(sqrt(get(distances2, {index})), 0)" for index in range(1, k + 1))
+    measured = materialize(found.selectExpr(*points.columns, f"try_divide({total}, size(distances2) - 1) AS mean_distance"))
     # The last term keeps rounding from flagging anything where all distances are equal.
     limit = f"avg(mean_distance) + {double_sql(deviations)} * stddev_pop(mean_distance) + 1e-12D * avg(mean_distance)"
     limits = materialize(measured.groupBy("survey_id").agg(F.expr(f"{limit} AS _limit")))
@@ -66,13 +56,14 @@ def with_surface_normals(points: DataFrame, radius: float) -> DataFrame:
     Spark sums the moments, about the point itself so that large coordinates cost no precision.
     """
     ship_package(points.sparkSession)
-    places = _places(points)
+    places = materialize(points.groupBy(*POSITION).agg(F.expr("count(*) AS copies")))
 
     def mean(value: str) -> str:
         return f"(sum(near_copies * ({value})) / sum(near_copies))"
 
     # A merged cube of neighbours is its centre of mass together with its own covariance.
-    inside = {axis: f"(near_{axis} - floor(near_{axis} / {BASE_SIZE}D) * {BASE_SIZE}D)" for axis in XYZ}
+    side = double_sql(MERGE_CUBE_SIZE)
+    inside = {axis: f"(near_{axis} - floor(near_{axis} / {side}) * {side})" for axis in XYZ}
     spread = ", ".join(f"{mean(f'{inside[a]} * {inside[b]}')} - {mean(inside[a])} * {mean(inside[b])}" for a, b in _AXIS_PAIRS)
     merge = {
         **{f"near_{axis}": f"min(near_{axis} - {inside[axis]}) + {mean(inside[axis])}" for axis in XYZ},
@@ -80,7 +71,7 @@ def with_surface_normals(points: DataFrame, radius: float) -> DataFrame:
         "near_spread": f"array({spread})",
     }
     targets = places.withColumn("spread", F.expr("CAST(NULL AS array<double>)"))
-    pairs = NeighbourSearch(targets, [radius], merge=merge).within(places.select(*POSITION))
+    pairs = neighbours_within(places.select(*POSITION), targets, radius, merge)
     away = {axis: f"(near_{axis} - {axis})" for axis in XYZ}
     covariances = {
         f"cov_{a}{b}": f"{mean(f'{away[a]} * {away[b]} + coalesce(near_spread[{i}], 0)')} - {mean(away[a])} * {mean(away[b])}"

@@ -1,0 +1,140 @@
+"""Exact nearest-neighbour joins within each survey, across file borders.
+
+Queries and targets are shuffled once into overlapping tiles and matched there. Two kinds of query can't
+be settled that way: strays, whose neighbours lie beyond the overlap, and those in a tile with too many
+targets for one task. They descend a ``SearchTree`` to the few cubes that matter, and are matched in those.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointframe.cloud import XY, XYZ
+from pointframe.functions.expressions import aggregates, cell_of, double_sql
+from pointframe.functions.nearest import k_nearest
+from pointframe.operators import skew
+from pointframe.operators.ranking import first_per_key
+from pointframe.operators.search_tree import CUBE_KEY, SearchTree, as_targets
+from pointframe.runtime import materialize, ship_package
+
+TILE_SIZE = 128.0
+TILE_TARGETS = 500_000
+MAX_OVERLAP = 12.0
+
+_TILE_KEY = ["survey_id", "_tile_x", "_tile_y"]
+
+
+def _own_tiles(queries: DataFrame) -> DataFrame:
+    return queries.select("*", *cell_of(TILE_SIZE, "_tile"))
+
+
+def _touched_tiles(targets: DataFrame, overlap: float) -> DataFrame:
+    reach, side = double_sql(overlap * (1 + 1e-9)), double_sql(TILE_SIZE)
+    for axis in XY:
+        touched = f"sequence(floor((near_{axis} - {reach}) / {side}), floor((near_{axis} + {reach}) / {side}))"
+        targets = targets.selectExpr("*", f"explode({touched}) AS _tile_{axis}")
+    return targets
+
+
+def _has_hot_tile(queries: DataFrame, targets: DataFrame) -> bool:
+    asking, offered = queries.selectExpr(*_TILE_KEY, "true AS asks"), targets.selectExpr(*_TILE_KEY, "false AS asks")
+    sizes = asking.union(offered).groupBy(*_TILE_KEY, "asks").count()
+    return not sizes.where(f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})").isEmpty()
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    axes: Sequence[str]
+    payload: Sequence[str]
+
+    @property
+    def near_columns(self) -> list[str]:
+        return [*self.payload, *(f"near_{axis}" for axis in self.axes)]
+
+    def match(self, queries: DataFrame, targets: DataFrame, keys: list[str], radius: float, salted: bool) -> DataFrame:
+        """Match queries with the targets that share their ``keys``. With ``salted``, hot keys are split."""
+        kept = [name for name in queries.columns if name not in keys[1:]]
+        schema = queries.select(*kept).withColumn("distances2", F.expr("array(double(NULL))")).schema
+        for name in self.near_columns:
+            schema = schema.add(name, targets.schema[name].dataType)
+        if salted:
+            hot = skew.hot_keys(queries, keys)
+            queries, targets = skew.with_salt(queries, hot, keys), skew.for_every_salt(targets, hot, keys)
+            keys = [*keys, "_salt"]
+
+        def match_group(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            offered = offered.sort_by([(name, "ascending") for name in self.payload]) if self.payload else offered
+            distances, closest = k_nearest(
+                np.array([asking[axis].to_numpy() for axis in self.axes]),
+                np.array([offered[f"near_{axis}"].to_numpy() for axis in self.axes]),
+                self.k,
+                radius * radius,
+            )
+            is_found = np.isfinite(distances)
+            ends = np.concatenate([[0], is_found.sum(axis=1).cumsum()]).astype(np.int32)
+            matched = offered.select(self.near_columns).take(pa.array(closest, mask=~is_found[:, 0]))
+            columns = [*asking.select(kept).columns, pa.ListArray.from_arrays(ends, distances[is_found]), *matched.columns]
+            return pa.table(columns, schema.names)
+
+        return queries.groupBy(*keys[::-1]).cogroup(targets.groupBy(*keys[::-1])).applyInArrow(match_group, schema)
+
+    def through_tree(self, queries: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
+        place = ["survey_id", *self.axes]
+        tree = SearchTree(targets, self.axes, TILE_SIZE, TILE_TARGETS)
+        visits = materialize(tree.leaves_with_nearest(queries.select(*place).distinct(), self.k, radius))
+        visited = skew.attach(tree.leaves, visits.select(*CUBE_KEY).distinct(), CUBE_KEY, "semi")
+        merged = self.match(visits, visited, CUBE_KEY, radius, salted=True).where("size(distances2) > 0").groupBy(*place)
+        merged = merged.agg(
+            *aggregates(
+                distances2=f"slice(sort_array(flatten(collect_list(distances2))), 1, {self.k})",
+                best=f"min(struct(distances2[0], {', '.join(self.near_columns)}))",
+            )
+        )
+        answers = materialize(merged.select(*place, "distances2", *[f"best.{name}" for name in self.near_columns]))
+        return skew.attach(queries, answers, place, "left").withColumn("distances2", F.expr("coalesce(distances2, array())"))
+
+
+def with_nearest(queries: DataFrame, targets: DataFrame, radius: float, k: int = 1, axes: Sequence[str] = XYZ) -> DataFrame:
+    """Add ``distances2``, the squared distances to the ``k`` nearest targets within ``radius``, ascending.
+
+    Also adds the columns of the very nearest, prefixed ``near_``; ties go to the least by those of its
+    columns that aren't ``axes``. ``radius`` may be infinite. Both sides are read more than once.
+    """
+    ship_package(queries.sparkSession)
+    search = _Search(k, axes, [f"near_{name}" for name in targets.columns if name not in ("survey_id", *axes)])
+    targets, overlap = as_targets(targets), min(radius, MAX_OVERLAP)
+    asking, offered, unsettled = _own_tiles(queries), _touched_tiles(targets, overlap), []
+    if is_skewed := _has_hot_tile(asking, offered):
+        place = ["survey_id", *(f"near_{axis}" for axis in axes)]
+        targets = materialize(first_per_key(targets, place[::-1], *search.near_columns, count=k))
+        offered = _touched_tiles(targets, overlap)
+        crowded = materialize(offered.groupBy(*_TILE_KEY).count().where(f"count > {TILE_TARGETS}").drop("count"))
+        if not crowded.isEmpty():
+            unsettled.append(skew.attach(asking, crowded, _TILE_KEY, "semi"))
+            asking, offered = (skew.attach(side, crowded, _TILE_KEY, "anti") for side in (asking, offered))
+    found = search.match(asking, offered, _TILE_KEY, overlap, is_skewed)
+    if radius > overlap:
+        found = materialize(found)
+        unsettled.append(found.where(f"size(distances2) < {k}"))
+        found = found.where(f"size(distances2) = {k}")
+    if unsettled:
+        rest = reduce(DataFrame.union, [rows.select(*queries.columns) for rows in unsettled])
+        found = found if rest.isEmpty() else found.unionByName(search.through_tree(rest, targets, radius))
+    return found.select(*queries.columns, "distances2", *search.near_columns)
+
+
+def roughly_near(targets: DataFrame, few_queries: DataFrame, radius: float) -> DataFrame:
+    """A cheap first cut before ``with_nearest``: the targets in or next to a query's cell of side ``radius``."""
+    wanted = few_queries.select("survey_id", *cell_of(radius, "_cell"))
+    for name in wanted.columns[1:]:
+        wanted = wanted.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+    located = targets.select("*", *cell_of(radius, "_cell"))
+    return skew.attach(located, wanted.distinct(), wanted.columns, "semi").select(*targets.columns)

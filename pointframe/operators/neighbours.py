@@ -1,71 +1,49 @@
-"""Exact neighbour search within each survey, across file borders.
+"""Exact fixed-radius joins within each survey, across file borders.
 
 Queries and targets have ``survey_id`` and coordinates; in results, target columns are prefixed ``near_``.
-The workhorse is an equi-join on grid cells of twice the search radius. Three things keep it from ever
-pairing a large group with itself: callers search once per distinct position, however many copies of a
-point there are; cells are counted first; and queries near an overfull cell go to a ``SearchTree``.
+The workhorse is an equi-join on grid cells of twice the radius. Three things keep it from ever pairing a
+large group with itself: callers join distinct positions, however many copies of a point there are; the
+cells are counted first; and queries near an overfull cell go to a ``SearchTree`` instead.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import double_sql, squared_length_sql
-from pointframe.operators.search_tree import SearchTree
+from pointframe.operators.search_tree import SearchTree, as_targets
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
 
-POSITION = ("survey_id", *XYZ)
 CROWDED_CELL_TARGETS = 4096
+LEAF_TARGETS = 256
+# No merged group of targets straddles a multiple of this length on any axis.
+MERGE_CUBE_SIZE = 4.0
 
 # Cell sides in radii. Clouds are thin sheets, so cutting them finely by height would only add copies.
 _CELL_SHAPE = {"x": 2, "y": 2, "z": 32}
+_CELL_KEY = ["_cell_x", "_cell_y", "_cell_z", "survey_id"]
+_DISTANCE2 = squared_length_sql(f"{axis} - near_{axis}" for axis in XYZ)
 
 
-def _prefixed(targets: DataFrame) -> DataFrame:
-    return targets.toDF(*[name if name == "survey_id" else f"near_{name}" for name in targets.columns])
+def _in_own_cell(rows: DataFrame, radius: float) -> DataFrame:
+    cells = [f"floor({axis} / {double_sql(radii * radius)}) AS _cell_{axis}" for axis, radii in _CELL_SHAPE.items()]
+    return rows.selectExpr("*", *cells)
 
 
-def _distance2(axes: Sequence[str]) -> str:
-    return squared_length_sql(f"{axis} - near_{axis}" for axis in axes)
-
-
-def _cell_key(axes: Sequence[str]) -> list[str]:
-    return ["survey_id", *(f"_cell_{axis}" for axis in axes)]
-
-
-def _in_cells(rows: DataFrame, prefix: str, radius: float, axes: Sequence[str], spread: bool) -> DataFrame:
-    """Put each row in its own cell or, with ``spread``, in every cell that its search range touches."""
-    reach = double_sql(radius * (1 + 1e-9))
-    for axis in axes:
-        value, side = prefix + axis, double_sql(_CELL_SHAPE[axis] * radius)
-        touched = f"explode(sequence(floor(({value} - {reach}) / {side}), floor(({value} + {reach}) / {side})))"
-        rows = rows.selectExpr("*", f"{touched if spread else f'floor({value} / {side})'} AS _cell_{axis}")
-    return rows
-
-
-def _grid_join(
-    queries: DataFrame,
-    targets: DataFrame,
-    radius: float,
-    axes: Sequence[str],
-    how: str,
-    also: str = "true",
-    spread_queries: bool = False,
-) -> DataFrame:
-    keys = _cell_key(axes)
-    left = _in_cells(queries, "", radius, axes, spread_queries)
-    right = _in_cells(targets, "near_", radius, axes, not spread_queries)
-    right = right.withColumnsRenamed({key: f"_their_{key}" for key in keys})
-    tests = [*(f"{key} = _their_{key}" for key in keys), f"{_distance2(axes)} <= {double_sql(radius * radius)}", also]
-    joined = left.join(right.hint("merge"), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*keys[1:], *(f"_their_{key}" for key in keys))
+def _grid_join(queries: DataFrame, targets: DataFrame, radius: float, how: str, condition: str) -> DataFrame:
+    """Join each query in its own cell with a copy of each target in every cell that its range touches."""
+    reach, copies = double_sql(radius * (1 + 1e-9)), as_targets(targets).withColumnRenamed("survey_id", "near_survey_id")
+    for axis, radii in _CELL_SHAPE.items():
+        first, last = (f"floor((near_{axis} {sign} {reach}) / {double_sql(radii * radius)})" for sign in "-+")
+        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS near__cell_{axis}")
+    matches = F.expr(" AND ".join([*(f"{key} = near_{key}" for key in _CELL_KEY), condition]))
+    joined = _in_own_cell(queries, radius).join(copies.hint("merge"), matches, how)
+    return joined.drop(*_CELL_KEY[:-1], *(f"near_{key}" for key in _CELL_KEY))
 
 
 def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: float, also: str = "true") -> DataFrame:
@@ -73,97 +51,23 @@ def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: floa
 
     The caller vouches that the targets are spaced out, so that a cell can only hold a bounded number.
     """
-    strictly = f"{_distance2(XYZ)} < {double_sql(distance * distance)} AND ({also})"
-    return _grid_join(queries, _prefixed(sparse_targets), distance, XYZ, "anti", strictly)
-
+    is_close = f"{_DISTANCE2} < {double_sql(distance * distance)} AND ({also})"
+    return _grid_join(queries, sparse_targets, distance, "anti", is_close)
 
-def roughly_near(targets: DataFrame, few_queries: DataFrame, radius: float, axes: Sequence[str]) -> DataFrame:
-    """A cheap first cut: the targets in the cells that some query's search range touches."""
-    wanted = _in_cells(few_queries, "", radius, axes, spread=True).select(*_cell_key(axes)).distinct()
-    located = _in_cells(targets, "", radius, axes, spread=False)
-    return attach(located, wanted, _cell_key(axes), "semi").select(*targets.columns)
 
+def neighbours_within(queries: DataFrame, targets: DataFrame, radius: float, merge: Mapping[str, str]) -> DataFrame:
+    """Pair each query with the targets within ``radius``. Both sides are read more than once.
 
-class NeighbourSearch:
-    """Searches among ``targets``, which are read many times and so should be stored.
-
-    ``radii`` ascend. ``nearest`` tries them in turn, passing on only the queries that are still short of
-    neighbours; ``within`` uses the last. ``merge`` is needed only by ``within``. Query rows must be distinct.
+    In crowded spots, one row may stand for a tight group of targets that are all in range. Its columns are
+    then the SQL aggregates in ``merge``, so reduce the pairs by something like a sum or a minimum.
     """
-
-    def __init__(
-        self, targets: DataFrame, radii: Sequence[float], axes: Sequence[str] = XYZ, merge: Mapping[str, str] | None = None
-    ):
-        self.targets = _prefixed(targets)
-        self.radii = radii
-        self.axes = axes
-        self.merge = merge
-
-    @cached_property
-    def _tree(self) -> SearchTree:
-        return SearchTree(self.targets, self.axes, self.merge)
-
-    @cached_property
-    def _crowded_cells(self) -> dict[float, DataFrame]:
-        """By radius, the cells in or next to an overfull one. Where large cells are fine, so are small ones."""
-        crowded = {}
-        for radius in reversed(self.radii):
-            counts = _in_cells(self.targets, "near_", radius, self.axes, False).groupBy(*_cell_key(self.axes)).count()
-            cells = counts.where(f"count > {CROWDED_CELL_TARGETS}").drop("count")
-            if cells.isEmpty():
-                break
-            for name in _cell_key(self.axes)[1:]:
-                cells = cells.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-            crowded[radius] = materialize(cells.distinct())
-        return crowded
-
-    def _route(self, queries: DataFrame, radius: float) -> tuple[DataFrame, list[DataFrame]]:
-        """The queries for the grid, and a list of those, if any, that need the tree."""
-        if radius not in self._crowded_cells:
-            return queries, []
-        located = _in_cells(queries, "", radius, self.axes, False)
-        calm, crowded = (
-            attach(located, self._crowded_cells[radius], _cell_key(self.axes), how).select(*queries.columns)
-            for how in ("anti", "semi")
-        )
-        return calm, [crowded]
-
-    def within(self, queries: DataFrame) -> DataFrame:
-        """One row per query and target in range, or per query and merged group of targets in range.
-
-        Reduce the rows by an aggregate for which ``merge`` makes no difference, such as a sum or a minimum.
-        """
-        calm, crowded = self._route(queries, self.radii[-1])
-        pairs = _grid_join(calm, self.targets, self.radii[-1], self.axes, "inner")
-        return reduce(DataFrame.unionByName, [self._tree.within(rows, self.radii[-1]) for rows in crowded], pairs)
-
-    def nearest(self, queries: DataFrame, k: int = 1, fields: Sequence[str] = (), unbounded: bool = False) -> DataFrame:
-        """Add ``nearest``: up to ``k`` structs of the squared ``distance2`` and the targets' ``fields``.
-
-        They are the least in that order, so the fields break ties. The search ends at the last radius,
-        unless ``unbounded`` lets it go on however far is needed.
-        """
-        match = ", ".join([f"{_distance2(self.axes)} AS distance2", *(f"near_{name} AS {name}" for name in fields)])
-        match = f"IF(near_x IS NULL, NULL, struct({match}))"
-        best = f"array_compact(array(min({match})))" if k == 1 else f"slice(sort_array(collect_list({match})), 1, {k})"
-
-        def keep_best(pairs: DataFrame) -> DataFrame:
-            return pairs.groupBy(*queries.columns).agg(F.expr(f"{best} AS nearest"))
-
-        answered, for_tree, pending = [], [], queries
-        for attempt, radius in enumerate(self.radii):
-            calm, crowded = self._route(pending, radius)
-            for_tree += crowded
-            # After the first attempt few queries are left, so they are the cheaper side to copy around.
-            found = keep_best(_grid_join(calm, self.targets, radius, self.axes, "left", spread_queries=attempt > 0))
-            if unbounded or radius != self.radii[-1]:
-                found = materialize(found)
-                found, pending = found.where(f"size(nearest) = {k}"), found.where(f"size(nearest) < {k}").drop("nearest")
-            answered.append(found)
-        if unbounded and not pending.isEmpty():
-            for_tree.append(pending)
-        if for_tree:
-            rest = reduce(DataFrame.unionByName, for_tree)
-            pairs = self._tree.candidates(rest, k, math.inf if unbounded else self.radii[-1])
-            answered.append(keep_best(pairs.unionByName(rest, allowMissingColumns=True)))
-        return reduce(DataFrame.unionByName, answered)
+    in_range = f"{_DISTANCE2} <= {double_sql(radius * radius)}"
+    crowded = _in_own_cell(targets, radius).groupBy(*_CELL_KEY).count().where(f"count > {CROWDED_CELL_TARGETS}")
+    if crowded.isEmpty():
+        return _grid_join(queries, targets, radius, "inner", in_range)
+    for name in _CELL_KEY[:-1]:
+        crowded = crowded.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+    crowded, located = materialize(crowded.select(*_CELL_KEY).distinct()), _in_own_cell(queries, radius)
+    calm, hemmed_in = (attach(located, crowded, _CELL_KEY, how).select(*queries.columns) for how in ("anti", "semi"))
+    tree = SearchTree(as_targets(targets), XYZ, MERGE_CUBE_SIZE, LEAF_TARGETS, merge)
+    return _grid_join(calm, targets, radius, "inner", in_range).unionByName(tree.within(hemmed_in, radius))

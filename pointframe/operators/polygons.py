@@ -29,18 +29,27 @@ RING_PERIMETER = _sum_over_edges("hypot(q.x - p.x, q.y - p.y)")
 
 CELL_SIZE = 16.0
 _MAX_CELLS_PER_AXIS = 64
-_MAX_STRIPS = 256
+_MAX_STRIPS = 1024
 
 # Every edge runs from its lower end a to its upper end b, so a ring's direction can't affect rounding.
 _EDGES = f"""zip_with(ring, {_NEXT_VERTICES}, (p, q) -> IF(p.y < q.y OR (p.y = q.y AND p.x <= q.x),
     struct(p.x AS ax, p.y AS ay, q.x AS bx, q.y AS by), struct(q.x AS ax, q.y AS ay, p.x AS bx, p.y AS by)))"""
-_SIDE = "((e.bx - e.ax) * (y - e.ay) - (e.by - e.ay) * (x - e.ax))"
-# Bit 0 is the parity of the edges east of the point; bit 1 says that it lies on an edge.
-_IS_INSIDE = f"""aggregate(_edges, 0, (state, e) -> CASE
-    WHEN y < e.ay OR y > e.by THEN state
-    WHEN {_SIDE} > 0 THEN IF(y < e.by, state ^ 1, state)
-    WHEN {_SIDE} = 0 AND x >= least(e.ax, e.bx) AND x <= greatest(e.ax, e.bx) THEN state | 2
-    ELSE state END) > 0"""
+_SIDE = "(({e}.bx - {e}.ax) * (y - {e}.ay) - ({e}.by - {e}.ay) * (x - {e}.ax))"
+# An edge scores 1 if it passes east of the point, and more than all edges together if it passes through it.
+_ON_EDGE = 1 << 32
+_EDGE_SCORE = f"""CASE
+    WHEN {{e}}.ay IS NULL OR y < {{e}}.ay OR y > {{e}}.by THEN 0L
+    WHEN {_SIDE} > 0 THEN bigint(y < {{e}}.by)
+    WHEN {_SIDE} = 0 AND x >= least({{e}}.ax, {{e}}.bx) AND x <= greatest({{e}}.ax, {{e}}.bx) THEN {_ON_EDGE}L
+    ELSE 0L END"""
+# Spark interprets lambdas, so the first edges, which are usually all, are spelled out to be compiled.
+_COMPILED_EDGES = 6
+_SCORES = [
+    *(_EDGE_SCORE.format(e=f"get(_edges, {index})") for index in range(_COMPILED_EDGES)),
+    f"""IF(size(_edges) <= {_COMPILED_EDGES}, 0L, aggregate(
+        slice(_edges, {_COMPILED_EDGES + 1}, size(_edges)), 0L, (total, e) -> total + {_EDGE_SCORE.format(e="e")}))""",
+]
+_IS_INSIDE = f"({' + '.join(_SCORES)}) & ~{_ON_EDGE - 2}L != 0"
 
 
 def _with_box(areas: DataFrame, margin: float) -> DataFrame:
@@ -79,9 +88,9 @@ def points_in_boxes(points: DataFrame, areas: DataFrame) -> DataFrame:
 def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> DataFrame:
     """Pair points with areas, and add ``_edges``: those that come within ``margin`` of the point's y."""
     pad = margin * (1 + 1e-9)
-    strip_count = f"least(size(ring), {_MAX_STRIPS})"
+    strip_count = f"least(2 * size(ring), {_MAX_STRIPS})"
     rings = _with_box(areas.select("area_id", "survey_id", "ring"), pad).selectExpr(
-        "*", f"greatest(_high_y / {strip_count} - _low_y / {strip_count}, {double_sql(max(margin, 0.5))}) AS _strip_height"
+        "*", f"greatest(_high_y / {strip_count} - _low_y / {strip_count}, {double_sql(max(margin, 0.125))}) AS _strip_height"
     )
     crossed = f"sequence(floor((e.ay - {double_sql(pad)}) / _strip_height), floor((e.by + {double_sql(pad)}) / _strip_height))"
     strips = (
@@ -103,10 +112,11 @@ def points_around_rings(points: DataFrame, areas: DataFrame, distance: float) ->
     """Pairs of area and nearby point, with ``is_inside`` and ``is_near_edge``: within ``distance`` of the ring."""
     limit = double_sql(distance * distance)
     along = "((x - e.ax) * (e.bx - e.ax) + (y - e.ay) * (e.by - e.ay))"
+    side = _SIDE.format(e="e")
     length2 = squared_length_sql(["e.bx - e.ax", "e.by - e.ay"])
     is_near = f"""exists(_edges, e -> CASE
         WHEN {along} <= 0 THEN {squared_length_sql(["x - e.ax", "y - e.ay"])} <= {limit}
         WHEN {along} >= {length2} THEN {squared_length_sql(["x - e.bx", "y - e.by"])} <= {limit}
-        ELSE {_SIDE} * {_SIDE} <= {limit} * {length2} END)"""
+        ELSE {side} * {side} <= {limit} * {length2} END)"""
     pairs = _with_nearby_edges(points, areas, distance)
     return pairs.selectExpr("area_id", *points.columns, f"{_IS_INSIDE} AS is_inside", f"{is_near} AS is_near_edge")

@@ -64,10 +64,10 @@ def with_sort_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n
     return ranked.select(*rows.columns, F.expr("_serial + _shift").alias(name), "group_size")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key. Spark trims every map task's rows before the shuffle, so hot keys are safe."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str, count: int = 1) -> DataFrame:
+    """The first few rows of each key. Spark trims each map task's rows before the shuffle, so hot keys are safe."""
     ranked = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where("_place = 1").drop("_place")
+    return ranked.where(f"_place <= {count}").drop("_place")
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:

@@ -43,11 +43,12 @@ def filter_raster(
     Cells whose first layer is NaN give no row. ``keys`` are bigint columns that tell rasters apart.
     """
     ship_package(cells.sparkSession)
+    # Tile 0 is centred on cell 0, so that a small raster around the origin is one tile rather than four.
     size = TILE_CELLS
     tiled = cells.select(*keys, *CELL, value)
     for axis in "xy":
-        tiles = f"sequence(floor((cell_{axis} - {reach}) / {size}), floor((cell_{axis} + {reach}) / {size}))"
-        tiled = tiled.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
+        first, last = (f"floor((cell_{axis} + {size // 2 + side * reach}) / {size})" for side in (-1, 1))
+        tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
 
     def filter_tile(tile: pa.Table) -> pa.Table:
         places = np.column_stack([tile[name].to_numpy() for name in CELL])
@@ -56,7 +57,8 @@ def filter_raster(
         grid[tuple((places - origin).T)] = tile[value].to_numpy()
         results = function(grid)
         filled = np.argwhere(~np.isnan(results[0]))
-        own = filled[((filled + origin) // size == [tile[f"tile_{axis}"][0].as_py() for axis in "xy"]).all(axis=1)]
+        this_tile = [tile[f"tile_{axis}"][0].as_py() for axis in "xy"]
+        own = filled[((filled + origin + size // 2) // size == this_tile).all(axis=1)]
         return pa.table(
             {
                 **{name: pa.repeat(tile[name][0], len(own)) for name in keys},

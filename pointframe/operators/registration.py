@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XYZ
+from pointframe.cloud import POINT_KEY, POSITION, XYZ
 from pointframe.functions.expressions import aggregates
-from pointframe.operators.neighbours import POSITION, NeighbourSearch
-from pointframe.operators.ranking import with_row_ids
+from pointframe.operators.nearest import with_nearest
+from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
 from pointframe.runtime import extend_rows, materialize
 
@@ -23,29 +23,33 @@ _MOTION = ("centre", "rotation", "shift")
 _RANK_TOLERANCE = 1e-10
 
 
-def move_points(points: DataFrame, motions: DataFrame) -> DataFrame:
-    """Each survey's points, once per earlier survey: turned about the ``centre``, then shifted."""
+def _with_motion(points: DataFrame, motions: DataFrame) -> DataFrame:
     arms = [f"({axis} - centre[{index}])" for index, axis in enumerate(XYZ)]
     turned = [" + ".join(f"rotation[{3 * row + column}] * {arm}" for column, arm in enumerate(arms)) for row in range(3)]
     moved = {axis: F.expr(f"{axis} + ({turned[i]} - {arms[i]} + shift[{i}])") for i, axis in enumerate(XYZ)}
-    return attach(points, motions.select(*PAIR, *_MOTION), "survey_id").withColumns(moved).drop(*_MOTION)
+    return attach(points, motions.select(*PAIR, *_MOTION), "survey_id").withColumns(moved)
+
+
+def move_points(points: DataFrame, motions: DataFrame) -> DataFrame:
+    """Each survey's points, once per earlier survey: turned about the ``centre``, then shifted."""
+    return _with_motion(points, motions).drop(*_MOTION)
 
 
-def _match(later: DataFrame, search: NeighbourSearch, motions: DataFrame) -> DataFrame:
+def _match(later: DataFrame, earlier: DataFrame, motions: DataFrame, radius: float) -> DataFrame:
     """The motions, with the moments about the centre of the matches that they lead to."""
-    moved = move_points(later, motions)
-    queries = moved.selectExpr("survey_id AS later_id", "earlier_survey_id AS survey_id", *XYZ, "place", "copies")
-    matches = search.nearest(queries, fields=["name", *XYZ]).where("size(nearest) > 0")
-    matches = matches.selectExpr("later_id AS survey_id", "survey_id AS earlier_survey_id", *XYZ, "copies", "nearest[0] AS hit")
-    ours, theirs = ([f"({prefix}{axis} - centre[{i}])" for i, axis in enumerate(XYZ)] for prefix in ("", "hit."))
+    centres = [f"centre[{index}] AS centre_{axis}" for index, axis in enumerate(XYZ)]
+    moved = _with_motion(later, motions)
+    queries = moved.selectExpr("survey_id AS later_id", "earlier_survey_id AS survey_id", *XYZ, *centres, "copies")
+    matches = with_nearest(queries, earlier, radius).where("near_x IS NOT NULL")
+    ours, theirs = ([f"({prefix}{axis} - centre_{axis})" for axis in XYZ] for prefix in ("", "near_"))
 
     def means(values: list[str]) -> str:
         return f"array({', '.join(f'sum(copies * {value}) / sum(copies)' for value in values)})"
 
-    moments = attach(matches, motions.select(*PAIR, "centre"), PAIR).groupBy(*PAIR).agg(
+    moments = matches.groupBy(F.expr("later_id AS survey_id"), F.expr("survey_id AS earlier_survey_id")).agg(
         *aggregates(
             matched_count="sum(copies)",
-            rms_distance="sqrt(sum(copies * hit.distance2) / sum(copies))",
+            rms_distance="sqrt(sum(copies * distances2[0]) / sum(copies))",
             our_mean=means(ours),
             their_mean=means(theirs),
             products=means([f"{a} * {b}" for a in theirs for b in ours]),
@@ -77,10 +81,9 @@ def register_surveys(points: DataFrame, pairs: DataFrame, radius: float, iterati
     ``matched_count`` and ``rms_distance`` describe the matches within ``radius`` after the last iteration.
     """
     later = attach(points, pairs.select("survey_id").distinct(), "survey_id", "semi").groupBy(*POSITION)
-    later = with_row_ids(later.agg(F.expr("count(*) AS copies")), "place")
+    later = materialize(later.agg(F.expr("count(*) AS copies")))
     earlier = attach(points, pairs.selectExpr("earlier_survey_id AS survey_id").distinct(), "survey_id", "semi")
-    earlier = materialize(earlier.groupBy(*POSITION).agg(F.expr("min(struct(source_id, point_index)) AS name")))
-    search = NeighbourSearch(earlier, [radius])
+    earlier = materialize(first_per_key(earlier.select(*POINT_KEY, *POSITION), POSITION[::-1], *POINT_KEY))
 
     centre = f"array({', '.join(f'sum(copies * {axis}) / sum(copies)' for axis in XYZ)}) AS centre"
     motions = pairs.join(later.groupBy("survey_id").agg(F.expr(centre)), "survey_id", "left").selectExpr(
@@ -91,7 +94,7 @@ def register_surveys(points: DataFrame, pairs: DataFrame, radius: float, iterati
     )
     motions = materialize(motions)
     for _ in range(iterations):
-        matched = _match(later, search, motions)
+        matched = _match(later, earlier, motions, radius)
         motions = materialize(extend_rows(matched, _improve, "rotation array<double>, shift array<double>", motions.columns))
-    final = _match(later, search, motions).fillna({"matched_count": 0})
+    final = _match(later, earlier, motions, radius).fillna({"matched_count": 0})
     return materialize(final.select(*motions.columns, "matched_count", "rms_distance"))

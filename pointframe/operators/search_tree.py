@@ -2,7 +2,6 @@
 
 The targets are summarised as a pyramid of cubes, each with a count and a bounding box, and one table per
 level. Queries descend by one join per level, dropping every cube that provably can't matter to them.
-Targets have ``survey_id`` and columns prefixed ``near_``, as in ``pointframe.operators.neighbours``.
 """
 
 from __future__ import annotations
@@ -18,19 +17,32 @@ from pointframe.functions.expressions import INFINITY, aggregates, double_sql, s
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
 
-# Cubes of level 0 have this side, and each level up or down changes it fourfold.
-BASE_SIZE = 8.0
-LEAF_TARGETS = 512
 MAX_DEPTH = 12
+CUBE_KEY = ["survey_id", "_cube"]
 
-_CUBE_KEY = ["survey_id", "_cube"]
 
+def as_targets(rows: DataFrame) -> DataFrame:
+    """Prefix every column but ``survey_id`` with ``near_``."""
+    return rows.toDF(*[name if name == "survey_id" else f"near_{name}" for name in rows.columns])
 
-class SearchTree:
-    """``merge`` maps target columns to SQL aggregates that let one row stand for a whole cube of targets."""
 
-    def __init__(self, targets: DataFrame, axes: Sequence[str], merge: Mapping[str, str] | None = None):
+class SearchTree:
+    """Cubes of level 0 have ``base_size``, a power of two, and each level up or down changes that fourfold.
+
+    Cubes with more than ``leaf_targets`` are split. ``leaves`` has each target with its last ``_cube``.
+    ``merge`` maps target columns to SQL aggregates that let one row stand for a whole cube.
+    """
+
+    def __init__(
+        self,
+        targets: DataFrame,
+        axes: Sequence[str],
+        base_size: float,
+        leaf_targets: int,
+        merge: Mapping[str, str] | None = None,
+    ):
         self.axes = axes
+        self.base_size = base_size
         self.merge = dict(merge or {})
         members = self._in_cubes(targets, 0)
         cubes = self._summarise(members)
@@ -38,17 +50,17 @@ class SearchTree:
         leaves = []
         has_extent = " OR ".join(f"low_{axis} < high_{axis}" for axis in axes)
         for depth in range(1, MAX_DEPTH + 1):
-            overfull = cubes.where(f"size > {LEAF_TARGETS} AND ({has_extent})").select(*_CUBE_KEY)
+            overfull = cubes.where(f"size > {leaf_targets} AND ({has_extent})").select(*CUBE_KEY)
             if overfull.isEmpty():
                 break
-            leaves.append(attach(members, overfull, _CUBE_KEY, "anti"))
-            members = materialize(self._in_cubes(attach(members, overfull, _CUBE_KEY, "semi"), -depth))
+            leaves.append(attach(members, overfull, CUBE_KEY, "anti"))
+            members = materialize(self._in_cubes(attach(members, overfull, CUBE_KEY, "semi"), -depth))
             cubes = self._summarise(members)
             self.levels.append(cubes)
         self.leaves = reduce(DataFrame.unionByName, leaves, members)
 
     def _in_cubes(self, targets: DataFrame, level: int) -> DataFrame:
-        side = double_sql(BASE_SIZE * 4.0**level)
+        side = double_sql(self.base_size * 4.0**level)
         indexes = ", ".join(f"floor(near_{axis} / {side}) AS {axis}" for axis in self.axes)
         return targets.withColumn("_cube", F.expr(f"struct({level} AS level, {indexes})"))
 
@@ -64,7 +76,7 @@ class SearchTree:
 
     def _summarise(self, members: DataFrame) -> DataFrame:
         summary = aggregates(size="count(*)", **self._box("near", "near"), **self.merge)
-        return materialize(members.groupBy(*_CUBE_KEY).agg(*summary))
+        return materialize(members.groupBy(*CUBE_KEY).agg(*summary))
 
     def _coarser_levels(self, base: DataFrame) -> list[DataFrame]:
         """From the top down; the top level covers the widest survey with at most five cubes per axis."""
@@ -94,14 +106,9 @@ class SearchTree:
             frontier = prune(frontier.selectExpr(*queries.columns, "_node", f"{near} AS _near", f"{far} AS _far"))
         return frontier
 
-    def _open_leaves(self, frontier: DataFrame, queries: DataFrame, radius: float) -> DataFrame:
-        pairs = frontier.select(*queries.columns, "_node._cube").join(self.leaves.hint("merge"), _CUBE_KEY)
-        distance = squared_length_sql(f"{axis} - near_{axis}" for axis in self.axes)
-        return pairs.where(f"{distance} <= {double_sql(radius * radius)}").drop("_cube")
-
-    def candidates(self, queries: DataFrame, k: int, radius: float) -> DataFrame:
-        """Pairs of query and target that include each query's ``k`` nearest targets within ``radius``."""
-        query = Window.partitionBy(*queries.columns)
+    def leaves_with_nearest(self, queries: DataFrame, k: int, radius: float) -> DataFrame:
+        """Each distinct query with every leaf ``_cube`` that may hold one of its ``k`` nearest within ``radius``."""
+        query = Window.partitionBy(*queries.columns[::-1])
 
         def prune(frontier: DataFrame) -> DataFrame:
             # Cubes that hold k targets between them put an upper limit on the k-th distance.
@@ -109,7 +116,7 @@ class SearchTree:
             limited = counted.withColumn("_limit", F.expr(f"min(IF(_held >= {k}, _far, {INFINITY}))").over(query))
             return limited.where(f"_near <= least(_limit, {double_sql(radius * radius)})")
 
-        return self._open_leaves(self._descend(queries, prune, "false"), queries, radius)
+        return self._descend(queries, prune, "false").select(*queries.columns, "_node._cube")
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """Pairs that cover each target within ``radius`` of a query exactly once.
@@ -121,5 +128,7 @@ class SearchTree:
         is_whole = f"_node._cube.level <= 0 AND _far <= {limit} AND {diagonal} <= {limit}"
         frontier = materialize(self._descend(queries, lambda rows: rows.where(f"_near <= {limit}"), is_whole))
         merged = frontier.where(is_whole).select(*queries.columns, *[f"_node.{name}" for name in self.merge])
-        single = self._open_leaves(frontier.where(f"NOT ({is_whole})"), queries, radius)
+        opened = frontier.where(f"NOT ({is_whole})").select(*queries.columns, "_node._cube")
+        distance2 = squared_length_sql(f"{axis} - near_{axis}" for axis in self.axes)
+        single = attach(opened, self.leaves, CUBE_KEY).where(f"{distance2} <= {limit}").drop("_cube")
         return single.unionByName(merged, allowMissingColumns=True)

@@ -43,6 +43,12 @@ def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt)
 
 
+def for_every_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The other side of ``with_salt``: each row once for every ``_salt`` of its key."""
+    salts = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salts).drop("_salts")
+
+
 def attach(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join a few ``facts`` per key onto any number of ``rows`` per key (inner, left, semi or anti).
 
@@ -53,8 +59,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: st
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), keys, how)
     hot = hot_keys(rows, keys)
-    repeated = facts.join(F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    )
-    salted = with_salt(rows, hot, keys).drop("_salts")
-    return salted.join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salted, repeated = with_salt(rows, hot, keys).drop("_salts"), for_every_salt(facts, hot, keys)
+    # Keys run from coarse to fine, and Spark sorts fastest when the first key tells most rows apart.
+    joined = salted.join(repeated.hint("merge"), [*keys[::-1], "_salt"], how)
+    return joined.select(*keys, *joined.columns[len(keys) + 1 :])

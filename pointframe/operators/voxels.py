@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XYZ
+from pointframe.cloud import POSITION, XYZ
 from pointframe.functions.expressions import aggregates, cell_of
-from pointframe.operators.neighbours import POSITION
 
 # 2^14 buckets give HyperLogLog a standard error of 0.8 percent.
 _SKETCH_BITS = 14

@@ -50,7 +50,8 @@ def low_limits(monkeypatch):
         "skew.BROADCAST_BYTES": 0,
         "skew.ROWS_PER_SALT": 100,
         "neighbours.CROWDED_CELL_TARGETS": 12,
-        "search_tree.LEAF_TARGETS": 6,
+        "neighbours.LEAF_TARGETS": 6,
+        "nearest.TILE_TARGETS": 300,
         "graphs.SINGLE_TASK_EDGES": 10,
         "rasters.TILE_CELLS": 8,
         "triangulation.TILE_VERTICES": 200,
