@@ -7,8 +7,8 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
 from pointframe.jobs.files.single import PointCounts, copy_file, open_one_file, reproject_thin_file, transform_file
@@ -54,8 +54,7 @@ def _info(options: argparse.Namespace) -> int:
 
 def _compare(options: argparse.Namespace) -> int:
     clouds = [read_points(open_one_file(_session(), path)) for path in (options.expected, options.actual)]
-    outcome = compare_clouds(*(cloud.withColumn("source_id", F.lit(0)) for cloud in clouds), options.tolerance)
-    summary = outcome.drop("source_id").first()
+    summary = compare_clouds(*clouds, options.tolerance).drop("source_id").first()
     for name, value in (summary.asDict() if summary else {"clouds_agree": True}).items():
         print(f"{name}: {value}")
     return 0 if summary is None or summary.clouds_agree else 1
@@ -122,6 +121,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         return options.command(options)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         print(f"pointframe: {error}", file=sys.stderr)
         return 2

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointframe.jobs.inputs import distinct_frames
-from pointframe.operators.poses import place_points, with_interpolated_pose
+from pointframe.operators.poses import INSTANT, interpolated_poses, place_points
+from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, output_folder, write_table
 from pointframe.sources.tables import read_table
 
 
 def frame_georeference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every scan's points in map coordinates, by its interpolated pose. Frames without one go in a report."""
-    frames = distinct_frames(spark, data_dir)
-    # Poses are matched to the frames' times alone; the bulky point lists join in afterwards.
-    times = frames.select("frame_id", "sensor_id", "captured_at")
-    posed = materialize(with_interpolated_pose(times, read_table(spark, data_dir, "sensor_poses")))
-    write_table(posed.where("pose IS NULL").drop("pose"), f"{output_folder(spark, 'georeferenced', out_dir)}/without_pose")
-    return place_points(frames.select("frame_id", "xyz").join(posed.select("frame_id", "pose"), "frame_id"))
+    out = output_folder(spark, "georeferenced", out_dir)
+    frames = distinct_frames(spark, data_dir).select("frame_id", *INSTANT, "xyz")
+    poses = materialize(interpolated_poses(frames, read_table(spark, data_dir, "sensor_poses")))
+    write_table(attach(frames.drop("xyz"), poses, INSTANT, "anti"), f"{out}/without_pose")
+    return place_points(frames, poses).drop(*INSTANT)

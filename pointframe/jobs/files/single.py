@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
 from pointframe.functions.crs import is_geographic, is_proj_text
@@ -27,10 +28,11 @@ class PointCounts:
 
 
 def open_one_file(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The file table of one file. Its ``source_id`` is 0, which is lighter to carry on every point than its path."""
     files = open_files(spark, path)
     if files.count() != 1:
         raise ValueError(f"{path} must name exactly one LAS file")
-    return files
+    return files.withColumn("source_id", F.lit(0))
 
 
 def transform_file(

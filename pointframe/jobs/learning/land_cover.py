@@ -11,7 +11,7 @@ from pointframe.functions.expressions import double_sql
 from pointframe.jobs.inputs import archive_points
 from pointframe.jobs.learning.training import in_fixed_order, with_feature_vector
 from pointframe.operators.rasters import rasterise
-from pointframe.runtime import materialize
+from pointframe.runtime import cached, materialize
 
 CELL_SIZE, LEAST_CELL_POINTS = 5, 10
 COVER_TYPES = 4
@@ -30,10 +30,7 @@ def land_cover_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     if not scaled:
         return cells.withColumn("cover_type", F.lit(0))
     standardised = cells.withColumns(scaled)
-    examples = with_feature_vector(in_fixed_order(standardised.select(*scaled)), scaled).persist()
-    try:
+    with cached(with_feature_vector(in_fixed_order(standardised.select(*scaled)), scaled)) as examples:
         models = [KMeans(k=COVER_TYPES, maxIter=50, tol=0.005, seed=seed).fit(examples) for seed in range(STARTS)]
-    finally:
-        examples.unpersist()
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
     return best.transform(with_feature_vector(standardised, scaled)).selectExpr(*cells.columns, "prediction AS cover_type")

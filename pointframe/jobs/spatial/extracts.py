@@ -24,4 +24,4 @@ def clip_to_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = N
     areas = read_table(spark, data_dir, "areas")
     write_table(areas.where(f"NOT {HAS_USABLE_RING}"), f"{out}/unusable_areas")
     points = archive_points(spark, data_dir).select(*POINT_KEY, *XYZ, "classification", "survey_id")
-    return write_clustered(points_in_rings(points, areas).drop("survey_id"), f"{out}/points", "area_id", *POINT_KEY)
+    return write_clustered(points_in_rings(points, areas).drop("survey_id"), f"{out}/points", ["area_id", *POINT_KEY])

@@ -51,5 +51,5 @@ def octree_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     shown = [*POINT_KEY, "survey_id", *XYZ, "intensity", "classification", "red", "green", "blue"]
     levelled = with_detail_level(archive_points(spark, data_dir).select(*shown))
     path = f"{output_folder(spark, 'octree', out_dir)}/points"
-    written = write_clustered(levelled, path, "survey_id", "detail_level", *POINT_KEY)
+    written = write_clustered(levelled, path, ["survey_id", "detail_level", *POINT_KEY], folders=2)
     return written.select(*POINT_KEY, "survey_id", "detail_level")

@@ -11,14 +11,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import POINT_KEY
 from pointframe.functions.expressions import aggregates, double_sql
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize, ship_package
+from pointframe.runtime import materialize, over_all_cores, ship_package
 
 DRAWN_POINTS = 600
 TRIALS = 2000
@@ -66,8 +66,8 @@ def dominant_planes(points: DataFrame, key: str, tolerance: float, least_points:
     groups = points.groupBy("key").agg(*aggregates(point_count="count(*)", mean_x="avg(x)", mean_y="avg(y)"))
     groups = materialize(groups.where(f"point_count >= {least_points}"))
     centred = attach(points, groups, "key").selectExpr("key", *POINT_KEY, "x - mean_x AS east", "y - mean_y AS north", "z")
-    lot = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(*POINT_KEY)))
-    drawn = centred.withColumn("lot", lot).where(f"lot <= {DRAWN_POINTS}").groupBy("key")
+    drawn = first_per_key(centred.withColumn("lot", F.xxhash64(*POINT_KEY)), ["key"], "lot", count=DRAWN_POINTS)
+    drawn = over_all_cores(drawn, "key").groupBy("key")
     schema = f"key bigint, proposal bigint, {', '.join(f'{name} double' for name in PLANE)}"
     proposals = materialize(drawn.applyInArrow(lambda rows: _propose(rows, tolerance), schema))
     is_inlier = f"abs(z - (centre_z + slope_x * east + slope_y * north)) <= {double_sql(tolerance)}"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import epoch_micros_sql, finite_sql
+from pointframe.operators.skew import attach
 
+INSTANT = ("sensor_id", "captured_at")
 MAX_POSE_GAP_MICROS = 1_000_000
 _SLOT_MICROS = 30 * MAX_POSE_GAP_MICROS
 
@@ -16,28 +18,29 @@ def usable_poses(poses: DataFrame) -> DataFrame:
     return poses.where(finite_sql(*XYZ, "yaw"))
 
 
-def _with_surrounding_poses(frames: DataFrame, poses: DataFrame) -> DataFrame:
-    """Add ``before`` and ``after``: the nearest poses at or around the frame's ``time``, if within a second.
+def _surrounding_poses(frames: DataFrame, poses: DataFrame) -> DataFrame:
+    """For each instant of the frames: the nearest poses ``before`` and ``after`` its ``time``, if within a second.
 
-    This as-of join sorts frames and poses together rather than pairing them. It works in half-minute
+    This as-of join sorts instants and poses together rather than pairing them. It works in half-minute
     slots per sensor, so a sensor with most of the data is spread over many tasks.
     """
     gap, slot = MAX_POSE_GAP_MICROS, _SLOT_MICROS
-    timed_frames = frames.selectExpr("*", f"{epoch_micros_sql('captured_at')} AS time", f"time div {slot} AS slot")
+    instants = frames.select(*INSTANT).distinct()
+    instants = instants.selectExpr("*", f"{epoch_micros_sql('captured_at')} AS time", f"time div {slot} AS slot")
     timed_poses = (
         usable_poses(poses)
         .dropDuplicates(["sensor_id", "measured_at"])
         .selectExpr("sensor_id", f"{epoch_micros_sql('measured_at')} AS time", "struct(time, x, y, z, yaw) AS pose")
         .withColumn("slot", F.expr(f"explode(sequence((time - {gap}) div {slot}, (time + {gap}) div {slot}))"))
     )
-    timeline = Window.partitionBy("sensor_id", "slot").orderBy("time", F.isnull("pose"))
+    timeline = Window.partitionBy("slot", "sensor_id").orderBy("time", F.isnull("pose"))
     return (
-        timed_frames.unionByName(timed_poses, allowMissingColumns=True)
+        instants.unionByName(timed_poses, allowMissingColumns=True)
         .withColumn("before", F.expr("lag(pose) IGNORE NULLS").over(timeline))
         .withColumn("after", F.expr("lead(pose) IGNORE NULLS").over(timeline))
         .where("pose IS NULL")
         .selectExpr(
-            *frames.columns,
+            *INSTANT,
             "time",
             f"IF(time - before.time <= {gap}, before, NULL) AS before",
             f"CASE WHEN before.time = time THEN before WHEN after.time - time <= {gap} THEN after END AS after",
@@ -45,25 +48,25 @@ def _with_surrounding_poses(frames: DataFrame, poses: DataFrame) -> DataFrame:
     )
 
 
-def with_latest_pose(frames: DataFrame, poses: DataFrame) -> DataFrame:
-    """Add ``pose``: the sensor's last one in the second up to ``captured_at``, or null."""
-    return _with_surrounding_poses(frames, poses).selectExpr(*frames.columns, "before AS pose")
+def latest_poses(frames: DataFrame, poses: DataFrame) -> DataFrame:
+    """The ``pose`` at each ``INSTANT`` of the frames that has one: the sensor's last within the second before."""
+    return _surrounding_poses(frames, poses).where("before IS NOT NULL").selectExpr(*INSTANT, "before AS pose")
 
 
-def with_interpolated_pose(frames: DataFrame, poses: DataFrame) -> DataFrame:
-    """Add ``pose``, interpolated in time and turning the short way; null without a pose on both sides."""
+def interpolated_poses(frames: DataFrame, poses: DataFrame) -> DataFrame:
+    """The ``pose`` at each ``INSTANT`` that has one on both sides, linear in time and turning the short way."""
     share = "coalesce(try_divide(time - before.time, after.time - before.time), 0)"
     position = ", ".join(f"before.{axis} + {share} * (after.{axis} - before.{axis}) AS {axis}" for axis in XYZ)
     yaw = f"before.yaw + {share} * (pmod(after.yaw - before.yaw + 180, 360) - 180) AS yaw"
-    pose = f"IF(before IS NULL OR after IS NULL, NULL, struct({position}, {yaw}))"
-    return _with_surrounding_poses(frames, poses).selectExpr(*frames.columns, f"{pose} AS pose")
+    bracketed = _surrounding_poses(frames, poses).where("before IS NOT NULL AND after IS NOT NULL")
+    return bracketed.selectExpr(*INSTANT, f"struct({position}, {yaw}) AS pose")
 
 
-def place_points(frames: DataFrame) -> DataFrame:
-    """The finite points of frames that have a ``pose``, as ``point_index``, ``map_x``, ``map_y`` and ``map_z``."""
-    others = [name for name in frames.columns if name not in ("xyz", "pose")]
+def place_points(frames: DataFrame, poses_by_instant: DataFrame) -> DataFrame:
+    """The finite points of the frames that have a pose, as ``point_index``, ``map_x``, ``map_y`` and ``map_z``."""
+    others = [name for name in frames.columns if name != "xyz"]
     return (
-        frames.where("pose IS NOT NULL")
+        attach(frames, poses_by_instant, INSTANT)
         .selectExpr("*", "cos(radians(pose.yaw)) AS cosine", "sin(radians(pose.yaw)) AS sine")
         .selectExpr("*", "posexplode(xyz) AS (position, point)")
         .where(finite_sql("point.x", "point.y", "point.z"))

@@ -33,7 +33,7 @@ def with_point_rank(points: DataFrame, name: str, per_chunk: bool = False) -> Da
         .where("_carried > 0")
         .selectExpr("source_id", "block_id", "_run AS _carried_run", "_carried")
     )
-    in_block = F.row_number().over(Window.partitionBy("source_id", "block_id", "_run").orderBy("point_index"))
+    in_block = F.row_number().over(Window.partitionBy("block_id", "source_id", "_run").orderBy("point_index"))
     return (
         blocks.join(carried.hint("shuffle_hash"), ["source_id", "block_id"], "left")
         .withColumn(name, F.expr("IF(_run = _carried_run, _carried, 0) - 1") + in_block)

@@ -10,6 +10,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -60,11 +61,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, output_folder(rows.sparkSession, "scratch/step"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost parts are simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
     """Enough tasks to keep each at ``per_task`` or less, and never fewer than there are cores."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that stand for much more work than their bytes suggest, which Spark would pack together."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext

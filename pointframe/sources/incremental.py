@@ -28,12 +28,15 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._complete: dict[int, str] = {}
 
     def batches(self) -> dict[int, str]:
         """The folder of each complete batch."""
-        tries = filter(None, (re.fullmatch(r"batch-(\d+)-\w+", name) for name in storage.list_names(self.path)))
-        folders = ((int(match[1]), f"{self.path}/{match[0]}") for match in tries)
-        return {batch_id: folder for batch_id, folder in folders if storage.exists(f"{folder}/_SUCCESS")}
+        for name in storage.list_names(self.path):
+            match = re.fullmatch(r"batch-(\d+)-\w+", name)
+            if match and int(match[1]) not in self._complete and storage.exists(f"{self.path}/{name}/_SUCCESS"):
+                self._complete[int(match[1])] = f"{self.path}/{name}"
+        return dict(self._complete)
 
     def next_batch_id(self) -> int:
         return max(self.batches(), default=-1) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pointframe import storage
 from pointframe.cloud import BLOCK_POINTS, require_count
 from pointframe.functions.expressions import BOUNDS
-from pointframe.runtime import extend_rows, materialize
+from pointframe.runtime import extend_rows, over_all_cores
 from pointframe.sources import staging
 from pointframe.sources.las.preamble import Preamble
 from pointframe.sources.las.reader import cut_blocks, is_decodable, load_block, spread_blocks
@@ -31,7 +31,7 @@ def _copy_block(row: dict) -> dict:
     block, data = row["block"], load_block(row["block"])
     offset = row["head_size"] + row["section_offset"] + block["first_point"] * block["record_length"]
     staging.write_piece(row["staged_path"], offset, data)
-    return {"piece_size": len(data)}
+    return {"path": row["target"], "piece_size": len(data)}
 
 
 def copy_las_files(
@@ -50,8 +50,8 @@ def copy_las_files(
     )
     details = ["preamble", "body_size", "trailer_start", "trailer_size", "return_counts", *BOUNDS]
     planned = files.selectExpr("source_id", f"{target_path} AS path", "point_count", *details)
-    opened = extend_rows(planned, partial(_open_copy, overwrite=overwrite, restate=restate), staging.OPENED_COLUMNS)
-    opened = materialize(opened.drop(*details))
+    opener = partial(_open_copy, overwrite=overwrite, restate=restate)
+    opened = staging.stage_files(planned, opener, keep=["source_id", "path", "point_count"])
 
     # The trailer is copied in blocks too, as a second section of plain one-byte records.
     section_columns = ["points_offset", "point_count", "record_length", "is_compressed"]
@@ -60,9 +60,9 @@ def copy_las_files(
         f"""stack(2, 0L, {", ".join(section_columns)}, body_size, trailer_start, trailer_size, 1, false)
             AS (section_offset, {", ".join(section_columns)})""",
     )
-    places = opened.where("status = 'staged'").select("source_id", "staged_path", "head_size")
+    places = opened.where("status = 'staged'").selectExpr("source_id", "path AS target", "staged_path", "head_size")
     blocks = spread_blocks(cut_blocks(sections, ["section_offset"], block_points).join(places, "source_id"))
-    pieces = extend_rows(blocks, _copy_block, "piece_size bigint", keep=["staged_path"])
+    pieces = extend_rows(blocks, _copy_block, staging.PIECES_WRITTEN, keep=["source_id"])
     return staging.publish_files(opened, pieces)
 
 
@@ -77,4 +77,4 @@ def _hash_records(file: dict) -> dict:
 
 def with_record_digest(files: DataFrame) -> DataFrame:
     """Add the SHA-256 of each stored file's point records. That hash is serial, so a file is streamed."""
-    return extend_rows(files, _hash_records, "records_sha256 string")
+    return extend_rows(over_all_cores(files, "path"), _hash_records, "records_sha256 string")

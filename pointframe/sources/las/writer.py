@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pointframe import storage
 from pointframe.cloud import XYZ, with_blocks
 from pointframe.functions.crs import is_geographic
 from pointframe.functions.expressions import BOUNDS, NAN, aggregates, double_sql, finite_sql
-from pointframe.runtime import extend_rows, materialize
+from pointframe.runtime import cached, materialize
 from pointframe.sources import staging
 from pointframe.sources.las import layout, records
 from pointframe.sources.las.headers import OFFSETS, SCALES
@@ -43,6 +44,7 @@ _TARGET_DEFAULTS = {
 LAYOUT_COLUMNS = ("las_version", "point_format", "record_length", "preamble")
 
 _BLOCK_KEY = ("source_id", "block_id")
+_ENCODING = ("point_format", "record_length", *SCALES, *OFFSETS)
 _VERSIONS = tuple(f"1.{minor}" for minor in range(len(layout.HEADER_SIZES)))
 
 
@@ -128,13 +130,27 @@ def _open_file(file: dict, overwrite: bool) -> dict:
     return staging.open_file(file["path"], preamble.to_bytes(), body_size, overwrite)
 
 
+def _slots(blocks: DataFrame, opened: DataFrame) -> DataFrame:
+    """Where in its staged file each block goes, and how it is encoded there."""
+    points_so_far = F.sum("point_count").over(Window.partitionBy("_file").orderBy(*_BLOCK_KEY))
+    ranges = blocks.select("_file", *_BLOCK_KEY, F.expr("point_count AS size"), points_so_far.alias("end"))
+    return ranges.join(opened.where("status = 'staged'"), "_file").selectExpr(
+        *_BLOCK_KEY,
+        *_ENCODING,
+        "path",
+        "staged_path",
+        "head_size + (end - size) * record_length AS piece_offset",
+        "size * record_length AS piece_size",
+    )
+
+
 def _write_block(points: pa.Table, slots: pa.Table) -> pa.Table:
     for slot in slots.to_pylist():
         data = records.encode(points.sort_by("point_index"), slot)
         if data.nbytes != slot["piece_size"]:
             raise RuntimeError("The points changed while they were being written; materialize them first")
         staging.write_piece(slot["staged_path"], slot["piece_offset"], data.reshape(-1).data)
-    return slots.select(["staged_path", "piece_size"])
+    return slots.select(["path", "piece_size"])
 
 
 def write_las_files(
@@ -156,33 +172,15 @@ def write_las_files(
     """
     attributes = [name for name in (*layout.ATTRIBUTES, layout.RECORD_TAIL) if name in points.columns]
     points = with_blocks(points).selectExpr(f"{key} AS _file", *_BLOCK_KEY, "point_index", *XYZ, *attributes)
-    points = points.persist() if cache else points
-    try:
+    with cached(points) if cache else nullcontext():
         limited = _limited_columns(points)
         blocks = materialize(_summarise_blocks(points, limited))
         planned = _plan_files(targets.withColumn("_file", F.col(key)), blocks, limited)
-        opened = extend_rows(planned, partial(_open_file, overwrite=overwrite), staging.OPENED_COLUMNS)
-        opened = materialize(opened.drop("preamble", "refusal", "return_counts", "crs"))
-        points_so_far = F.sum("point_count").over(Window.partitionBy("_file").orderBy(*_BLOCK_KEY))
-        slots = (
-            blocks.select("_file", *_BLOCK_KEY, F.expr("point_count AS block_points"), points_so_far.alias("block_end"))
-            .join(opened.where("status = 'staged'"), "_file")
-            .selectExpr(
-                *_BLOCK_KEY,
-                "staged_path",
-                "head_size + (block_end - block_points) * record_length AS piece_offset",
-                "block_points * record_length AS piece_size",
-                "point_format",
-                "record_length",
-                *SCALES,
-                *OFFSETS,
-            )
-        )
-        pairs = points.drop("_file").groupBy(*_BLOCK_KEY).cogroup(slots.groupBy(*_BLOCK_KEY))
+        reported = ["_file", "path", "las_version", *_ENCODING, "point_count", *BOUNDS]
+        opened = staging.stage_files(planned, partial(_open_file, overwrite=overwrite), reported)
+        pairs = points.drop("_file").groupBy(*_BLOCK_KEY).cogroup(_slots(blocks, opened).groupBy(*_BLOCK_KEY))
         report = staging.publish_files(opened, pairs.applyInArrow(_write_block, staging.PIECES_WRITTEN))
-        return report.withColumnRenamed("_file", key)
-    finally:
-        points.unpersist()
+    return report.withColumnRenamed("_file", key)
 
 
 def require_written(report: DataFrame) -> Row:

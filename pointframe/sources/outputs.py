@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -24,11 +24,12 @@ def write_per_key(rows: DataFrame, path: str, column: str, keys: Iterable[str |
     return written
 
 
-def write_clustered(rows: DataFrame, path: str, *order: str) -> DataFrame:
+def write_clustered(rows: DataFrame, path: str, order: Sequence[str], folders: int = 0) -> DataFrame:
     """Write a table sorted by ``order`` across its files, and return it as read back.
 
     A filter on the leading columns then skips all other row groups by their statistics. Unlike a folder
-    per key, this suits millions of small keys and one huge key alike.
+    per key, this suits millions of small keys and one huge key alike. The first ``folders`` columns of the
+    order, if they have few values, can get a folder each as well.
     """
     # Range partitioning samples its input, which would otherwise be computed twice.
-    return write_table(materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path)
+    return write_table(materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path, *order[:folders])

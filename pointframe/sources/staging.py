@@ -11,15 +11,16 @@ import contextlib
 import posixpath
 import shutil
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe import storage
-from pointframe.runtime import extend_rows, materialize
+from pointframe.runtime import extend_rows, materialize, over_all_cores
 
 OPENED_COLUMNS = "status string, staged_path string, head_size bigint, byte_count bigint"
-PIECES_WRITTEN = "staged_path string, piece_size bigint"
+PIECES_WRITTEN = "path string, piece_size bigint"
 
 _COPY_BUFFER = 8 << 20
 
@@ -34,8 +35,12 @@ def open_file(path: str, head: bytes, body_size: int, overwrite: bool) -> dict:
     return {"status": "staged", "staged_path": staged, "head_size": len(head), "byte_count": len(head) + body_size}
 
 
+def _parts_folder(staged: str) -> str:
+    return f"{staged}-parts"
+
+
 def _part_path(staged: str, offset: int) -> str:
-    return f"{staged}-parts/{offset:020d}"
+    return f"{_parts_folder(staged)}/{offset:020d}"
 
 
 def write_piece(staged: str, offset: int, data: bytes | memoryview) -> None:
@@ -49,33 +54,59 @@ def write_piece(staged: str, offset: int, data: bytes | memoryview) -> None:
         file.write(data)
 
 
+def _join_parts(staged: str) -> None:
+    """On a store without random writes, string the parts together; unless an earlier try has used them up."""
+    names = [] if storage.is_mounted(staged) else storage.list_names(_parts_folder(staged))
+    if names and int(names[0]) == 0:
+        with storage.open_output(staged) as whole:
+            for name in names:
+                with storage.open_input(f"{_parts_folder(staged)}/{name}") as part:
+                    shutil.copyfileobj(part, whole, _COPY_BUFFER)
+
+
+def _discard_staged(file: dict) -> dict:
+    """Remove what is left of the hidden file and parts that ``open_file`` made in this run."""
+    system, inner = storage.locate(file["staged_path"])
+    with contextlib.suppress(FileNotFoundError):
+        system.delete_file(inner)
+    if not storage.is_mounted(file["staged_path"]):
+        with contextlib.suppress(FileNotFoundError):
+            system.delete_dir(_parts_folder(inner))
+    return {}
+
+
 def publish_file(file: dict) -> dict:
+    """Give a staged file its real name. Doing so a second time only checks that it is there."""
+    if file["status"] != "staged":
+        return {"status": file["status"]}
     staged, path = file["staged_path"], file["path"]
     if file["head_size"] + (file["piece_size"] or 0) != file["byte_count"]:
         raise OSError(f"The pieces of {path} don't add up to its planned size")
-    system, inner = storage.locate(staged)
-    parts = [] if storage.is_mounted(staged) else storage.list_names(f"{staged}-parts")
-    if parts and int(parts[0]) == 0:
-        with storage.open_output(staged) as whole:
-            for name in parts:
-                with storage.open_input(f"{staged}-parts/{name}") as part:
-                    shutil.copyfileobj(part, whole, _COPY_BUFFER)
+    _join_parts(staged)
     if storage.file_size(staged) == file["byte_count"]:
+        system, inner = storage.locate(staged)
         system.move(inner, storage.locate(path)[1])
     elif storage.exists(staged) or storage.file_size(path) != file["byte_count"]:
         raise OSError(f"The staged copy of {path} is incomplete")
-    if parts:
-        system.delete_dir(f"{inner}-parts")
+    _discard_staged(file)
     return {"status": "written"}
 
 
+def stage_files(planned: DataFrame, opener: Callable[[dict], dict], keep: Sequence[str]) -> DataFrame:
+    """Start every planned file by ``opener``, and store ``OPENED_COLUMNS`` along with those in ``keep``."""
+    return materialize(extend_rows(over_all_cores(planned, "path"), opener, OPENED_COLUMNS, keep))
+
+
 def publish_files(opened: DataFrame, pieces: DataFrame) -> DataFrame:
     """Run ``pieces``, whose tasks write and report ``PIECES_WRITTEN``, then publish every staged file.
 
-    ``opened`` is a stored table with ``path`` and ``OPENED_COLUMNS``. It is returned with its final status.
+    Returns the table of ``stage_files`` with each file's final status.
     """
-    sizes = pieces.groupBy("staged_path").agg(F.expr("sum(piece_size) AS piece_size"))
-    staged = opened.where("status = 'staged'").join(sizes, "staged_path", "left")
-    published = extend_rows(staged, publish_file, "status string").drop("piece_size")
-    report = published.unionByName(opened.where("status != 'staged'"))
-    return materialize(report.drop("staged_path", "head_size"))
+    sizes = pieces.groupBy("path").agg(F.expr("sum(piece_size) AS piece_size"))
+    files = over_all_cores(opened, "path").join(sizes, "path", "left")
+    kept = [name for name in opened.columns if name not in ("staged_path", "head_size")]
+    try:
+        return materialize(extend_rows(files, publish_file, "status string", kept))
+    except Exception:
+        extend_rows(opened.where("status = 'staged'"), _discard_staged, "status string").count()
+        raise

@@ -20,7 +20,7 @@ from pointframe.streaming.job import StreamJob
 
 LONGEST_PAUSE = "INTERVAL 30 SECONDS"
 
-_HOUR_MICROS = 3_600_000_000
+_PART_MICROS, _PART_FRAMES = 3_600_000_000, 4096
 _DRIVE_KEY = ["sensor_id", "started_at"]
 _DRIVE_COLUMNS = "sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, frame_count bigint, point_count bigint"
 _COUNTS = {"frame_count": "sum(frame_count)", "point_count": "sum(point_count)"}
@@ -60,7 +60,7 @@ class DriveSessions(StreamJob):
         return frames.selectExpr(
             "frame_id",
             "sensor_id",
-            f"{epoch_micros_sql('captured_at')} div {_HOUR_MICROS} AS hour",
+            f"xxhash64({epoch_micros_sql('captured_at')} div {_PART_MICROS}, frame_no div {_PART_FRAMES}) AS part",
             "captured_at AS started_at",
             "captured_at AS ended_at",
             "frame_no AS first_no",
@@ -70,8 +70,8 @@ class DriveSessions(StreamJob):
         ).dropDuplicates(["frame_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # Hours are merged side by side first, so no task sorts all the frames of a busy sensor.
-        arrivals = merge_stretches(batch, ["sensor_id", "hour"]).drop("hour")
+        # Short parts are merged side by side first, so no task sorts all the frames of a busy sensor.
+        arrivals = merge_stretches(batch, ["sensor_id", "part"]).drop("part")
         spans = batch.groupBy("sensor_id").agg(*aggregates(earliest="min(started_at)", latest="max(ended_at)"))
         stored = self.stretches.read(batch_id - 1, matching=spans.select("sensor_id"))
         in_reach = f"earliest - ended_at <= {LONGEST_PAUSE} AND started_at - latest <= {LONGEST_PAUSE}"

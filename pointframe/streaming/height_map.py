@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.expressions import aggregates, epoch_micros_sql
-from pointframe.operators.poses import MAX_POSE_GAP_MICROS, place_points, usable_poses, with_latest_pose
+from pointframe.operators.poses import MAX_POSE_GAP_MICROS, latest_poses, place_points, usable_poses
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, output_folder
 from pointframe.sources.incremental import BatchTable, KeyedTable
@@ -31,9 +31,11 @@ def _ticks(rows: DataFrame, time: str, *offsets: int) -> DataFrame:
     return instants.selectExpr("sensor_id", f"instant div {MAX_POSE_GAP_MICROS} AS tick").distinct()
 
 
-def _during(rows: DataFrame, time: str, ticks: DataFrame) -> DataFrame:
-    timed = rows.withColumn("tick", F.expr(f"{epoch_micros_sql(time)} div {MAX_POSE_GAP_MICROS}"))
-    return attach(timed, ticks, ["sensor_id", "tick"], "semi").drop("tick")
+def _around(rows: DataFrame, time: str, first: str | None, last: str | None) -> DataFrame:
+    """The rows near a span of time: a new pose can affect a frame whose own pose lies a little further out."""
+    margin = F.expr(f"INTERVAL {2 * MAX_POSE_GAP_MICROS} MICROSECONDS")
+    start, end = (F.lit(text).cast("timestamp_ntz") for text in (first, last))
+    return rows.where(F.col(time).between(start - margin, end + margin))
 
 
 class HeightMap(StreamJob):
@@ -53,11 +55,16 @@ class HeightMap(StreamJob):
         new_frames, new_poses = batch.where("frame_id IS NOT NULL"), batch.where("frame_id IS NULL")
         self.frames.append(batch_id, new_frames)
         self.poses.append(batch_id, new_poses)
-        unsettled = _ticks(new_frames, "captured_at", 0).union(_ticks(new_poses, "measured_at", 0, 1))
-        frames = materialize(_during(self.frames.read(last=batch_id), "captured_at", unsettled))
-        poses = _during(self.poses.read(last=batch_id), "measured_at", _ticks(frames, "captured_at", -1, 0))
+        # A plain range of times lets Parquet skip the history that this batch can't affect.
+        span = batch.selectExpr(*[f"string({end}(coalesce(captured_at, measured_at)))" for end in ("min", "max")]).first()
+        frames = _around(self.frames.read(last=batch_id), "captured_at", *span)
+        poses = _around(self.poses.read(last=batch_id), "measured_at", *span)
+        unsettled = materialize(_ticks(new_frames, "captured_at", 0).union(_ticks(new_poses, "measured_at", 0, 1)))
+        frames = frames.withColumn("tick", F.expr(f"{epoch_micros_sql('captured_at')} div {MAX_POSE_GAP_MICROS}"))
+        frames = attach(frames, unsettled, ["sensor_id", "tick"], "semi")
         cell = [F.expr(f"floor(map_{axis} / {CELL_SIZE}) AS cell_{axis}") for axis in "xy"]
-        shares = place_points(with_latest_pose(frames, poses)).groupBy("frame_id", *cell).agg(
+        placed = place_points(frames, materialize(latest_poses(frames, poses)))
+        shares = placed.groupBy("frame_id", *cell).agg(
             *aggregates(point_count="count(*)", min_z="min(map_z)", max_z="max(map_z)", last_seen_at="max(captured_at)")
         )
         self.shares.upsert(batch_id, shares, replacing=self.shares.read(batch_id - 1, matching=frames.select("frame_id")))

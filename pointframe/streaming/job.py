@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pointframe.runtime import cached
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``out_dir`` current, exactly once.
@@ -35,12 +37,10 @@ class StreamJob(ABC):
         """The outcome of all batches so far."""
 
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        # Stateful operators must see the whole batch once, even if a replay finds every table written.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            # Stateful operators must see the whole batch once, even if a replay finds every table written.
+            batch.count()
             self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query. The keywords are those of ``DataStreamWriter.trigger``."""
