@@ -45,8 +45,8 @@ _KRUEGER_INVERSE = (
     (0, 0, 0, 0, 4583 / 161280, -108847 / 3991680),
     (0, 0, 0, 0, 0, 20648693 / 638668800),
 )
-# Easting in earth radii, about 80 degrees from the central meridian, beyond which the series diverges.
-_MAX_ETA = 2.6
+# The easting in earth radii, 67 degrees from the central meridian, up to which the series holds to a millimetre.
+_MAX_ETA = 1.6
 
 
 def _eccentricity(inv_flattening: float) -> float:
@@ -248,7 +248,10 @@ def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str]
             for name, sql in step.items():
                 branches[name] += f"WHEN {index} THEN {sql} "
         merged.append(
-            {name: f"CASE {{family}} {sql} ELSE {name if name in defined else NAN} END" for name, sql in branches.items()}
+            {
+                name: f"CASE {{family}} {sql} ELSE {name if name in defined else NAN} END"
+                for name, sql in branches.items()
+            }
         )
         defined.update(branches)
     return merged

@@ -27,7 +27,8 @@ from pointframe.sources.tables import read_table
 POINTS_PER_WAVE = 5_000_000_000
 MIN_WAVES = 2
 
-_THINNED_SCHEMA = "source_id bigint, point_index bigint, x double, y double, z double, intensity int, classification int"
+_THINNED_SCHEMA = """source_id bigint, point_index bigint, x double, y double, z double,
+    intensity int, classification int"""
 
 
 def _thinned(points: DataFrame, sources: DataFrame, catalog: Catalog) -> DataFrame:
@@ -73,7 +74,9 @@ def archive_reproject_thin_job(spark: SparkSession, data_dir: str, out_dir: str
         sources.select("source_id", "crs", has_projected_crs(catalog).alias("is_known"))
         .join(compare.point_counts(points).withColumnRenamed("point_count", "input_count"), "source_id", "full")
         .join(compare.point_counts(written).withColumnRenamed("point_count", "output_count"), "source_id", "left")
-        .selectExpr("source_id", "crs", "IF(is_known, 'written', 'unknown_crs') AS status", "input_count", "output_count")
+        .selectExpr(
+            "source_id", "crs", "IF(is_known, 'written', 'unknown_crs') AS status", "input_count", "output_count"
+        )
     )
     publish_version(report.fillna(0, ["input_count", "output_count"]), f"{out}/report")
     return written
@@ -83,14 +86,18 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived file's point count, number of 1,000-point chunks and true bounds."""
     counts = aggregates(point_count="count(*)", chunk_count="count(DISTINCT chunk_id)")
     measured = archive_clouds(spark, data_dir, 1000).groupBy("source_id").agg(*counts, *bounds())
-    summary = archive_sources(spark, data_dir).join(measured, "source_id", "full").fillna(0, ["point_count", "chunk_count"])
+    summary = (
+        archive_sources(spark, data_dir).join(measured, "source_id", "full").fillna(0, ["point_count", "chunk_count"])
+    )
     return summary.select("source_id", "file_path", "point_count", "chunk_count", *BOUNDS)
 
 
 def compare_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file that a second tool put out against the archive, for lost, extra, doubled or moved points."""
     rerun = read_table(spark, data_dir, "rerun_points")
-    archived = attach(archive_points(spark, data_dir), materialize(rerun.select("source_id").distinct()), "source_id", "semi")
+    archived = attach(
+        archive_points(spark, data_dir), materialize(rerun.select("source_id").distinct()), "source_id", "semi"
+    )
     names = {"expected_count": "archive_count", "actual_count": "rerun_count"}
     return compare.compare_clouds(archived, rerun).withColumnsRenamed(names)
 
@@ -100,5 +107,7 @@ def point_edit_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = output_folder(spark, "edited", out_dir)
     edits = read_table(spark, data_dir, "point_edits")
     publish_version(invalid_edits(edits).dropDuplicates(["edit_id"]), f"{out}/quarantine")
-    merged = publish_version(apply_edits(archive_points(spark, data_dir), latest_edits(valid_edits(edits))), f"{out}/points")
+    merged = publish_version(
+        apply_edits(archive_points(spark, data_dir), latest_edits(valid_edits(edits))), f"{out}/points"
+    )
     return merged.select(*POINT_KEY, *XYZ, "classification", "intensity", "edit_id")

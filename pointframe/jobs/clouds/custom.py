@@ -130,5 +130,7 @@ def split_by_chunk_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split off the lowest and highest quarter of each chunk, then keep every third point of either cloud."""
     points = archive_clouds(spark, data_dir, FUNCTION_POINTS_PER_CHUNK).select(*CLOUD_COLUMNS)
     clouds = split(points, height_band, ["low", "high"], args=(0.25, 0.75), store=True)
-    thinned = [decimate(cloud, 3).select(*POINT_KEY, F.lit(key).alias("split_key"), *XYZ) for key, cloud in clouds.items()]
+    thinned = [
+        decimate(cloud, 3).select(*POINT_KEY, F.lit(key).alias("split_key"), *XYZ) for key, cloud in clouds.items()
+    ]
     return reduce(DataFrame.unionByName, thinned)

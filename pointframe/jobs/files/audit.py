@@ -48,7 +48,8 @@ def laz_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_blocks(files).groupBy("source_id")
     found = found.agg(*aggregates(points_read="sum(points_read)", **extremes, problem="min(problem)"))
     declared = files.selectExpr("source_id", "file_path", "is_compressed", "point_count AS declared_count")
-    status = "CASE WHEN points_read = declared_count THEN 'read' WHEN problem IS NULL THEN 'no_decoder' ELSE 'damaged' END"
+    status = """CASE WHEN points_read = declared_count THEN 'read'
+        WHEN problem IS NULL THEN 'no_decoder' ELSE 'damaged' END"""
     scanned = declared.join(found, "source_id", "left").fillna({"points_read": 0})
     return scanned.withColumn("status", F.expr(status)).withColumnRenamed("source_id", "file_id")
 

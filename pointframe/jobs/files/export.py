@@ -29,7 +29,9 @@ def las_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, o
     report = write_las_files(archive_points(spark, data_dir), targets, overwrite=overwrite, cache=False)
     publish_version(report, f"{out}/report")
     shown = [*STORED, "intensity", "return_number", "classification", "gps_time", "red"]
-    return read_points(written_files(report), attributes=shown).selectExpr("source_id", "point_index AS out_index", *shown)
+    return read_points(written_files(report), attributes=shown).selectExpr(
+        "source_id", "point_index AS out_index", *shown
+    )
 
 
 def las_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +39,9 @@ def las_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     out = output_folder(spark, "merged", out_dir)
     files = delivered_files(spark, data_dir)
     listing = materialize(files.select("file_id", "delivery_id", "file_path", "delivered_at", "verdict"))
-    newest = first_per_key(listing.where(IS_READABLE), ["delivery_id", "file_path"], F.desc("delivered_at"), F.desc("file_id"))
+    newest = first_per_key(
+        listing.where(IS_READABLE), ["delivery_id", "file_path"], F.desc("delivered_at"), F.desc("file_id")
+    )
     fates = listing.join(newest.selectExpr("file_id", "true AS is_newest"), "file_id", "left").selectExpr(
         "file_id",
         "delivery_id",
@@ -46,7 +50,9 @@ def las_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     )
     fates = write_table(fates, f"{out}/inputs")
     used = fates.where("status = 'used'")
-    points = read_points(files.join(used, "file_id", "semi"), attributes=list(FIELDS[MERGED_FORMAT]), carry=["delivery_id"])
+    points = read_points(
+        files.join(used, "file_id", "semi"), attributes=list(FIELDS[MERGED_FORMAT]), carry=["delivery_id"]
+    )
     targets = fates.select("delivery_id").distinct().selectExpr(
         "delivery_id",
         f"{path_sql(out, 'files/%s.las', 'delivery_id')} AS path",

@@ -99,8 +99,12 @@ def las_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def summarise_paths(table: DeliveryTable) -> DataFrame:
     """For each path: its current version, how many readable ones it had, and what the table holds of it."""
     readable = table.ledger().where(IS_READABLE)
-    versions = readable.groupBy("file_path").agg(*aggregates(newest="max(struct(delivered_at, file_id))", version_count="count(*)"))
-    contents = table.points().groupBy("file_id").agg(*aggregates(point_count="count(*)", min_z="min(z)", max_z="max(z)"))
+    versions = readable.groupBy("file_path").agg(
+        *aggregates(newest="max(struct(delivered_at, file_id))", version_count="count(*)")
+    )
+    contents = (
+        table.points().groupBy("file_id").agg(*aggregates(point_count="count(*)", min_z="min(z)", max_z="max(z)"))
+    )
     return (
         versions.select("file_path", "newest.*", "version_count")
         .join(contents, "file_id", "left")

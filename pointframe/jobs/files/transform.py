@@ -88,7 +88,9 @@ def las_units_to_metres(spark: SparkSession, data_dir: str, out_dir: str | None
     points = points.withColumns({axis: F.expr(f"{axis} * unit_metres") for axis in XYZ})
     # A system in feet no longer describes the scaled points, so its record is dropped from the header.
     stated = "IF(unit_metres = 1, NULL, 'none') AS crs"
-    written = write_las_files(points, usable.selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, stated))
+    written = write_las_files(
+        points, usable.selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, stated)
+    )
     _publish_report(files, written, out, skipped="'unknown_crs'")
     return points.selectExpr("source_id AS file_id", "point_index", *XYZ)
 
@@ -150,7 +152,9 @@ def las_stage_list_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = attach(points, targets.select("source_id", "is_geographic"), "source_id").withColumns(
         {"x": F.expr("IF(is_geographic, y, x)"), "y": F.expr("IF(is_geographic, x, y)")}
     )
-    outputs = write_las_files(stored, targets, cache=False).join(targets.select("source_id", "input_count"), "source_id")
+    outputs = write_las_files(stored, targets, cache=False).join(
+        targets.select("source_id", "input_count"), "source_id"
+    )
     report = requests.join(outputs.withColumnRenamed("source_id", "request_id"), "request_id", "left").selectExpr(
         "request_id",
         "outfile",

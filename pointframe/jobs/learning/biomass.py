@@ -33,9 +33,13 @@ def predict_biomass(points: DataFrame, plots: DataFrame) -> DataFrame:
     """Ridge regression on canopy height and cover. Plots without points get the training plots' mean."""
     used = points.where(NOT_NOISE).select(*POSITION, "classification", "return_number", "number_of_returns")
     # Rounding hides the order in which partitions were added up.
-    features = aggregates(**{name: f"round(coalesce({sql}, 0), 4)" for name, sql in _FEATURES.items()}, has_points="true")
+    features = aggregates(
+        **{name: f"round(coalesce({sql}, 0), 4)" for name, sql in _FEATURES.items()}, has_points="true"
+    )
     described = plots.selectExpr("area_id", "biomass", f"{PLOT_ROLE} AS plot_role")
-    described = materialize(described.join(points_in_rings(used, plots).groupBy("area_id").agg(*features), "area_id", "left"))
+    described = materialize(
+        described.join(points_in_rings(used, plots).groupBy("area_id").agg(*features), "area_id", "left")
+    )
     train = described.where("plot_role = 'train'")
     mean, spread = train.selectExpr("coalesce(avg(biomass), 0)", "stddev_pop(IF(has_points, biomass, NULL))").first()
     predicted = described.withColumn("prediction", F.lit(mean))
@@ -44,13 +48,17 @@ def predict_biomass(points: DataFrame, plots: DataFrame) -> DataFrame:
         model = LinearRegression(labelCol="biomass", regParam=0.01 * spread, solver="normal").fit(examples)
         fitted = model.transform(with_feature_vector(described.where("has_points"), _FEATURES)).drop("features")
         predicted = fitted.unionByName(predicted.where("has_points IS NULL"))
-    return predicted.selectExpr("area_id", "plot_role", "round(greatest(prediction, 0), 2) AS predicted_biomass", "biomass")
+    return predicted.selectExpr(
+        "area_id", "plot_role", "round(greatest(prediction, 0), 2) AS predicted_biomass", "biomass"
+    )
 
 
 def biomass_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every plot's biomass in tonnes per hectare, and report the error on training and test plots."""
     out = output_folder(spark, "biomass", out_dir)
-    plots = write_table(predict_biomass(archive_points(spark, data_dir), usable_areas(spark, data_dir, "plot")), f"{out}/plots")
+    plots = write_table(
+        predict_biomass(archive_points(spark, data_dir), usable_areas(spark, data_dir, "plot")), f"{out}/plots"
+    )
     errors = aggregates(plot_count="count(*)", mean_absolute_error="avg(abs(predicted_biomass - biomass))")
     write_table(plots.where("plot_role != 'unmeasured'").groupBy("plot_role").agg(*errors), f"{out}/errors")
     return plots.drop("biomass")

@@ -57,7 +57,9 @@ def _ground_estimates(lowest: np.ndarray) -> list[np.ndarray]:
 
 def point_features(points: DataFrame) -> DataFrame:
     """Each point's key, ``true_group``, ``is_held_out`` and features."""
-    cells = materialize(rasterise(points, _CELL_SIZE, lowest="min(z)", top="max(z)", echo_share="avg(int(number_of_returns > 1))"))
+    cells = materialize(
+        rasterise(points, _CELL_SIZE, lowest="min(z)", top="max(z)", echo_share="avg(int(number_of_returns > 1))")
+    )
     ground = filter_raster(cells, "lowest", _ground_estimates, 2 * (_NARROW_REACH + _WIDE_REACH), ["floor", "terrain"])
     surroundings = materialize(cells.join(ground, list(CELL_KEY)).drop("lowest"))
     true_group = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in GROUPS.items())
@@ -74,13 +76,17 @@ def classify_points(points: DataFrame) -> DataFrame:
     names = f"array{tuple(GROUPS)}"
     described = materialize(point_features(points))
     label = F.expr(f"double(array_position({names}, true_group) - 1) AS label")
-    examples = materialize(described.where("true_group IS NOT NULL AND NOT is_held_out").groupBy(*_FEATURES, label).count())
+    examples = materialize(
+        described.where("true_group IS NOT NULL AND NOT is_held_out").groupBy(*_FEATURES, label).count()
+    )
     if examples.isEmpty():
         predicted = described.withColumn("prediction", F.lit(0.0))
     else:
         tree = DecisionTreeClassifier(weightCol="count", maxDepth=9, maxBins=64, minWeightFractionPerNode=1e-4, seed=0)
         model = tree.fit(with_feature_vector(in_fixed_order(examples), _FEATURES))
-        predicted = model.setProbabilityCol("").setRawPredictionCol("").transform(with_feature_vector(described, _FEATURES))
+        predicted = (
+            model.setProbabilityCol("").setRawPredictionCol("").transform(with_feature_vector(described, _FEATURES))
+        )
     return predicted.selectExpr(*POINT_KEY, "true_group", "is_held_out", f"{names}[int(prediction)] AS predicted_group")
 
 
@@ -89,5 +95,8 @@ def point_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = output_folder(spark, "classified", out_dir)
     labelled = write_table(classify_points(archive_points(spark, data_dir)), f"{out}/labels")
     held_out = labelled.where("is_held_out AND true_group IS NOT NULL").groupBy("true_group")
-    write_table(held_out.agg(*aggregates(point_count="count(*)", accuracy="avg(int(true_group = predicted_group))")), f"{out}/accuracy")
+    write_table(
+        held_out.agg(*aggregates(point_count="count(*)", accuracy="avg(int(true_group = predicted_group))")),
+        f"{out}/accuracy",
+    )
     return labelled

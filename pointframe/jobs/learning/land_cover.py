@@ -17,7 +17,11 @@ CELL_SIZE, LEAST_CELL_POINTS = 5, 10
 COVER_TYPES = 4
 STARTS = 3
 
-_FEATURES = {"z_span": "max(z) - min(z)", "multi_share": "avg(int(number_of_returns > 1))", "mean_intensity": "avg(intensity)"}
+_FEATURES = {
+    "z_span": "max(z) - min(z)",
+    "multi_share": "avg(int(number_of_returns > 1))",
+    "mean_intensity": "avg(intensity)",
+}
 
 
 def land_cover_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +30,15 @@ def land_cover_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(cells.where(f"points >= {LEAST_CELL_POINTS}").drop("points"))
     # Rounding to single precision hides the order in which partitions were added up.
     spreads = cells.selectExpr(*[f"float(stddev_pop({name}))" for name in _FEATURES]).first()
-    scaled = {f"scaled_{name}": F.expr(f"{name} / {double_sql(spread)}") for name, spread in zip(_FEATURES, spreads) if spread}
+    scaled = {
+        f"scaled_{name}": F.expr(f"{name} / {double_sql(spread)}") for name, spread in zip(_FEATURES, spreads) if spread
+    }
     if not scaled:
         return cells.withColumn("cover_type", F.lit(0))
     standardised = cells.withColumns(scaled)
     with cached(with_feature_vector(in_fixed_order(standardised.select(*scaled)), scaled)) as examples:
         models = [KMeans(k=COVER_TYPES, maxIter=50, tol=0.005, seed=seed).fit(examples) for seed in range(STARTS)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
-    return best.transform(with_feature_vector(standardised, scaled)).selectExpr(*cells.columns, "prediction AS cover_type")
+    return best.transform(with_feature_vector(standardised, scaled)).selectExpr(
+        *cells.columns, "prediction AS cover_type"
+    )

@@ -25,9 +25,18 @@ LEAST_OUTLINE_AREA = 6.0
 def building_heights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each footprint's median roof level, median ground level within 3 m of its walls, height and volume."""
     buildings = usable_areas(spark, data_dir, "building")
-    points = archive_points(spark, data_dir).where(f"{GROUND} OR {BUILDING}").selectExpr(*POINT_KEY, *POSITION, f"{BUILDING} AS is_roof")
+    points = (
+        archive_points(spark, data_dir)
+        .where(f"{GROUND} OR {BUILDING}")
+        .selectExpr(*POINT_KEY, *POSITION, f"{BUILDING} AS is_roof")
+    )
     used = points_around_rings(points, buildings, GROUND_BAND).where("IF(is_roof, is_inside, is_near_edge)")
-    ranked = with_sort_rank(materialize(used.select("area_id", "is_roof", "z", *POINT_KEY)), ["area_id", "is_roof"], ["z", *POINT_KEY], "rank")
+    ranked = with_sort_rank(
+        materialize(used.select("area_id", "is_roof", "z", *POINT_KEY)),
+        ["area_id", "is_roof"],
+        ["z", *POINT_KEY],
+        "rank",
+    )
     is_middle = "abs(2 * rank + 1 - group_size) <= 1"
     levels = ranked.groupBy("area_id").agg(
         *aggregates(
@@ -49,7 +58,9 @@ def roof_plane_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's main roof plane, undisturbed by its other roof faces and by wrong labels."""
     points = archive_points(spark, data_dir).where(BUILDING).select(*POINT_KEY, *POSITION)
     roofs = points_in_rings(points, usable_areas(spark, data_dir, "building"))
-    return dominant_planes(roofs, "area_id", ROOF_TOLERANCE, LEAST_ROOF_POINTS).withColumnRenamed("point_count", "roof_count")
+    return dominant_planes(roofs, "area_id", ROOF_TOLERANCE, LEAST_ROOF_POINTS).withColumnRenamed(
+        "point_count", "roof_count"
+    )
 
 
 def building_outlines(spark: SparkSession, data_dir: str) -> DataFrame:

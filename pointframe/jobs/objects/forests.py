@@ -26,7 +26,9 @@ def forest_plot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canopy cover and exact vegetation height statistics for each field plot, above its mean ground level."""
     plots = usable_areas(spark, data_dir, "plot")
     points = archive_points(spark, data_dir).where(NOT_NOISE)
-    inside = materialize(points_in_rings(points.select(*POINT_KEY, "survey_id", *XYZ, "classification", "return_number"), plots))
+    inside = materialize(
+        points_in_rings(points.select(*POINT_KEY, "survey_id", *XYZ, "classification", "return_number"), plots)
+    )
     cover = inside.groupBy("area_id").agg(
         *aggregates(
             point_count="count(*)",
@@ -41,7 +43,9 @@ def forest_plot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "p50": "min(IF(2 * (rank + 1) >= group_size, z, NULL))",
         "p95": "min(IF(20 * (rank + 1) >= 19 * group_size, z, NULL))",
     }
-    canopy = with_sort_rank(vegetation, ["area_id"], ["z", *POINT_KEY], "rank").groupBy("area_id").agg(*aggregates(**levels))
+    canopy = (
+        with_sort_rank(vegetation, ["area_id"], ["z", *POINT_KEY], "rank").groupBy("area_id").agg(*aggregates(**levels))
+    )
     return plots.join(cover, "area_id", "left").join(canopy, "area_id", "left").selectExpr(
         "area_id",
         "coalesce(point_count, 0) AS point_count",
@@ -68,8 +72,12 @@ def tree_crowns(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = with_row_ids(rasterise(canopy, 1, height="max(z)", lowest="min(z)", points="count(*)"), "node")
     steps = filter_raster(cells, "height", _steps_uphill, CLIMB_REACH, ["east", "north"])
     cells = materialize(cells.join(steps, list(CELL_KEY)).withColumn("is_top", F.expr("east = 0 AND north = 0")))
-    climbs = cells.selectExpr("node AS a", "survey_id", "cell_x + bigint(east) AS cell_x", "cell_y + bigint(north) AS cell_y")
-    edges = climbs.join(cells, list(CELL_KEY)).selectExpr("a", "node AS b", "survey_id", "double(cell_x) AS x", "double(cell_y) AS y")
+    climbs = cells.selectExpr(
+        "node AS a", "survey_id", "cell_x + bigint(east) AS cell_x", "cell_y + bigint(north) AS cell_y"
+    )
+    edges = climbs.join(cells, list(CELL_KEY)).selectExpr(
+        "a", "node AS b", "survey_id", "double(cell_x) AS x", "double(cell_y) AS y"
+    )
     crowns = cells.join(connected_components(edges), "node").groupBy("survey_id", "component")
     return crowns.agg(
         *aggregates(

@@ -31,13 +31,15 @@ def statistical_outliers(spark: SparkSession, data_dir: str, k: int = 8, deviati
 
 
 def control_point_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each survey's vertical error by land cover: the nearest ground point against each height measured in the field."""
+    """Each survey's vertical error by land cover: the nearest ground point against each field measurement."""
     catalog = read_catalog(spark, data_dir)
     controls = read_table(spark, data_dir, "control_points").dropDuplicates(["control_id"])
     known = archive_sources(spark, data_dir).where(has_projected_crs(catalog))
     systems = known.groupBy("survey_id").agg(F.expr("min_by(crs, source_id) AS crs"))
     usable = controls.where(f"abs(latitude) <= 90 AND abs(longitude) <= 180 AND {finite_sql('height')}")
-    positions = attach(usable.selectExpr("control_id", "survey_id", "latitude AS x", "longitude AS y"), systems, "survey_id")
+    positions = attach(
+        usable.selectExpr("control_id", "survey_id", "latitude AS x", "longitude AS y"), systems, "survey_id"
+    )
     positions = reproject(positions, GEOGRAPHIC_CRS, PerRow("crs", projected_only(catalog)), catalog=catalog)
     positions = materialize(positions.where(finite_sql(*XY)).drop("crs"))
 

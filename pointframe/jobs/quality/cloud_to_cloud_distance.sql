@@ -2,7 +2,8 @@ WITH clean AS (
     SELECT * FROM points WHERE classification NOT IN (7, 18)
 ), later AS (
     SELECT * FROM clean
-    JOIN (SELECT DISTINCT survey_id, earlier_survey_id FROM sources WHERE earlier_survey_id IS NOT NULL) USING (survey_id)
+    JOIN (SELECT DISTINCT survey_id, earlier_survey_id FROM sources WHERE earlier_survey_id IS NOT NULL)
+        USING (survey_id)
 ), earlier AS (
     SELECT survey_id, x, y, z, floor(x / 6) + unnest([-1, 0, 1]) AS band FROM clean
 ), nearest AS (

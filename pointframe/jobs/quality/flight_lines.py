@@ -27,7 +27,9 @@ def line_differences(points: DataFrame) -> DataFrame:
     Points are first averaged per cell and line, so pairs form only among the few lines that saw a cell.
     """
     cells = points.where(GROUND).groupBy(*LINE_KEY, *cell_of(OVERLAP_CELL_SIZE)).agg(F.expr("avg(z) AS height"))
-    first, second = (cells.selectExpr(*CELL_KEY, f"flight_line AS line_{side}", f"height AS height_{side}") for side in "ab")
+    first, second = (
+        cells.selectExpr(*CELL_KEY, f"flight_line AS line_{side}", f"height AS height_{side}") for side in "ab"
+    )
     shared = first.join(second, list(CELL_KEY)).where("line_a < line_b").withColumn("dz", F.expr("height_b - height_a"))
     return shared.groupBy("survey_id", "line_a", "line_b").agg(
         *aggregates(cell_count="count(*)", mean_dz="avg(dz)", rms_dz="sqrt(avg(dz * dz))", max_abs_dz="max(abs(dz))")
@@ -74,7 +76,9 @@ def flight_line_adjustment(spark: SparkSession, data_dir: str, out_dir: str | No
     schema = "survey_id bigint, flight_line int, group_line int, z_offset double"
     solved = line_differences(points).groupBy("survey_id").applyInArrow(_solve_offsets, schema)
     offsets = points.select(*LINE_KEY).distinct().join(solved, list(LINE_KEY), "left")
-    offsets = offsets.selectExpr(*LINE_KEY, "coalesce(group_line, flight_line) AS group_line", "coalesce(z_offset, 0) AS z_offset")
+    offsets = offsets.selectExpr(
+        *LINE_KEY, "coalesce(group_line, flight_line) AS group_line", "coalesce(z_offset, 0) AS z_offset"
+    )
     offsets = write_table(offsets, f"{out}/offsets")
     corrected = attach(points, offsets, LINE_KEY).withColumn("z", F.expr("z + z_offset"))
     write_table(corrected.select(*points.columns), f"{out}/points")

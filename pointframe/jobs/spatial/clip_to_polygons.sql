@@ -1,7 +1,9 @@
 WITH rings AS (
     SELECT area_id, survey_id, ring,
-           list_min(list_transform(ring, lambda v: v.x)) AS west, list_max(list_transform(ring, lambda v: v.x)) AS east,
-           list_min(list_transform(ring, lambda v: v.y)) AS south, list_max(list_transform(ring, lambda v: v.y)) AS north
+           list_min(list_transform(ring, lambda v: v.x)) AS west,
+           list_max(list_transform(ring, lambda v: v.x)) AS east,
+           list_min(list_transform(ring, lambda v: v.y)) AS south,
+           list_max(list_transform(ring, lambda v: v.y)) AS north
     FROM areas
     WHERE len(ring) >= 3 AND len(list_filter(ring, lambda v: isfinite(v.x) AND isfinite(v.y))) = len(ring)
 ), edges AS (

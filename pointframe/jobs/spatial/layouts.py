@@ -32,7 +32,9 @@ def tile_split_buffered(spark: SparkSession, data_dir: str, out_dir: str | None
     targets = clouds.where("position = 0").selectExpr(
         "source_id", f"{path} AS path", "'1.4' AS las_version", f"{TILE_FORMAT} AS point_format"
     )
-    index = write_las_files(clouds, targets, cache=False).select("source_id.*", "path", "status", "point_count", *BOUNDS)
+    index = write_las_files(clouds, targets, cache=False).select(
+        "source_id.*", "path", "status", "point_count", *BOUNDS
+    )
     write_table(index, f"{out}/index")
     return members.select(*TILE_KEY, *POINT_KEY, "is_buffer")
 
@@ -40,9 +42,13 @@ def tile_split_buffered(spark: SparkSession, data_dir: str, out_dir: str | None
 def spatial_order_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite each survey in Z-order, with an index of every 1,000-point block's bounds, so box crops read little."""
     out = output_folder(spark, "z-order", out_dir)
-    ordered = with_z_order(archive_points(spark, data_dir)).withColumn("block_no", F.expr(f"out_index div {LAYOUT_BLOCK_POINTS}"))
+    ordered = with_z_order(archive_points(spark, data_dir)).withColumn(
+        "block_no", F.expr(f"out_index div {LAYOUT_BLOCK_POINTS}")
+    )
     written = write_table(ordered.orderBy("survey_id", "out_index"), f"{out}/points")
-    write_table(written.groupBy("survey_id", "block_no").agg(F.expr("count(*) AS point_count"), *bounds()), f"{out}/index")
+    write_table(
+        written.groupBy("survey_id", "block_no").agg(F.expr("count(*) AS point_count"), *bounds()), f"{out}/index"
+    )
     return written.select(*POINT_KEY, "survey_id", "morton_code", "out_index", "block_no")
 
 

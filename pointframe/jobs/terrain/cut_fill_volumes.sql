@@ -1,7 +1,10 @@
 WITH pairs AS (
     SELECT DISTINCT survey_id, earlier_survey_id FROM sources WHERE earlier_survey_id IS NOT NULL
 ), cells AS (
-    SELECT survey_id, floor(x / 2) AS i, floor(y / 2) AS j, min(z) AS h FROM points WHERE classification = 2 GROUP BY ALL
+    SELECT survey_id, floor(x / 2) AS i, floor(y / 2) AS j, min(z) AS h
+    FROM points
+    WHERE classification = 2
+    GROUP BY ALL
 ), changes AS (
     SELECT later.survey_id, earlier.survey_id AS earlier_survey_id, later.h - earlier.h AS dz
     FROM cells AS later JOIN cells AS earlier USING (i, j)

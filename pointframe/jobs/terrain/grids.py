@@ -46,7 +46,9 @@ def terrain_model_grid(spark: SparkSession, data_dir: str, radius: float = 3.0)
         first, last = (f"({axis} - {double_sql(CELL_SIZE / 2 + side * radius)}) / {CELL_SIZE}" for side in (1, -1))
         rows = rows.selectExpr("*", f"explode(sequence(ceil({first}), floor({last}))) AS cell_{axis}")
     distance2 = squared_length_sql(f"{axis} - (cell_{axis} + 0.5D) * {CELL_SIZE}" for axis in XY)
-    weighted = rows.where(f"{distance2} <= {reach} * {reach}").withColumn("weight", F.expr(f"1 / greatest({distance2}, 1e-4D)"))
+    weighted = rows.where(f"{distance2} <= {reach} * {reach}").withColumn(
+        "weight", F.expr(f"1 / greatest({distance2}, 1e-4D)")
+    )
     terrain_z = "least(greatest(sum(weight * z) / sum(weight), min(z)), max(z))"
     return weighted.groupBy(*CELL_KEY).agg(*aggregates(neighbour_count="count(*)", terrain_z=terrain_z))
 
@@ -56,7 +58,9 @@ def terrain_slope_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Heights are summed in whole millimetres, so that level ground has exactly no slope and no aspect.
     """
-    cells = lowest_ground(archive_points(spark, data_dir)).withColumn("millimetres", F.expr("floor(height * 1000 + 0.5D)"))
+    cells = lowest_ground(archive_points(spark, data_dir)).withColumn(
+        "millimetres", F.expr("floor(height * 1000 + 0.5D)")
+    )
     run = f"{8 * CELL_SIZE * 1000}D"
     gradients = offer_to_neighbours(cells, list(product((-1, 0, 1), repeat=2))).groupBy(*CELL_KEY).agg(
         *aggregates(
@@ -76,7 +80,9 @@ def terrain_slope_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
 def terrain_void_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the holes that buildings and water leave in the ground grid, working inwards from their edges."""
     cells = rasterise(archive_points(spark, data_dir).where(GROUND), CELL_SIZE, terrain_z="avg(z)")
-    return fill_voids(cells, "terrain_z", FILL_PASSES).selectExpr(*CELL_KEY, "terrain_z", "int(filled_in) AS fill_round")
+    return fill_voids(cells, "terrain_z", FILL_PASSES).selectExpr(
+        *CELL_KEY, "terrain_z", "int(filled_in) AS fill_round"
+    )
 
 
 def cut_fill_volumes(spark: SparkSession, data_dir: str, threshold: float = 0.25) -> DataFrame:
@@ -94,4 +100,6 @@ def cut_fill_volumes(spark: SparkSession, data_dir: str, threshold: float = 0.25
         "fill_volume": f"{cell_area} * sum(IF({is_fill}, dz, 0))",
     }
     measured = changes.withColumn("dz", F.expr("height - earlier_height")).groupBy(*pairs.columns)
-    return pairs.join(measured.agg(*aggregates(**totals, mean_dz="avg(dz)")), pairs.columns, "left").fillna(0, list(totals))
+    return pairs.join(measured.agg(*aggregates(**totals, mean_dz="avg(dz)")), pairs.columns, "left").fillna(
+        0, list(totals)
+    )

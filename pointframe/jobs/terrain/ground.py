@@ -29,7 +29,9 @@ def ground_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     stays_low = " AND ".join(f"z - surface_{index} <= {double_sql(limit)}" for index, (_, limit) in enumerate(OPENINGS))
     located = points.select(*POINT_KEY, "survey_id", *cell_of(CELL_SIZE), "z", "classification")
     return attach(located, surfaces, CELL_KEY, "left").selectExpr(
-        *POINT_KEY, f"IF({NOISE}, NULL, surface_{len(OPENINGS) - 1}) AS surface_z", f"{NOT_NOISE} AND {stays_low} AS is_ground"
+        *POINT_KEY,
+        f"IF({NOISE}, NULL, surface_{len(OPENINGS) - 1}) AS surface_z",
+        f"{NOT_NOISE} AND {stays_low} AS is_ground",
     )
 
 
@@ -51,12 +53,18 @@ def contour_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The lines are written with a row per vertex, numbered in order, since one line can be of any length.
     """
     out = output_folder(spark, "contours", out_dir)
-    traced = trace_contours(lowest_ground(archive_points(spark, data_dir)), "height").withColumnRenamed("level", "elevation")
-    in_metres = {f"{end}_{axis}": F.expr(f"({end}_{axis} + 0.5D) * {CELL_SIZE}") for end in ("from", "to") for axis in XY}
+    traced = trace_contours(lowest_ground(archive_points(spark, data_dir)), "height").withColumnRenamed(
+        "level", "elevation"
+    )
+    in_metres = {
+        f"{end}_{axis}": F.expr(f"({end}_{axis} + 0.5D) * {CELL_SIZE}") for end in ("from", "to") for axis in XY
+    }
     segments = materialize(traced.withColumns(in_metres))
     line = ["survey_id", "elevation", "line_id"]
     ends = "stack(2, position, from_x, from_y, position + 1, to_x, to_y) AS (vertex_no, x, y)"
-    vertices = segments.selectExpr(*line, "position", ends).where("vertex_no = 0 OR vertex_no > position").drop("position")
+    vertices = (
+        segments.selectExpr(*line, "position", ends).where("vertex_no = 0 OR vertex_no > position").drop("position")
+    )
     write_table(vertices.orderBy(*line, "vertex_no"), f"{out}/vertices")
     summary = aggregates(
         segment_count="count(*)",

@@ -32,7 +32,9 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
 
     # A merged group is narrower than the radius, so it is connected in itself and one edge to it is enough.
     touching = neighbours_within(cores, cores, radius, {"near_node": "min(near_node)"})
-    components = connected_components(touching.where("near_node < node").selectExpr("node AS a", "near_node AS b", *POSITION))
+    components = connected_components(
+        touching.where("near_node < node").selectExpr("node AS a", "near_node AS b", *POSITION)
+    )
     cores = places.where("is_core").join(components, "node", "left")
     cores = materialize(cores.withColumn("component", F.coalesce("component", "node")))
     names = materialize(cores.groupBy("component").agg(F.expr("min(struct(source_id, point_index)) AS cluster")))
@@ -55,7 +57,9 @@ def spaced_subset(points: DataFrame, spacing: float) -> DataFrame:
     undecided = points.selectExpr(*POSITION, lot)
     kept = [undecided.limit(0)]
     while not undecided.isEmpty():
-        best = undecided.groupBy(*cell_of(spacing / 2, "cube", XYZ), "survey_id").agg(F.expr("min(struct(lot, x, y, z)) AS best"))
+        best = undecided.groupBy(*cell_of(spacing / 2, "cube", XYZ), "survey_id").agg(
+            F.expr("min(struct(lot, x, y, z)) AS best")
+        )
         rivals = materialize(best.select("survey_id", "best.*"))
         kept.append(materialize(without_closer(rivals, rivals, spacing, "near_lot < lot")))
         undecided = materialize(without_closer(undecided, kept[-1].select(*POSITION), spacing))

@@ -61,8 +61,12 @@ def trace_contours(cells: DataFrame, value: str, keys: Sequence[str] = ("survey_
     """
     segments = with_row_ids(_segments(cells, value, keys), "segment_id")
     side = [*keys, "level", "from_side_x", "from_side_y"]
-    arriving = segments.selectExpr(*keys, "level", "to_side_x AS from_side_x", "to_side_y AS from_side_y", "segment_id AS b")
-    links = segments.join(arriving, side).selectExpr("segment_id AS a", "b", "1L AS steps", "survey_id", "from_x AS x", "from_y AS y")
+    arriving = segments.selectExpr(
+        *keys, "level", "to_side_x AS from_side_x", "to_side_y AS from_side_y", "segment_id AS b"
+    )
+    links = segments.join(arriving, side).selectExpr(
+        "segment_id AS a", "b", "1L AS steps", "survey_id", "from_x AS x", "from_y AS y"
+    )
     placed = segments.join(path_positions(links).withColumnRenamed("a", "segment_id"), "segment_id", "left")
     return placed.selectExpr(
         *[name for name in segments.columns if "_side_" not in name and name != "segment_id"],

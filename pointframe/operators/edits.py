@@ -32,7 +32,9 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 def apply_edits(points: DataFrame, overlay: DataFrame) -> DataFrame:
     """Update, add and delete points by one valid edit each, and add the ``edit_id`` that touched them."""
-    changes = overlay.selectExpr(*POINT_KEY, "edit_id", "is_deleted", *[f"{name} AS new_{name}" for name in EDITED_COLUMNS])
+    changes = overlay.selectExpr(
+        *POINT_KEY, "edit_id", "is_deleted", *[f"{name} AS new_{name}" for name in EDITED_COLUMNS]
+    )
     merged = points.join(changes, list(POINT_KEY), "full").where("is_deleted IS NOT TRUE")
     edited = merged.withColumns({name: F.coalesce(f"new_{name}", name) for name in EDITED_COLUMNS})
     return edited.select(*points.columns, "edit_id")

@@ -20,10 +20,11 @@ def with_undulation(points: DataFrame, grid: DataFrame, spacing: float = 0.25) -
     step = double_sql(spacing)
     roles = ", ".join(f"{north}, {east}" for north, east in _CORNERS.values())
     nodes = grid.where(is_finite("undulation")).selectExpr("*", f"stack(4, {roles}) AS (north, east)")
+    corners = {name: f"max(IF((north, east) = {place}, undulation, NULL))" for name, place in _CORNERS.items()}
     squares = nodes.groupBy(
         F.expr(f"bigint(rint(latitude / {step})) - north AS _row"),
         F.expr(f"bigint(rint(longitude / {step})) - east AS _column"),
-    ).agg(*aggregates(**{name: f"max(IF((north, east) = {place}, undulation, NULL))" for name, place in _CORNERS.items()}))
+    ).agg(*aggregates(**corners))
     placed = points.selectExpr(
         "*",
         f"floor(latitude / {step}) AS _row",
@@ -33,4 +34,6 @@ def with_undulation(points: DataFrame, grid: DataFrame, spacing: float = 0.25) -
     )
     undulation = """(1 - _up) * ((1 - _right) * south_west + _right * south_east)
         + _up * ((1 - _right) * north_west + _right * north_east)"""
-    return attach(placed, squares, ["_row", "_column"], "left").selectExpr(*points.columns, f"{undulation} AS undulation")
+    return attach(placed, squares, ["_row", "_column"], "left").selectExpr(
+        *points.columns, f"{undulation} AS undulation"
+    )

@@ -26,7 +26,9 @@ _PLACE_SCHEMA = "survey_id bigint, x double, y double"
 _STRIP_WIDTHS = (256, 2048, 16384, 131072)
 
 
-def _contract(edges: DataFrame, level: int, resolve: Callable[[pa.Table], pa.Table], schema: str) -> tuple[DataFrame, bool]:
+def _contract(
+    edges: DataFrame, level: int, resolve: Callable[[pa.Table], pa.Table], schema: str
+) -> tuple[DataFrame, bool]:
     """Run ``resolve`` on each region's edges (``a``, ``b``). Also tells whether one region held them all."""
     ship_package(edges.sparkSession)
     edges = materialize(edges)
@@ -73,12 +75,16 @@ def _label_region(edges: pa.Table) -> pa.Table:
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """For each ``node`` that the bigint edges (``a``, ``b``) mention, the lowest node of its ``component``."""
-    local, is_complete = _contract(edges.select("a", "b", *PLACE), level, _label_region, "node bigint, component bigint")
+    local, is_complete = _contract(
+        edges.select("a", "b", *PLACE), level, _label_region, "node bigint, component bigint"
+    )
     if is_complete:
         return local.select("node", "component")
     # A node has one row per region that saw it, and joins the labels that those regions gave it.
     seen = local.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
-    seams = seen.where("component != lowest").selectExpr("component AS a", "lowest AS b", *PLACE).dropDuplicates(["a", "b"])
+    seams = (
+        seen.where("component != lowest").selectExpr("component AS a", "lowest AS b", *PLACE).dropDuplicates(["a", "b"])
+    )
     joined = connected_components(seams, level + 1).selectExpr("node AS lowest", "component")
     labels = materialize(local.groupBy("node").agg(F.min("component").alias("lowest")))
     return attach(labels, joined, "lowest", "left").selectExpr("node", "coalesce(component, lowest) AS component")
@@ -95,7 +101,9 @@ def _follow_region(links: pa.Table) -> pa.Table:
     anchor[loops], steps[loops] = loops, 0
     while not np.array_equal(anchor[anchor], anchor):
         anchor, steps = anchor[anchor], steps + steps[anchor]
-    return pa.table({"a": links["a"], "b": nodes[anchor[a]], "steps": steps[a], **{name: links[name] for name in PLACE}})
+    return pa.table(
+        {"a": links["a"], "b": nodes[anchor[a]], "steps": steps[a], **{name: links[name] for name in PLACE}}
+    )
 
 
 def path_positions(links: DataFrame, level: int = 0) -> DataFrame:

@@ -74,6 +74,8 @@ def convex_hulls(points: DataFrame, key: str) -> DataFrame:
     schema = f"{key_column}, x double, y double"
     corners = points.selectExpr(f"{key} AS key", "x", "y").mapInArrow(_reduce_partition, schema)
     # A key that fills a million tasks sends their corners through a middle tier rather than to one task.
-    corners = corners.repartition("key", F.expr(f"pmod(xxhash64(x, y), {_FAN_IN})")).mapInArrow(_reduce_partition, schema)
+    corners = corners.repartition("key", F.expr(f"pmod(xxhash64(x, y), {_FAN_IN})")).mapInArrow(
+        _reduce_partition, schema
+    )
     rings = corners.groupBy("key").applyInArrow(_final_ring, f"{key_column}, ring array<struct<x: double, y: double>>")
     return rings.withColumnRenamed("key", key)

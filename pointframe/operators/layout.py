@@ -35,7 +35,9 @@ def with_z_order(points: DataFrame) -> DataFrame:
     """Add ``morton_code``, on a 1 m grid from the survey's corner, and ``out_index``, the rank by that code."""
     corners = materialize(points.groupBy("survey_id").agg(*aggregates(_west="min(floor(x))", _south="min(floor(y))")))
     steps = [
-        f"least(try_subtract(floor({axis}), {corner}), {(1 << 31) - 1})" for axis, corner in zip(XY, ("_west", "_south"))
+        f"least(try_subtract(floor({axis}), {corner}), {(1 << 31) - 1})" for axis, corner in zip(
+            XY, ("_west", "_south")
+        )
     ]
     coded = with_morton_code(attach(points, corners, "survey_id"), *steps).select(*points.columns, "morton_code")
     return with_sort_rank(coded, ["survey_id"], ["morton_code", *POINT_KEY], "out_index").drop("group_size")
@@ -43,7 +45,10 @@ def with_z_order(points: DataFrame) -> DataFrame:
 
 def _centre_order(size: float) -> list[Column | str]:
     side = double_sql(size)
-    return [F.expr(squared_length_sql(f"{axis} - (floor({axis} / {side}) + 0.5D) * {side}" for axis in XYZ)), *POINT_KEY]
+    return [
+        F.expr(squared_length_sql(f"{axis} - (floor({axis} / {side}) + 0.5D) * {side}" for axis in XYZ)),
+        *POINT_KEY,
+    ]
 
 
 def _cube_indexes(size: float) -> list[Column]:
@@ -63,17 +68,23 @@ def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6
     if not hot.isEmpty():
         salted = with_salt(rows, hot, root)
         windows = [
-            Window.partitionBy(*_cube_indexes(root_size / 2**level), *root, "_salt").orderBy(*_centre_order(root_size / 2**level))
+            Window.partitionBy(*_cube_indexes(root_size / 2**level), *root, "_salt").orderBy(
+                *_centre_order(root_size / 2**level)
+            )
             for level in range(depth)
         ]
         can_win = reduce(or_, [F.row_number().over(window) <= level + 1 for level, window in enumerate(windows)])
         judged = materialize(salted.where("_salts > 1").repartition(*root, "_salt").withColumn("_can_win", can_win))
         losers = [judged.where("NOT _can_win").select(*rows.columns)]
-        rows = salted.where("_salts IS NULL").select(*rows.columns).union(judged.where("_can_win").select(*rows.columns))
+        rows = (
+            salted.where("_salts IS NULL").select(*rows.columns).union(judged.where("_can_win").select(*rows.columns))
+        )
     rows = rows.repartition(*root)
     for level in range(depth):
         size = root_size / 2**level
-        free_first = Window.partitionBy(*_cube_indexes(size), *root).orderBy(F.desc("detail_level"), *_centre_order(size))
+        free_first = Window.partitionBy(*_cube_indexes(size), *root).orderBy(
+            F.desc("detail_level"), *_centre_order(size)
+        )
         wins = (F.row_number().over(free_first) == 1) & F.expr(f"detail_level = {depth}")
         rows = rows.withColumn("detail_level", F.when(wins, level).otherwise(F.col("detail_level")))
     return reduce(DataFrame.unionByName, losers, rows).select(*points.columns, "detail_level")

@@ -28,7 +28,9 @@ def with_outlier_flag(points: DataFrame, k: int, deviations: float) -> DataFrame
     # A point finds itself first, at distance 0.
     found = with_nearest(points, points.select(*POSITION), math.inf, k + 1)
     total = " + ".join(f"coalesce(sqrt(get(distances2, {index})), 0)" for index in range(1, k + 1))
-    measured = materialize(found.selectExpr(*points.columns, f"try_divide({total}, size(distances2) - 1) AS mean_distance"))
+    measured = materialize(
+        found.selectExpr(*points.columns, f"try_divide({total}, size(distances2) - 1) AS mean_distance")
+    )
     # The last term keeps rounding from flagging anything where all distances are equal.
     limit = f"avg(mean_distance) + {double_sql(deviations)} * stddev_pop(mean_distance) + 1e-12D * avg(mean_distance)"
     limits = materialize(measured.groupBy("survey_id").agg(F.expr(f"{limit} AS _limit")))
@@ -49,6 +51,26 @@ def _shape_of(count: pa.Array, *covariances: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(column.copy(), mask=is_vague) for column in columns], SHAPE_COLUMNS)
 
 
+def _mean(value: str) -> str:
+    return f"(sum(near_copies * {value}) / sum(near_copies))"
+
+
+def _covariance(a: str, b: str) -> str:
+    return f"{_mean(f'{a} * {b}')} - {_mean(a)} * {_mean(b)}"
+
+
+def _merged_neighbours() -> dict[str, str]:
+    """A cube of neighbours as one row: their number, their centre of mass and their own covariance."""
+    side = double_sql(MERGE_CUBE_SIZE)
+    corner = {axis: f"floor(near_{axis} / {side}) * {side}" for axis in XYZ}
+    inside = {axis: f"(near_{axis} - {corner[axis]})" for axis in XYZ}
+    return {
+        **{f"near_{axis}": f"min({corner[axis]}) + {_mean(inside[axis])}" for axis in XYZ},
+        "near_copies": "sum(near_copies)",
+        "near_spread": f"array({', '.join(_covariance(inside[a], inside[b]) for a, b in _AXIS_PAIRS)})",
+    }
+
+
 def with_surface_normals(points: DataFrame, radius: float) -> DataFrame:
     """Add ``neighbour_count`` and ``SHAPE_COLUMNS``, from the covariance of the points within ``radius``.
 
@@ -57,27 +79,16 @@ def with_surface_normals(points: DataFrame, radius: float) -> DataFrame:
     """
     ship_package(points.sparkSession)
     places = materialize(points.groupBy(*POSITION).agg(F.expr("count(*) AS copies")))
-
-    def mean(value: str) -> str:
-        return f"(sum(near_copies * ({value})) / sum(near_copies))"
-
-    # A merged cube of neighbours is its centre of mass together with its own covariance.
-    side = double_sql(MERGE_CUBE_SIZE)
-    inside = {axis: f"(near_{axis} - floor(near_{axis} / {side}) * {side})" for axis in XYZ}
-    spread = ", ".join(f"{mean(f'{inside[a]} * {inside[b]}')} - {mean(inside[a])} * {mean(inside[b])}" for a, b in _AXIS_PAIRS)
-    merge = {
-        **{f"near_{axis}": f"min(near_{axis} - {inside[axis]}) + {mean(inside[axis])}" for axis in XYZ},
-        "near_copies": "sum(near_copies)",
-        "near_spread": f"array({spread})",
-    }
     targets = places.withColumn("spread", F.expr("CAST(NULL AS array<double>)"))
-    pairs = neighbours_within(places.select(*POSITION), targets, radius, merge)
+    pairs = neighbours_within(places.select(*POSITION), targets, radius, _merged_neighbours())
     away = {axis: f"(near_{axis} - {axis})" for axis in XYZ}
     covariances = {
-        f"cov_{a}{b}": f"{mean(f'{away[a]} * {away[b]} + coalesce(near_spread[{i}], 0)')} - {mean(away[a])} * {mean(away[b])}"
-        for i, (a, b) in enumerate(_AXIS_PAIRS)
+        f"cov_{a}{b}": f"{_covariance(away[a], away[b])} + {_mean(f'coalesce(near_spread[{index}], 0)')}"
+        for index, (a, b) in enumerate(_AXIS_PAIRS)
     }
     moments = pairs.groupBy(*POSITION).agg(*aggregates(neighbour_count="sum(near_copies)", **covariances))
     shape = F.arrow_udf(_shape_of, ", ".join(f"{name} double" for name in SHAPE_COLUMNS))
-    shapes = moments.withColumn("shape", shape("neighbour_count", *covariances)).select(*POSITION, "neighbour_count", "shape.*")
+    shapes = moments.withColumn("shape", shape("neighbour_count", *covariances)).select(
+        *POSITION, "neighbour_count", "shape.*"
+    )
     return attach(points, materialize(shapes), POSITION).select(*points.columns, "neighbour_count", *SHAPE_COLUMNS)

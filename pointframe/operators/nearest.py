@@ -81,7 +81,11 @@ class _Search:
             is_found = np.isfinite(distances)
             ends = np.concatenate([[0], is_found.sum(axis=1).cumsum()]).astype(np.int32)
             matched = offered.select(self.near_columns).take(pa.array(closest, mask=~is_found[:, 0]))
-            columns = [*asking.select(kept).columns, pa.ListArray.from_arrays(ends, distances[is_found]), *matched.columns]
+            columns = [
+                *asking.select(kept).columns,
+                pa.ListArray.from_arrays(ends, distances[is_found]),
+                *matched.columns,
+            ]
             return pa.table(columns, schema.names)
 
         return queries.groupBy(*keys[::-1]).cogroup(targets.groupBy(*keys[::-1])).applyInArrow(match_group, schema)
@@ -91,7 +95,9 @@ class _Search:
         tree = SearchTree(targets, self.axes, TILE_SIZE, TILE_TARGETS)
         visits = materialize(tree.leaves_with_nearest(queries.select(*place).distinct(), self.k, radius))
         visited = skew.attach(tree.leaves, visits.select(*CUBE_KEY).distinct(), CUBE_KEY, "semi")
-        merged = self.match(visits, visited, CUBE_KEY, radius, salted=True).where("size(distances2) > 0").groupBy(*place)
+        merged = (
+            self.match(visits, visited, CUBE_KEY, radius, salted=True).where("size(distances2) > 0").groupBy(*place)
+        )
         merged = merged.agg(
             *aggregates(
                 distances2=f"slice(sort_array(flatten(collect_list(distances2))), 1, {self.k})",
@@ -99,10 +105,14 @@ class _Search:
             )
         )
         answers = materialize(merged.select(*place, "distances2", *[f"best.{name}" for name in self.near_columns]))
-        return skew.attach(queries, answers, place, "left").withColumn("distances2", F.expr("coalesce(distances2, array())"))
+        return skew.attach(queries, answers, place, "left").withColumn(
+            "distances2", F.expr("coalesce(distances2, array())")
+        )
 
 
-def with_nearest(queries: DataFrame, targets: DataFrame, radius: float, k: int = 1, axes: Sequence[str] = XYZ) -> DataFrame:
+def with_nearest(
+    queries: DataFrame, targets: DataFrame, radius: float, k: int = 1, axes: Sequence[str] = XYZ
+) -> DataFrame:
     """Add ``distances2``, the squared distances to the ``k`` nearest targets within ``radius``, ascending.
 
     Also adds the columns of the very nearest, prefixed ``near_``; ties go to the least by those of its

@@ -37,7 +37,9 @@ def _in_own_cell(rows: DataFrame, radius: float) -> DataFrame:
 
 def _grid_join(queries: DataFrame, targets: DataFrame, radius: float, how: str, condition: str) -> DataFrame:
     """Join each query in its own cell with a copy of each target in every cell that its range touches."""
-    reach, copies = double_sql(radius * (1 + 1e-9)), as_targets(targets).withColumnRenamed("survey_id", "near_survey_id")
+    reach, copies = double_sql(radius * (1 + 1e-9)), as_targets(targets).withColumnRenamed(
+        "survey_id", "near_survey_id"
+    )
     for axis, radii in _CELL_SHAPE.items():
         first, last = (f"floor((near_{axis} {sign} {reach}) / {double_sql(radii * radius)})" for sign in "-+")
         copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS near__cell_{axis}")

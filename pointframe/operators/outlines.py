@@ -97,7 +97,9 @@ def square_outlines(points: DataFrame, key: str, cell_size: float, shortest_side
     shape_key = ["survey_id", "frame"]
     shapes = filter_raster(marks.distinct(), "mark", _close_gaps, 2, ["mark"], shape_key)
     turns = trace_contours(shapes, "mark", shape_key).where("is_turn").groupBy(*shape_key, "line_id")
-    rims = turns.agg(F.expr("sort_array(collect_list(struct(position, cell_x, cell_y))) AS turns")).join(frames, "frame")
+    rims = turns.agg(F.expr("sort_array(collect_list(struct(position, cell_x, cell_y))) AS turns")).join(
+        frames, "frame"
+    )
     tidy = partial(_tidy_ring, shortest_side=shortest_side)
     rings = extend_rows(rims, tidy, "ring array<struct<x: double, y: double>>, orientation double", ["survey_id", key])
     # Courtyards are traced clockwise.

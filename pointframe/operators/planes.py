@@ -52,7 +52,11 @@ def _propose(drawn: pa.Table, tolerance: float) -> pa.Table:
     refitted = [np.linalg.lstsq(design[chosen], z[chosen])[0] for chosen in inliers(leaders) if chosen.any()]
     planes = best(np.vstack([*refitted, leaders]))
     return pa.table(
-        {"key": pa.repeat(drawn["key"][0], len(planes)), "proposal": np.arange(len(planes)), **dict(zip(PLANE, planes.T.copy()))}
+        {
+            "key": pa.repeat(drawn["key"][0], len(planes)),
+            "proposal": np.arange(len(planes)),
+            **dict(zip(PLANE, planes.T.copy())),
+        }
     )
 
 
@@ -65,12 +69,18 @@ def dominant_planes(points: DataFrame, key: str, tolerance: float, least_points:
     points = materialize(points.selectExpr(f"{key} AS key", *POINT_KEY, "x", "y", "z"))
     groups = points.groupBy("key").agg(*aggregates(point_count="count(*)", mean_x="avg(x)", mean_y="avg(y)"))
     groups = materialize(groups.where(f"point_count >= {least_points}"))
-    centred = attach(points, groups, "key").selectExpr("key", *POINT_KEY, "x - mean_x AS east", "y - mean_y AS north", "z")
+    centred = attach(points, groups, "key").selectExpr(
+        "key", *POINT_KEY, "x - mean_x AS east", "y - mean_y AS north", "z"
+    )
     drawn = first_per_key(centred.withColumn("lot", F.xxhash64(*POINT_KEY)), ["key"], "lot", count=DRAWN_POINTS)
     drawn = over_all_cores(drawn, "key").groupBy("key")
     schema = f"key bigint, proposal bigint, {', '.join(f'{name} double' for name in PLANE)}"
     proposals = materialize(drawn.applyInArrow(lambda rows: _propose(rows, tolerance), schema))
     is_inlier = f"abs(z - (centre_z + slope_x * east + slope_y * north)) <= {double_sql(tolerance)}"
-    scored = attach(centred, proposals, "key").groupBy("key", "proposal", *PLANE).agg(F.expr(f"count_if({is_inlier}) AS inlier_count"))
+    scored = (
+        attach(centred, proposals, "key")
+        .groupBy("key", "proposal", *PLANE)
+        .agg(F.expr(f"count_if({is_inlier}) AS inlier_count"))
+    )
     winners = first_per_key(scored, ["key"], F.desc("inlier_count"), "proposal").drop("proposal")
     return groups.join(winners, "key").withColumnRenamed("key", key)

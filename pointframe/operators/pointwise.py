@@ -50,5 +50,6 @@ def filter_box(
     if any(math.isnan(bound) for bound in lows + highs):
         return points.where("false")
     # Spark orders NaN above infinity, so the upper bound is what rejects it and is never left out.
-    tests = [f"{axis} >= {double_sql(low)} AND {axis} <= {double_sql(high)}" for axis, low, high in zip(XYZ, lows, highs)]
-    return points.where(" AND ".join(tests))
+    for axis, low, high in zip(XYZ, lows, highs):
+        points = points.where(f"{axis} >= {double_sql(low)} AND {axis} <= {double_sql(high)}")
+    return points

@@ -23,13 +23,15 @@ def _sum_over_edges(term: str) -> str:
     return f"aggregate(zip_with(ring, {_NEXT_VERTICES}, (p, q) -> {term}), 0D, (total, part) -> total + part)"
 
 
-RING_SIGNED_AREA = _sum_over_edges("((p.x - ring[0].x) * (q.y - ring[0].y) - (q.x - ring[0].x) * (p.y - ring[0].y)) / 2")
+RING_SIGNED_AREA = _sum_over_edges(
+    "((p.x - ring[0].x) * (q.y - ring[0].y) - (q.x - ring[0].x) * (p.y - ring[0].y)) / 2"
+)
 RING_AREA = f"abs({RING_SIGNED_AREA})"
 RING_PERIMETER = _sum_over_edges("hypot(q.x - p.x, q.y - p.y)")
 
 CELL_SIZE = 16.0
 _MAX_CELLS_PER_AXIS = 64
-_MAX_STRIPS = 1024
+_MAX_STRIPS, _THINNEST_STRIP = 1024, 0.125
 
 # Every edge runs from its lower end a to its upper end b, so a ring's direction can't affect rounding.
 _EDGES = f"""zip_with(ring, {_NEXT_VERTICES}, (p, q) -> IF(p.y < q.y OR (p.y = q.y AND p.x <= q.x),
@@ -89,17 +91,19 @@ def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> Da
     """Pair points with areas, and add ``_edges``: those that come within ``margin`` of the point's y."""
     pad = margin * (1 + 1e-9)
     strip_count = f"least(2 * size(ring), {_MAX_STRIPS})"
-    rings = _with_box(areas.select("area_id", "survey_id", "ring"), pad).selectExpr(
-        "*", f"greatest(_high_y / {strip_count} - _low_y / {strip_count}, {double_sql(max(margin, 0.125))}) AS _strip_height"
-    )
-    crossed = f"sequence(floor((e.ay - {double_sql(pad)}) / _strip_height), floor((e.by + {double_sql(pad)}) / _strip_height))"
+    height = f"greatest(_high_y / {strip_count} - _low_y / {strip_count}, {double_sql(max(margin, _THINNEST_STRIP))})"
+    rings = _with_box(areas.select("area_id", "survey_id", "ring"), pad).withColumn("_strip_height", F.expr(height))
+    reach = double_sql(pad)
+    crossed = f"sequence(floor((e.ay - {reach}) / _strip_height), floor((e.by + {reach}) / _strip_height))"
     strips = (
         rings.selectExpr("area_id", "_strip_height", f"explode({_EDGES}) AS e")
         .selectExpr("area_id", "e", f"explode({crossed}) AS _strip")
         .groupBy("area_id", "_strip")
         .agg(F.expr("collect_list(e) AS _edges"))
     )
-    pairs = _join_boxes(points, rings.drop("ring")).selectExpr("area_id", *points.columns, "floor(y / _strip_height) AS _strip")
+    pairs = _join_boxes(points, rings.drop("ring")).selectExpr(
+        "area_id", *points.columns, "floor(y / _strip_height) AS _strip"
+    )
     return attach(pairs, materialize(strips), ["area_id", "_strip"])
 
 

@@ -34,7 +34,9 @@ def offer_to_neighbours(cells: DataFrame, offsets: Sequence[tuple[int, int]]) ->
 
 
 def filter_raster(
-    cells: DataFrame, value: str, function: GridFilter, reach: int, layers: Sequence[str], keys: Sequence[str] = ("survey_id",)
+    cells: DataFrame, value: str, function: GridFilter, reach: int, layers: Sequence[str], keys: Sequence[str] = (
+        "survey_id",
+    )
 ) -> DataFrame:
     """Apply an array filter to a raster of any size, with one shuffle however many steps the filter has.
 
@@ -109,4 +111,6 @@ def _fill_inwards(grid: np.ndarray, passes: int, quorum: int) -> list[np.ndarray
 
 def fill_voids(cells: DataFrame, value: str, passes: int, quorum: int = 4) -> DataFrame:
     """In each pass, give every empty cell with ``quorum`` known neighbours their mean; ``filled_in`` says when."""
-    return filter_raster(cells, value, partial(_fill_inwards, passes=passes, quorum=quorum), passes, [value, "filled_in"])
+    return filter_raster(
+        cells, value, partial(_fill_inwards, passes=passes, quorum=quorum), passes, [value, "filled_in"]
+    )

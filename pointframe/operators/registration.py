@@ -25,7 +25,9 @@ _RANK_TOLERANCE = 1e-10
 
 def _with_motion(points: DataFrame, motions: DataFrame) -> DataFrame:
     arms = [f"({axis} - centre[{index}])" for index, axis in enumerate(XYZ)]
-    turned = [" + ".join(f"rotation[{3 * row + column}] * {arm}" for column, arm in enumerate(arms)) for row in range(3)]
+    turned = [
+        " + ".join(f"rotation[{3 * row + column}] * {arm}" for column, arm in enumerate(arms)) for row in range(3)
+    ]
     moved = {axis: F.expr(f"{axis} + ({turned[i]} - {arms[i]} + shift[{i}])") for i, axis in enumerate(XYZ)}
     return attach(points, motions.select(*PAIR, *_MOTION), "survey_id").withColumns(moved)
 
@@ -95,6 +97,8 @@ def register_surveys(points: DataFrame, pairs: DataFrame, radius: float, iterati
     motions = materialize(motions)
     for _ in range(iterations):
         matched = _match(later, earlier, motions, radius)
-        motions = materialize(extend_rows(matched, _improve, "rotation array<double>, shift array<double>", motions.columns))
+        motions = materialize(
+            extend_rows(matched, _improve, "rotation array<double>, shift array<double>", motions.columns)
+        )
     final = _match(later, earlier, motions, radius).fillna({"matched_count": 0})
     return materialize(final.select(*motions.columns, "matched_count", "rms_distance"))

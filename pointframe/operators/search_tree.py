@@ -100,7 +100,9 @@ class SearchTree:
             if frontier is None:
                 frontier = attach(queries, cubes.selectExpr("survey_id", f"{node} AS _node"), "survey_id")
             else:
-                children = cubes.selectExpr("survey_id AS _survey", f"{self._ancestor(1)} AS _parent", f"{node} AS _child")
+                children = cubes.selectExpr(
+                    "survey_id AS _survey", f"{self._ancestor(1)} AS _parent", f"{node} AS _child"
+                )
                 opens = F.expr(f"survey_id = _survey AND _node._cube = _parent AND NOT ({stays_shut})")
                 frontier = frontier.join(children, opens, "left").withColumn("_node", F.coalesce("_child", "_node"))
             frontier = prune(frontier.selectExpr(*queries.columns, "_node", f"{near} AS _near", f"{far} AS _far"))

@@ -58,7 +58,9 @@ def _mesh_tile(tile: pa.Table) -> pa.Table:
     corners = xyz[np.concatenate([settled, np.repeat(carried, 3).reshape(-1, 3)])].reshape(-1, 9)
     roles = np.concatenate([np.full(len(settled), "triangle"), np.where(is_open[carried], "open", "neighbour")])
     survey = pa.repeat(tile["survey_id"][0], len(roles))
-    return pa.table({"survey_id": survey, **dict(zip(CORNER_COLUMNS, corners.T.copy())), "role": pa.array(roles, pa.string())})
+    return pa.table(
+        {"survey_id": survey, **dict(zip(CORNER_COLUMNS, corners.T.copy())), "role": pa.array(roles, pa.string())}
+    )
 
 
 def _first_tile_size(vertices: DataFrame) -> float:
@@ -82,7 +84,7 @@ def _in_tiles(vertices: DataFrame, size: float) -> DataFrame:
 
 
 def delaunay_mesh(points: DataFrame) -> DataFrame:
-    """The triangles (``x1`` to ``z3``, ascending by x, then y) over each survey's distinct (x, y), at their lowest z."""
+    """Triangles over each survey's distinct (x, y), at their lowest z; corners ascend by x, then y."""
     spark = points.sparkSession
     ship_package(spark)
     vertices = materialize(points.groupBy("survey_id", *XY).agg(F.min("z").alias("z"), F.lit(True).alias("is_open")))
@@ -92,7 +94,9 @@ def delaunay_mesh(points: DataFrame) -> DataFrame:
         key = ["survey_id", "tile_x", "tile_y"]
         tiles = _in_tiles(vertices, size).repartition(2 * task_count(spark, count, VERTICES_PER_TASK), *key)
         levels.append(materialize(tiles.groupBy(*key).applyInArrow(_mesh_tile, _RESULT_SCHEMA)))
-        carried = levels[-1].where("role != 'triangle'").selectExpr("survey_id", "x1 AS x", "y1 AS y", "z1 AS z", "role")
+        carried = levels[-1].where("role != 'triangle'").selectExpr(
+            "survey_id", "x1 AS x", "y1 AS y", "z1 AS z", "role"
+        )
         vertices = materialize(carried.groupBy("survey_id", *XYZ).agg(F.expr("bool_or(role = 'open') AS is_open")))
         size *= _GROWTH
     return reduce(DataFrame.unionByName, levels).where("role = 'triangle'").drop("role")

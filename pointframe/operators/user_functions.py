@@ -166,4 +166,6 @@ def split(
     declared = list(dict.fromkeys(keys))
     keyed = _keyed(points, key, declared, args, kwargs)
     keyed = materialize(keyed) if store else keyed
-    return {value: keyed.where(f"_key_position = {index}").drop("_key_position") for index, value in enumerate(declared)}
+    return {
+        value: keyed.where(f"_key_position = {index}").drop("_key_position") for index, value in enumerate(declared)
+    }

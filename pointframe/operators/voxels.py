@@ -33,10 +33,14 @@ def voxel_means(points: DataFrame, size: float) -> DataFrame:
 def estimate_voxels(points: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per survey and ``voxel_size``: the approximate number of occupied cubes, from one scan for all sizes."""
     cubes = {size: f"xxhash64(floor(x / {size}), floor(y / {size}), floor(z / {size}))" for size in sizes}
-    estimates = ", ".join(f"{size}, hll_sketch_estimate(hll_sketch_agg({cube}, {_SKETCH_BITS}))" for size, cube in cubes.items())
+    estimates = ", ".join(
+        f"{size}, hll_sketch_estimate(hll_sketch_agg({cube}, {_SKETCH_BITS}))" for size, cube in cubes.items()
+    )
     surveys = points.groupBy("survey_id").agg(*aggregates(point_count="count(*)", estimates=f"map({estimates})"))
     by_size = surveys.select("*", F.explode("estimates").alias("voxel_size", "estimate"))
-    return by_size.selectExpr("survey_id", "voxel_size", "point_count", "least(estimate, point_count) AS voxel_estimate")
+    return by_size.selectExpr(
+        "survey_id", "voxel_size", "point_count", "least(estimate, point_count) AS voxel_estimate"
+    )
 
 
 def remove_duplicates(points: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ def with_verdicts(validated: DataFrame) -> DataFrame:
         "struct(submitted_at, request_id) AS _turn",
     )
     turns = rows.where("fault IS NULL").groupBy("_target")
-    turns = turns.agg(*aggregates(_first="min(_turn)", _last="coalesce(max(IF(may_overwrite, _turn, NULL)), min(_turn))"))
+    turns = turns.agg(
+        *aggregates(_first="min(_turn)", _last="coalesce(max(IF(may_overwrite, _turn, NULL)), min(_turn))")
+    )
     return attach(rows, materialize(turns), "_target", "left").selectExpr(
         *validated.columns,
         "coalesce(fault, IF(may_overwrite OR _turn = _first, 'ok', 'exists')) AS verdict",
@@ -79,7 +81,9 @@ def _passes(requests: DataFrame) -> DataFrame:
     """One row per request and pass, with the pass's systems, point-by-point ``edits`` and ``stride``."""
     in_order = Window.partitionBy("source_id").orderBy("position")
     steps = requests.selectExpr("request_id AS source_id", "posexplode(steps) AS (position, step)")
-    steps = steps.select("source_id", "position", "step.name", "step.args", F.lag("step.name").over(in_order).alias("last"))
+    steps = steps.select(
+        "source_id", "position", "step.name", "step.args", F.lag("step.name").over(in_order).alias("last")
+    )
     begins_pass = F.expr("int(last IS NULL OR last = 'decimate' OR name = 'reproject')")
     numbers = f"""CASE name WHEN 'translate' THEN {_numbers(["0D"] * 3)} WHEN 'scale' THEN {_numbers(["1D"] * 3)}
         WHEN 'filter' THEN {_numbers([f"-{INFINITY}"] * 3 + [INFINITY] * 3)} END"""
@@ -114,7 +118,9 @@ def run_requests(requests: DataFrame, files: DataFrame, catalog: Catalog) -> Dat
     """The cloud that each faultless, validated request leaves, with its ``request_id`` as ``source_id``."""
     chunk_size = f"coalesce(points_per_chunk, {DEFAULT_POINTS_PER_CHUNK}) AS chunk_size"
     readers = requests.selectExpr("file_id AS source_id", "request_id", chunk_size)
-    blocks = attach(cut_blocks(files), readers, "source_id").drop("source_id").withColumnRenamed("request_id", "source_id")
+    blocks = (
+        attach(cut_blocks(files), readers, "source_id").drop("source_id").withColumnRenamed("request_id", "source_id")
+    )
     columns = [*CLOUD_COLUMNS, *LOSSLESS]
     points = decode_blocks(blocks, LOSSLESS).withColumn("chunk_id", F.expr("point_index div chunk_size"))
     points = materialize(points.select(*columns))

@@ -64,7 +64,9 @@ def to_array_column(points: DataFrame) -> DataFrame:
         .groupBy("source_id", "block_id")
         .agg(F.expr("sort_array(collect_list(struct(point_index, array(x, y, z) AS xyz))).xyz AS xyz"))
     )
-    return blocks.groupBy("source_id").agg(F.expr("flatten(sort_array(collect_list(struct(block_id, xyz))).xyz) AS xyz"))
+    return blocks.groupBy("source_id").agg(
+        F.expr("flatten(sort_array(collect_list(struct(block_id, xyz))).xyz) AS xyz")
+    )
 
 
 def to_numpy(points: DataFrame, columns: Sequence[str] = XYZ, max_points: int = MAX_ARRAY_POINTS) -> np.ndarray:

@@ -39,7 +39,9 @@ class Preamble:
         header, count, returns = self.header, contents["point_count"], contents["return_counts"]
         header["count"], header["returns"] = count, returns
         extended = header["format_byte"] & 127 >= layout.FIRST_EXTENDED_FORMAT or count > _U32_MAX
-        header["legacy_count"], header["legacy_returns"] = (0, 0) if header["minor"] == 4 and extended else (count, returns[:5])
+        header["legacy_count"], header["legacy_returns"] = (
+            (0, 0) if header["minor"] == 4 and extended else (count, returns[:5])
+        )
         for name in BOUNDS:
             header[name] = contents[name] or 0.0
 

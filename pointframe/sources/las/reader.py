@@ -125,7 +125,10 @@ def _scan_block(row: dict) -> dict:
         stored = records.decode(load_block(block), block["point_format"], block["record_length"], ())
     except laz.DecodingError as error:
         return {"problem": str(error)}
-    axes = {axis: values.to_numpy() * row[f"scale_{axis}"] + row[f"offset_{axis}"] for axis, values in zip(XYZ, stored.flatten())}
+    axes = {
+        axis: values.to_numpy() * row[f"scale_{axis}"] + row[f"offset_{axis}"]
+        for axis, values in zip(XYZ, stored.flatten())
+    }
     extremes = {f"{end}_{axis}": getattr(values, end)() for axis, values in axes.items() for end in ("min", "max")}
     return {"points_read": len(stored), **extremes}
 

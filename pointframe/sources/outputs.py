@@ -32,4 +32,6 @@ def write_clustered(rows: DataFrame, path: str, order: Sequence[str], folders: i
     order, if they have few values, can get a folder each as well.
     """
     # Range partitioning samples its input, which would otherwise be computed twice.
-    return write_table(materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path, *order[:folders])
+    return write_table(
+        materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path, *order[:folders]
+    )

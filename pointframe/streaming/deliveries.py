@@ -23,7 +23,9 @@ class LasConversion(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.points = BatchTable(spark, f"{out_dir}/points", "file_id bigint, point_index bigint, x double, y double, z double")
+        self.points = BatchTable(
+            spark, f"{out_dir}/points", "file_id bigint, point_index bigint, x double, y double, z double"
+        )
         self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
         self.files = BatchTable(spark, f"{out_dir}/files", "file_id bigint, is_readable boolean, input_count bigint")
 
@@ -34,11 +36,17 @@ class LasConversion(StreamJob):
         kept = reproject_and_thin(read_points(batch.where(IS_READABLE), POINTS_PER_CHUNK))
         self.points.append(batch_id, kept.withColumnRenamed("source_id", "file_id"))
         self.quarantine.append(batch_id, unreadable_files(batch))
-        seen = batch.selectExpr("file_id", f"{IS_READABLE} AS is_readable", "IF(is_readable, point_count, NULL) AS input_count")
+        seen = batch.selectExpr(
+            "file_id", f"{IS_READABLE} AS is_readable", "IF(is_readable, point_count, NULL) AS input_count"
+        )
         self.files.append(batch_id, seen)
 
     def result(self) -> DataFrame:
-        kept = self.points.read().groupBy("file_id").agg(*aggregates(output_count="count(*)", mean_z="avg(z)", max_z="max(z)"))
+        kept = (
+            self.points.read()
+            .groupBy("file_id")
+            .agg(*aggregates(output_count="count(*)", mean_z="avg(z)", max_z="max(z)"))
+        )
         return self.files.read().join(kept, "file_id", "left").fillna({"output_count": 0})
 
 

@@ -22,7 +22,8 @@ LONGEST_PAUSE = "INTERVAL 30 SECONDS"
 
 _PART_MICROS, _PART_FRAMES = 3_600_000_000, 4096
 _DRIVE_KEY = ["sensor_id", "started_at"]
-_DRIVE_COLUMNS = "sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, frame_count bigint, point_count bigint"
+_DRIVE_COLUMNS = """sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
+    frame_count bigint, point_count bigint"""
 _COUNTS = {"frame_count": "sum(frame_count)", "point_count": "sum(point_count)"}
 
 

@@ -23,7 +23,8 @@ class FrameThinning(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        schema = "frame_id bigint, point_index bigint, sensor_id bigint, captured_at timestamp_ntz, x double, y double, z double"
+        schema = """frame_id bigint, point_index bigint, sensor_id bigint, captured_at timestamp_ntz,
+            x double, y double, z double"""
         self.points = BatchTable(spark, f"{out_dir}/points", schema)
 
     def prepare(self, frames: DataFrame) -> DataFrame:

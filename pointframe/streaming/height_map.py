@@ -21,7 +21,8 @@ from pointframe.streaming.job import StreamJob
 CELL_SIZE = 5
 
 _CELL = ["cell_x", "cell_y"]
-_CELL_COLUMNS = "cell_x bigint, cell_y bigint, point_count bigint, min_z double, max_z double, last_seen_at timestamp_ntz"
+_CELL_COLUMNS = """cell_x bigint, cell_y bigint,
+    point_count bigint, min_z double, max_z double, last_seen_at timestamp_ntz"""
 
 
 def _ticks(rows: DataFrame, time: str, *offsets: int) -> DataFrame:
@@ -56,7 +57,9 @@ class HeightMap(StreamJob):
         self.frames.append(batch_id, new_frames)
         self.poses.append(batch_id, new_poses)
         # A plain range of times lets Parquet skip the history that this batch can't affect.
-        span = batch.selectExpr(*[f"string({end}(coalesce(captured_at, measured_at)))" for end in ("min", "max")]).first()
+        span = batch.selectExpr(
+            *[f"string({end}(coalesce(captured_at, measured_at)))" for end in ("min", "max")]
+        ).first()
         frames = _around(self.frames.read(last=batch_id), "captured_at", *span)
         poses = _around(self.poses.read(last=batch_id), "measured_at", *span)
         unsettled = materialize(_ticks(new_frames, "captured_at", 0).union(_ticks(new_poses, "measured_at", 0, 1)))
@@ -67,11 +70,15 @@ class HeightMap(StreamJob):
         shares = placed.groupBy("frame_id", *cell).agg(
             *aggregates(point_count="count(*)", min_z="min(map_z)", max_z="max(map_z)", last_seen_at="max(captured_at)")
         )
-        self.shares.upsert(batch_id, shares, replacing=self.shares.read(batch_id - 1, matching=frames.select("frame_id")))
+        self.shares.upsert(
+            batch_id, shares, replacing=self.shares.read(batch_id - 1, matching=frames.select("frame_id"))
+        )
 
         changed = self.shares.changed_keys(batch_id).select(*_CELL).distinct()
         totals = self.shares.read(batch_id, matching=changed).groupBy(*_CELL).agg(
-            *aggregates(point_count="sum(point_count)", min_z="min(min_z)", max_z="max(max_z)", last_seen_at="max(last_seen_at)")
+            *aggregates(
+                point_count="sum(point_count)", min_z="min(min_z)", max_z="max(max_z)", last_seen_at="max(last_seen_at)"
+            )
         )
         self.cells.upsert(batch_id, totals, replacing=changed)
 

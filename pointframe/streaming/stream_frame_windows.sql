@@ -1,5 +1,6 @@
 WITH frames AS (
-    SELECT DISTINCT ON (frame_id) *, list_filter(xyz, lambda p: isfinite(p.x) AND isfinite(p.y) AND isfinite(p.z)) AS echoes
+    SELECT DISTINCT ON (frame_id) *,
+           list_filter(xyz, lambda p: isfinite(p.x) AND isfinite(p.y) AND isfinite(p.z)) AS echoes
     FROM sensor_frames
     WHERE received_at <= captured_at + INTERVAL 10 MINUTE
 )

@@ -40,7 +40,9 @@ def archive(data_root, pytestconfig, tmp_path_factory):
     from tests.support.archives import Archive
     from tests.support.awkward_rows import awkward_tables
 
-    return Archive.build(tmp_path_factory.mktemp("archive"), data_root / pytestconfig.getoption("scale"), **awkward_tables())
+    return Archive.build(
+        tmp_path_factory.mktemp("archive"), data_root / pytestconfig.getoption("scale"), **awkward_tables()
+    )
 
 
 @pytest.fixture

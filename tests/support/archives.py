@@ -53,7 +53,9 @@ def _plain(value):
 
 def _sort_key(row):
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
-    return exact, [(True, 0) if value != value else (False, round(value, 4)) for value in row if isinstance(value, float)]
+    return exact, [
+        (True, 0) if value != value else (False, round(value, 4)) for value in row if isinstance(value, float)
+    ]
 
 
 def assert_same_rows(actual, expected, tolerance=1e-7):
@@ -64,7 +66,9 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
     actual, expected = (sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         if found != wanted:
-            close = [pytest.approx(v, abs=tolerance, rel=1e-14, nan_ok=True) if isinstance(v, float) else v for v in wanted]
+            close = [
+                pytest.approx(v, abs=tolerance, rel=1e-14, nan_ok=True) if isinstance(v, float) else v for v in wanted
+            ]
             assert list(found) == close
     assert len(actual) == len(expected)
 

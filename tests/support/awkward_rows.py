@@ -21,9 +21,22 @@ def at(seconds):
 
 
 def point(source_id, point_index, survey_id, x, y, z, classification=2, **changes):
-    attributes = {"intensity": point_index % 900, "return_number": 1, "number_of_returns": 1, "scan_angle": -3, "flight_line": 1}
+    attributes = {
+        "intensity": point_index % 900,
+        "return_number": 1,
+        "number_of_returns": 1,
+        "scan_angle": -3,
+        "flight_line": 1,
+    }
     position = {"x": float(x), "y": float(y), "z": float(z), "classification": int(classification)}
-    return {"source_id": source_id, "point_index": point_index, "survey_id": survey_id, **position, **attributes, **changes}
+    return {
+        "source_id": source_id,
+        "point_index": point_index,
+        "survey_id": survey_id,
+        **position,
+        **attributes,
+        **changes,
+    }
 
 
 def _points(random):
@@ -36,7 +49,9 @@ def _points(random):
         rows.append(point(LATTICE, starts[n % 4] + n // 4, LATTICE, i, j, z, label, **echo))
         if n % 5 == 0:
             rows.append(point(LATTICE_AGAIN, n, LATTICE_AGAIN, i, j, z + [0, 2, 5, 9][n % 4], 3))
-    rows += [point(UNLISTED, n, LATTICE, *xyz) for n, xyz in enumerate([(-0.0, 0, 2), (0, -0.0, 2), (45, 0, 3), (55, 50, 3)])]
+    rows += [
+        point(UNLISTED, n, LATTICE, *xyz) for n, xyz in enumerate([(-0.0, 0, 2), (0, -0.0, 2), (45, 0, 3), (55, 50, 3)])
+    ]
     rows += [point(UNLISTED, 9, LATTICE, 35, 0, 9, 1), point(UNLISTED, 10, LATTICE, 50, 45, 9, 1, flight_line=9)]
 
     xy = random.uniform(0, 18, (500, 2)).round(2)
@@ -83,8 +98,13 @@ def _las_files(random):
     near = {"offsets": (500_000, 4_000_000, 0)}
     plain, newest = pack(cloud(9), **near), pack(cloud(9), 4, 6, **near)
     contents = [
-        *[pack(cloud(20 + f), 4 if f > 5 else 3 if f > 3 else f, f, extra=f % 3, trailer=b"junk" * f, **near) for f in range(11)],
-        pack(cloud(2500), vlrs=[vlr(b"other", 34735, b"12345"), geo_keys((1024, 0, 1, 1), (3072, 0, 1, 26910))], **near),
+        *[
+            pack(cloud(20 + f), 4 if f > 5 else 3 if f > 3 else f, f, extra=f % 3, trailer=b"junk" * f, **near)
+            for f in range(11)
+        ],
+        pack(
+            cloud(2500), vlrs=[vlr(b"other", 34735, b"12345"), geo_keys((1024, 0, 1, 1), (3072, 0, 1, 26910))], **near
+        ),
         pack(cloud(3), 4, 7, vlrs=[geo_keys((3072, 34737, 1, 5), (3072, 0, 1, 26911))], evlr=b"\1" * 70, **near),
         pack(cloud(3), vlrs=[geo_keys((3072, 0, 1, 32767), (3072, 0, 1, 26910)), geo_keys((3072, 0, 1, 5070))], **near),
         pack(cloud(3), vlrs=[vlr(b"overruns", 1, b"", 60_000), geo_keys((3072, 0, 1, 5070))], **near),
@@ -115,10 +135,22 @@ def _las_files(random):
         patched(newest, 247, "<Q", 2**62),
     ]
     rows = [
-        {"delivery_id": 100_000 + (n == 19), "file_path": f"made-up/{n}.las", "delivered_at": at(n), "file_bytes": content}
+        {
+            "delivery_id": 100_000 + (n == 19),
+            "file_path": f"made-up/{n}.las",
+            "delivered_at": at(n),
+            "file_bytes": content,
+        }
         for n, content in enumerate(contents)
     ]
-    versions = [("a", 5, plain), ("a", 5, newest), ("a", 1, plain), ("a", 9, plain[:-5]), ("b", 1, plain), ("b", 1e7, pack([]))]
+    versions = [
+        ("a", 5, plain),
+        ("a", 5, newest),
+        ("a", 1, plain),
+        ("a", 9, plain[:-5]),
+        ("b", 1, plain),
+        ("b", 1e7, pack([])),
+    ]
     rows += [
         {"delivery_id": 100_002, "file_path": f"made-up/{name}.las", "delivered_at": at(time), "file_bytes": content}
         for name, time, content in versions
@@ -134,7 +166,10 @@ def _job_requests():
         [None],
         [" translate"],
         ["translate=x", "swap_xy"],
-        *[[f"translate={text}"] for text in ("", "1,2,3,4", "1 ", "1\n", "1e999", "inf", "nan", "1d", "0x1p3", ".", "١")],
+        *[
+            [f"translate={text}"]
+            for text in ("", "1,2,3,4", "1 ", "1\n", "1e999", "inf", "nan", "1d", "0x1p3", ".", "١")
+        ],
         *[[f"decimate={text}"] for text in ("0", "00", "+3", "3.0", "1" * 19)],
         ["filter=+inf"],
         ["reproject=epsg:26910,epsg:2154"],
@@ -144,15 +179,30 @@ def _job_requests():
         ["scale=1e308,1,1", "scale=0", "filter"],
         ["filter=inf"],
         ["reproject=epsg:4326,epsg:26911", "filter"],
-        ["translate=1", "reproject=epsg:26910,epsg:4326", "decimate=7", "reproject=epsg:4326,local:1002", "scale=1,1,2"],
+        [
+            "translate=1",
+            "reproject=epsg:26910,epsg:4326",
+            "decimate=7",
+            "reproject=epsg:4326,local:1002",
+            "scale=1,1,2",
+        ],
         ["reproject=epsg:26910,epsg:4269"],
     ]
     rows = [{"file_id": 100_011, "points_per_chunk": 64, "stages": stages} for stages in lists]
-    rows += [{"file_id": file_id, "stages": ["scale"]} for file_id in (None, 999_999, 100_016, 100_022, 100_034, 100_000, 100_010)]
+    rows += [
+        {"file_id": file_id, "stages": ["scale"]}
+        for file_id in (None, 999_999, 100_016, 100_022, 100_034, 100_000, 100_010)
+    ]
     rows += [{"file_id": 100_001, "points_per_chunk": size, "stages": ["decimate=2"]} for size in (0, -1, 1, 2**62)]
     outfiles = [None, "default", "same.las", "Same.las"]
     return [
-        {"request_id": 100_000 + n, "outfile": outfiles[n % 4], "may_overwrite": n % 3 == 0, "submitted_at": at(n % 2), **row}
+        {
+            "request_id": 100_000 + n,
+            "outfile": outfiles[n % 4],
+            "may_overwrite": n % 3 == 0,
+            "submitted_at": at(n % 2),
+            **row,
+        }
         for n, row in enumerate(rows)
     ]
 
@@ -187,7 +237,11 @@ def _point_edits():
 
 
 def _sensor_frames(random):
-    odd = [None, *({"x": x, "y": 1.0, "z": 1.0} for x in (None, nan, inf, -inf, 3e6, 0.0025, 20.0)), {"x": 2.0, "y": 0.0, "z": 0.0}]
+    odd = [
+        None,
+        *({"x": x, "y": 1.0, "z": 1.0} for x in (None, nan, inf, -inf, 3e6, 0.0025, 20.0)),
+        {"x": 2.0, "y": 0.0, "z": 0.0},
+    ]
     times = [0, 0, 1.5, 3, 29.75, 30.25, 60.25, 90.250001, 100, 110, 3700, 3690, 3659, 3661]
     rows = []
     for n, time in enumerate(times):
@@ -199,9 +253,27 @@ def _sensor_frames(random):
 
 
 def _sensor_poses():
-    track = [(0, 350.0), (0.5, 359.0), (2.5, 179.0), (2.75, None), (4.000001, 5.0), (29.5, 355.0), (30.5, 3.0), (59.5, 9.0), (61, 9.0)]
+    track = [
+        (0, 350.0),
+        (0.5, 359.0),
+        (2.5, 179.0),
+        (2.75, None),
+        (4.000001, 5.0),
+        (29.5, 355.0),
+        (30.5, 3.0),
+        (59.5, 9.0),
+        (61, 9.0),
+    ]
     rows = [
-        {"sensor_id": 100_000, "measured_at": at(time), "received_at": at(time), "x": -time, "y": 7.3, "z": 1.0, "yaw": yaw}
+        {
+            "sensor_id": 100_000,
+            "measured_at": at(time),
+            "received_at": at(time),
+            "x": -time,
+            "y": 7.3,
+            "z": 1.0,
+            "yaw": yaw,
+        }
         for time, yaw in track
     ]
     return rows + rows[:2]
@@ -237,7 +309,18 @@ def _areas():
 
 def _control_points():
     on_hill = (36.14705, -116.99857)
-    places = [on_hill, on_hill, on_hill[::-1], (nan, -117), (None, -117), (90, -117), (90.01, -117), (0, -147), (5, -86.99), (36, inf)]
+    places = [
+        on_hill,
+        on_hill,
+        on_hill[::-1],
+        (nan, -117),
+        (None, -117),
+        (90, -117),
+        (90.01, -117),
+        (0, -147),
+        (5, -86.99),
+        (36, inf),
+    ]
     rows = [
         {"control_id": 100_000 + n, "survey_id": HILL, "latitude": latitude, "longitude": longitude}
         | {"height": [1.0, nan, None][n % 3], "land_cover": [" Forest", "", None, "  "][n % 4]}

@@ -60,7 +60,9 @@ def forward(system, latitude, longitude):
         return np.array([latitude, longitude])
     dlon = np.radians((longitude - system["lon_origin"] + 180) % 360 - 180)
     origin, *parallels = np.radians([system[name] for name in ("lat_origin", "parallel_1", "parallel_2")])
-    u, v = _FORMULAS[system["projection"]](np.radians(latitude), dlon, _eccentricity(system), origin, np.array(parallels))
+    u, v = _FORMULAS[system["projection"]](
+        np.radians(latitude), dlon, _eccentricity(system), origin, np.array(parallels)
+    )
     size = system["semi_major"] * system["scale_factor"] / system["unit_metres"]
     return np.array([system["false_easting"] + size * u, system["false_northing"] + size * v])
 
@@ -90,7 +92,9 @@ def geocentric(system, latitude, longitude, height):
 def geodetic(system, x, y, z):
     e, lat = _eccentricity(system), np.arctan2(z, np.hypot(x, y))
     for _ in range(10):
-        lat = np.arctan2(z + e * e * system["semi_major"] * np.sin(lat) / np.sqrt(1 - (e * np.sin(lat)) ** 2), np.hypot(x, y))
+        lat = np.arctan2(
+            z + e * e * system["semi_major"] * np.sin(lat) / np.sqrt(1 - (e * np.sin(lat)) ** 2), np.hypot(x, y)
+        )
     return np.degrees([lat, np.arctan2(y, x)])
 
 

@@ -15,14 +15,20 @@ def header_size(minor):
 
 
 def vlr(user, record_id, body, stated_length=None):
-    return struct.pack("<H16sHH32s", 0, user, record_id, len(body) if stated_length is None else stated_length, b"") + body
+    return (
+        struct.pack("<H16sHH32s", 0, user, record_id, len(body) if stated_length is None else stated_length, b"") + body
+    )
 
 
 def geo_keys(*entries):
-    return vlr(b"LASF_Projection", 34735, b"".join(struct.pack("<4H", *entry) for entry in [(1, 1, 0, len(entries)), *entries]))
+    return vlr(
+        b"LASF_Projection", 34735, b"".join(struct.pack("<4H", *entry) for entry in [(1, 1, 0, len(entries)), *entries])
+    )
 
 
-def pack(stored, minor=2, point_format=0, scales=(0.01,) * 3, offsets=(0,) * 3, vlrs=(), extra=0, trailer=b"", evlr=b""):
+def pack(
+    stored, minor=2, point_format=0, scales=(0.01,) * 3, offsets=(0,) * 3, vlrs=(), extra=0, trailer=b"", evlr=b""
+):
     """A file with these stored coordinates and a true header. All attribute bytes are seeded noise."""
     length = RECORD_SIZES[point_format] + extra
     noise = np.random.default_rng(len(stored) + point_format)
@@ -41,7 +47,9 @@ def pack(stored, minor=2, point_format=0, scales=(0.01,) * 3, offsets=(0,) * 3,
     legacy = [0] * 6 if minor == 4 else [len(records), *returns[:5]]
     struct.pack_into("<HIIBH6I", head, 94, header_size(minor), start, len(vlrs), point_format, length, *legacy)
     struct.pack_into("<12d", head, 131, *scales, *offsets, *np.column_stack([real.max(0), real.min(0)]).ravel())
-    struct.pack_into("<QI16Q", head, 235, (start + length * len(records)) * bool(evlr), bool(evlr), len(records), *returns)
+    struct.pack_into(
+        "<QI16Q", head, 235, (start + length * len(records)) * bool(evlr), bool(evlr), len(records), *returns
+    )
     return bytes(head[: header_size(minor)]) + b"".join([*vlrs, *records]) + evlr + trailer
 
 
@@ -61,10 +69,15 @@ def _record(data, file):
     else:
         intensity, echo, flags, label, _, angle, line, time = struct.unpack_from("<HBBBBhHd", data, 12)
         details = echo & 15, echo >> 4, label, bool(flags & 4), angle * 0.006
-    colour = struct.unpack_from("<3H", data, COLOUR_AT[file.point_format]) if file.point_format in COLOUR_AT else [None] * 3
-    names = "intensity return_number number_of_returns classification withheld scan_angle flight_line gps_time red green blue"
+    colour = (
+        struct.unpack_from("<3H", data, COLOUR_AT[file.point_format]) if file.point_format in COLOUR_AT else [None] * 3
+    )
+    names = """intensity return_number number_of_returns classification withheld scan_angle
+        flight_line gps_time red green blue"""
     attributes = (intensity, *details, line, time, *colour)
-    return SimpleNamespace(raw=data, stored=stored, xyz=(x, y, z), attributes=attributes, **dict(zip(names.split(), attributes)))
+    return SimpleNamespace(
+        raw=data, stored=stored, xyz=(x, y, z), attributes=attributes, **dict(zip(names.split(), attributes))
+    )
 
 
 def unpack(data):
@@ -74,12 +87,18 @@ def unpack(data):
     if len(data) < 227 or data[24] != 1 or data[25] > 4 or len(data) < header_size(data[25]):
         return SimpleNamespace(verdict="bad_header")
     file = SimpleNamespace(version=f"1.{data[25]}", point_format=data[104] & 127, is_compressed=data[104] > 127)
-    file.header_size, file.start, file.vlr_count, _, file.length, file.count, *file.returns = struct.unpack_from("<HIIBH6I", data, 94)
+    file.header_size, file.start, file.vlr_count, _, file.length, file.count, *file.returns = struct.unpack_from(
+        "<HIIBH6I", data, 94
+    )
     if data[25] == 4:
         file.count, *file.returns = struct.unpack_from("<6Q", data, 247)
     doubles = struct.unpack_from("<12d", data, 131)
     file.scales, file.offsets, file.bounds = doubles[:3], doubles[3:6], doubles[7::2] + doubles[6::2]
-    fits = file.start >= header_size(data[25]) and file.point_format <= 10 and file.length >= RECORD_SIZES[file.point_format]
+    fits = (
+        file.start >= header_size(data[25])
+        and file.point_format <= 10
+        and file.length >= RECORD_SIZES[file.point_format]
+    )
     if not (fits and all(map(math.isfinite, doubles[:6])) and min(file.scales) > 0):
         return SimpleNamespace(verdict="bad_header")
     file.lost = max(file.count - max(len(data) - file.start, 0) // file.length, 0)

@@ -37,7 +37,10 @@ def test_local_paths_in_any_spelling(path):
 
 def test_literals_survive_sql(spark):
     values = [0.1, -1e-320, 1.7e308, float("-inf")]
-    assert list(spark.range(1).selectExpr(*map(double_sql, values), text_sql("it's \\ 100%")).first()) == [*values, "it's \\ 100%"]
+    assert list(spark.range(1).selectExpr(*map(double_sql, values), text_sql("it's \\ 100%")).first()) == [
+        *values,
+        "it's \\ 100%",
+    ]
 
 
 def test_a_failed_version_leaves_the_last_one_standing(spark, tmp_path):

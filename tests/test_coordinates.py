@@ -15,6 +15,7 @@ from pointframe.jobs.quality.accuracy import control_point_accuracy
 from pointframe.sources.incremental import BatchTable
 from tests.support import geodesy
 from tests.support.archives import assert_same_rows, stored_rows
+from tests.support.awkward_rows import LATTICE
 
 KEY = ["source_id", "point_index"]
 
@@ -51,8 +52,18 @@ def reprojected(spark, rows, *systems, **options):
             (255966.58, 142493.51, 7),
             0.01,
         ),
-        ("+proj=aea +ellps=clrk66 +lat_1=29.5 +lat_2=45.5 +lat_0=23 +lon_0=-96", (35, -75, 7), (1885472.7, 1535925, 7), 0.1),
-        ("epsg:4978", (degrees(53, 48, 33.82), degrees(2, 7, 46.38), 73), (3771793.968, 140253.342, 5124304.349), 0.001),
+        (
+            "+proj=aea +ellps=clrk66 +lat_1=29.5 +lat_2=45.5 +lat_0=23 +lon_0=-96",
+            (35, -75, 7),
+            (1885472.7, 1535925, 7),
+            0.1,
+        ),
+        (
+            "epsg:4978",
+            (degrees(53, 48, 33.82), degrees(2, 7, 46.38), 73),
+            (3771793.968, 140253.342, 5124304.349),
+            0.001,
+        ),
     ],
 )
 def test_published_examples_there_and_back(spark, system, position, expected, tolerance):
@@ -64,18 +75,32 @@ def test_published_examples_there_and_back(spark, system, position, expected, to
 def test_published_helmert_example(spark):
     shift = pf.Helmert(shift_z=4.5, rotation_z=0.554, scale_ppm=0.219)
     moved = pf.helmert_shift(pf.from_numpy(spark, [(3657660.66, 255768.55, 5201382.11), (math.inf, 0, 0)]), shift)
-    np.testing.assert_allclose(pf.to_numpy(moved), [(3657660.78, 255778.43, 5201387.75), [math.inf] * 3], rtol=0, atol=0.01)
+    np.testing.assert_allclose(
+        pf.to_numpy(moved), [(3657660.78, 255778.43, 5201387.75), [math.inf] * 3], rtol=0, atol=0.01
+    )
 
 
 @pytest.mark.parametrize("projection", ["transverse_mercator", "lambert_conic", "albers"])
 def test_southern_systems_far_from_their_meridian_and_across_the_date_line(spark, projection):
-    system = pf.CoordinateSystem(projection, lat_origin=-30, lon_origin=170, parallel_1=-20, parallel_2=-40, unit_metres=0.3)
-    places = np.array([(latitude, longitude, 0) for latitude in (-80, -30, 0, 20) for longitude in (130, 170, -160)], float)
+    system = pf.CoordinateSystem(
+        projection, lat_origin=-30, lon_origin=170, parallel_1=-20, parallel_2=-40, unit_metres=0.3
+    )
+    places = np.array(
+        [(latitude, longitude, 0) for latitude in (-80, -30, 0, 20) for longitude in (130, 170, -160)], float
+    )
     there = reprojected(spark, places, 4326, system)
     np.testing.assert_allclose(there[:, :2].T, geodesy.forward(vars(system), *places.T[:2]), rtol=0, atol=1e-5)
     np.testing.assert_allclose(reprojected(spark, there, system, 4326), places, rtol=0, atol=1e-10)
 
 
+def test_transverse_mercator_is_within_a_millimetre_or_gives_up(spark):
+    places = np.array([(0.5, -117 + away, 0) for away in range(1, 80)])
+    there = reprojected(spark, places, 4326, 26911)
+    exact = geodesy.forward(vars(BUILT_IN["epsg:26911"]), *places[:66].T[:2])
+    np.testing.assert_allclose(there[:66, :2].T, exact, rtol=0, atol=1e-3)
+    assert np.isinf(there[67:, :2]).all()
+
+
 def test_axis_order(spark):
     origin = [(500_000, 0, 7)]
     np.testing.assert_allclose(reprojected(spark, origin, " EPSG:26911", 4326), [(0, -117, 7)], atol=1e-12)
@@ -126,7 +151,9 @@ def located(archive, systems):
 
 def in_system(located, system):
     with np.errstate(invalid="ignore"):
-        x, y = np.nan_to_num(geodesy.forward(system, located.latitude.to_numpy(), located.longitude.to_numpy()), nan=np.inf)
+        x, y = np.nan_to_num(
+            geodesy.forward(system, located.latitude.to_numpy(), located.longitude.to_numpy()), nan=np.inf
+        )
     return located.assign(x=x, y=y)
 
 
@@ -139,7 +166,9 @@ def test_archive_to_geographic_reports_skipped_sources(spark, archive, systems,
 
 def test_archive_to_feet_and_to_equal_area(spark, archive, systems, located):
     feet, equal_area = jobs.reproject_conic_feet(spark, archive.dir), jobs.reproject_equal_area(spark, archive.dir)
-    assert_same_rows(feet, in_system(located, systems["local:1002"]).assign(z=located.z * 3937 / 1200)[feet.columns], 1e-6)
+    assert_same_rows(
+        feet, in_system(located, systems["local:1002"]).assign(z=located.z * 3937 / 1200)[feet.columns], 1e-6
+    )
     assert_same_rows(equal_area, in_system(located, systems["epsg:5070"])[equal_area.columns], 1e-6)
 
 
@@ -189,7 +218,9 @@ def test_geoid_shift(spark, archive, located):
         (i, up), (j, right) = divmod(4 * p.latitude, 1), divmod(4 * p.longitude, 1)
         square = np.array([[nodes.get((i + a, j + b)) for b in (0, 1)] for a in (0, 1)], float)
         undulation = np.array([1 - up, up]) @ square @ (1 - right, right)
-        expected.append((p.source_id, p.point_index, *((undulation, p.z - undulation) if np.isfinite(undulation) else [None] * 2)))
+        expected.append(
+            (p.source_id, p.point_index, *((undulation, p.z - undulation) if np.isfinite(undulation) else [None] * 2))
+        )
     assert_same_rows(jobs.geoid_height_shift(spark, archive.dir), expected)
 
 
@@ -197,20 +228,28 @@ def test_the_standard_chain_resumes_after_a_stop(spark, archive, systems, locate
     moved = in_system(located, systems["epsg:26911"])[[*KEY, "x", "y", "z", "intensity", "classification"]]
     high = moved.assign(x=moved.x + 2, y=moved.y + 0.5, z=moved.z + 2).query("z >= 3")
     expected = high[high.groupby([high.source_id, high.point_index // 10_000_000]).cumcount() % 3 == 0]
-    assert_same_rows(archive_reproject_thin(spark, archive.dir), expected, 1e-6)
+
+    def check(result):
+        # The lattice lies 9,000 km from the meridian, where only a millimetre is promised.
+        for condition, tolerance in ((f"source_id != {LATTICE}", 1e-6), (f"source_id == {LATTICE}", 1e-3)):
+            assert_same_rows(result.where(condition), expected.query(condition), tolerance)
+
+    check(archive_reproject_thin(spark, archive.dir))
 
     append = BatchTable.append
 
     def stop_in_the_second_wave(table, batch_id, rows):
         if batch_id == 1:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/batch-1-cut")
+            rows.write.option(
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+            ).parquet(f"{table.path}/batch-1-cut")
             raise InterruptedError
         append(table, batch_id, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BatchTable, "append", stop_in_the_second_wave)
         archive_reproject_thin_job(spark, archive.dir, tmp_path)
-    assert_same_rows(archive_reproject_thin_job(spark, archive.dir, tmp_path), expected, 1e-6)
+    check(archive_reproject_thin_job(spark, archive.dir, tmp_path))
     assert len(list((tmp_path / "points").glob("batch-00000000-*"))) == 1
     report = pd.DataFrame(stored_rows(tmp_path / "report"))
     assert (report.input_count.sum(), report.output_count.sum()) == (len(archive.frame("points")), len(expected))
@@ -220,7 +259,9 @@ def test_the_standard_chain_resumes_after_a_stop(spark, archive, systems, locate
 def test_field_positions(spark, archive, systems):
     controls = archive.frame("control_points").drop_duplicates("control_id")
     possible = controls.latitude.between(-90, 90) & controls.longitude.between(-147, -87)
-    usable = controls.assign(latitude=controls.latitude.clip(upper=90 - 1e-6), longitude=controls.longitude.where(possible))
+    usable = controls.assign(
+        latitude=controls.latitude.clip(upper=90 - 1e-6), longitude=controls.longitude.where(possible)
+    )
     expected = in_system(usable, systems["epsg:26911"])[["control_id", "x", "y", "height"]].assign(transformed=possible)
     expected.loc[controls.latitude == 90, "y"] = 9997964.942939
     result = jobs.reproject_from_geographic(spark, archive.dir).replace(math.nan, None)
@@ -230,7 +271,9 @@ def test_field_positions(spark, archive, systems):
 def test_control_point_accuracy(spark, archive, systems):
     ground, errors = archive.frame("points").query("classification == 2"), defaultdict(list)
     sources = sorted(archive.rows("sources"), key=lambda row: -row["source_id"])
-    of_survey = {row["survey_id"]: system for row in sources if (system := geodesy.projected_system(systems, row["crs"]))}
+    of_survey = {
+        row["survey_id"]: system for row in sources if (system := geodesy.projected_system(systems, row["crs"]))
+    }
     for c in archive.frame("control_points").drop_duplicates("control_id").itertuples():
         error = math.nan
         if c.survey_id in of_survey and abs(c.latitude) < 90 and abs(c.longitude) <= 180:

@@ -57,7 +57,9 @@ def test_attribute_columns_carry_every_bit(spark, tmp_path, minor, point_format)
 
 
 def test_several_arrays_are_written_in_source_order_and_none_gives_an_empty_file(spark, tmp_path):
-    first, second = (pf.from_numpy(spark, np.add(GRID, shift), source_id=name) for shift, name in ((0, "a"), (0.5, "b")))
+    first, second = (
+        pf.from_numpy(spark, np.add(GRID, shift), source_id=name) for shift, name in ((0, "a"), (0.5, "b"))
+    )
     assert pf.write_las(second.union(first), tmp_path / "both.las").point_count == 20
     np.testing.assert_allclose(read_valid(tmp_path / "both.las").xyz, [*GRID, *np.add(GRID, 0.5)], atol=1e-9)
     pf.write_las(pf.filter_box(first, min_x=1e9), tmp_path / "none.las")
@@ -75,7 +77,11 @@ def test_an_unstorable_cloud_leaves_the_old_file_alone(spark, grid_file, value):
 def test_unreadable_files_raise_with_their_reason(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(laz, "has_decoder", lambda: False)
     # These files are made up and corrupted on purpose.
-    for content, reason in [(b"nonsense", "not_las"), (pack(GRID)[:-1], "truncated"), (patched(pack(GRID), 104, "B", 128), "lazrs")]:
+    for content, reason in [
+        (b"nonsense", "not_las"),
+        (pack(GRID)[:-1], "truncated"),
+        (patched(pack(GRID), 104, "B", 128), "lazrs"),
+    ]:
         (tmp_path / f"{reason}.las").write_bytes(content)
         with pytest.raises(ValueError, match=f": .*{reason}"):
             pf.read_las(spark, tmp_path / f"{reason}.las")

@@ -51,7 +51,18 @@ def statuses(folder, key="file_id"):
 
 def test_header_catalog_states_what_headers_state(spark, archive, sound):
     expected = [
-        (key, f.file_path, f.version, f.point_format, f.is_compressed, f.length, f.count, *f.scales, *f.offsets, *f.bounds)
+        (
+            key,
+            f.file_path,
+            f.version,
+            f.point_format,
+            f.is_compressed,
+            f.length,
+            f.count,
+            *f.scales,
+            *f.offsets,
+            *f.bounds,
+        )
         for key, f in sound.items()
     ]
     assert_same_rows(audit.las_header_catalog(spark, archive.dir), expected, tolerance=0)
@@ -74,7 +85,9 @@ def test_crs_audit_walks_the_variable_length_records(spark, archive, sound, syst
         stated, embedded = (file.crs or "").strip(" ").lower(), embedded_code(file.file_bytes)
         stated = stated if stated in systems else None
         both = "agree" if stated == embedded else "conflict"
-        expected.append((key, stated, embedded, [["none", "embedded_only"], ["stated_only", both]][bool(stated)][bool(embedded)]))
+        expected.append(
+            (key, stated, embedded, [["none", "embedded_only"], ["stated_only", both]][bool(stated)][bool(embedded)])
+        )
     assert_same_rows(audit.las_crs_audit(spark, archive.dir), expected)
 
 
@@ -93,7 +106,9 @@ def test_scan_reads_plain_files_and_reports_a_missing_decoder(spark, archive, so
     monkeypatch.setattr("pointframe.sources.las.laz.has_decoder", lambda: False)
     result = audit.laz_scan(spark, archive.dir).select("file_id", "status", "points_read", "min_x", "max_z")
     expected = [(key, "read", f.count, f.true_bounds[0], f.true_bounds[5]) for key, f in readable.items()]
-    assert_same_rows(result, expected + [(key, "no_decoder", 0, None, None) for key, f in sound.items() if f.is_compressed])
+    assert_same_rows(
+        result, expected + [(key, "no_decoder", 0, None, None) for key, f in sound.items() if f.is_compressed]
+    )
 
 
 def test_copy_keeps_everything_but_trailing_junk(spark, archive, files, readable, tmp_path):
@@ -119,7 +134,9 @@ def test_translate_keeps_header_and_attributes_and_refuses_overflow(spark, archi
         if fits_int32(stored):
             expected += [(key, index, *xyz) for index, xyz in enumerate(stored * file.scales + file.offsets)]
             new = read_valid(tmp_path / "files" / f"{key}.las")
-            assert all(getattr(new, name) == getattr(file, name) for name in ("version", "point_format", "scales", "offsets"))
+            assert all(
+                getattr(new, name) == getattr(file, name) for name in ("version", "point_format", "scales", "offsets")
+            )
             assert [point.raw[12:] for point in new.points] == [point.raw[12:] for point in file.points]
     assert "unstorable" in report.values()
     assert len(list((tmp_path / "files").iterdir())) == list(report.values()).count("written")
@@ -150,7 +167,9 @@ def test_units_to_metres(spark, archive, readable, systems, tmp_path):
             metres = file.xyz * system["unit_metres"]
             expected += [(key, index, *xyz) for index, xyz in enumerate(metres)]
             if not file.count or np.ptp(metres, axis=0).max() < 4e6:
-                np.testing.assert_allclose(read_valid(tmp_path / "files" / f"{key}.las").xyz, metres, rtol=0, atol=0.00051)
+                np.testing.assert_allclose(
+                    read_valid(tmp_path / "files" / f"{key}.las").xyz, metres, rtol=0, atol=0.00051
+                )
     assert_same_rows(result, expected, tolerance=0)
 
 
@@ -190,7 +209,8 @@ def test_request_check_matches_running_the_requests_in_turn(spark, archive, read
     verdicts, last_writer = {}, {}
     for request in sorted(archive.rows("job_requests"), key=lambda row: (row["submitted_at"], row["request_id"])):
         is_blocked = request["outfile"] in last_writer and not request["may_overwrite"]
-        verdicts[request["request_id"]] = verdict = fault_of(request, readable, systems) or ("exists" if is_blocked else "ok")
+        verdict = fault_of(request, readable, systems) or ("exists" if is_blocked else "ok")
+        verdicts[request["request_id"]] = verdict
         if verdict == "ok":
             last_writer[request["outfile"]] = request["request_id"]
     expected = [(key, verdict, key in last_writer.values()) for key, verdict in verdicts.items()]
@@ -268,7 +288,9 @@ def test_redelivery_does_not_depend_on_batches(spark, archive, readable, tmp_pat
         for path, (*earlier, last) in versions.items()
     ]
     assert_same_rows(ingest.las_redelivery_upsert(spark, archive.dir), expected)
-    table, deliveries = ingest.DeliveryTable(spark, str(tmp_path), newest_only=True), read_table(spark, archive.dir, "las_files")
+    table, deliveries = ingest.DeliveryTable(spark, str(tmp_path), newest_only=True), read_table(
+        spark, archive.dir, "las_files"
+    )
     for batch in ("file_id % 2 = 1", "true"):
         table.load(deliveries.where(batch))
     assert_same_rows(ingest.summarise_paths(table), expected)
@@ -288,8 +310,13 @@ def test_merge_joins_the_newest_tiles_in_order(spark, archive, readable, tmp_pat
         for index, p in enumerate(points)
     ]
     assert_same_rows(export.las_merge(spark, archive.dir, tmp_path), expected)
-    assert {(file.version, file.point_format) for file in map(read_valid, (tmp_path / "files").iterdir())} == {("1.4", 6)}
-    assert {key for key, status in statuses(tmp_path / "inputs").items() if status == "superseded"} == readable.keys() - used
+    assert {
+        (file.version, file.point_format) for file in map(read_valid, (tmp_path / "files").iterdir())
+    } == {("1.4", 6)}
+    assert (
+        {key for key, status in statuses(tmp_path / "inputs").items() if status == "superseded"}
+        == readable.keys() - used
+    )
 
 
 def test_export_writes_what_las_can_hold(spark, archive, tmp_path):
@@ -310,7 +337,10 @@ def test_export_writes_what_las_can_hold(spark, archive, tmp_path):
             continue
         file = read_valid(tmp_path / "files" / f"{key}.las")
         assert [round(p.scan_angle) for p in file.points] == own.scan_angle.tolist()
-        assert [(p.flight_line, p.number_of_returns) for p in file.points] == list(zip(own.flight_line, own.number_of_returns))
+        assert (
+            [(p.flight_line, p.number_of_returns) for p in file.points]
+            == list(zip(own.flight_line, own.number_of_returns))
+        )
         for index, (xyz, p) in enumerate(zip(stored.astype(int), own.itertuples())):
             optional = None if point_format in (0, 2) else p.gps_time, int(p.red) if point_format in COLOUR_AT else None
             expected.append((key, index, *xyz, p.intensity, p.return_number, p.classification, *optional))

@@ -21,7 +21,9 @@ def test_the_classifier_is_accurate_and_ignores_row_order_and_held_out_labels(sp
     assert is_right.mean() > 0.9
     reported = {row["true_group"]: row["accuracy"] for row in stored_rows(tmp_path / "accuracy")}
     assert reported == pytest.approx(is_right.groupby(held_out.true_group).mean().to_dict())
-    relabelled = archive_points(spark, data_dir).withColumn("classification", F.expr(f"IF({IS_HELD_OUT}, 6, classification)"))
+    relabelled = archive_points(spark, data_dir).withColumn(
+        "classification", F.expr(f"IF({IS_HELD_OUT}, 6, classification)")
+    )
     assert_same_rows(classify_points(relabelled.repartition(5)).drop("true_group"), result.drop("true_group").collect())
 
 
@@ -56,8 +58,15 @@ def test_biomass_beats_the_mean_and_ignores_test_plots(spark, data_root, tmp_pat
 
 
 def test_models_cope_with_next_to_no_data(spark, archive, tmp_path):
-    plot = {"area_id": 1, "survey_id": 1, "area_kind": "plot", "ring": [{"x": x, "y": y} for x, y in ((0, 0), (9, 0), (0, 9))]}
-    tiny = Archive.build(tmp_path, archive.sample, False, points=[point(1, n, 1, 1, 1, 1, 0) for n in range(12)], areas=[plot])
+    plot = {
+        "area_id": 1,
+        "survey_id": 1,
+        "area_kind": "plot",
+        "ring": [{"x": x, "y": y} for x, y in ((0, 0), (9, 0), (0, 9))],
+    }
+    tiny = Archive.build(
+        tmp_path, archive.sample, False, points=[point(1, n, 1, 1, 1, 1, 0) for n in range(12)], areas=[plot]
+    )
     assert {row.predicted_group for row in point_classifier(spark, tiny.dir).collect()} == {"ground"}
     assert [row.cover_type for row in land_cover_clusters(spark, tiny.dir).collect()] == [0]
     assert_same_rows(biomass_regression(spark, tiny.dir), [(1, "unmeasured", 0.0)])

@@ -25,7 +25,9 @@ def points(archive):
 
 
 def test_percentiles_are_within_half_a_percent_of_rank(spark, archive, points):
-    groups, rows = points.groupby(["survey_id", "classification"]).z, elevation_percentiles(spark, archive.dir).collect()
+    groups, rows = (
+        points.groupby(["survey_id", "classification"]).z, elevation_percentiles(spark, archive.dir).collect()
+    )
     assert len(rows) == groups.ngroups
     for row in rows:
         z = groups.get_group((row.survey_id, row.classification))
@@ -53,7 +55,10 @@ def test_the_sample_holds_real_points_in_order(spark, archive, points):
 
 def test_the_sample_is_uniform_and_depends_on_the_seed_alone(spark):
     clouds = pf.from_table(spark.range(40_000), source="id div 400", index="id % 400", x="0", y="0", z="0")
-    first, again, other = (set(pf.sample_points(rows, seed=seed).collect()) for rows, seed in [(clouds, 1), (clouds.repartition(3), 1), (clouds, 2)])
+    first, again, other = (
+        set(pf.sample_points(rows, seed=seed).collect())
+        for rows, seed in [(clouds, 1), (clouds.repartition(3), 1), (clouds, 2)]
+    )
     assert first == again != other
     np.testing.assert_allclose(np.bincount([row.point_index // 100 for row in first]) / len(first), 0.25, atol=0.02)
 
@@ -87,7 +92,9 @@ def test_flight_line_offsets_solve_the_least_squares_problem(spark, archive, poi
     assert_same_rows(flight_line_adjustment(spark, archive.dir, tmp_path), expected)
     corrected = points.merge(pd.DataFrame(expected, columns=["survey_id", "flight_line", "group", "offset"]))
     written = pd.DataFrame(stored_rows(tmp_path / "points"))[["source_id", "point_index", "z"]]
-    assert_same_rows(written.itertuples(index=False), corrected.assign(z=corrected.z + corrected.offset)[written.columns])
+    assert_same_rows(
+        written.itertuples(index=False), corrected.assign(z=corrected.z + corrected.offset)[written.columns]
+    )
 
 
 def test_roof_planes_hold_nearly_as_many_points_as_the_best(spark, archive):

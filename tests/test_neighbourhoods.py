@@ -63,7 +63,9 @@ def test_density_clusters(spark, archive):
         while not np.array_equal(names, before):
             before, names = names, np.where(reached_by, names, len(keys)).min(axis=1)
         for key, core, name in zip(keys, is_core, names):
-            expected.append((*key, "noise", None, None) if name == len(keys) else (*key, "core" if core else "border", *keys[name]))
+            expected.append(
+                (*key, "noise", None, None) if name == len(keys) else (*key, "core" if core else "border", *keys[name])
+            )
     assert_same_rows(object_clusters(spark, archive.dir), expected)
 
 
@@ -93,7 +95,9 @@ def closest_point_fit(later, earlier):
         ours, theirs = moved[matched], earlier[distances.argmin(axis=1)[matched]]
         s = (ours - ours.mean(0)).T @ (theirs - theirs.mean(0))
         twist = (s - s.T)[[1, 2, 0], [2, 0, 1]]
-        values, vectors = np.linalg.eigh(np.block([[s.trace(), twist], [twist[:, None], s + s.T - s.trace() * np.eye(3)]]))
+        values, vectors = np.linalg.eigh(
+            np.block([[s.trace(), twist], [twist[:, None], s + s.T - s.trace() * np.eye(3)]])
+        )
         if values[3] - values[2] > 1e-6:
             w, v = vectors[0, 3], vectors[1:, 3]
             turn = (w * w - v @ v) * np.eye(3) + 2 * np.outer(v, v) + 2 * w * np.cross(np.eye(3), v)
@@ -106,8 +110,14 @@ def closest_point_fit(later, earlier):
 def test_registration(spark, archive, tmp_path):
     points = archive.frame("points").sort_values(["source_id", "point_index"])
     stable = points[points.classification.isin([2, 6])]
-    pairs = {(row["survey_id"], row["earlier_survey_id"]) for row in archive.rows("sources") if row["earlier_survey_id"]}
-    fits = {pair: closest_point_fit(*(stable[stable.survey_id == key][XYZ].to_numpy() for key in pair)) for pair in pairs}
-    assert_same_rows(survey_registration(spark, archive.dir, tmp_path), [(*pair, *fit) for pair, fit in fits.items()], 1e-6)
+    pairs = {
+        (row["survey_id"], row["earlier_survey_id"]) for row in archive.rows("sources") if row["earlier_survey_id"]
+    }
+    fits = {
+        pair: closest_point_fit(*(stable[stable.survey_id == key][XYZ].to_numpy() for key in pair)) for pair in pairs
+    }
+    assert_same_rows(
+        survey_registration(spark, archive.dir, tmp_path), [(*pair, *fit) for pair, fit in fits.items()], 1e-6
+    )
     assert fits[HILL_AGAIN, HILL][:3] == pytest.approx((-0.1, 0.05, -0.3), abs=1e-3)
     assert len(stored_rows(tmp_path / "points")) == sum((points.survey_id == later).sum() for later, _ in pairs)

@@ -67,7 +67,9 @@ def test_decimation_needs_a_positive_integer(grid, n):
 
 
 def test_an_empty_cloud_passes_through_everything(spark):
-    points = pf.run_stages(pf.from_numpy(spark, np.empty((0, 3))), ["reproject=26910,4326", "scale=2", "filter", "decimate=2"])
+    points = pf.run_stages(
+        pf.from_numpy(spark, np.empty((0, 3))), ["reproject=26910,4326", "scale=2", "filter", "decimate=2"]
+    )
     assert pf.to_numpy(pf.map_chunks(pf.map_points(points, np.negative), np.negative)).shape == (0, 3)
 
 
@@ -120,7 +122,9 @@ def test_point_stages_stay_in_one_scan_and_push_the_height_filter_down(spark, ar
 
 class TestUserFunctions:
     def test_a_chunk_function_sees_whole_chunks_in_order_and_may_add_points(self, grid):
-        grown = pf.map_chunks(grid.repartition(5), lambda xyz, n, *, axis: xyz.cumsum(axis).repeat(n, axis), (2,), {"axis": 0})
+        grown = pf.map_chunks(
+            grid.repartition(5), lambda xyz, n, *, axis: xyz.cumsum(axis).repeat(n, axis), (2,), {"axis": 0}
+        )
         expected = np.concatenate([chunk.cumsum(0).repeat(2, 0) for chunk in np.split(GRID, [4, 8])])
         np.testing.assert_array_equal(pf.to_numpy(grown), expected)
 
@@ -160,7 +164,9 @@ class TestStageLibrary:
         with pytest.raises(TypeError, match="output of stage flatten .* lacks z"):
             pf.Stage("flatten", lambda points: points.drop("z"))(grid)
 
-    @pytest.mark.parametrize("text", ["decimate", "decimate=0", "scale=1e999", "scale=1,,2", "reproject=a,b", "map_points=f"])
+    @pytest.mark.parametrize(
+        "text", ["decimate", "decimate=0", "scale=1e999", "scale=1,,2", "reproject=a,b", "map_points=f"]
+    )
     def test_malformed_text_is_rejected(self, text):
         with pytest.raises(ValueError):
             pf.StageLibrary().from_text(text)

@@ -57,7 +57,9 @@ def test_batch_cuts_and_restarts_change_nothing(feed, archive, job, tables):
 
 
 def test_windows_set_late_frames_aside_once(feed, archive, tmp_path):
-    assert_same_rows(feed(stream_frame_windows, "sensor_frames"), archive.query(equivalent_sql(stream_frame_windows))[1])
+    assert_same_rows(
+        feed(stream_frame_windows, "sensor_frames"), archive.query(equivalent_sql(stream_frame_windows))[1]
+    )
     frames = archive.rows("sensor_frames")
     late = {row["frame_id"] for row in frames if row["received_at"] - row["captured_at"] > timedelta(minutes=10)}
     assert sorted(row["frame_id"] for row in stored_rows(tmp_path / "out" / "late")) == sorted(late)

@@ -46,7 +46,9 @@ def test_tile_triangles_are_exactly_those_with_empty_circles(places, step):
 
 @pytest.mark.usefixtures("any_limits")
 def test_the_tiled_mesh_equals_that_of_each_whole_survey(spark, archive):
-    vertices = archive.frame("points").query("classification == 2").groupby(["survey_id", "x", "y"], as_index=False).z.min()
+    vertices = (
+        archive.frame("points").query("classification == 2").groupby(["survey_id", "x", "y"], as_index=False).z.min()
+    )
     expected = []
     for survey_id, survey in vertices.groupby("survey_id"):
         xyz = survey[["x", "y", "z"]].to_numpy()
@@ -56,7 +58,11 @@ def test_the_tiled_mesh_equals_that_of_each_whole_survey(spark, archive):
 
 def ground_cells(archive, how):
     ground = archive.frame("points").query("classification == 2")
-    return ground.groupby([ground.survey_id, (ground.x // 2).astype(int), (ground.y // 2).astype(int)]).z.agg(how).to_dict()
+    return (
+        ground.groupby([ground.survey_id, (ground.x // 2).astype(int), (ground.y // 2).astype(int)])
+        .z.agg(how)
+        .to_dict()
+    )
 
 
 @pytest.mark.usefixtures("any_limits")
