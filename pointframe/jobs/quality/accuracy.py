@@ -12,7 +12,7 @@ from pointframe.functions.expressions import aggregates, finite_sql
 from pointframe.jobs.coordinates.systems import GEOGRAPHIC_CRS
 from pointframe.jobs.inputs import archive_points, archive_sources, has_projected_crs, read_catalog, repeated_surveys
 from pointframe.operators.local_shape import with_outlier_flag
-from pointframe.operators.nearest import roughly_near, with_nearest
+from pointframe.operators.tiled_search import roughly_near, with_nearest
 from pointframe.operators.registration import PAIR, move_points, register_surveys
 from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach

@@ -11,7 +11,7 @@ from pointframe.functions.expressions import aggregates, cell_of, double_sql
 from pointframe.jobs.inputs import archive_points
 from pointframe.jobs.terrain.grids import CELL_SIZE, lowest_ground
 from pointframe.operators.contours import trace_contours
-from pointframe.operators.nearest import with_nearest
+from pointframe.operators.tiled_search import with_nearest
 from pointframe.operators.rasters import CELL_KEY, open_surface, rasterise
 from pointframe.operators.skew import attach
 from pointframe.operators.triangulation import delaunay_mesh

@@ -8,43 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import POSITION, XYZ
-from pointframe.functions.expressions import aggregates, cell_of
+from pointframe.functions.expressions import cell_of
 from pointframe.operators.graphs import connected_components
-from pointframe.operators.neighbours import neighbours_within, without_closer
+from pointframe.operators.tiled_search import with_nearest
+from pointframe.operators.neighbours import linking_pairs, neighbours_within, without_closer
 from pointframe.operators.ranking import with_row_ids
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
 
 
+def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
+    """Each distinct position of core points with its ``cluster``."""
+    places = cores.groupBy(*POSITION).agg(F.expr("min(struct(source_id, point_index)) AS name"))
+    places = with_row_ids(places, "node")
+    edges = linking_pairs(places.drop("name"), radius).selectExpr("node AS a", "near_node AS b", *POSITION)
+    labelled = places.join(connected_components(edges), "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    names = materialize(labelled.groupBy("component").agg(F.min("name").alias("cluster")))
+    return attach(labelled, names, "component").select(*POSITION, "cluster")
+
+
 def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
     """DBSCAN within each survey: add ``point_role`` (core, border or noise) and ``cluster``, null for noise.
 
     A point counts among its own neighbours. A cluster is named by the (source_id, point_index) of its
     first core point, and a border point joins the first of the clusters that reach it.
     """
-    summary = aggregates(copies="count(*)", name="min(struct(source_id, point_index))")
-    places = with_row_ids(points.groupBy(*POSITION).agg(*summary), "node")
-
-    pairs = neighbours_within(places, places.select(*POSITION, "copies"), radius, {"near_copies": "sum(near_copies)"})
-    counted = pairs.groupBy(*POSITION, "node", "name.source_id", "name.point_index")
-    places = materialize(counted.agg(F.expr(f"sum(near_copies) >= {min_neighbours} AS is_core")))
-    cores = places.where("is_core").select(*POSITION, "node")
-
-    # A merged group is narrower than the radius, so it is connected in itself and one edge to it is enough.
-    touching = neighbours_within(cores, cores, radius, {"near_node": "min(near_node)"})
-    components = connected_components(
-        touching.where("near_node < node").selectExpr("node AS a", "near_node AS b", *POSITION)
-    )
-    cores = places.where("is_core").join(components, "node", "left")
-    cores = materialize(cores.withColumn("component", F.coalesce("component", "node")))
-    names = materialize(cores.groupBy("component").agg(F.expr("min(struct(source_id, point_index)) AS cluster")))
-    cores = attach(cores, names, "component").select(*POSITION, "cluster")
-
-    others = places.where("NOT is_core").select(*POSITION)
-    borders = neighbours_within(others, cores, radius, {"near_cluster": "min(near_cluster)"}).groupBy(*POSITION)
-    borders = borders.agg(*aggregates(cluster="min(near_cluster)", point_role="'border'"))
-    labelled = materialize(cores.withColumn("point_role", F.lit("core")).unionByName(borders))
-    return attach(points, labelled, POSITION, "left").fillna({"point_role": "noise"})
+    # Looking for just the nearest few, rather than counting all neighbours, costs the same at any density.
+    found = with_nearest(points, points.select(*POSITION), radius, min_neighbours)
+    judged = materialize(found.selectExpr(*points.columns, f"size(distances2) = {min_neighbours} AS _is_core"))
+    cores = _core_clusters(judged.where("_is_core"), radius)
+    others = judged.where("NOT _is_core").select(*POSITION)
+    reached = neighbours_within(others, cores, radius, {"near_cluster": "min(near_cluster)"})
+    borders = reached.groupBy(*POSITION).agg(F.min("near_cluster").alias("cluster"))
+    role = "CASE WHEN _is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
+    labelled = attach(judged, materialize(cores.unionByName(borders)), POSITION, "left")
+    return labelled.selectExpr(*points.columns, f"{role} AS point_role", "cluster")
 
 
 def spaced_subset(points: DataFrame, spacing: float) -> DataFrame:

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import POSITION, XYZ
-from pointframe.functions.expressions import aggregates, double_sql
-from pointframe.operators.nearest import with_nearest
-from pointframe.operators.neighbours import MERGE_CUBE_SIZE, neighbours_within
+from pointframe.functions.expressions import double_sql
+from pointframe.operators.tiled_search import with_moments, with_nearest
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize, ship_package
+from pointframe.runtime import materialize
 
 SHAPE_COLUMNS = ("planarity", "curvature", "normal_x", "normal_y", "normal_z")
 
-_AXIS_PAIRS = tuple(combinations_with_replacement(XYZ, 2))
 _LEAST_NEIGHBOURS, _LEAST_EIGEN_GAP, _LEAST_COMPONENT = 4, 1e-4, 1e-6
 
 
@@ -51,44 +49,16 @@ def _shape_of(count: pa.Array, *covariances: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(column.copy(), mask=is_vague) for column in columns], SHAPE_COLUMNS)
 
 
-def _mean(value: str) -> str:
-    return f"(sum(near_copies * {value}) / sum(near_copies))"
-
-
-def _covariance(a: str, b: str) -> str:
-    return f"{_mean(f'{a} * {b}')} - {_mean(a)} * {_mean(b)}"
-
-
-def _merged_neighbours() -> dict[str, str]:
-    """A cube of neighbours as one row: their number, their centre of mass and their own covariance."""
-    side = double_sql(MERGE_CUBE_SIZE)
-    corner = {axis: f"floor(near_{axis} / {side}) * {side}" for axis in XYZ}
-    inside = {axis: f"(near_{axis} - {corner[axis]})" for axis in XYZ}
-    return {
-        **{f"near_{axis}": f"min({corner[axis]}) + {_mean(inside[axis])}" for axis in XYZ},
-        "near_copies": "sum(near_copies)",
-        "near_spread": f"array({', '.join(_covariance(inside[a], inside[b]) for a, b in _AXIS_PAIRS)})",
-    }
-
-
 def with_surface_normals(points: DataFrame, radius: float) -> DataFrame:
     """Add ``neighbour_count`` and ``SHAPE_COLUMNS``, from the covariance of the points within ``radius``.
 
     Normals point up where they can. The shape is null where too few or too straight a set leaves it open.
-    Spark sums the moments, about the point itself so that large coordinates cost no precision.
+    Moments are taken about the point itself, so that large coordinates cost no precision.
     """
-    ship_package(points.sparkSession)
-    places = materialize(points.groupBy(*POSITION).agg(F.expr("count(*) AS copies")))
-    targets = places.withColumn("spread", F.expr("CAST(NULL AS array<double>)"))
-    pairs = neighbours_within(places.select(*POSITION), targets, radius, _merged_neighbours())
-    away = {axis: f"(near_{axis} - {axis})" for axis in XYZ}
-    covariances = {
-        f"cov_{a}{b}": f"{_covariance(away[a], away[b])} + {_mean(f'coalesce(near_spread[{index}], 0)')}"
-        for index, (a, b) in enumerate(_AXIS_PAIRS)
-    }
-    moments = pairs.groupBy(*POSITION).agg(*aggregates(neighbour_count="sum(near_copies)", **covariances))
+    covariances = [
+        F.expr(f"(sum_{a}{b} - sum_{a} * sum_{b} / neighbour_count) / neighbour_count")
+        for a, b in combinations_with_replacement(XYZ, 2)
+    ]
     shape = F.arrow_udf(_shape_of, ", ".join(f"{name} double" for name in SHAPE_COLUMNS))
-    shapes = moments.withColumn("shape", shape("neighbour_count", *covariances)).select(
-        *POSITION, "neighbour_count", "shape.*"
-    )
-    return attach(points, materialize(shapes), POSITION).select(*points.columns, "neighbour_count", *SHAPE_COLUMNS)
+    shaped = with_moments(points, radius).withColumn("shape", shape("neighbour_count", *covariances))
+    return shaped.selectExpr(*points.columns, "bigint(neighbour_count) AS neighbour_count", "shape.*")

@@ -21,8 +21,7 @@ from pointframe.runtime import materialize
 
 CROWDED_CELL_TARGETS = 4096
 LEAF_TARGETS = 256
-# No merged group of targets straddles a multiple of this length on any axis.
-MERGE_CUBE_SIZE = 4.0
+BASE_CUBE_SIZE = 4.0
 
 # Cell sides in radii. Clouds are thin sheets, so cutting them finely by height would only add copies.
 _CELL_SHAPE = {"x": 2, "y": 2, "z": 32}
@@ -57,19 +56,42 @@ def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: floa
     return _grid_join(queries, sparse_targets, distance, "anti", is_close)
 
 
+def _split_off_crowded(queries: DataFrame, targets: DataFrame, radius: float) -> tuple[DataFrame, DataFrame | None]:
+    """The queries that the grid can take, and those, if any, in or next to a cell with too many targets."""
+    counts = _in_own_cell(targets, radius).groupBy(*_CELL_KEY).count()
+    crowded = counts.where(f"count > {CROWDED_CELL_TARGETS}").drop("count")
+    if crowded.isEmpty():
+        return queries, None
+    for name in _CELL_KEY[:-1]:
+        crowded = crowded.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+    crowded, located = materialize(crowded.distinct()), _in_own_cell(queries, radius)
+    calm, hemmed_in = (attach(located, crowded, _CELL_KEY, how).select(*queries.columns) for how in ("anti", "semi"))
+    return calm, None if hemmed_in.isEmpty() else hemmed_in
+
+
+def _in_range(radius: float) -> str:
+    return f"{_DISTANCE2} <= {double_sql(radius * radius)}"
+
+
 def neighbours_within(queries: DataFrame, targets: DataFrame, radius: float, merge: Mapping[str, str]) -> DataFrame:
     """Pair each query with the targets within ``radius``. Both sides are read more than once.
 
     In crowded spots, one row may stand for a tight group of targets that are all in range. Its columns are
     then the SQL aggregates in ``merge``, so reduce the pairs by something like a sum or a minimum.
     """
-    in_range = f"{_DISTANCE2} <= {double_sql(radius * radius)}"
-    crowded = _in_own_cell(targets, radius).groupBy(*_CELL_KEY).count().where(f"count > {CROWDED_CELL_TARGETS}")
-    if crowded.isEmpty():
-        return _grid_join(queries, targets, radius, "inner", in_range)
-    for name in _CELL_KEY[:-1]:
-        crowded = crowded.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-    crowded, located = materialize(crowded.select(*_CELL_KEY).distinct()), _in_own_cell(queries, radius)
-    calm, hemmed_in = (attach(located, crowded, _CELL_KEY, how).select(*queries.columns) for how in ("anti", "semi"))
-    tree = SearchTree(as_targets(targets), XYZ, MERGE_CUBE_SIZE, LEAF_TARGETS, merge)
-    return _grid_join(calm, targets, radius, "inner", in_range).unionByName(tree.within(hemmed_in, radius))
+    calm, hemmed_in = _split_off_crowded(queries, targets, radius)
+    pairs = _grid_join(calm, targets, radius, "inner", _in_range(radius))
+    if hemmed_in is None:
+        return pairs
+    tree = SearchTree(as_targets(targets), XYZ, BASE_CUBE_SIZE, LEAF_TARGETS, merge)
+    return pairs.unionByName(tree.within(hemmed_in, radius))
+
+
+def linking_pairs(places: DataFrame, radius: float) -> DataFrame:
+    """Pairs of ``node`` and ``near_node`` within ``radius``: enough of them to connect all that all would."""
+    calm, hemmed_in = _split_off_crowded(places, places, radius)
+    pairs = _grid_join(calm, places, radius, "inner", f"near_node < node AND {_in_range(radius)}")
+    if hemmed_in is None:
+        return pairs
+    tree = SearchTree(as_targets(places), XYZ, BASE_CUBE_SIZE, LEAF_TARGETS, {"near_node": "min(near_node)"})
+    return pairs.unionByName(tree.within(hemmed_in, radius, one_per_clique=True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pointframe.cloud import POINT_KEY, POSITION, XYZ
 from pointframe.functions.expressions import aggregates
-from pointframe.operators.nearest import with_nearest
+from pointframe.operators.tiled_search import with_nearest
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
 from pointframe.runtime import extend_rows, materialize

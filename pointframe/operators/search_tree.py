@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.functions.expressions import INFINITY, aggregates, double_sql, squared_length_sql
+from pointframe.functions.expressions import INFINITY, aggregates, compute_once, double_sql, squared_length_sql
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, over_all_cores
 
 MAX_DEPTH = 12
 CUBE_KEY = ["survey_id", "_cube"]
@@ -98,14 +98,15 @@ class SearchTree:
         for cubes in self.levels:
             node = f"struct({', '.join(name for name in self.levels[-1].columns if name != 'survey_id')})"
             if frontier is None:
-                frontier = attach(queries, cubes.selectExpr("survey_id", f"{node} AS _node"), "survey_id")
+                spread = over_all_cores(queries, *queries.columns)
+                frontier = attach(spread, cubes.selectExpr("survey_id", f"{node} AS _node"), "survey_id")
             else:
                 children = cubes.selectExpr(
                     "survey_id AS _survey", f"{self._ancestor(1)} AS _parent", f"{node} AS _child"
                 )
                 opens = F.expr(f"survey_id = _survey AND _node._cube = _parent AND NOT ({stays_shut})")
                 frontier = frontier.join(children, opens, "left").withColumn("_node", F.coalesce("_child", "_node"))
-            frontier = prune(frontier.selectExpr(*queries.columns, "_node", f"{near} AS _near", f"{far} AS _far"))
+            frontier = prune(compute_once(frontier.select(*queries.columns, "_node"), {"_near": near, "_far": far}))
         return frontier
 
     def leaves_with_nearest(self, queries: DataFrame, k: int, radius: float) -> DataFrame:
@@ -120,17 +121,31 @@ class SearchTree:
 
         return self._descend(queries, prune, "false").select(*queries.columns, "_node._cube")
 
-    def within(self, queries: DataFrame, radius: float) -> DataFrame:
+    def within(self, queries: DataFrame, radius: float, one_per_clique: bool = False) -> DataFrame:
         """Pairs that cover each target within ``radius`` of a query exactly once.
 
         A cube that is wholly in range, and no wider than ``radius`` itself, comes as one merged row.
+        With ``one_per_clique``, the search of any cube that narrow stops at its first such row. That is
+        enough to tell what is connected, since all the cube's targets are in range of each other.
         """
         limit = double_sql(radius * radius)
         diagonal = squared_length_sql(f"_node.high_{axis} - _node.low_{axis}" for axis in self.axes)
         is_whole = f"_node._cube.level <= 0 AND _far <= {limit} AND {diagonal} <= {limit}"
-        frontier = materialize(self._descend(queries, lambda rows: rows.where(f"_near <= {limit}"), is_whole))
+        clique_level = min(0, math.floor(math.log(0.99 * radius / math.sqrt(len(self.axes)) / self.base_size, 4)))
+        steps_up = f"greatest({clique_level} - _node._cube.level, 0)"
+        clique = [f"shiftright(_node._cube.{axis}, 2 * {steps_up})" for axis in self.axes]
+        same_clique = Window.partitionBy(*queries.columns, *map(F.expr, [*clique, f"_node._cube.level + {steps_up}"]))
+
+        def prune(frontier: DataFrame) -> DataFrame:
+            frontier = frontier.where(f"_near <= {limit}")
+            if not one_per_clique:
+                return frontier
+            first_whole = F.expr(f"min(IF({is_whole}, _node._cube, NULL))").over(same_clique)
+            return frontier.withColumn("_enough", first_whole).where("coalesce(_enough = _node._cube, true)")
+
+        frontier = self._descend(queries, prune, is_whole)
         merged = frontier.where(is_whole).select(*queries.columns, *[f"_node.{name}" for name in self.merge])
         opened = frontier.where(f"NOT ({is_whole})").select(*queries.columns, "_node._cube")
         distance2 = squared_length_sql(f"{axis} - near_{axis}" for axis in self.axes)
-        single = attach(opened, self.leaves, CUBE_KEY).where(f"{distance2} <= {limit}").drop("_cube")
+        single = opened.join(self.leaves, CUBE_KEY).where(f"{distance2} <= {limit}").drop("_cube")
         return single.unionByName(merged, allowMissingColumns=True)
