@@ -8,6 +8,7 @@ from pointframe.operators.reproject import PerRow, helmert_shift, reproject
 from pointframe.operators.thinning import decimate, decimate_source, head_points, sample_points, take_chunks
 from pointframe.operators.user_functions import map_chunks, map_points, split
 from pointframe.plans.stages import Stage, StageLibrary, run_stages
+from pointframe.runtime import scratch_scope
 from pointframe.sources.arrays import from_array_column, from_numpy, from_table, to_numpy
 from pointframe.sources.las.headers import read_headers
 from pointframe.sources.las.reader import read_las, read_points
@@ -38,6 +39,7 @@ __all__ = [
     "run_stages",
     "sample_points",
     "scale",
+    "scratch_scope",
     "split",
     "swap_xy",
     "take_chunks",

@@ -14,6 +14,8 @@ from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
 from pointframe.jobs.files.single import PointCounts, copy_file, open_one_file, reproject_thin_file, transform_file
 from pointframe.jobs.registry import all_jobs
 from pointframe.operators.compare import compare_clouds
+from pointframe.plans.stages import typed_argument
+from pointframe.runtime import scratch_scope
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.headers import read_headers
 from pointframe.sources.las.reader import read_points
@@ -70,7 +72,12 @@ def _job(options: argparse.Namespace) -> int:
     job = all_jobs().get(options.name)
     if job is None:
         raise ValueError(f"Unknown job {options.name!r}; 'pointframe jobs' lists them")
-    settings = {"out_dir": options.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+    accepted = list(inspect.signature(job).parameters)[2:]
+    settings = {"out_dir": options.out_dir} if "out_dir" in accepted else {}
+    for name, _, text in (setting.partition("=") for setting in options.settings):
+        if name not in accepted:
+            raise ValueError(f"{options.name} has no setting {name!r}; it has {accepted}")
+        settings[name] = {"true": True, "false": False}.get(text.lower(), typed_argument(text))
     result = publish_version(job(_session(), options.data_dir, **settings), f"{options.out_dir}/result")
     print(f"wrote {result.count()} rows under {options.out_dir}/result")
     return 0
@@ -113,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name")
     job.add_argument("data_dir", help="the folder that holds the archive's tables")
     job.add_argument("out_dir", help="the folder for the job's outputs and result")
+    job.add_argument("settings", nargs="*", metavar="name=value", help="the job's keyword arguments")
     job.set_defaults(command=_job)
     return parser
 
@@ -120,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
-        return options.command(options)
+        with scratch_scope():
+            return options.command(options)
     except (AnalysisException, FileExistsError, ValueError) as error:
         print(f"pointframe: {error}", file=sys.stderr)
         return 2

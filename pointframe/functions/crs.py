@@ -6,7 +6,9 @@ import math
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
+from importlib import import_module
 from importlib.util import find_spec
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -73,6 +75,10 @@ class CoordinateSystem:
         if self.projection in ("lambert_conic", "albers") and self.parallel_1 == -self.parallel_2:
             raise ValueError("The standard parallels of a conic must not mirror each other about the equator")
 
+    @property
+    def is_geographic(self) -> bool:
+        return self.projection == "geographic"
+
     @property
     def is_projected(self) -> bool:
         return self.projection in MAP_PROJECTIONS
@@ -198,13 +204,17 @@ def resolve(name: str | int | CoordinateSystem, catalog: Catalog | None = None)
         raise UnknownSystemError(f"Unknown coordinate system {name!r}: cannot handle {error}") from None
 
 
-def is_geographic(name: str | int | CoordinateSystem, catalog: Catalog | None = None) -> bool:
-    """Whether the system's horizontal unit is the degree. Unknown names go to ``pyproj``, if it is there."""
+def is_built_in(name: str | int | CoordinateSystem, catalog: Catalog | None = None) -> bool:
+    """False for a name that has to go to ``pyproj``. Raises UnknownSystemError if that isn't installed."""
     try:
-        return resolve(name, catalog).projection == "geographic"
+        resolve(name, catalog)
     except UnknownSystemError:
         if find_spec("pyproj") is None:
             raise
-    import pyproj
+        return False
+    return True
+
 
-    return pyproj.CRS(name).is_geographic
+def require_known(name: str | int | CoordinateSystem) -> Any:
+    """The system as a ``CoordinateSystem`` or a ``pyproj.CRS``; either can say whether it ``is_geographic``."""
+    return resolve(name) if is_built_in(name) else import_module("pyproj").CRS(name)

@@ -159,6 +159,7 @@ def constants(system: CoordinateSystem) -> dict[str, float]:
         "meridian": math.radians(system.lon_origin),
         "false_easting": system.false_easting,
         "false_northing": system.false_northing,
+        "unit_metres": system.unit_metres,
         "semi_major": system.semi_major,
         "e2": e * e,
     }
@@ -236,12 +237,12 @@ _TO_PLANE: dict[str, list[Step]] = {
 }
 
 
-def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str]) -> list[Step]:
+def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str], given: set[str]) -> list[Step]:
     """Lay several projections' steps side by side, so that a row only pays for its own."""
     chosen = {index: formulas[name] for index, name in enumerate(PROJECTIONS) if name in projections}
     if len(chosen) == 1:
         return next(iter(chosen.values()))
-    merged, defined = [], {"_u", "_v"} if formulas is _FROM_PLANE else {"_aux", "_dlon"}
+    merged, defined = [], set(given)
     for steps in zip_longest(*chosen.values(), fillvalue={}):
         branches = defaultdict(str)
         for index, step in zip(chosen, steps):
@@ -261,7 +262,7 @@ def unproject(projections: Collection[str]) -> list[Step]:
     """From ``x`` and ``y`` in any of the projections to ``_lat`` and ``_lon`` in radians."""
     return [
         {"_u": "(x - {false_easting}) / {radius}", "_v": "(y - {false_northing}) / {radius}"},
-        *_by_projection(_FROM_PLANE, projections),
+        *_by_projection(_FROM_PLANE, projections, given={"_u", "_v"}),
         *_latitude_steps("_aux", "_lat", "from_aux"),
         {"_lon": _wrapped("_dlon + {meridian}")},
     ]
@@ -273,7 +274,7 @@ def project(projections: Collection[str]) -> list[Step]:
     return [
         {"_dlon": _wrapped("_lon - {meridian}")},
         *_latitude_steps("_lat", "_aux", "to_aux"),
-        *_by_projection(_TO_PLANE, projections),
+        *_by_projection(_TO_PLANE, projections, given={"_aux", "_dlon"}),
         {
             "_x": f"IF({geographic}, degrees(_u), {{false_easting}} + {{radius}} * _u)",
             "_y": f"IF({geographic}, degrees(_v), {{false_northing}} + {{radius}} * _v)",
@@ -281,6 +282,10 @@ def project(projections: Collection[str]) -> list[Step]:
     ]
 
 
+# Between a geocentric system's own unit and earth-centred _x, _y, _z in metres.
+READ_GEOCENTRIC: list[Step] = [{f"_{axis}": f"{axis} * {{unit_metres}}" for axis in "xyz"}]
+WRITE_GEOCENTRIC: list[Step] = [{f"_{axis}": f"_{axis} / {{unit_metres}}" for axis in "xyz"}]
+
 # From _lat, _lon and the ellipsoidal height z to earth-centred _x, _y, _z in metres.
 TO_GEOCENTRIC: list[Step] = [
     {"_sin": "sin(_lat)", "_cos": "cos(_lat)"},

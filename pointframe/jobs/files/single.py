@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
-from pointframe.functions.crs import is_geographic, is_proj_text
+from pointframe.functions.crs import is_proj_text, require_known
 from pointframe.functions.expressions import text_sql
 from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.reproject import reproject
@@ -54,7 +54,7 @@ def transform_file(
     points = run_stages(read_points(files, points_per_chunk, LOSSLESS), stages)
     last = next((stage.arguments for stage in reversed(stages) if "to_crs" in stage.arguments), {})
     crs = last.get("to_crs")
-    if crs is not None and is_geographic(crs) and not (last.get("always_xy") or is_proj_text(crs)):
+    if crs is not None and require_known(crs).is_geographic and not (last.get("always_xy") or is_proj_text(crs)):
         points = swap_xy(points)
     header = files.first()
     return PointCounts(header.point_count, write_las(points, outfile, header, crs, overwrite).point_count)

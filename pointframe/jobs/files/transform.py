@@ -9,30 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK, XYZ
-from pointframe.functions.crs import Catalog, projected_only
-from pointframe.functions.expressions import double_sql, one_of_sql, path_sql
+from pointframe.functions.crs import projected_only
+from pointframe.functions.expressions import path_sql
 from pointframe.jobs.inputs import delivered_files, has_projected_crs, read_catalog
 from pointframe.operators.pointwise import translate
 from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach
-from pointframe.plans.requests import run_requests, validate_requests, with_verdicts
 from pointframe.plans.standard import STANDARD_CRS, STANDARD_POINTS_PER_CHUNK, reproject_and_thin
-from pointframe.runtime import materialize, output_folder
+from pointframe.runtime import output_folder
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.copier import copy_las_files, with_record_digest
-from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES
+from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, headers_only
 from pointframe.sources.las.reader import LOSSLESS, read_points, written_files
-from pointframe.sources.las.writer import DEGREE_SCALE, LAYOUT_COLUMNS, METRE_SCALE, write_las_files
+from pointframe.sources.las.writer import LAYOUT_COLUMNS, write_las_files
 from pointframe.sources.tables import read_table
 
 
-def _publish_report(files: DataFrame, written: DataFrame, out: str, skipped: str = "NULL") -> None:
-    """Account for every input. ``skipped`` is SQL for the status of a readable file that had no target."""
+def _publish_report(headers: DataFrame, written: DataFrame, out: str) -> None:
+    """Account for every input. A readable file is passed over only for want of a known system."""
     outputs = written.selectExpr("source_id", "status", "path", "point_count AS output_count")
-    report = files.join(outputs, "source_id", "left").selectExpr(
+    report = headers.join(outputs, "source_id", "left").selectExpr(
         "file_id",
         "file_path",
-        f"coalesce(status, IF({IS_READABLE}, {skipped}, verdict)) AS status",
+        f"coalesce(status, IF({IS_READABLE}, 'unknown_crs', verdict)) AS status",
         f"IF({IS_READABLE}, point_count, NULL) AS input_count",
         "IF(status = 'written', output_count, NULL) AS output_count",
         "path AS output_path",
@@ -44,6 +43,11 @@ def _file_path(out: str) -> str:
     return path_sql(out, "files/%s.las", "source_id")
 
 
+def _targets(headers: DataFrame, out: str, *settings: str) -> DataFrame:
+    """A new file of the same kind for each readable one, with these further SQL settings."""
+    return headers.where(IS_READABLE).selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, *settings)
+
+
 def las_translate_job(
     spark: SparkSession,
     data_dir: str,
@@ -54,11 +58,10 @@ def las_translate_job(
     """Move every delivered file by (2, 1, 4), keeping its header values, and return the points as written."""
     out = output_folder(spark, "translated", out_dir)
     files = delivered_files(spark, data_dir)
-    readable = files.where(IS_READABLE)
-    moved = translate(read_points(readable, points_per_chunk, LOSSLESS), 2, 1, 4)
-    targets = readable.selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, *SCALES, *OFFSETS)
-    written = write_las_files(moved, targets, overwrite=overwrite)
-    _publish_report(files, written, out)
+    headers = headers_only(files)
+    moved = translate(read_points(files.where(IS_READABLE), points_per_chunk, LOSSLESS), 2, 1, 4)
+    written = write_las_files(moved, _targets(headers, out, *SCALES, *OFFSETS), overwrite=overwrite)
+    _publish_report(headers, written, out)
     return read_points(written_files(written)).selectExpr("source_id AS file_id", "point_index", *XYZ)
 
 
@@ -66,15 +69,15 @@ def las_reproject_thin_job(spark: SparkSession, data_dir: str, out_dir: str | No
     """Run the standard delivery chain on every file with a known system, and return the points as written."""
     out = output_folder(spark, "thinned", out_dir)
     catalog = read_catalog(spark, data_dir)
+    is_known = has_projected_crs(catalog)
     files = delivered_files(spark, data_dir)
-    usable = files.where(IS_READABLE).where(has_projected_crs(catalog))
+    headers = headers_only(files)
     points = reproject_and_thin(
-        read_points(usable, STANDARD_POINTS_PER_CHUNK, LOSSLESS, carry=["crs"]),
+        read_points(files.where(IS_READABLE).where(is_known), STANDARD_POINTS_PER_CHUNK, LOSSLESS, carry=["crs"]),
         lambda kept: reproject(kept, PerRow("crs", projected_only(catalog)), STANDARD_CRS, catalog=catalog),
     )
-    targets = usable.selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, f"'{STANDARD_CRS}' AS crs")
-    written = write_las_files(points, targets)
-    _publish_report(files, written, out, skipped="'unknown_crs'")
+    written = write_las_files(points, _targets(headers.where(is_known), out, f"'{STANDARD_CRS}' AS crs"))
+    _publish_report(headers, written, out)
     return read_points(written_files(written)).selectExpr("source_id AS file_id", "point_index AS out_index", *XYZ)
 
 
@@ -82,16 +85,14 @@ def las_units_to_metres(spark: SparkSession, data_dir: str, out_dir: str | None
     """Scale every file with a known system from that system's unit to metres; returns the unrounded points."""
     out = output_folder(spark, "metres", out_dir)
     units = read_table(spark, data_dir, "crs_defs").where("projection != 'geographic'").select("crs", "unit_metres")
-    files = delivered_files(spark, data_dir)
-    usable = attach(files.where(IS_READABLE), units, "crs")
-    points = read_points(usable, attributes=LOSSLESS, carry=["unit_metres"])
+    files = attach(delivered_files(spark, data_dir), units, "crs", "left")
+    headers = headers_only(files)
+    is_known = "unit_metres IS NOT NULL"
+    points = read_points(files.where(IS_READABLE).where(is_known), attributes=LOSSLESS, carry=["unit_metres"])
     points = points.withColumns({axis: F.expr(f"{axis} * unit_metres") for axis in XYZ})
     # A system in feet no longer describes the scaled points, so its record is dropped from the header.
-    stated = "IF(unit_metres = 1, NULL, 'none') AS crs"
-    written = write_las_files(
-        points, usable.selectExpr("source_id", f"{_file_path(out)} AS path", *LAYOUT_COLUMNS, stated)
-    )
-    _publish_report(files, written, out, skipped="'unknown_crs'")
+    written = write_las_files(points, _targets(headers.where(is_known), out, "IF(unit_metres = 1, NULL, '') AS crs"))
+    _publish_report(headers, written, out)
     return points.selectExpr("source_id AS file_id", "point_index", *XYZ)
 
 
@@ -114,54 +115,3 @@ def las_copy_job(
         "point_count",
         "records_sha256",
     )
-
-
-def _validated_requests(spark: SparkSession, data_dir: str, files: DataFrame, catalog: Catalog) -> DataFrame:
-    return materialize(validate_requests(read_table(spark, data_dir, "job_requests"), files, catalog))
-
-
-def job_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every submitted command line a verdict before anything runs, and mark those whose output would last."""
-    requests = _validated_requests(spark, data_dir, delivered_files(spark, data_dir), read_catalog(spark, data_dir))
-    return with_verdicts(requests).select("request_id", "verdict", "is_final")
-
-
-def las_stage_list_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every valid command line into a folder of its own; returns the surviving, unrounded points."""
-    out = output_folder(spark, "requests", out_dir)
-    catalog = read_catalog(spark, data_dir)
-    files = delivered_files(spark, data_dir)
-    requests = _validated_requests(spark, data_dir, files, catalog)
-    runnable = requests.where("fault IS NULL")
-    points = materialize(run_requests(runnable, files, catalog))
-
-    inputs = materialize(files.where(IS_READABLE).selectExpr("file_id", "point_count AS input_count", *LAYOUT_COLUMNS))
-    geographic = one_of_sql("crs", catalog.keys() - projected_only(catalog).keys())
-    horizontal_scale = f"IF(is_geographic, {double_sql(DEGREE_SCALE)}, {double_sql(METRE_SCALE)})"
-    targets = attach(runnable, inputs, "file_id").selectExpr(
-        "request_id AS source_id",
-        f"{path_sql(out, 'files/%s/result.las', 'request_id')} AS path",
-        "try_element_at(filter(steps, step -> step.name = 'reproject'), -1).args[1] AS crs",
-        f"{geographic} AS is_geographic",
-        f"{horizontal_scale} AS scale_x",
-        f"{horizontal_scale} AS scale_y",
-        "input_count",
-        *LAYOUT_COLUMNS,
-    )
-    # LAS stores the longitude as x.
-    stored = attach(points, targets.select("source_id", "is_geographic"), "source_id").withColumns(
-        {"x": F.expr("IF(is_geographic, y, x)"), "y": F.expr("IF(is_geographic, x, y)")}
-    )
-    outputs = write_las_files(stored, targets, cache=False).join(
-        targets.select("source_id", "input_count"), "source_id"
-    )
-    report = requests.join(outputs.withColumnRenamed("source_id", "request_id"), "request_id", "left").selectExpr(
-        "request_id",
-        "outfile",
-        "coalesce(fault, status) AS status",
-        "input_count",
-        "IF(status = 'written', point_count, NULL) AS output_count",
-        "path AS output_path",
-    )
-    publish_version(report, f"{out}/report")
-    return points.selectExpr("source_id AS request_id", "point_index", *XYZ)

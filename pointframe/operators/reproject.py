@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib.util
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -21,7 +20,7 @@ from pointframe.functions.crs import (
     Catalog,
     CoordinateSystem,
     Helmert,
-    UnknownSystemError,
+    is_built_in,
     is_proj_text,
     resolve,
 )
@@ -30,6 +29,8 @@ from pointframe.functions.projections import Step
 from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.user_functions import map_points
 
+_MEETING_SYSTEM = "+proj=longlat +datum=WGS84"
+
 
 @dataclass(frozen=True)
 class PerRow:
@@ -84,7 +85,7 @@ def _evaluate(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """One projection per step. With NaN in place of null, the generated code needs no null checks."""
     present = set(rows.columns)
     for step in steps:
-        replaced = ", ".join(present & step.keys())
+        replaced = ", ".join(name for name in step if name in present)
         values = [f"coalesce({sql}, {NAN}) AS {name}" for name, sql in step.items()]
         rows = rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", *values)
         present |= step.keys()
@@ -108,8 +109,34 @@ def _publish(rows: DataFrame, axes: Sequence[str], unchanged: str, columns: Sequ
     return compute_once(rows, results).select(*columns)
 
 
-_READ_GEOCENTRIC: Step = {f"_{axis}": f"{axis} * {{semi_major}} / {{radius}}" for axis in XYZ}
-_WRITE_GEOCENTRIC: Step = {f"_{axis}": f"_{axis} * ({{radius}} / {{semi_major}})" for axis in XYZ}
+def _transform(points: DataFrame, source: _Side, target: _Side) -> DataFrame:
+    """Unproject, pass through earth-centred coordinates if a datum or a side calls for it, and project."""
+    is_shifted = source.datum != target.datum
+    in_space = source.geocentric or target.geocentric or is_shifted
+    # Within one datum, latitude and longitude carry over, so only the geocentric side's ellipsoid matters.
+    lifter, lander = (source, target) if is_shifted else (target, source)
+
+    rows = swap_xy(points) if source.longitude_first else points
+    if source.geocentric:
+        rows = source.evaluate(rows, projections.READ_GEOCENTRIC)
+    else:
+        rows = source.evaluate(rows, projections.unproject(source.projections))
+        if in_space or source.column or target.column:
+            rows = compute_once(rows, {"_lat": "_lat", "_lon": "_lon"})
+        if in_space:
+            rows = lifter.evaluate(rows, projections.TO_GEOCENTRIC)
+    if is_shifted:
+        rows = _evaluate(rows, [projections.datum_shift(source.datum, target.datum)])
+    if target.geocentric:
+        rows = target.evaluate(rows, projections.WRITE_GEOCENTRIC)
+    else:
+        if in_space:
+            rows = lander.evaluate(rows, projections.FROM_GEOCENTRIC)
+        rows = target.evaluate(rows, projections.project(target.projections))
+
+    axes = XYZ if source.geocentric or target.geocentric else XY
+    rows = _publish(rows, axes, _same_system(source, target), points.columns)
+    return swap_xy(rows) if target.longitude_first else rows
 
 
 def reproject(
@@ -128,39 +155,17 @@ def reproject(
     transformed becomes +infinity and raises nothing. Names that the built-in formulas don't cover,
     such as WKT or datums that need a grid, go to ``pyproj`` if it is installed.
     """
-    try:
-        source = _Side(from_crs, "from", catalog, always_xy)
-        target = _Side(to_crs, "to", catalog, always_xy)
-    except UnknownSystemError:
-        plain_names = all(isinstance(name, (str, int)) for name in (from_crs, to_crs))
-        if not plain_names or importlib.util.find_spec("pyproj") is None:
-            raise
-        _pyproj_transformer(from_crs, to_crs, always_xy)
-        return map_points(points, _transform_with_pyproj, args=(from_crs, to_crs, always_xy))
-
-    rows = swap_xy(points) if source.longitude_first else points
-    # Within one datum, latitude and longitude carry over, so only the geocentric side's ellipsoid matters.
-    is_shifted = source.datum != target.datum
-    in_space = source.geocentric or target.geocentric or is_shifted
-    if source.geocentric:
-        rows = source.evaluate(rows, [_READ_GEOCENTRIC])
-    else:
-        rows = source.evaluate(rows, projections.unproject(source.projections))
-        if in_space or source.column or target.column:
-            rows = compute_once(rows, {"_lat": "_lat", "_lon": "_lon"})
-        if in_space:
-            rows = (source if is_shifted else target).evaluate(rows, projections.TO_GEOCENTRIC)
-    if is_shifted:
-        rows = _evaluate(rows, [projections.datum_shift(source.datum, target.datum)])
-    if target.geocentric:
-        rows = target.evaluate(rows, [_WRITE_GEOCENTRIC])
-    else:
-        if in_space:
-            rows = (target if is_shifted else source).evaluate(rows, projections.FROM_GEOCENTRIC)
-        rows = target.evaluate(rows, projections.project(target.projections))
-    axes = XYZ if source.geocentric or target.geocentric else XY
-    rows = _publish(rows, axes, _same_system(source, target), points.columns)
-    return swap_xy(rows) if target.longitude_first else rows
+    names = (from_crs, to_crs)
+    if all(isinstance(name, PerRow) or is_built_in(name, catalog) for name in names):
+        source, target = (_Side(name, role, catalog, always_xy) for name, role in zip(names, ("from", "to")))
+        return _transform(points, source, target)
+    if any(not isinstance(name, (str, int)) or str(name).strip().lower() in (catalog or {}) for name in names):
+        # One side is known only here and the other only to pyproj, so they meet at latitude and longitude.
+        halfway = reproject(points, from_crs, _MEETING_SYSTEM, always_xy=always_xy, catalog=catalog)
+        return reproject(halfway, _MEETING_SYSTEM, to_crs, always_xy=always_xy, catalog=catalog)
+    # Building the transformer once here makes a bad name fail before any task runs.
+    _pyproj_transformer(from_crs, to_crs, always_xy)
+    return map_points(points, _transform_with_pyproj, args=(from_crs, to_crs, always_xy))
 
 
 def helmert_shift(points: DataFrame, shift: Helmert) -> DataFrame:

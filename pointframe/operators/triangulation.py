@@ -4,6 +4,7 @@ A vertex is settled when the circumcircles of all its triangles lie within its t
 elsewhere can then change them. It emits the triangles in which it is the first corner and drops out.
 The rest, on the hull and around holes, go on to larger tiles together with their present neighbours,
 which is all that is needed to get their triangles right. Each level is a sliver of the one before.
+Where a tile would be too full, levels with smaller tiles run first, in just that place.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XY, XYZ
+from pointframe.cloud import POSITION, XY, XYZ
 from pointframe.functions.delaunay import OUTSIDE, triangulate
 from pointframe.functions.expressions import cell_of, double_sql
 from pointframe.operators.skew import attach
@@ -28,6 +29,9 @@ CORNER_COLUMNS = tuple(f"{axis}{corner}" for corner in (1, 2, 3) for axis in XYZ
 
 _OVERLAP = 1 / 16
 _GROWTH = 4
+_TILE_KEY = ("survey_id", "tile_x", "tile_y")
+_ZONE_KEY = ("survey_id", "zone_x", "zone_y")
+_VERTEX_COLUMNS = (*POSITION, "is_open")
 # A result row is a triangle, or else a vertex for the next level, held in the first corner.
 _RESULT_SCHEMA = f"survey_id bigint, {', '.join(f'{name} double' for name in CORNER_COLUMNS)}, role string"
 
@@ -40,19 +44,19 @@ def _has_small_circle(xy: np.ndarray, triangles: np.ndarray, diameter: float) ->
 
 
 def _mesh_tile(tile: pa.Table) -> pa.Table:
+    """Settle what can be of the tile's ``is_wanted`` vertices; ``is_waiting`` ones are left for a later level."""
     tile = tile.sort_by([("x", "ascending"), ("y", "ascending")])
     xyz = np.column_stack([tile[axis].to_numpy() for axis in XYZ])
-    is_wanted = tile["is_wanted"].to_numpy()
-    triangles = triangulate(xyz[:, 0], xyz[:, 1]) if is_wanted.any() else np.empty((0, 3), np.int64)
+    is_wanted, is_open = tile["is_wanted"].to_numpy(), tile["is_waiting"].to_numpy()
+    triangles = triangulate(xyz[:, 0], xyz[:, 1]) if (is_wanted | is_open).any() else np.empty((0, 3), np.int64)
     real = triangles[triangles[:, 0] != OUTSIDE]
 
     def appears_in(rows: np.ndarray) -> np.ndarray:
         return np.bincount(rows[rows != OUTSIDE], minlength=len(xyz)) > 0
 
-    is_open = np.zeros(len(xyz), bool)
     if not tile["is_whole_survey"][0].as_py():
         doubtful = triangles[~_has_small_circle(xyz[:, :2], triangles, tile["overlap"][0].as_py())]
-        is_open = is_wanted & (appears_in(doubtful) | ~appears_in(triangles))
+        is_open = is_open | (is_wanted & (appears_in(doubtful) | ~appears_in(triangles)))
     settled = real[(is_wanted & ~is_open)[real[:, 0]]]
     carried = np.flatnonzero(is_open | appears_in(real[is_open[real].any(axis=1)]))
     corners = xyz[np.concatenate([settled, np.repeat(carried, 3).reshape(-1, 3)])].reshape(-1, 9)
@@ -63,24 +67,45 @@ def _mesh_tile(tile: pa.Table) -> pa.Table:
     )
 
 
-def _first_tile_size(vertices: DataFrame) -> float:
-    """Shrink the tiles until the fullest fits a task, so dense spots are settled before tiles grow."""
-    size = TILE_SIZE
-    while not vertices.groupBy("survey_id", *cell_of(size)).count().where(f"count > {TILE_VERTICES}").isEmpty():
+def _in_zones(vertices: DataFrame, size: float) -> DataFrame:
+    return vertices.select(*_VERTEX_COLUMNS, *cell_of(size, "zone"))
+
+
+def _dense_zones(vertices: DataFrame) -> dict[float, DataFrame]:
+    """By tile size, ascending: the overfull tiles of the next size up, which that size has to thin out first."""
+    zones, size = {}, TILE_SIZE
+    while True:
+        overfull = _in_zones(vertices, size).groupBy(*_ZONE_KEY).count().where(f"count > {TILE_VERTICES}")
+        if overfull.isEmpty():
+            return dict(reversed(zones.items()))
+        zones[size / _GROWTH] = overfull = materialize(overfull.selectExpr(*_ZONE_KEY, "true AS is_dense"))
+        vertices = materialize(attach(_in_zones(vertices, size), overfull, _ZONE_KEY, "semi"))
         size /= _GROWTH
-    return size
 
 
 def _in_tiles(vertices: DataFrame, size: float) -> DataFrame:
-    """Overlapping tiles; or a single tile, for a survey that has few enough vertices left."""
-    surveys = vertices.groupBy("survey_id").agg(F.expr(f"count(*) <= {TILE_VERTICES} AS is_whole_survey"))
-    tiled = attach(vertices, surveys, "survey_id")
+    """Overlapping tiles; or a single one where ``is_whole_survey`` is set."""
     side, overlap = double_sql(size), double_sql(size * _OVERLAP)
     for axis in XY:
         touched = f"sequence(floor(({axis} - {overlap}) / {side}), floor(({axis} + {overlap}) / {side}))"
-        tiled = tiled.selectExpr("*", f"explode(IF(is_whole_survey, array(0L), {touched})) AS tile_{axis}")
+        vertices = vertices.selectExpr("*", f"explode(IF(is_whole_survey, array(0L), {touched})) AS tile_{axis}")
     is_own = f"is_whole_survey OR (tile_x = floor(x / {side}) AND tile_y = floor(y / {side}))"
-    return tiled.selectExpr("*", f"is_open AND ({is_own}) AS is_wanted", f"{overlap} AS overlap")
+    return vertices.selectExpr("*", f"is_open AND ({is_own}) AS is_wanted", f"{overlap} AS overlap")
+
+
+def _tile_everything(vertices: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
+    """The tiles of one level, and the vertices that sit it out: here, none."""
+    surveys = vertices.groupBy("survey_id").agg(F.expr(f"count(*) <= {TILE_VERTICES} AS is_whole_survey"))
+    flagged = attach(vertices, surveys, "survey_id").withColumn("is_waiting", F.lit(False))
+    return _in_tiles(flagged, size), vertices.limit(0)
+
+
+def _tile_dense_zones(vertices: DataFrame, size: float, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tiles within the dense zones, and the vertices outside them."""
+    located = attach(_in_zones(vertices, size * _GROWTH), zones, _ZONE_KEY, "left")
+    flagged = located.selectExpr("*", "is_open AND is_dense IS NULL AS is_waiting", "false AS is_whole_survey")
+    tiles = _in_tiles(flagged, size).withColumns({f"zone_{a}": F.expr(f"floor(tile_{a} / {_GROWTH})") for a in XY})
+    return attach(tiles, zones, _ZONE_KEY, "semi"), located.where("is_dense IS NULL").select(*_VERTEX_COLUMNS)
 
 
 def delaunay_mesh(points: DataFrame) -> DataFrame:
@@ -88,15 +113,15 @@ def delaunay_mesh(points: DataFrame) -> DataFrame:
     spark = points.sparkSession
     ship_package(spark)
     vertices = materialize(points.groupBy("survey_id", *XY).agg(F.min("z").alias("z"), F.lit(True).alias("is_open")))
-    size = _first_tile_size(vertices)
+    zones = _dense_zones(vertices)
+    size = min(zones, default=TILE_SIZE)
     levels = [spark.createDataFrame([], _RESULT_SCHEMA).limit(0)]
     while count := vertices.count():
-        key = ["survey_id", "tile_x", "tile_y"]
-        tiles = _in_tiles(vertices, size).repartition(2 * task_count(spark, count, VERTICES_PER_TASK), *key)
-        levels.append(materialize(tiles.groupBy(*key).applyInArrow(_mesh_tile, _RESULT_SCHEMA)))
-        carried = levels[-1].where("role != 'triangle'").selectExpr(
-            "survey_id", "x1 AS x", "y1 AS y", "z1 AS z", "role"
-        )
-        vertices = materialize(carried.groupBy("survey_id", *XYZ).agg(F.expr("bool_or(role = 'open') AS is_open")))
+        is_local = size in zones
+        tiles, idle = _tile_dense_zones(vertices, size, zones[size]) if is_local else _tile_everything(vertices, size)
+        tiles = tiles.repartition(2 * task_count(spark, count, VERTICES_PER_TASK), *_TILE_KEY)
+        levels.append(materialize(tiles.groupBy(*_TILE_KEY).applyInArrow(_mesh_tile, _RESULT_SCHEMA)))
+        carried = levels[-1].where("role != 'triangle'").selectExpr("survey_id", "x1", "y1", "z1", "role = 'open'")
+        vertices = materialize(idle.union(carried).groupBy(*POSITION).agg(F.expr("bool_or(is_open) AS is_open")))
         size *= _GROWTH
     return reduce(DataFrame.unionByName, levels).where("role = 'triangle'").drop("role")

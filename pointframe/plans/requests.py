@@ -19,7 +19,7 @@ from pointframe.operators.ranking import with_point_rank
 from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach
 from pointframe.plans.stages import ARGUMENT_PATTERNS
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, over_all_cores
 from pointframe.sources.las.headers import IS_READABLE
 from pointframe.sources.las.reader import LOSSLESS, cut_blocks, decode_blocks
 
@@ -46,9 +46,11 @@ def validate_requests(requests: DataFrame, files: DataFrame, catalog: Catalog) -
         WHEN NOT forall(steps, step -> {well_formed}) THEN 'bad_arguments'
         WHEN points_per_chunk < 1 THEN 'bad_chunk_size'
         WHEN is_readable IS NULL THEN 'bad_input' END"""
-    readable = materialize(files.where(IS_READABLE).selectExpr("source_id AS file_id", "true AS is_readable"))
-    known = attach(requests, readable, "file_id", "left").withColumn("steps", F.expr(_STEPS))
-    return known.withColumn("fault", F.expr(fault)).drop("is_readable")
+    readable = files.where(IS_READABLE).selectExpr("source_id AS file_id", "true AS is_readable")
+    known = attach(over_all_cores(requests, "request_id"), readable, "file_id", "left").withColumn(
+        "steps", F.expr(_STEPS)
+    )
+    return materialize(known.withColumn("fault", F.expr(fault)).drop("is_readable"))
 
 
 def with_verdicts(validated: DataFrame) -> DataFrame:
@@ -127,13 +129,19 @@ def run_requests(requests: DataFrame, files: DataFrame, catalog: Catalog) -> Dat
 
     passes = materialize(_passes(requests))
     finished = [points.limit(0)]
-    for pass_no in range(1, (passes.selectExpr("max(pass_no)").first()[0] or 0) + 1):
+    # One row per pass, naming the catalog's systems that it uses, so that no other formulas are compiled.
+    outline = passes.groupBy("pass_no").agg(F.collect_set("from_crs"), F.collect_set("to_crs")).collect()
+    for pass_no, from_codes, to_codes in sorted(outline):
         rows = attach(points, passes.where(f"pass_no = {pass_no}"), "source_id")
-        projected = reproject(rows, PerRow("from_crs", catalog), PerRow("to_crs", catalog))
-        edited = _apply_edits(projected.unionByName(rows.where("from_crs IS NULL")))
-        edited = materialize(edited.select(*columns, "stride", "is_last"))
+        if from_codes:
+            source, target = (
+                PerRow(column, {code: catalog[code] for code in codes})
+                for column, codes in (("from_crs", from_codes), ("to_crs", to_codes))
+            )
+            rows = reproject(rows, source, target).unionByName(rows.where("from_crs IS NULL"))
+        edited = materialize(_apply_edits(rows).select(*columns, "stride", "is_last"))
         thinned = with_point_rank(edited.where("stride > 1"), "_rank", per_chunk=True).where("_rank % stride = 0")
         kept = thinned.drop("_rank").unionByName(edited.where("stride = 1"))
         finished.append(kept.where("is_last").select(*columns))
         points = kept.where("NOT is_last").select(*columns)
-    return reduce(DataFrame.unionByName, finished)
+    return materialize(reduce(DataFrame.unionByName, finished))

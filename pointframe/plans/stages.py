@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from pointframe.cloud import require_cloud
-from pointframe.functions.crs import is_geographic
+from pointframe.functions.crs import require_known
 from pointframe.operators.pointwise import filter_box, scale, swap_xy, translate
 from pointframe.operators.reproject import reproject
 from pointframe.operators.thinning import decimate, take_chunks
@@ -62,7 +62,8 @@ class Stage:
         return require_cloud(self.function(points, *self.args, **self.kwargs), f"The output of stage {self.name}")
 
 
-def _typed(argument: str) -> int | float | str:
+def typed_argument(argument: str) -> int | float | str:
+    """Command-line text as the whole number or decimal that it spells, or else unchanged."""
     if re.fullmatch(r"[0-9]{1,18}", argument):
         return int(argument)
     if not re.fullmatch(_BOUND, argument.lower()):
@@ -109,12 +110,12 @@ class StageLibrary:
         name, equals, rest = text.partition("=")
         if not re.fullmatch(ARGUMENT_PATTERNS.get(name.lower(), ".*"), (equals + rest).lower()):
             raise ValueError(f"Bad arguments in {text!r}")
-        stage = self.stage(name, *map(_typed, rest.split(",") if equals else ()))
+        stage = self.stage(name, *map(typed_argument, rest.split(",") if equals else ()))
         if stage.function in (map_points, map_chunks):
             raise ValueError(f"Stage {stage.name} needs a function, so it can't be given as text")
         if stage.function is reproject:
             for system in stage.args:
-                is_geographic(system)
+                require_known(system)
         return stage
 
 

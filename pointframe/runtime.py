@@ -11,6 +11,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from pointframe import storage
 
 _contexts_with_package = weakref.WeakSet()
+_scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,7 +60,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer a true size.
     """
-    return write_table(rows, output_folder(rows.sparkSession, "scratch/step"))
+    path = f"{shared_folder(rows.sparkSession)}/scratch/step-{uuid.uuid4().hex}"
+    _scratch_in_scope.get([]).append(path)
+    return write_table(rows, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``materialize`` made during it.
+
+    Results must have been written or fetched by then. Outside such a block the tables stay, since a lazy
+    DataFrame may still need them.
+    """
+    made: list[str] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for system, folder in map(storage.locate, filter(storage.exists, made)):
+            system.delete_dir(folder)
 
 
 @contextmanager

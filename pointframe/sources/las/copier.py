@@ -13,7 +13,7 @@ from pointframe.functions.expressions import BOUNDS
 from pointframe.runtime import extend_rows, over_all_cores
 from pointframe.sources import staging
 from pointframe.sources.las.preamble import Preamble
-from pointframe.sources.las.reader import cut_blocks, is_decodable, load_block, spread_blocks
+from pointframe.sources.las.reader import POINTS_PER_TASK, cut_blocks, is_decodable, load_block, spread_blocks
 
 _HASH_BUFFER = 8 << 20
 
@@ -41,10 +41,10 @@ def copy_las_files(
 
     The header, its variable-length and extended records, and every declared point record are kept
     byte for byte. With ``restate``, the header gets the table's bounds and fifteen ``return_counts``.
-    A task copies ``block_points`` records at a time, which doesn't change the result.
+    A task copies up to ``block_points`` records at a time, which doesn't change the result.
     Returns ``source_id``, ``path``, ``point_count`` and a ``status``: 'written' or 'exists'.
     """
-    require_count("block_points", block_points)
+    block_points = min(require_count("block_points", block_points), POINTS_PER_TASK)
     files = files.where(is_decodable()).selectExpr(
         "*", "point_count * record_length AS body_size", "coalesce(byte_count - trailer_start, 0) AS trailer_size"
     )

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from pointframe import storage
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import BOUNDS
-from pointframe.runtime import extend_rows, ship_package
+from pointframe.runtime import extend_rows, materialize, ship_package
 from pointframe.sources.las import layout
 from pointframe.sources.las.layout import HEADER
 
@@ -112,6 +112,11 @@ def describe_files(files: DataFrame) -> DataFrame:
     return described.withColumn("preamble", F.expr("substring(file_bytes, 1, least(points_offset, byte_count))"))
 
 
+def headers_only(files: DataFrame) -> DataFrame:
+    """The stored file table without any inline bytes, for steps that shouldn't scan them all again."""
+    return materialize(files.drop("file_bytes"))
+
+
 def read_headers(spark: SparkSession, paths: str | os.PathLike | Iterable[str | os.PathLike]) -> DataFrame:
     """The file table for files, folders or glob patterns. A file's path is also its ``source_id``."""
     paths = [paths] if isinstance(paths, (str, os.PathLike)) else paths

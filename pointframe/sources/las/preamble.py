@@ -65,7 +65,7 @@ class Preamble:
         new_records = []
         if code and code[0] in BUILT_IN and self.header["format_byte"] & 127 < layout.FIRST_EXTENDED_FORMAT:
             system = BUILT_IN[code[0]]
-            model = 1 if system.is_projected else 2 if system.projection == "geographic" else 3
+            model = 1 if system.is_projected else 2 if system.is_geographic else 3
             code_key = layout.PROJECTED_CODE_KEY if system.is_projected else layout.GEOGRAPHIC_CODE_KEY
             body = struct.pack("<12H", 1, 1, 0, 2, layout.MODEL_TYPE_KEY, 0, 1, model, code_key, 0, 1, int(code[1]))
             head = struct.pack(layout.VLR_HEAD, 0, layout.PROJECTION_USER_ID, layout.GEO_KEY_RECORD, len(body), b"")

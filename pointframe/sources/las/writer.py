@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pointframe import storage
 from pointframe.cloud import XYZ, with_blocks
-from pointframe.functions.crs import is_geographic
+from pointframe.functions.crs import require_known
 from pointframe.functions.expressions import BOUNDS, NAN, aggregates, double_sql, finite_sql
 from pointframe.runtime import cached, materialize
 from pointframe.sources import staging
@@ -220,7 +220,7 @@ def write_las(
     given = header.asDict() if isinstance(header, Row) else dict(header or {})
     settings = {name: given[name] for name in _TARGET_DEFAULTS if given.get(name) is not None}
     if crs is not None:
-        horizontal = DEGREE_SCALE if is_geographic(crs) else METRE_SCALE
+        horizontal = DEGREE_SCALE if require_known(crs).is_geographic else METRE_SCALE
         settings = {name: value for name, value in settings.items() if name not in OFFSETS}
         settings.update(zip(SCALES, (horizontal, horizontal, METRE_SCALE)), crs=crs)
     target = points.sparkSession.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()], "id")

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pointframe.runtime import cached
+from pointframe.runtime import cached, scratch_scope
 
 
 class StreamJob(ABC):
@@ -37,7 +37,7 @@ class StreamJob(ABC):
         """The outcome of all batches so far."""
 
     def _store_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             # Stateful operators must see the whole batch once, even if a replay finds every table written.
             batch.count()
             self.store(batch, batch_id)

@@ -15,7 +15,7 @@ from pointframe.jobs.spatial.layouts import octree_levels
 from pointframe.operators.graphs import connected_components, path_positions
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys
-from pointframe.runtime import materialize, shared_folder
+from pointframe.runtime import materialize, scratch_scope, shared_folder
 from pointframe.sources.incremental import BatchTable, KeyedTable, publish_version
 from tests.support.archives import assert_same_rows
 
@@ -24,6 +24,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer)
+    assert outer.count() == 3 and not any(map(storage.exists, inner.inputFiles()))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,7 +1,5 @@
 """Reading and writing LAS by path, and the command line."""
 
-from pathlib import Path
-
 import numpy as np
 import pytest
 
@@ -164,5 +162,6 @@ class TestCommandLine:
     def test_jobs_are_listed_and_run_by_name(self, archive, tmp_path, capsys):
         assert run("jobs") == 0
         assert "source_summary: " in capsys.readouterr().out
-        assert run("job", "source_summary", archive.dir, tmp_path) == 0
-        assert sum(row["point_count"] for row in stored_rows(Path(tmp_path, "result"))) == len(archive.frame("points"))
+        assert run("job", "filter_archive_heights", archive.dir, tmp_path, "colour=red") == 2
+        assert run("job", "filter_archive_heights", archive.dir, tmp_path, "min_z=4", "max_z=5.5") == 0
+        assert len(stored_rows(tmp_path / "result")) == archive.frame("points").z.between(4, 5.5).sum()

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pointframe.jobs.files import audit, export, ingest, transform
+from pointframe.jobs.files import audit, export, ingest, submitted, transform
 from pointframe.jobs.spatial.layouts import tile_split_buffered
 from pointframe.sources.incremental import BatchTable
 from pointframe.sources.tables import read_table
@@ -214,7 +214,7 @@ def test_request_check_matches_running_the_requests_in_turn(spark, archive, read
         if verdict == "ok":
             last_writer[request["outfile"]] = request["request_id"]
     expected = [(key, verdict, key in last_writer.values()) for key, verdict in verdicts.items()]
-    assert_same_rows(transform.job_request_check(spark, archive.dir), expected)
+    assert_same_rows(submitted.job_request_check(spark, archive.dir), expected)
 
 
 def run_request(request, xyz, systems):
@@ -238,7 +238,7 @@ def run_request(request, xyz, systems):
 
 @pytest.mark.filterwarnings("ignore::RuntimeWarning")
 def test_stage_lists_run_as_they_would_one_by_one(spark, archive, readable, systems, tmp_path):
-    result = transform.las_stage_list_job(spark, archive.dir, tmp_path)
+    result = submitted.las_stage_list_job(spark, archive.dir, tmp_path)
     report, expected = statuses(tmp_path / "report", "request_id"), []
     for request in archive.rows("job_requests"):
         key = request["request_id"]

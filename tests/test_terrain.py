@@ -16,7 +16,8 @@ from pointframe.jobs.objects.forests import tree_crowns
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.terrain.grids import terrain_void_fill
 from pointframe.jobs.terrain.ground import contour_lines, ground_filter, terrain_triangulation
-from tests.support.archives import assert_same_rows, stored_rows
+from tests.support.archives import Archive, assert_same_rows, stored_rows
+from tests.support.awkward_rows import point
 
 
 def cross(a, b, c):
@@ -44,16 +45,33 @@ def test_tile_triangles_are_exactly_those_with_empty_circles(places, step):
     assert sorted(tuple(row) for row in triangulate(*xy.T) if row[0] != OUTSIDE) == expected
 
 
-@pytest.mark.usefixtures("any_limits")
-def test_the_tiled_mesh_equals_that_of_each_whole_survey(spark, archive):
-    vertices = (
-        archive.frame("points").query("classification == 2").groupby(["survey_id", "x", "y"], as_index=False).z.min()
-    )
-    expected = []
-    for survey_id, survey in vertices.groupby("survey_id"):
+def whole_meshes(archive):
+    ground = archive.frame("points").query("classification == 2")
+    triangles = []
+    for survey_id, survey in ground.groupby(["survey_id", "x", "y"], as_index=False).z.min().groupby("survey_id"):
         xyz = survey[["x", "y", "z"]].to_numpy()
-        expected += [(survey_id, *xyz[row].ravel()) for row in triangulate(xyz[:, 0], xyz[:, 1]) if row[0] != OUTSIDE]
-    assert_same_rows(terrain_triangulation(spark, archive.dir), expected, tolerance=0)
+        triangles += [(survey_id, *xyz[row].ravel()) for row in triangulate(xyz[:, 0], xyz[:, 1]) if row[0] != OUTSIDE]
+    return triangles
+
+
+def test_the_mesh_equals_that_of_each_whole_survey(spark, archive):
+    assert_same_rows(terrain_triangulation(spark, archive.dir), whole_meshes(archive), tolerance=0)
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_tiles_of_many_sizes_join_without_a_seam(spark, archive, tmp_path):
+    random = np.random.default_rng(2)
+    field = random.uniform(-150, 150, (2500, 2))
+    parts = [
+        field[np.hypot(*(field - 60).T) > 50],
+        random.normal(0, 1.5, (900, 2)),
+        random.normal((-128, 40), 8, (900, 2)),
+        np.array(list(product(range(115, 140), range(-12, 12)))),
+        [(5000, -3000)],
+    ]
+    rows = [point(1, n, 1, x, y, n % 7) for n, (x, y) in enumerate(np.concatenate(parts).round(2))]
+    land = Archive.build(tmp_path, archive.sample, keep_sample=False, points=rows)
+    assert_same_rows(terrain_triangulation(spark, land.dir), whole_meshes(land), tolerance=0)
 
 
 def ground_cells(archive, how):
