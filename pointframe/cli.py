@@ -1,4 +1,4 @@
-"""The command line: transform, copy, inspect and compare LAS files, and run archive jobs by name."""
+"""The command line: transform, copy, load, inspect and compare LAS files, and run archive jobs by name."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from pointframe import storage
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
+from pointframe.jobs.files.ingest import DeliveryTable
 from pointframe.jobs.files.single import PointCounts, copy_file, open_one_file, reproject_thin_file, transform_file
 from pointframe.jobs.registry import all_jobs
 from pointframe.operators.compare import compare_clouds
@@ -47,6 +49,13 @@ def _copy(options: argparse.Namespace) -> int:
     return _print_counts(options, PointCounts(count, count))
 
 
+def _load(options: argparse.Namespace) -> int:
+    table = DeliveryTable(_session(), storage.absolute(options.table), newest_only=True)
+    table.load_paths(options.paths)
+    print(f"{options.table} holds {table.points().count()} points; {table.quarantine().count()} files are set aside")
+    return 0
+
+
 def _info(options: argparse.Namespace) -> int:
     files = read_headers(_session(), options.paths).orderBy("path")
     for file in files.select("path", "verdict", "las_version", "point_format", "point_count").toLocalIterator():
@@ -104,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     copy = commands.add_parser("copy", parents=[files, chunks], help="copy to uncompressed LAS, replacing the outfile")
     copy.set_defaults(command=_copy)
 
+    load = commands.add_parser("load", help="load new and changed files into a point table")
+    load.add_argument("--table", required=True, help="the table's folder")
+    load.add_argument("paths", nargs="+", help="files, folders or glob patterns")
+    load.set_defaults(command=_load)
+
     info = commands.add_parser("info", help="print each file's verdict, version, point format and point count")
     info.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     info.set_defaults(command=_info)
@@ -126,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status: 2 for a mistake in the arguments or the input."""
     options = _parser().parse_args(argv)
     try:
         with scratch_scope():

@@ -97,10 +97,12 @@ def catalog_from_table(definitions: DataFrame) -> dict[str, CoordinateSystem]:
 
 
 def projected_only(catalog: Catalog) -> dict[str, CoordinateSystem]:
+    """The systems whose coordinates are eastings and northings."""
     return {code: system for code, system in catalog.items() if system.is_projected}
 
 
 def utm(zone: int, south: bool = False, ellipsoid: str = "wgs84") -> CoordinateSystem:
+    """A Universal Transverse Mercator zone."""
     if not 1 <= zone <= 60:
         raise ValueError(f"UTM zones run from 1 to 60, not {zone}")
     return CoordinateSystem(
@@ -187,6 +189,7 @@ def _from_proj_options(options: Mapping[str, str]) -> CoordinateSystem:
 
 
 def is_proj_text(name: object) -> bool:
+    """Whether ``name`` is a PROJ definition string rather than a code."""
     return isinstance(name, str) and name.lstrip().startswith("+")
 
 

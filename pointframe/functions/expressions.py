@@ -37,10 +37,12 @@ def finite_sql(*values: str) -> str:
 
 
 def is_finite(*names: str) -> Column:
+    """``finite_sql`` as a column."""
     return F.expr(finite_sql(*names))
 
 
 def squared_length_sql(components: Iterable[str]) -> str:
+    """SQL for the sum of squares, added in the order given so that it rounds the same everywhere."""
     return f"({' + '.join(f'({component}) * ({component})' for component in components)})"
 
 
@@ -76,6 +78,7 @@ def one_of_sql(value: str, texts: Iterable[str]) -> str:
 
 
 def is_one_of(name: str, texts: Iterable[str]) -> Column:
+    """``one_of_sql`` as a column."""
     return F.expr(one_of_sql(name, texts))
 
 

@@ -31,10 +31,12 @@ CLASS_KEY = f"""CASE WHEN {classes.GROUND} THEN 'ground' WHEN {classes.VEGETATIO
 
 
 def exchange_axes(xyz: np.ndarray) -> np.ndarray:
+    """Swap x and y."""
     return xyz[:, [1, 0, 2]]
 
 
 def centre(xyz: np.ndarray) -> np.ndarray:
+    """Subtract the mean, by way of the first point so that large coordinates cost no precision."""
     local = xyz - xyz[0]
     return local - local.mean(axis=0)
 
@@ -48,6 +50,7 @@ def despike(xyz: np.ndarray, reach: int, *, limit: float) -> np.ndarray:
 
 
 def affine(xyz: np.ndarray, matrix: tuple[tuple[float, ...], ...]) -> np.ndarray:
+    """Apply a 3 x 4 matrix whose last column is the shift."""
     x, y, z = xyz.T
     return np.column_stack([a * x + b * y + c * z + shift for a, b, c, shift in matrix])
 

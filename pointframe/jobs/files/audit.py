@@ -9,7 +9,7 @@ from pointframe.functions.expressions import BOUNDS, aggregates, bounds, is_one_
 from pointframe.jobs.inputs import delivered_files, read_catalog
 from pointframe.runtime import output_folder, write_table
 from pointframe.sources.las.copier import copy_las_files
-from pointframe.sources.las.headers import IS_READABLE, IS_SOUND, OFFSETS, SCALES, embedded_crs
+from pointframe.sources.las.headers import IS_READABLE, IS_SOUND, OFFSETS, SCALES, embedded_crs, is_inline
 from pointframe.sources.las.layout import RETURN_NUMBERS
 from pointframe.sources.las.reader import read_points, scan_blocks
 
@@ -17,8 +17,9 @@ QUARANTINE_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp_nt
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The delivered files to set aside, with their reason and their bytes."""
-    return files.where(f"NOT ({IS_READABLE})").select("file_id", "file_path", "delivered_at", "verdict", "file_bytes")
+    """The delivered files to set aside, with their reason and, if they came inline, their bytes."""
+    content = "file_bytes" if is_inline(files) else "binary(NULL) AS file_bytes"
+    return files.where(f"NOT ({IS_READABLE})").selectExpr("file_id", "file_path", "delivered_at", "verdict", content)
 
 
 def las_header_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

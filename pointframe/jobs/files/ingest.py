@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import aggregates
 from pointframe.jobs.files.audit import QUARANTINE_SCHEMA, unreadable_files
-from pointframe.jobs.inputs import as_file_table
+from pointframe.jobs.inputs import as_file_table, deliveries_by_path
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, output_folder
 from pointframe.sources.incremental import BatchTable
-from pointframe.sources.las.headers import IS_READABLE
+from pointframe.sources.las.headers import IS_READABLE, Paths, list_files
 from pointframe.sources.las.layout import ATTRIBUTES
 from pointframe.sources.las.reader import read_points
 from pointframe.sources.tables import read_table
@@ -76,6 +76,10 @@ class DeliveryTable:
         self._quarantine.append(load_id, unreadable_files(files).join(entries, "file_id", "semi"))
         self._ledger.append(load_id, entries)
 
+    def load_paths(self, paths: Paths) -> None:
+        """Add stored files, folders or glob patterns. A large file is read by many tasks."""
+        self.load(deliveries_by_path(list_files(self._ledger.spark, paths)))
+
     def ledger(self) -> DataFrame:
         return self._ledger.read()
 

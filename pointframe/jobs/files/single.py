@@ -23,6 +23,8 @@ from pointframe.sources.las.writer import require_free_target, require_written,
 
 @dataclass(frozen=True)
 class PointCounts:
+    """How many points a file-to-file job took in and put out."""
+
     read: int
     written: int
 

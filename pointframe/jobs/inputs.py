@@ -15,6 +15,7 @@ from pointframe.sources.tables import read_table
 
 
 def archive_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived point, without chunks."""
     return read_table(spark, data_dir, "points")
 
 
@@ -28,7 +29,22 @@ def as_file_table(deliveries: DataFrame) -> DataFrame:
     return describe_files(deliveries.withColumns({"source_id": deliveries["file_id"], "crs": normalised("crs")}))
 
 
+def deliveries_by_path(listing: DataFrame) -> DataFrame:
+    """Stored files, as listed by Spark's ``binaryFile`` source, as deliveries whose bytes stay where they are.
+
+    A file that is modified counts as a new delivery of its path.
+    """
+    return listing.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "path AS file_path",
+        "string(NULL) AS crs",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS delivered_at",
+        "path",
+    )
+
+
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file table of all deliveries, unreadable ones included."""
     return as_file_table(read_table(spark, data_dir, "las_files"))
 
 
@@ -50,6 +66,7 @@ def usable_areas(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The archive's coordinate systems by code."""
     return catalog_from_table(read_table(spark, data_dir, "crs_defs"))
 
 
@@ -59,6 +76,7 @@ def has_projected_crs(catalog: Catalog) -> Column:
 
 
 def archive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files' headers, with ``crs`` normalised."""
     return read_table(spark, data_dir, "sources").withColumn("crs", normalised("crs"))
 
 

@@ -13,6 +13,7 @@ _LEAST_TASKS = 8
 
 
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``features`` column that MLlib's estimators read."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 

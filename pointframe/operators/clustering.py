@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pointframe.cloud import POSITION, XYZ
 from pointframe.functions.expressions import cell_of
 from pointframe.operators.graphs import connected_components
-from pointframe.operators.tiled_search import with_nearest
 from pointframe.operators.neighbours import linking_pairs, neighbours_within, without_closer
 from pointframe.operators.ranking import with_row_ids
 from pointframe.operators.skew import attach
+from pointframe.operators.tiled_search import with_nearest
 from pointframe.runtime import materialize
 
 
@@ -36,13 +36,13 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     """
     # Looking for just the nearest few, rather than counting all neighbours, costs the same at any density.
     found = with_nearest(points, points.select(*POSITION), radius, min_neighbours)
-    judged = materialize(found.selectExpr(*points.columns, f"size(distances2) = {min_neighbours} AS _is_core"))
-    cores = _core_clusters(judged.where("_is_core"), radius)
-    others = judged.where("NOT _is_core").select(*POSITION)
+    marked = materialize(found.selectExpr(*points.columns, f"size(distances2) = {min_neighbours} AS _is_core"))
+    cores = _core_clusters(marked.where("_is_core"), radius)
+    others = marked.where("NOT _is_core").select(*POSITION)
     reached = neighbours_within(others, cores, radius, {"near_cluster": "min(near_cluster)"})
     borders = reached.groupBy(*POSITION).agg(F.min("near_cluster").alias("cluster"))
     role = "CASE WHEN _is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END"
-    labelled = attach(judged, materialize(cores.unionByName(borders)), POSITION, "left")
+    labelled = attach(marked, materialize(cores.unionByName(borders)), POSITION, "left")
     return labelled.selectExpr(*points.columns, f"{role} AS point_role", "cluster")
 
 

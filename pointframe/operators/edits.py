@@ -16,6 +16,7 @@ _IS_VALID = f"{_IS_DELETE} OR (lower(trim(op)) <=> 'upsert' AND {finite_sql(*XYZ
 
 
 def invalid_edits(edits: DataFrame) -> DataFrame:
+    """The edits that ``valid_edits`` leaves out, unchanged."""
     return edits.where(f"NOT ({_IS_VALID})")
 
 

@@ -1,6 +1,6 @@
 """Connected components and path ordering for graphs whose edges join things that lie close together.
 
-Both contract the graph: each task resolves the edges of one region, and only what crosses regions goes
+Both shrink the graph: each task resolves the edges of one region, and only what crosses regions goes
 on to the next, far smaller level. So the number of Spark passes doesn't grow with a component's length,
 and no task holds more than its share of edges, even if one component is the whole graph.
 Rows carry ``survey_id``, ``x`` and ``y`` just to decide which of them share a task.
@@ -26,7 +26,7 @@ _PLACE_SCHEMA = "survey_id bigint, x double, y double"
 _STRIP_WIDTHS = (256, 2048, 16384, 131072)
 
 
-def _contract(
+def _resolve_regions(
     edges: DataFrame, level: int, resolve: Callable[[pa.Table], pa.Table], schema: str
 ) -> tuple[DataFrame, bool]:
     """Run ``resolve`` on each region's edges (``a``, ``b``). Also tells whether one region held them all."""
@@ -75,7 +75,7 @@ def _label_region(edges: pa.Table) -> pa.Table:
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """For each ``node`` that the bigint edges (``a``, ``b``) mention, the lowest node of its ``component``."""
-    local, is_complete = _contract(
+    local, is_complete = _resolve_regions(
         edges.select("a", "b", *PLACE), level, _label_region, "node bigint, component bigint"
     )
     if is_complete:
@@ -113,7 +113,7 @@ def path_positions(links: DataFrame, level: int = 0) -> DataFrame:
     A path's first node has no link; a loop's has one to itself.
     """
     schema = "a bigint, b bigint, steps bigint"
-    local, is_complete = _contract(links.select("a", "b", "steps", *PLACE), level, _follow_region, schema)
+    local, is_complete = _resolve_regions(links.select("a", "b", "steps", *PLACE), level, _follow_region, schema)
     if is_complete:
         return local.select("a", "b", "steps")
     anchors = local.selectExpr("b AS a").distinct()

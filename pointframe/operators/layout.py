@@ -74,10 +74,10 @@ def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6
             for level in range(depth)
         ]
         can_win = reduce(or_, [F.row_number().over(window) <= level + 1 for level, window in enumerate(windows)])
-        judged = materialize(salted.where("_salts > 1").repartition(*root, "_salt").withColumn("_can_win", can_win))
-        losers = [judged.where("NOT _can_win").select(*rows.columns)]
+        marked = materialize(salted.where("_salts > 1").repartition(*root, "_salt").withColumn("_can_win", can_win))
+        losers = [marked.where("NOT _can_win").select(*rows.columns)]
         rows = (
-            salted.where("_salts IS NULL").select(*rows.columns).union(judged.where("_can_win").select(*rows.columns))
+            salted.where("_salts IS NULL").select(*rows.columns).union(marked.where("_can_win").select(*rows.columns))
         )
     rows = rows.repartition(*root)
     for level in range(depth):

@@ -15,6 +15,7 @@ _SLOT_MICROS = 30 * MAX_POSE_GAP_MICROS
 
 
 def usable_poses(poses: DataFrame) -> DataFrame:
+    """The poses whose position and yaw are all finite."""
     return poses.where(finite_sql(*XYZ, "yaw"))
 
 

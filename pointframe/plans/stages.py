@@ -127,5 +127,6 @@ def run_stages(points: DataFrame, stages: Iterable[Stage | str], library: StageL
 
 
 def as_stages(stages: Iterable[Stage | str], library: StageLibrary | None = None) -> list[Stage]:
+    """Turn those stages that are given as command-line text into ``Stage`` objects."""
     library = library or StageLibrary()
     return [library.from_text(stage) if isinstance(stage, str) else stage for stage in stages]

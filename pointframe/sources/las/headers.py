@@ -24,6 +24,8 @@ from pointframe.runtime import extend_rows, materialize, ship_package
 from pointframe.sources.las import layout
 from pointframe.sources.las.layout import HEADER
 
+Paths = str | os.PathLike | Iterable[str | os.PathLike]
+
 SCALES = tuple(f"scale_{axis}" for axis in XYZ)
 OFFSETS = tuple(f"offset_{axis}" for axis in XYZ)
 IS_READABLE = "verdict = 'readable'"
@@ -86,6 +88,7 @@ def _describe_stored(file: dict) -> dict:
 
 
 def is_inline(files: DataFrame) -> bool:
+    """Whether the table holds its files' bytes rather than their paths."""
     return "file_bytes" in files.columns
 
 
@@ -109,7 +112,8 @@ def describe_files(files: DataFrame) -> DataFrame:
     # Only the head goes to Python. Unpacking by a generator keeps later filters from repeating the call.
     description = describe(F.substring("file_bytes", 1, HEADER.itemsize), F.octet_length("file_bytes"))
     described = files.select("*", F.inline(F.array(description)))
-    return described.withColumn("preamble", F.expr("substring(file_bytes, 1, least(points_offset, byte_count))"))
+    preamble = "substring(file_bytes, 1, least(coalesce(points_offset, 0), byte_count))"
+    return described.withColumn("preamble", F.expr(preamble))
 
 
 def headers_only(files: DataFrame) -> DataFrame:
@@ -117,12 +121,16 @@ def headers_only(files: DataFrame) -> DataFrame:
     return materialize(files.drop("file_bytes"))
 
 
-def read_headers(spark: SparkSession, paths: str | os.PathLike | Iterable[str | os.PathLike]) -> DataFrame:
-    """The file table for files, folders or glob patterns. A file's path is also its ``source_id``."""
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``path`` and ``modificationTime`` of files, folders or glob patterns. No file is opened."""
     paths = [paths] if isinstance(paths, (str, os.PathLike)) else paths
-    # Only the path is selected, so this source lists the files without reading them.
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([os.fspath(p) for p in paths])
-    return describe_files(listing.selectExpr("path AS source_id", "path"))
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return source.load([os.fspath(path) for path in paths]).select("path", "modificationTime")
+
+
+def read_headers(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The file table for files, folders or glob patterns. A file's path is also its ``source_id``."""
+    return describe_files(list_files(spark, paths).selectExpr("path AS source_id", "path"))
 
 
 def embedded_crs(files: DataFrame) -> Column:

@@ -13,6 +13,7 @@ class DecodingError(ValueError):
 
 
 def has_decoder() -> bool:
+    """Whether the optional packages are installed here."""
     return find_spec("laspy") is not None and any(find_spec(backend) for backend in ("lazrs", "laszip"))
 
 

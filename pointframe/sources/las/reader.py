@@ -7,8 +7,7 @@ decoded by one NumPy call. So a large file is read by many tasks, and many small
 from __future__ import annotations
 
 import io
-import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pointframe.cloud import BLOCK_POINTS, DEFAULT_POINTS_PER_CHUNK, XYZ, requir
 from pointframe.functions.expressions import BOUNDS
 from pointframe.runtime import extend_rows, materialize, ship_package, task_count
 from pointframe.sources.las import laz, records
-from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, describe_files, is_inline, read_headers
+from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, Paths, describe_files, is_inline, read_headers
 from pointframe.sources.las.layout import ATTRIBUTES, RECORD_TAIL
 
 POINTS_PER_TASK = 2_000_000
@@ -139,7 +138,7 @@ def scan_blocks(files: DataFrame) -> DataFrame:
     return extend_rows(spread_blocks(cut_blocks(files)), _scan_block, columns, keep=["source_id", "block_id"])
 
 
-def open_files(spark: SparkSession, paths: str | os.PathLike | Iterable[str | os.PathLike]) -> DataFrame:
+def open_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The stored file table for ``paths``. Raises ValueError if one of the files can't be decoded."""
     files = materialize(read_headers(spark, paths))
     broken = files.where(f"NOT ({is_decodable()})").select("path", "verdict").first()
@@ -156,7 +155,7 @@ def written_files(report: DataFrame, key: str = "source_id") -> DataFrame:
 
 def read_las(
     spark: SparkSession,
-    paths: str | os.PathLike | Iterable[str | os.PathLike],
+    paths: Paths,
     points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK,
     attributes: bool | Sequence[str] = False,
     max_chunks: int | None = None,
@@ -165,6 +164,7 @@ def read_las(
 
     ``attributes`` is True for all of ``ATTRIBUTES``, or a list of names. ``max_chunks`` reads only the
     start of each file. An unreadable file raises; to skip those, use ``read_headers`` and ``read_points``.
+    Spark can't see how large the cloud is, so give it a ``merge`` hint before joining it to a large table.
     """
     files = open_files(spark, paths)
     if max_chunks is not None:

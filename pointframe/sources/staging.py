@@ -44,6 +44,7 @@ def _part_path(staged: str, offset: int) -> str:
 
 
 def write_piece(staged: str, offset: int, data: bytes | memoryview) -> None:
+    """Put ``data`` at this byte offset of a staged file."""
     if not storage.is_mounted(staged):
         with storage.open_output(_part_path(staged, offset)) as part:
             part.write(data)
@@ -66,12 +67,12 @@ def _join_parts(staged: str) -> None:
 
 def _discard_staged(file: dict) -> dict:
     """Remove what is left of the hidden file and parts that ``open_file`` made in this run."""
-    system, inner = storage.locate(file["staged_path"])
-    with contextlib.suppress(FileNotFoundError):
+    staged = file["staged_path"]
+    system, inner = storage.locate(staged)
+    if storage.exists(staged):
         system.delete_file(inner)
-    if not storage.is_mounted(file["staged_path"]):
-        with contextlib.suppress(FileNotFoundError):
-            system.delete_dir(_parts_folder(inner))
+    if not storage.is_mounted(staged) and storage.exists(_parts_folder(staged)):
+        system.delete_dir(_parts_folder(inner))
     return {}
 
 

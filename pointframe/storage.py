@@ -46,6 +46,7 @@ def file_size(path: str) -> int | None:
 
 
 def exists(path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, inner = locate(path)
     return system.get_file_info(inner).type != fs.FileType.NotFound
 
@@ -58,16 +59,19 @@ def list_names(folder: str) -> list[str]:
 
 
 def open_input(path: str) -> NativeFile:
+    """A seekable binary reader."""
     system, inner = locate(path)
     return system.open_input_file(inner)
 
 
 def open_output(path: str) -> NativeFile:
+    """A binary writer for a new file; missing folders are made."""
     system, inner = locate(path)
     system.create_dir(posixpath.dirname(inner))
     return system.open_output_stream(inner, compression=None)
 
 
 def read_range(path: str, start: int, length: int) -> bytes:
+    """Up to ``length`` bytes from ``start`` on."""
     with open_input(path) as file:
         return file.read_at(length, start)

@@ -133,6 +133,7 @@ def _las_files(random):
         patched(plain, 139, "<d", nan),
         patched(plain, 155, "<d", -inf),
         patched(newest, 247, "<Q", 2**62),
+        patched(pack(cloud(9), 4, 6, evlr=b"\2" * 70, **near), 247, "<Q", 5),
     ]
     rows = [
         {

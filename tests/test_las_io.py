@@ -155,6 +155,15 @@ class TestCommandLine:
         assert run("info", copied) == 0
         assert capsys.readouterr().out.endswith("copied.las\treadable\t1.2\t3\t10\n")
 
+    def test_load_takes_new_and_changed_files_once(self, grid_file, large_file, tmp_path, capsys):
+        broken = tmp_path / "broken.las"
+        broken.write_bytes(pack(GRID)[:-1])
+        words = ["load", "--table", tmp_path / "table", grid_file, large_file, broken]
+        assert run(*words) == 0
+        grid_file.write_bytes(pack(GRID[:4]))
+        assert run(*words) == 0
+        assert capsys.readouterr().out.endswith(f"holds {2 * BLOCK_POINTS + 7 + 4} points; 1 files are set aside\n")
+
     @pytest.mark.parametrize("stage, outfile", [("rotate=3", "a.las"), ("decimate=2.5", "a.las"), ("scale", "a.laz")])
     def test_mistakes_are_caught_before_the_input_is_opened(self, tmp_path, stage, outfile):
         assert run("run", "-f", tmp_path / "absent.las", "--outfile", tmp_path / outfile, stage) == 2

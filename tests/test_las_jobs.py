@@ -14,7 +14,7 @@ from pointframe.sources.incremental import BatchTable
 from pointframe.sources.tables import read_table
 from tests.support import geodesy
 from tests.support.archives import assert_same_rows, stored_rows
-from tests.support.las_bytes import COLOUR_AT, embedded_code, read_valid, unpack
+from tests.support.las_bytes import COLOUR_AT, embedded_code, patched, read_valid, unpack
 
 
 @pytest.fixture(scope="module")
@@ -119,9 +119,12 @@ def test_copy_keeps_everything_but_trailing_junk(spark, archive, files, readable
     ]
     assert_same_rows(transform.las_copy_job(spark, archive.dir, tmp_path, points_per_chunk=64), expected)
     for key, file in readable.items():
-        copy = (tmp_path / "files" / f"{key}.las").read_bytes()
-        assert not file.count or (file.file_bytes.startswith(copy) and not copy.endswith(b"junk"))
-    assert (tmp_path / "files" / "100012.las").read_bytes() == files[100_012].file_bytes
+        wanted = file.file_bytes[: file.start + file.count * file.length]
+        if file.version == "1.4" and (extended_start := int.from_bytes(wanted[235:243], "little")):
+            wanted = patched(wanted, 235, "<Q", len(wanted)) + file.file_bytes[extended_start:]
+        assert (
+            (tmp_path / "files" / f"{key}.las").read_bytes() == patched(wanted, 96, "<I", min(file.start, len(wanted)))
+        )
     assert statuses(tmp_path / "report") == {key: f.verdict.replace("readable", "written") for key, f in files.items()}
 
 
