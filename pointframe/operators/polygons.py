@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointframe.cloud import XY
 from pointframe.functions.expressions import INFINITY, double_sql, finite_sql, squared_length_sql
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, over_all_cores
 
 HAS_USABLE_RING = f"coalesce(size(ring) >= 3 AND forall(ring, v -> {finite_sql('v.x', 'v.y')}), false)"
 
@@ -96,7 +96,8 @@ def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> Da
     reach = double_sql(pad)
     crossed = f"sequence(floor((e.ay - {reach}) / _strip_height), floor((e.by + {reach}) / _strip_height))"
     strips = (
-        rings.selectExpr("area_id", "_strip_height", f"explode({_EDGES}) AS e")
+        over_all_cores(rings, "area_id")
+        .selectExpr("area_id", "_strip_height", f"explode({_EDGES}) AS e")
         .selectExpr("area_id", "e", f"explode({crossed}) AS _strip")
         .groupBy("area_id", "_strip")
         .agg(F.expr("collect_list(e) AS _edges"))

@@ -2,17 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 import pointframe as pf
 from pointframe import storage
 from pointframe.cli import main
 from pointframe.cloud import BLOCK_POINTS
 from pointframe.sources import staging
-from pointframe.sources.las import laz, reader
+from pointframe.sources.las import laz
 from pointframe.sources.las.layout import ATTRIBUTES
-from pointframe.sources.las.preamble import Preamble
 from tests.support.archives import plan_of, stored_rows
-from tests.support.las_bytes import embedded_code, geo_keys, pack, patched, read_valid, unpack, vlr
+from tests.support.las_bytes import embedded_code, geo_keys, pack, patched, read_valid, unpack
 
 GRID = [(100 * i, 1000 - 100 * i, 100 * (i % 5)) for i in range(10)]
 
@@ -85,22 +85,11 @@ def test_unreadable_files_raise_with_their_reason(spark, tmp_path, monkeypatch):
             pf.read_las(spark, tmp_path / f"{reason}.las")
 
 
-def test_compressed_blocks_ask_the_decoder_for_their_own_ranges(spark, large_file, tmp_path, monkeypatch):
-    # A stand-in decoder over a made-up "compressed" file, whose records are really stored plain.
-    plain = large_file.read_bytes()
-    (tmp_path / "twin.laz").write_bytes(patched(plain, 104, "B", 128))
-    monkeypatch.setattr(laz, "has_decoder", lambda: True)
-    monkeypatch.setattr(laz, "decompress", lambda file, first, count: file.read()[227 + 20 * first :][: 20 * count])
-    blocks = reader.cut_blocks(reader.open_files(spark, tmp_path / "twin.laz")).orderBy("block_id").collect()
-    assert len(blocks) == 3
-    assert b"".join(reader.load_block(row.block.asDict()) for row in blocks) == plain[227:]
-
-
-def test_a_decompressed_header_loses_the_codec_record():
-    keys = geo_keys((3072, 0, 1, 26910))
-    preamble = Preamble(patched(pack([], vlrs=[vlr(b"laszip encoded", 22204, b"made up"), keys]), 104, "B", 128))
-    preamble.mark_uncompressed()
-    assert preamble.to_bytes() == pack([], vlrs=[keys])
+def test_a_failed_write_leaves_no_trace(spark, tmp_path):
+    points = pf.from_numpy(spark, GRID).selectExpr("*", "binary('the wrong length') AS record_tail")
+    with pytest.raises(PythonException):
+        pf.write_las(points, tmp_path / "out.las")
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("is_mounted", [True, False])

@@ -57,7 +57,8 @@ def test_biomass_beats_the_mean_and_ignores_test_plots(spark, data_root, tmp_pat
     assert_same_rows(predict_biomass(archive_points(spark, data_dir), altered).drop("biomass"), result.collect())
 
 
-def test_models_cope_with_next_to_no_data(spark, archive, tmp_path):
+@pytest.mark.parametrize("label", [0, 2])
+def test_models_cope_with_next_to_no_data(spark, archive, tmp_path, label):
     plot = {
         "area_id": 1,
         "survey_id": 1,
@@ -65,7 +66,7 @@ def test_models_cope_with_next_to_no_data(spark, archive, tmp_path):
         "ring": [{"x": x, "y": y} for x, y in ((0, 0), (9, 0), (0, 9))],
     }
     tiny = Archive.build(
-        tmp_path, archive.sample, False, points=[point(1, n, 1, 1, 1, 1, 0) for n in range(12)], areas=[plot]
+        tmp_path, archive.sample, False, points=[point(1, n, 1, 1, 1, 1, label) for n in range(12)], areas=[plot]
     )
     assert {row.predicted_group for row in point_classifier(spark, tiny.dir).collect()} == {"ground"}
     assert [row.cover_type for row in land_cover_clusters(spark, tiny.dir).collect()] == [0]
