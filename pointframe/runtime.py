@@ -114,7 +114,7 @@ def ship_package(spark: SparkSession) -> None:
     path = f"{output_folder(spark, 'scratch/pointframe')}.zip"
     with storage.open_output(path) as file:
         file.write(content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(storage.absolute(path))
     _contexts_with_package.add(context)
 
 

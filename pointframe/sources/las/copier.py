@@ -24,7 +24,7 @@ def _open_copy(file: dict, overwrite: bool, restate: bool) -> dict:
     preamble.move_trailer(file["trailer_start"], file["body_size"])
     if restate:
         preamble.set_contents(file)
-    return staging.open_file(file["path"], preamble.to_bytes(), file["body_size"] + file["trailer_size"], overwrite)
+    return staging.open_file(file, preamble.to_bytes(), file["body_size"] + file["trailer_size"], overwrite)
 
 
 def _copy_block(row: dict) -> dict:

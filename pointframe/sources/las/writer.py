@@ -127,7 +127,7 @@ def _open_file(file: dict, overwrite: bool) -> dict:
     preamble.set_contents(file)
     body_size = file["point_count"] * file["record_length"]
     preamble.move_trailer(None, body_size)
-    return staging.open_file(file["path"], preamble.to_bytes(), body_size, overwrite)
+    return staging.open_file(file, preamble.to_bytes(), body_size, overwrite)
 
 
 def _slots(blocks: DataFrame, opened: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ Stores without random writes (HDFS, object stores) get a hidden part per piece,
 from __future__ import annotations
 
 import contextlib
-import posixpath
 import shutil
 import uuid
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 from pointframe import storage
 from pointframe.runtime import extend_rows, materialize, over_all_cores
 
-OPENED_COLUMNS = "status string, staged_path string, head_size bigint, byte_count bigint"
+OPENED_COLUMNS = "status string, head_size bigint, byte_count bigint"
 PIECES_WRITTEN = "path string, piece_size bigint"
 
 _COPY_BUFFER = 8 << 20
 
 
-def open_file(path: str, head: bytes, body_size: int, overwrite: bool) -> dict:
-    """Start a file with ``head`` and return ``OPENED_COLUMNS``. The status is 'staged' or 'exists'."""
-    if not overwrite and storage.exists(path):
+def open_file(file: dict, head: bytes, body_size: int, overwrite: bool) -> dict:
+    """Start a row's ``staged_path`` with ``head`` and return ``OPENED_COLUMNS``: status 'staged' or 'exists'."""
+    if not overwrite and storage.exists(file["path"]):
         return {"status": "exists"}
-    staged = posixpath.join(posixpath.dirname(path), f".staged-{uuid.uuid4().hex}")
-    with storage.open_output(staged if storage.is_mounted(path) else _part_path(staged, 0)) as file:
-        file.write(head)
-    return {"status": "staged", "staged_path": staged, "head_size": len(head), "byte_count": len(head) + body_size}
+    if storage.is_mounted(file["staged_path"]):
+        staged = Path(storage.absolute(file["staged_path"]))
+        staged.parent.mkdir(parents=True, exist_ok=True)
+        staged.touch()
+    write_piece(file["staged_path"], 0, head)
+    return {"status": "staged", "head_size": len(head), "byte_count": len(head) + body_size}
 
 
 def _parts_folder(staged: str) -> str:
@@ -94,8 +96,11 @@ def publish_file(file: dict) -> dict:
 
 
 def stage_files(planned: DataFrame, opener: Callable[[dict], dict], keep: Sequence[str]) -> DataFrame:
-    """Start every planned file by ``opener``, and store ``OPENED_COLUMNS`` along with those in ``keep``."""
-    return materialize(extend_rows(over_all_cores(planned, "path"), opener, OPENED_COLUMNS, keep))
+    """Start every planned ``path`` by ``opener``, and store ``OPENED_COLUMNS`` along with those in ``keep``."""
+    # The hidden name is new for each run, but the same for every try of a task.
+    hidden = f"concat(regexp_replace(path, '[^/]*$', ''), '.staged-{uuid.uuid4().hex}-', md5(path))"
+    files = over_all_cores(planned, "path").withColumn("staged_path", F.expr(hidden))
+    return materialize(extend_rows(files, opener, OPENED_COLUMNS, [*keep, "staged_path"]))
 
 
 def publish_files(opened: DataFrame, pieces: DataFrame) -> DataFrame:

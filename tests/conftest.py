@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time and a half-hour offset: no result may depend on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared folder")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

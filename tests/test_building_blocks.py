@@ -1,6 +1,7 @@
 """The shared folder, incremental tables, skew-proof joins and ranks, and graph contraction."""
 
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -21,14 +22,16 @@ from tests.support.archives import assert_same_rows
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in unquote(file) for file in files)
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
-        inner = materialize(outer)
-    assert outer.count() == 3 and not any(map(storage.exists, inner.inputFiles()))
+        file = unquote(materialize(outer).inputFiles()[0])
+        assert storage.exists(file)
+    assert outer.count() == 3 and not storage.exists(file)
 
 
 def test_a_cluster_must_name_a_shared_folder():

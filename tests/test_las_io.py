@@ -97,10 +97,12 @@ def test_repeated_tasks_publish_a_file_exactly_once(tmp_path, monkeypatch, is_mo
     monkeypatch.setattr(storage, "is_mounted", lambda path: is_mounted)
     target = tmp_path / "file"
     target.write_bytes(b"old")
-    assert staging.open_file(str(target), b"head", 4, overwrite=False) == {"status": "exists"}
-    opened = {**staging.open_file(str(target), b"head", 4, overwrite=True), "path": str(target), "piece_size": 4}
+    file = {"path": str(target), "staged_path": str(tmp_path / ".staged"), "piece_size": 4}
+    assert staging.open_file(file, b"head", 4, overwrite=False) == {"status": "exists"}
+    opened = file | staging.open_file(file, b"head", 4, overwrite=True)
     for offset, data in [(6, b"cd"), (4, b"ab"), (6, b"cd")]:
         staging.write_piece(opened["staged_path"], offset, data)
+    staging.open_file(file, b"head", 4, overwrite=True)
     assert target.read_bytes() == b"old"
     staging.publish_file(opened)
     assert list(tmp_path.iterdir()) == [target]
