@@ -12,6 +12,8 @@ from pointframe.cloud import XY, XYZ
 
 INFINITY = "double('inf')"
 NAN = "double('nan')"
+# A factor that widens a search range by more than rounding can add to a distance.
+SLACK = 1 + 1e-9
 BOUNDS = tuple(f"{end}_{axis}" for end in ("min", "max") for axis in XYZ)
 
 
@@ -56,6 +58,12 @@ def cell_of(size: float, name: str = "cell", axes: Sequence[str] = XY) -> list[C
     return [F.expr(f"floor({axis} / {double_sql(size)}) AS {name}_{axis}") for axis in axes]
 
 
+def cells_within_sql(value: str, reach: float, size: float) -> str:
+    """SQL for the array of grid indexes, along one axis, whose cells lie within ``reach`` of ``value``."""
+    first, last = (f"floor(({value} {sign} {double_sql(reach)}) / {double_sql(size)})" for sign in "-+")
+    return f"sequence({first}, {last})"
+
+
 def aggregates(**columns: str) -> list[Column]:
     """Named SQL expressions as columns, for ``agg``."""
     return [F.expr(f"{sql} AS {name}") for name, sql in columns.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK, with_chunks
 from pointframe.functions.crs import Catalog, catalog_from_table, projected_only
 from pointframe.functions.expressions import is_one_of, normalised
-from pointframe.operators.polygons import HAS_USABLE_RING
+from pointframe.functions.rings import HAS_USABLE_RING
 from pointframe.operators.reproject import PerRow, SystemName, reproject
 from pointframe.operators.skew import attach
 from pointframe.sources.las.headers import describe_files

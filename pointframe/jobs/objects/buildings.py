@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pointframe.cloud import POINT_KEY, POSITION
 from pointframe.functions.classes import BUILDING, GROUND
 from pointframe.functions.expressions import aggregates
+from pointframe.functions.rings import RING_AREA
 from pointframe.jobs.inputs import archive_points, usable_areas
 from pointframe.operators.clustering import density_clusters
 from pointframe.operators.outlines import square_outlines
 from pointframe.operators.planes import dominant_planes
-from pointframe.operators.polygons import RING_AREA, points_around_rings, points_in_rings
+from pointframe.operators.polygons import points_around_rings, points_in_rings
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.runtime import materialize
 

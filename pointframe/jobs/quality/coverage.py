@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pointframe.cloud import XYZ
 from pointframe.functions.classes import NOT_NOISE
 from pointframe.functions.expressions import aggregates, cell_of
+from pointframe.functions.rings import RING_AREA, RING_PERIMETER
 from pointframe.jobs.inputs import archive_points
 from pointframe.operators.compare import point_counts
 from pointframe.operators.hulls import convex_hulls
-from pointframe.operators.polygons import RING_AREA, RING_PERIMETER
 from pointframe.runtime import output_folder, write_table
 
 # A percentile's rank is off by at most 1 / accuracy.

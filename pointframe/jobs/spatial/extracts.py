@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointframe.cloud import POINT_KEY, XYZ
+from pointframe.functions.rings import HAS_USABLE_RING
 from pointframe.jobs.inputs import archive_points
-from pointframe.operators.polygons import HAS_USABLE_RING, points_in_boxes, points_in_rings
+from pointframe.operators.polygons import points_in_boxes, points_in_rings
 from pointframe.runtime import output_folder, write_table
 from pointframe.sources.outputs import write_clustered
 from pointframe.sources.tables import read_table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,13 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointframe.cloud import POINT_KEY, XY, XYZ
-from pointframe.functions.expressions import aggregates, cell_of, double_sql, squared_length_sql, with_morton_code
+from pointframe.functions.expressions import (
+    aggregates,
+    cell_of,
+    cells_within_sql,
+    double_sql,
+    squared_length_sql,
+    with_morton_code,
+)
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys, with_salt
 from pointframe.runtime import materialize
 
 TILE_KEY = ("survey_id", "tile_x", "tile_y")
 
+_ROOT_KEY = ("survey_id", "_root_x", "_root_y", "_root_z")
+_LAST_MORTON_CELL = (1 << 31) - 1
+
 
 def buffered_tiles(points: DataFrame, size: float, buffer: float) -> DataFrame:
     """Repeat each point in every tile that it is within ``buffer`` of, with ``is_buffer`` false in its own.
@@ -23,68 +34,56 @@ def buffered_tiles(points: DataFrame, size: float, buffer: float) -> DataFrame:
     A tile exists only if it is some point's own.
     """
     existing = materialize(points.select("survey_id", *cell_of(size, "tile")).distinct())
-    side, margin = double_sql(size), double_sql(buffer)
     for axis in XY:
-        candidates = f"sequence(floor(({axis} - {margin}) / {side}), floor(({axis} + {margin}) / {side}))"
-        points = points.selectExpr("*", f"explode({candidates}) AS tile_{axis}")
-    is_buffer = f"tile_x != floor(x / {side}) OR tile_y != floor(y / {side})"
+        points = points.selectExpr("*", f"explode({cells_within_sql(axis, buffer, size)}) AS tile_{axis}")
+    is_buffer = " OR ".join(f"tile_{axis} != floor({axis} / {double_sql(size)})" for axis in XY)
     return attach(points.withColumn("is_buffer", F.expr(is_buffer)), existing, TILE_KEY, "semi")
 
 
 def with_z_order(points: DataFrame) -> DataFrame:
     """Add ``morton_code``, on a 1 m grid from the survey's corner, and ``out_index``, the rank by that code."""
     corners = materialize(points.groupBy("survey_id").agg(*aggregates(_west="min(floor(x))", _south="min(floor(y))")))
-    steps = [
-        f"least(try_subtract(floor({axis}), {corner}), {(1 << 31) - 1})" for axis, corner in zip(
-            XY, ("_west", "_south")
-        )
-    ]
-    coded = with_morton_code(attach(points, corners, "survey_id"), *steps).select(*points.columns, "morton_code")
+    east = f"least(try_subtract(floor(x), _west), {_LAST_MORTON_CELL})"
+    north = f"least(try_subtract(floor(y), _south), {_LAST_MORTON_CELL})"
+    coded = with_morton_code(attach(points, corners, "survey_id"), east, north).select(*points.columns, "morton_code")
     return with_sort_rank(coded, ["survey_id"], ["morton_code", *POINT_KEY], "out_index").drop("group_size")
 
 
-def _centre_order(size: float) -> list[Column | str]:
+def _rank_in_cube(size: float, groups: Sequence[str]) -> Column:
+    """A point's place in its cube, from 1: points without a level yet come first, the nearest to the centre ahead."""
     side = double_sql(size)
-    return [
-        F.expr(squared_length_sql(f"{axis} - (floor({axis} / {side}) + 0.5D) * {side}" for axis in XYZ)),
-        *POINT_KEY,
-    ]
+    cube = [F.expr(f"floor({axis} / {side})") for axis in XYZ]
+    from_centre = F.expr(squared_length_sql(f"{axis} - (floor({axis} / {side}) + 0.5D) * {side}" for axis in XYZ))
+    window = Window.partitionBy(*cube, *groups).orderBy(F.desc("detail_level"), from_centre, *POINT_KEY)
+    return F.row_number().over(window)
+
 
+def _contenders_and_rest(rows: DataFrame, sizes: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Whittle hot root cubes down, in parallel parts, to the points that could win a level.
 
-def _cube_indexes(size: float) -> list[Column]:
-    return [F.expr(f"floor({axis} / {double_sql(size)})") for axis in XYZ]
+    Coarser levels take at most n points from a cube of level n, so only its n + 1 nearest can win it.
+    """
+    hot = hot_keys(rows, _ROOT_KEY)
+    if hot.isEmpty():
+        return rows, rows.limit(0)
+    salted, part = with_salt(rows, hot, _ROOT_KEY), [*_ROOT_KEY, "_salt"]
+    can_win = reduce(or_, [_rank_in_cube(size, part) <= level + 1 for level, size in enumerate(sizes)])
+    marked = materialize(salted.where("_salts > 1").repartition(*part).select(*rows.columns, can_win.alias("_can_win")))
+    calm = salted.where("_salts IS NULL").select(*rows.columns)
+    return calm.union(marked.where("_can_win").drop("_can_win")), marked.where("NOT _can_win").drop("_can_win")
 
 
 def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6) -> DataFrame:
     """Add ``detail_level``: in each cube of each level, the free point nearest the centre gets that level.
 
     Cubes halve from ``root_size``, and points still free at the end get level ``depth``. All levels are
-    settled within a root cube, after one shuffle. A hot root cube is first whittled down in parallel parts:
-    coarser levels take at most n points from a cube of level n, so only its n + 1 nearest can ever win it.
+    settled within a root cube, so one shuffle serves them all.
     """
-    root = ["survey_id", "_root_x", "_root_y", "_root_z"]
+    sizes = [root_size / 2**level for level in range(depth)]
     rows = points.select("*", *cell_of(root_size, "_root", XYZ), F.lit(depth).alias("detail_level"))
-    hot, losers = hot_keys(rows, root), []
-    if not hot.isEmpty():
-        salted = with_salt(rows, hot, root)
-        windows = [
-            Window.partitionBy(*_cube_indexes(root_size / 2**level), *root, "_salt").orderBy(
-                *_centre_order(root_size / 2**level)
-            )
-            for level in range(depth)
-        ]
-        can_win = reduce(or_, [F.row_number().over(window) <= level + 1 for level, window in enumerate(windows)])
-        marked = materialize(salted.where("_salts > 1").repartition(*root, "_salt").withColumn("_can_win", can_win))
-        losers = [marked.where("NOT _can_win").select(*rows.columns)]
-        rows = (
-            salted.where("_salts IS NULL").select(*rows.columns).union(marked.where("_can_win").select(*rows.columns))
-        )
-    rows = rows.repartition(*root)
-    for level in range(depth):
-        size = root_size / 2**level
-        free_first = Window.partitionBy(*_cube_indexes(size), *root).orderBy(
-            F.desc("detail_level"), *_centre_order(size)
-        )
-        wins = (F.row_number().over(free_first) == 1) & F.expr(f"detail_level = {depth}")
+    rows, rest = _contenders_and_rest(rows, sizes)
+    rows = rows.repartition(*_ROOT_KEY)
+    for level, size in enumerate(sizes):
+        wins = (_rank_in_cube(size, _ROOT_KEY) == 1) & F.expr(f"detail_level = {depth}")
         rows = rows.withColumn("detail_level", F.when(wins, level).otherwise(F.col("detail_level")))
-    return reduce(DataFrame.unionByName, losers, rows).select(*points.columns, "detail_level")
+    return rows.unionByName(rest).select(*points.columns, "detail_level")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
-from pointframe.functions.expressions import double_sql, squared_length_sql
+from pointframe.functions.expressions import SLACK, cells_within_sql, double_sql, squared_length_sql
 from pointframe.operators.search_tree import SearchTree, as_targets
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
@@ -36,12 +36,10 @@ def _in_own_cell(rows: DataFrame, radius: float) -> DataFrame:
 
 def _grid_join(queries: DataFrame, targets: DataFrame, radius: float, how: str, condition: str) -> DataFrame:
     """Join each query in its own cell with a copy of each target in every cell that its range touches."""
-    reach, copies = double_sql(radius * (1 + 1e-9)), as_targets(targets).withColumnRenamed(
-        "survey_id", "near_survey_id"
-    )
+    copies = as_targets(targets).withColumnRenamed("survey_id", "near_survey_id")
     for axis, radii in _CELL_SHAPE.items():
-        first, last = (f"floor((near_{axis} {sign} {reach}) / {double_sql(radii * radius)})" for sign in "-+")
-        copies = copies.selectExpr("*", f"explode(sequence({first}, {last})) AS near__cell_{axis}")
+        touched = cells_within_sql(f"near_{axis}", radius * SLACK, radii * radius)
+        copies = copies.selectExpr("*", f"explode({touched}) AS near__cell_{axis}")
     matches = F.expr(" AND ".join([*(f"{key} = near_{key}" for key in _CELL_KEY), condition]))
     joined = _in_own_cell(queries, radius).join(copies.hint("merge"), matches, how)
     return joined.drop(*_CELL_KEY[:-1], *(f"near_{key}" for key in _CELL_KEY))
@@ -88,7 +86,7 @@ def neighbours_within(queries: DataFrame, targets: DataFrame, radius: float, mer
 
 
 def linking_pairs(places: DataFrame, radius: float) -> DataFrame:
-    """Pairs of ``node`` and ``near_node`` within ``radius``: enough of them to connect all that all would."""
+    """Pairs of ``node`` and ``near_node`` within ``radius``: enough to give the same connected components as all."""
     calm, hemmed_in = _split_off_crowded(places, places, radius)
     pairs = _grid_join(calm, places, radius, "inner", f"near_node < node AND {_in_range(radius)}")
     if hemmed_in is None:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.expressions import double_sql
+from pointframe.functions.rings import RING_SIGNED_AREA
 from pointframe.operators.contours import trace_contours
 from pointframe.operators.hulls import convex_hulls
-from pointframe.operators.polygons import RING_SIGNED_AREA
 from pointframe.operators.ranking import with_row_ids
 from pointframe.operators.rasters import filter_raster, over_windows
 from pointframe.operators.skew import attach

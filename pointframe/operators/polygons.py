@@ -1,7 +1,7 @@
 """Join points to the drawn areas of their survey.
 
 Areas have ``area_id``, ``survey_id`` and a ``ring`` of (x, y) vertices. A point meets only the areas whose
-bounding box touches its grid cell, and then only the few edges at its own latitude in the ring.
+bounding box touches its grid cell, and then only the few edges in its own east-west strip of the ring.
 """
 
 from __future__ import annotations
@@ -10,49 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import XY
-from pointframe.functions.expressions import INFINITY, double_sql, finite_sql, squared_length_sql
+from pointframe.functions.expressions import INFINITY, SLACK, double_sql
+from pointframe.functions.rings import HAS_USABLE_RING, RING_EDGES, inside_sql, near_edge_sql
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, over_all_cores
 
-HAS_USABLE_RING = f"coalesce(size(ring) >= 3 AND forall(ring, v -> {finite_sql('v.x', 'v.y')}), false)"
-
-_NEXT_VERTICES = "concat(slice(ring, 2, size(ring)), array(ring[0]))"
-
-
-def _sum_over_edges(term: str) -> str:
-    return f"aggregate(zip_with(ring, {_NEXT_VERTICES}, (p, q) -> {term}), 0D, (total, part) -> total + part)"
-
-
-RING_SIGNED_AREA = _sum_over_edges(
-    "((p.x - ring[0].x) * (q.y - ring[0].y) - (q.x - ring[0].x) * (p.y - ring[0].y)) / 2"
-)
-RING_AREA = f"abs({RING_SIGNED_AREA})"
-RING_PERIMETER = _sum_over_edges("hypot(q.x - p.x, q.y - p.y)")
-
 CELL_SIZE = 16.0
 _MAX_CELLS_PER_AXIS = 64
 _MAX_STRIPS, _THINNEST_STRIP = 1024, 0.125
 
-# Every edge runs from its lower end a to its upper end b, so a ring's direction can't affect rounding.
-_EDGES = f"""zip_with(ring, {_NEXT_VERTICES}, (p, q) -> IF(p.y < q.y OR (p.y = q.y AND p.x <= q.x),
-    struct(p.x AS ax, p.y AS ay, q.x AS bx, q.y AS by), struct(q.x AS ax, q.y AS ay, p.x AS bx, p.y AS by)))"""
-_SIDE = "(({e}.bx - {e}.ax) * (y - {e}.ay) - ({e}.by - {e}.ay) * (x - {e}.ax))"
-# An edge scores 1 if it passes east of the point, and more than all edges together if it passes through it.
-_ON_EDGE = 1 << 32
-_EDGE_SCORE = f"""CASE
-    WHEN {{e}}.ay IS NULL OR y < {{e}}.ay OR y > {{e}}.by THEN 0L
-    WHEN {_SIDE} > 0 THEN bigint(y < {{e}}.by)
-    WHEN {_SIDE} = 0 AND x >= least({{e}}.ax, {{e}}.bx) AND x <= greatest({{e}}.ax, {{e}}.bx) THEN {_ON_EDGE}L
-    ELSE 0L END"""
-# Spark interprets lambdas, so the first edges, which are usually all, are spelled out to be compiled.
-_COMPILED_EDGES = 6
-_SCORES = [
-    *(_EDGE_SCORE.format(e=f"get(_edges, {index})") for index in range(_COMPILED_EDGES)),
-    f"""IF(size(_edges) <= {_COMPILED_EDGES}, 0L, aggregate(
-        slice(_edges, {_COMPILED_EDGES + 1}, size(_edges)), 0L, (total, e) -> total + {_EDGE_SCORE.format(e="e")}))""",
-]
-_IS_INSIDE = f"({' + '.join(_SCORES)}) & ~{_ON_EDGE - 2}L != 0"
-
 
 def _with_box(areas: DataFrame, margin: float) -> DataFrame:
     ends = (("low", "min", -margin), ("high", "max", margin))
@@ -89,7 +55,7 @@ def points_in_boxes(points: DataFrame, areas: DataFrame) -> DataFrame:
 
 def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> DataFrame:
     """Pair points with areas, and add ``_edges``: those that come within ``margin`` of the point's y."""
-    pad = margin * (1 + 1e-9)
+    pad = margin * SLACK
     strip_count = f"least(2 * size(ring), {_MAX_STRIPS})"
     height = f"greatest(_high_y / {strip_count} - _low_y / {strip_count}, {double_sql(max(margin, _THINNEST_STRIP))})"
     rings = _with_box(areas.select("area_id", "survey_id", "ring"), pad).withColumn("_strip_height", F.expr(height))
@@ -97,7 +63,7 @@ def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> Da
     crossed = f"sequence(floor((e.ay - {reach}) / _strip_height), floor((e.by + {reach}) / _strip_height))"
     strips = (
         over_all_cores(rings, "area_id")
-        .selectExpr("area_id", "_strip_height", f"explode({_EDGES}) AS e")
+        .selectExpr("area_id", "_strip_height", f"explode({RING_EDGES}) AS e")
         .selectExpr("area_id", "e", f"explode({crossed}) AS _strip")
         .groupBy("area_id", "_strip")
         .agg(F.expr("collect_list(e) AS _edges"))
@@ -110,18 +76,10 @@ def _with_nearby_edges(points: DataFrame, areas: DataFrame, margin: float) -> Da
 
 def points_in_rings(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Each point with the ``area_id`` of every ring that it lies on, or inside by the even-odd rule."""
-    return _with_nearby_edges(points, areas, 0).where(_IS_INSIDE).select("area_id", *points.columns)
+    return _with_nearby_edges(points, areas, 0).where(inside_sql("_edges")).select("area_id", *points.columns)
 
 
 def points_around_rings(points: DataFrame, areas: DataFrame, distance: float) -> DataFrame:
     """Pairs of area and nearby point, with ``is_inside`` and ``is_near_edge``: within ``distance`` of the ring."""
-    limit = double_sql(distance * distance)
-    along = "((x - e.ax) * (e.bx - e.ax) + (y - e.ay) * (e.by - e.ay))"
-    side = _SIDE.format(e="e")
-    length2 = squared_length_sql(["e.bx - e.ax", "e.by - e.ay"])
-    is_near = f"""exists(_edges, e -> CASE
-        WHEN {along} <= 0 THEN {squared_length_sql(["x - e.ax", "y - e.ay"])} <= {limit}
-        WHEN {along} >= {length2} THEN {squared_length_sql(["x - e.bx", "y - e.by"])} <= {limit}
-        ELSE {side} * {side} <= {limit} * {length2} END)"""
-    pairs = _with_nearby_edges(points, areas, distance)
-    return pairs.selectExpr("area_id", *points.columns, f"{_IS_INSIDE} AS is_inside", f"{is_near} AS is_near_edge")
+    tests = [f"{inside_sql('_edges')} AS is_inside", f"{near_edge_sql('_edges', distance)} AS is_near_edge"]
+    return _with_nearby_edges(points, areas, distance).selectExpr("area_id", *points.columns, *tests)

@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.expressions import aggregates, cell_of
+from pointframe.functions.expressions import aggregates, cell_of, cells_within_sql
 from pointframe.runtime import ship_package
 
 TILE_CELLS = 256
@@ -49,8 +49,8 @@ def filter_raster(
     size = TILE_CELLS
     tiled = cells.select(*keys, *CELL, value)
     for axis in "xy":
-        first, last = (f"floor((cell_{axis} + {size // 2 + side * reach}) / {size})" for side in (-1, 1))
-        tiled = tiled.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
+        touched = cells_within_sql(f"cell_{axis} + {size // 2}", reach, size)
+        tiled = tiled.selectExpr("*", f"explode({touched}) AS tile_{axis}")
 
     def filter_tile(tile: pa.Table) -> pa.Table:
         places = np.column_stack([tile[name].to_numpy() for name in CELL])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointframe.cloud import XY, XYZ
-from pointframe.functions.expressions import aggregates, cell_of, double_sql
+from pointframe.functions.expressions import SLACK, aggregates, cell_of, cells_within_sql
 from pointframe.functions.proximity import k_nearest, moments_within
 from pointframe.operators import skew
 from pointframe.operators.ranking import first_per_key
@@ -94,18 +94,29 @@ class _Moments(_Question):
         return targets.groupBy(*targets.drop("near_copies").columns).agg(F.expr("sum(near_copies) AS near_copies"))
 
 
-def _touched_tiles(targets: DataFrame, overlap: float) -> DataFrame:
-    reach, side = double_sql(overlap * (1 + 1e-9)), double_sql(TILE_SIZE)
+def _own_tiles(queries: DataFrame, size: float) -> DataFrame:
+    return queries.select("*", *cell_of(size, "_tile"))
+
+
+def _touched_tiles(targets: DataFrame, size: float, overlap: float) -> DataFrame:
     for axis in XY:
-        touched = f"sequence(floor((near_{axis} - {reach}) / {side}), floor((near_{axis} + {reach}) / {side}))"
+        touched = cells_within_sql(f"near_{axis}", overlap * SLACK, size)
         targets = targets.selectExpr("*", f"explode({touched}) AS _tile_{axis}")
     return targets
 
 
-def _has_hot_tile(queries: DataFrame, targets: DataFrame) -> bool:
-    asking, offered = queries.selectExpr(*_TILE_KEY, "true AS asks"), targets.selectExpr(*_TILE_KEY, "false AS asks")
-    sizes = asking.union(offered).groupBy(*_TILE_KEY, "asks").count()
-    return not sizes.where(f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})").isEmpty()
+def _choose_tiles(queries: DataFrame, targets: DataFrame, overlap: float) -> tuple[float, bool]:
+    """A tile size that suits the density of most of the points, and whether some tile is too full even so."""
+    size = TILE_SIZE
+    while True:
+        asking = _own_tiles(queries, size).selectExpr(*_TILE_KEY, "true AS asks")
+        offered = _touched_tiles(targets, size, overlap).selectExpr(*_TILE_KEY, "false AS asks")
+        is_hot = f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})"
+        counts = asking.union(offered).groupBy(*_TILE_KEY, "asks").count()
+        hot_share = counts.selectExpr(f"sum(IF({is_hot}, count, 0)) / sum(count)").first()[0] or 0
+        if hot_share <= 0.5 or size <= max(4 * overlap, 1):
+            return size, hot_share > 0
+        size /= 2
 
 
 def _ask_by_key(
@@ -138,11 +149,17 @@ def _ask_through_tree(question: _Question, queries: DataFrame, targets: DataFram
 
 
 def _ask(question: _Question, queries: DataFrame, targets: DataFrame, radius: float, overlap: float) -> DataFrame:
+    """Answer in tiles where that is exact, and through the tree elsewhere.
+
+    ``overlap`` may be below ``radius`` only for a question that answers with ``distances2``.
+    """
     ship_package(queries.sparkSession)
-    asking, offered, unsettled = queries.select("*", *cell_of(TILE_SIZE, "_tile")), _touched_tiles(targets, overlap), []
-    if is_skewed := _has_hot_tile(asking, offered):
+    size, is_skewed = _choose_tiles(queries, targets, overlap)
+    if is_skewed:
         targets = materialize(question.without_copies(targets))
-        offered = _touched_tiles(targets, overlap)
+    asking, offered = _own_tiles(queries, size), _touched_tiles(targets, size, overlap)
+    unsettled = []
+    if is_skewed:
         crowded = materialize(offered.groupBy(*_TILE_KEY).count().where(f"count > {TILE_TARGETS}").drop("count"))
         if not crowded.isEmpty():
             unsettled.append(skew.attach(asking, crowded, _TILE_KEY, "semi"))

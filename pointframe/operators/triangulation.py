@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pointframe.cloud import POSITION, XY, XYZ
 from pointframe.functions.delaunay import OUTSIDE, triangulate
-from pointframe.functions.expressions import cell_of, double_sql
+from pointframe.functions.expressions import cell_of, cells_within_sql, double_sql
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, ship_package, task_count
 
@@ -87,7 +87,7 @@ def _in_tiles(vertices: DataFrame, size: float) -> DataFrame:
     """Overlapping tiles; or a single one where ``is_whole_survey`` is set."""
     side, overlap = double_sql(size), double_sql(size * _OVERLAP)
     for axis in XY:
-        touched = f"sequence(floor(({axis} - {overlap}) / {side}), floor(({axis} + {overlap}) / {side}))"
+        touched = cells_within_sql(axis, size * _OVERLAP, size)
         vertices = vertices.selectExpr("*", f"explode(IF(is_whole_survey, array(0L), {touched})) AS tile_{axis}")
     is_own = f"is_whole_survey OR (tile_x = floor(x / {side}) AND tile_y = floor(y / {side}))"
     return vertices.selectExpr("*", f"is_open AND ({is_own}) AS is_wanted", f"{overlap} AS overlap")
