@@ -47,8 +47,8 @@ def transform_file(
 ) -> PointCounts:
     """Apply stages to one LAS or LAZ file. The result keeps the input's format and all its attributes.
 
-    It also keeps the scales and offsets, unless a stage reprojects: then they are chosen anew, the header
-    states the new system, and geographic coordinates are stored longitude first, as LAS requires.
+    It also keeps the scales, and the offsets as long as they fit. If a stage reprojects, both are chosen anew,
+    the header states the new system, and geographic coordinates are stored longitude first, as LAS requires.
     """
     stages = as_stages(stages)
     require_free_target(outfile, overwrite)
@@ -58,8 +58,8 @@ def transform_file(
     crs = last.get("to_crs")
     if crs is not None and require_known(crs).is_geographic and not (last.get("always_xy") or is_proj_text(crs)):
         points = swap_xy(points)
-    header = files.first()
-    return PointCounts(header.point_count, write_las(points, outfile, header, crs, overwrite).point_count)
+    header = {**files.first().asDict(), "may_move_offsets": True}
+    return PointCounts(header["point_count"], write_las(points, outfile, header, crs, overwrite).point_count)
 
 
 def reproject_thin_file(

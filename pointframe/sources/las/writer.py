@@ -37,6 +37,7 @@ _TARGET_DEFAULTS = {
     "record_length": f"get(array{layout.RECORD_LENGTHS}, point_format)",
     **dict.fromkeys(SCALES, double_sql(METRE_SCALE)),
     **dict.fromkeys(OFFSETS, "double(NULL)"),
+    "may_move_offsets": "false",
     "preamble": "binary(NULL)",
     "crs": "string(NULL)",
 }
@@ -77,8 +78,35 @@ def _attribute_fits(name: str) -> str:
     return f"CASE point_format {' '.join(tests)} ELSE true END"
 
 
+def _stored(bound: str) -> str:
+    """SQL for the integer that one of ``BOUNDS`` becomes. Rounding is monotonic, so it is the stored extreme."""
+    axis = bound[-1]
+    return f"rint(try_divide({bound} - offset_{axis}, scale_{axis}))"
+
+
+def _chosen_offset(axis: str) -> str:
+    fits = " AND ".join(f"{_stored(f'{end}_{axis}')} BETWEEN {INT32_RANGE}" for end in ("min", "max"))
+    given = f"IF(may_move_offsets AND NOT ({fits}), NULL, offset_{axis})"
+    return f"coalesce({given}, rint(min_{axis} / 2 + max_{axis} / 2), 0D)"
+
+
+def _refusal(limited: list[str]) -> str:
+    """SQL for the reason why LAS can't hold a file; null if it can."""
+    highest_format = f"get(array{layout.HIGHEST_FORMATS}, int(array_position(array{_VERSIONS}, las_version)) - 1)"
+    header_fits = f"""(preamble IS NOT NULL OR point_format BETWEEN 0 AND {highest_format})
+        AND {finite_sql(*SCALES)} AND least({", ".join(SCALES)}) > 0"""
+    values_fit = " AND ".join(
+        [f"{_stored(name)} BETWEEN {INT32_RANGE}" for name in BOUNDS]
+        + [_attribute_fits(name) for name in limited if name not in XYZ]
+        + [f"(las_version = '1.4' OR point_count < {1 << 32})"]
+    )
+    return f"""CASE WHEN NOT coalesce({header_fits}, false) THEN 'bad_header'
+        WHEN point_count > 0 AND NOT ({values_fit}) THEN 'unstorable'
+        WHEN NOT {finite_sql(*OFFSETS)} THEN 'bad_header' END"""
+
+
 def _plan_files(targets: DataFrame, blocks: DataFrame, limited: list[str]) -> DataFrame:
-    """Each target with its final header values, and a ``refusal`` if LAS can't hold it."""
+    """Each target with its final header values and its ``refusal``."""
     totals = blocks.groupBy("_file").agg(
         *aggregates(
             point_count="sum(point_count)",
@@ -92,25 +120,17 @@ def _plan_files(targets: DataFrame, blocks: DataFrame, limited: list[str]) -> Da
         {
             "point_count": F.expr("coalesce(point_count, 0)"),
             "return_counts": F.expr(f"coalesce(return_counts, array_repeat(0L, {len(layout.RETURN_NUMBERS)}))"),
-            **{f"offset_{a}": F.expr(f"coalesce(offset_{a}, rint(min_{a} / 2 + max_{a} / 2), 0D)") for a in XYZ},
+            **{f"offset_{axis}": F.expr(_chosen_offset(axis)) for axis in XYZ},
         }
     )
-    # Rounding is monotonic, so the stored extremes are those of the extreme values.
-    stored = {name: f"rint(try_divide({name} - offset_{name[-1]}, scale_{name[-1]}))" for name in BOUNDS}
-    highest_format = f"get(array{layout.HIGHEST_FORMATS}, int(array_position(array{_VERSIONS}, las_version)) - 1)"
-    header_fits = f"""(preamble IS NOT NULL OR point_format BETWEEN 0 AND {highest_format})
-        AND {finite_sql(*SCALES)} AND least({", ".join(SCALES)}) > 0"""
-    values_fit = " AND ".join(
-        [f"{sql} BETWEEN {INT32_RANGE}" for sql in stored.values()]
-        + [_attribute_fits(name) for name in limited if name not in XYZ]
-        + [f"(las_version = '1.4' OR point_count < {1 << 32})"]
-    )
-    refusal = f"""CASE WHEN NOT coalesce({header_fits}, false) THEN 'bad_header'
-        WHEN point_count > 0 AND NOT ({values_fit}) THEN 'unstorable'
-        WHEN NOT {finite_sql(*OFFSETS)} THEN 'bad_header' END"""
-    true_bounds = [f"{sql} * scale_{name[-1]} + offset_{name[-1]} AS {name}" for name, sql in stored.items()]
     return files.selectExpr(
-        "_file", "path", *_TARGET_DEFAULTS, "point_count", "return_counts", *true_bounds, f"{refusal} AS refusal"
+        "_file",
+        "path",
+        *_TARGET_DEFAULTS,
+        "point_count",
+        "return_counts",
+        *[f"{_stored(name)} * scale_{name[-1]} + offset_{name[-1]} AS {name}" for name in BOUNDS],
+        f"{_refusal(limited)} AS refusal",
     )
 
 
@@ -161,8 +181,9 @@ def write_las_files(
     A target has a ``path`` of its own and a value of ``key``. It gets the clouds whose points all have
     that value, in source and point order. It may set ``las_version``, ``point_format``,
     ``scale_x`` to ``offset_z``, a ``crs`` to state, and the other ``LAYOUT_COLUMNS`` of an existing file.
-    The default is LAS 1.2, format 0, millimetres, and whole-number offsets at the cloud's centre. Point
-    columns named like LAS attributes are written, and a target without points gets a valid empty file.
+    The default is LAS 1.2, format 0, millimetres, and whole-number offsets at the cloud's centre; with
+    ``may_move_offsets``, those also replace given offsets that the points are too far from. Point columns
+    named like LAS attributes are written, and a target without points gets a valid empty file.
 
     The report has each file's ``point_count`` and bounds, and a ``status``: 'written'; 'exists', unless
     ``overwrite``; 'bad_header'; or 'unstorable' if any value is out of range. A refused file is not

@@ -128,6 +128,12 @@ class TestCommandLine:
         assert after.points[1].raw[12:] == before.points[3].raw[12:]
         assert embedded_code(grid_file.read_bytes()) == "epsg:26910"
 
+    def test_only_offsets_that_no_longer_fit_are_moved(self, grid_file, tmp_path):
+        assert run("run", "-f", grid_file, "--outfile", tmp_path / "out.las", "scale=100") == 0
+        file = read_valid(tmp_path / "out.las")
+        assert file.offsets == (75_000_450, 3_900_000, 0)
+        np.testing.assert_array_equal(file.xyz, unpack(grid_file.read_bytes()).xyz * (100, 1, 1))
+
     def test_geographic_output_has_the_longitude_first(self, grid_file, tmp_path):
         assert run("run", "-f", grid_file, "--outfile", tmp_path / "out.las", "reproject=epsg:26910,EPSG:4326") == 0
         file = read_valid(tmp_path / "out.las")
