@@ -58,9 +58,10 @@ def cell_of(size: float, name: str = "cell", axes: Sequence[str] = XY) -> list[C
     return [F.expr(f"floor({axis} / {double_sql(size)}) AS {name}_{axis}") for axis in axes]
 
 
-def cells_within_sql(value: str, reach: float, size: float) -> str:
+def cells_within_sql(value: str, reach: float, size: float | str) -> str:
     """SQL for the array of grid indexes, along one axis, whose cells lie within ``reach`` of ``value``."""
-    first, last = (f"floor(({value} {sign} {double_sql(reach)}) / {double_sql(size)})" for sign in "-+")
+    side = size if isinstance(size, str) else double_sql(size)
+    first, last = (f"floor(({value} {sign} {double_sql(reach)}) / {side})" for sign in "-+")
     return f"sequence({first}, {last})"
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointframe.cloud import XY, XYZ
-from pointframe.functions.expressions import SLACK, aggregates, cell_of, cells_within_sql
+from pointframe.functions.expressions import SLACK, aggregates, cell_of, cells_within_sql, double_sql
 from pointframe.functions.proximity import k_nearest, moments_within
 from pointframe.operators import skew
 from pointframe.operators.ranking import first_per_key
@@ -94,29 +94,32 @@ class _Moments(_Question):
         return targets.groupBy(*targets.drop("near_copies").columns).agg(F.expr("sum(near_copies) AS near_copies"))
 
 
-def _own_tiles(queries: DataFrame, size: float) -> DataFrame:
-    return queries.select("*", *cell_of(size, "_tile"))
+def _own_tiles(queries: DataFrame, size: str) -> DataFrame:
+    return queries.selectExpr("*", *[f"floor({axis} / {size}) AS _tile_{axis}" for axis in XY])
 
 
-def _touched_tiles(targets: DataFrame, size: float, overlap: float) -> DataFrame:
+def _touched_tiles(targets: DataFrame, size: str, overlap: float) -> DataFrame:
     for axis in XY:
         touched = cells_within_sql(f"near_{axis}", overlap * SLACK, size)
         targets = targets.selectExpr("*", f"explode({touched}) AS _tile_{axis}")
     return targets
 
 
-def _choose_tiles(queries: DataFrame, targets: DataFrame, overlap: float) -> tuple[float, bool]:
-    """A tile size that suits the density of most of the points, and whether some tile is too full even so."""
-    size = TILE_SIZE
-    while True:
-        asking = _own_tiles(queries, size).selectExpr(*_TILE_KEY, "true AS asks")
-        offered = _touched_tiles(targets, size, overlap).selectExpr(*_TILE_KEY, "false AS asks")
-        is_hot = f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})"
-        counts = asking.union(offered).groupBy(*_TILE_KEY, "asks").count()
-        hot_share = counts.selectExpr(f"sum(IF({is_hot}, count, 0)) / sum(count)").first()[0] or 0
-        if hot_share <= 0.5 or size <= max(4 * overlap, 1):
-            return size, hot_share > 0
-        size /= 2
+def _has_hot_tile(asking: DataFrame, offered: DataFrame) -> bool:
+    both = asking.selectExpr(*_TILE_KEY, "true AS asks").union(offered.selectExpr(*_TILE_KEY, "false AS asks"))
+    counts = both.groupBy(*_TILE_KEY, "asks").count()
+    return not counts.where(f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})").isEmpty()
+
+
+def _tiles_by_density(queries: DataFrame, targets: DataFrame, overlap: float) -> tuple[DataFrame, DataFrame]:
+    """Tile both sides anew, with smaller tiles for each survey whose typical target is in a full one."""
+    counts = _touched_tiles(targets, double_sql(TILE_SIZE), 0).groupBy(*_TILE_KEY).count()
+    typical = "sum(double(count) * count) / sum(count)"
+    fitting = f"greatest({TILE_SIZE} * sqrt({TILE_TARGETS / 10} / ({typical})), {double_sql(2 * overlap)})"
+    sizes = materialize(counts.groupBy("survey_id").agg(F.expr(f"{fitting} AS _size")))
+    queries, targets = (skew.attach(side, sizes, "survey_id", "left") for side in (queries, targets))
+    size = f"least(_size, {double_sql(TILE_SIZE)})"
+    return _own_tiles(queries, size).drop("_size"), _touched_tiles(targets, size, overlap).drop("_size")
 
 
 def _ask_by_key(
@@ -154,12 +157,12 @@ def _ask(question: _Question, queries: DataFrame, targets: DataFrame, radius: fl
     ``overlap`` may be below ``radius`` only for a question that answers with ``distances2``.
     """
     ship_package(queries.sparkSession)
-    size, is_skewed = _choose_tiles(queries, targets, overlap)
-    if is_skewed:
-        targets = materialize(question.without_copies(targets))
+    size = double_sql(TILE_SIZE)
     asking, offered = _own_tiles(queries, size), _touched_tiles(targets, size, overlap)
     unsettled = []
-    if is_skewed:
+    if is_skewed := _has_hot_tile(asking, offered):
+        targets = materialize(question.without_copies(targets))
+        asking, offered = _tiles_by_density(queries, targets, overlap)
         crowded = materialize(offered.groupBy(*_TILE_KEY).count().where(f"count > {TILE_TARGETS}").drop("count"))
         if not crowded.isEmpty():
             unsettled.append(skew.attach(asking, crowded, _TILE_KEY, "semi"))

@@ -53,7 +53,7 @@ def low_limits(monkeypatch):
         "skew.ROWS_PER_SALT": 100,
         "neighbours.CROWDED_CELL_TARGETS": 12,
         "neighbours.LEAF_TARGETS": 6,
-        "tiled_search.TILE_TARGETS": 300,
+        "tiled_search.TILE_TARGETS": 40,
         "graphs.SINGLE_TASK_EDGES": 10,
         "rasters.TILE_CELLS": 8,
         "triangulation.TILE_VERTICES": 200,
