@@ -3,12 +3,12 @@
 Both shrink the graph: each task resolves the edges of one region, and only what crosses regions goes
 on to the next, far smaller level. So the number of Spark passes doesn't grow with a component's length,
 and no task holds more than its share of edges, even if one component is the whole graph.
-Rows carry ``survey_id``, ``x`` and ``y`` just to decide which of them share a task.
+Rows may carry ``survey_id``, ``x`` and ``y`` to decide which of them share a task; otherwise that goes by lot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,13 @@ EDGES_PER_TASK = 4_000_000
 SINGLE_TASK_EDGES = 250_000
 
 PLACE = ("survey_id", "x", "y")
-_PLACE_SCHEMA = "survey_id bigint, x double, y double"
 _STRIP_WIDTHS = (256, 2048, 16384, 131072)
 
 
+def _place(columns: Sequence[str]) -> tuple[str, ...]:
+    return PLACE if set(PLACE) <= set(columns) else ()
+
+
 def _resolve_regions(
     edges: DataFrame, level: int, resolve: Callable[[pa.Table], pa.Table], schema: str
 ) -> tuple[DataFrame, bool]:
@@ -36,17 +39,19 @@ def _resolve_regions(
     tasks = task_count(edges.sparkSession, count, EDGES_PER_TASK)
     if count <= SINGLE_TASK_EDGES:
         regions = edges.coalesce(1)
-    elif level < len(_STRIP_WIDTHS):
+    elif _place(edges.columns) and level < len(_STRIP_WIDTHS):
         regions = edges.repartitionByRange(tasks, "survey_id", F.expr(f"floor(x / {_STRIP_WIDTHS[level]})"), "y", "a")
     else:
-        # Position has stopped helping, so let each edge follow one of its ends by lot.
+        # Position is unknown or has stopped helping, so let each edge follow one of its ends by lot.
         regions = edges.repartition(tasks, F.expr(f"least(xxhash64({level}, a), xxhash64({level}, b))"))
 
     def resolve_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if region := list(batches):
             yield from resolve(pa.Table.from_batches(region)).to_batches(max_chunksize=100_000)
 
-    return materialize(regions.mapInArrow(resolve_region, f"{schema}, {_PLACE_SCHEMA}")), count <= SINGLE_TASK_EDGES
+    if _place(edges.columns):
+        schema += ", survey_id bigint, x double, y double"
+    return materialize(regions.mapInArrow(resolve_region, schema)), count <= SINGLE_TASK_EDGES
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -69,21 +74,22 @@ def _label_region(edges: pa.Table) -> pa.Table:
     nodes, a, b = _numbered(edges)
     some_edge = np.empty(len(nodes), np.int64)
     some_edge[a] = some_edge[b] = np.arange(edges.num_rows)
-    place = {name: edges[name].take(some_edge) for name in PLACE}
+    place = {name: edges[name].take(some_edge) for name in _place(edges.column_names)}
     return pa.table({"node": nodes, "component": nodes[lowest_connected(a, b, len(nodes))], **place})
 
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """For each ``node`` that the bigint edges (``a``, ``b``) mention, the lowest node of its ``component``."""
+    place = _place(edges.columns)
     local, is_complete = _resolve_regions(
-        edges.select("a", "b", *PLACE), level, _label_region, "node bigint, component bigint"
+        edges.select("a", "b", *place), level, _label_region, "node bigint, component bigint"
     )
     if is_complete:
         return local.select("node", "component")
     # A node has one row per region that saw it, and joins the labels that those regions gave it.
     seen = local.withColumn("lowest", F.min("component").over(Window.partitionBy("node")))
     seams = (
-        seen.where("component != lowest").selectExpr("component AS a", "lowest AS b", *PLACE).dropDuplicates(["a", "b"])
+        seen.where("component != lowest").selectExpr("component AS a", "lowest AS b", *place).dropDuplicates(["a", "b"])
     )
     joined = connected_components(seams, level + 1).selectExpr("node AS lowest", "component")
     labels = materialize(local.groupBy("node").agg(F.min("component").alias("lowest")))
