@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.llm.decontamination import contamination
+from pointframe.llm.language import fit_language_model, with_language
+from pointframe.llm.licences import scan_licences
 from pointframe.llm.near_duplicates import near_duplicate_groups
 from pointframe.llm.packing import cut_documents, pack_pieces
 from pointframe.llm.personal_data import CORE_DETECTORS, personal_spans
+from pointframe.llm.pseudo_likelihood import fit_masked_model, with_pseudo_likelihood
 from pointframe.llm.quality import with_quality
 from pointframe.llm.sketches import Similarity
 from pointframe.llm.token_counts import with_token_counts
@@ -60,12 +63,31 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's masked pseudo-likelihood, under a model that is learnt from them all."""
+    texts = _texts(spark, data_dir)
+    return with_pseudo_likelihood(texts, fit_masked_model(texts)).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of them are ``held_out`` of training, to measure accuracy on."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.expr("crc32(binary(string(doc_id))) % 4 <=> 2"))
+    model = fit_language_model(docs.where("NOT held_out").select("text", "lang"))
+    return with_language(docs.drop("lang"), model).drop("text")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is longer than a training sequence."""
     sized = _texts(spark, data_dir).withColumn("n_bytes", F.expr("bigint(coalesce(octet_length(text), 0))"))
     return with_token_counts(sized).drop("text").withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence texts, headers and notices in each document."""
+    return scan_licences(_texts(spark, data_dir))
+
+
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = cut_documents(_texts(spark, data_dir), SEQUENCE_TOKENS)
