@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from pointframe import storage
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
 from pointframe.jobs.files.ingest import DeliveryTable
 from pointframe.jobs.files.single import PointCounts, copy_file, open_one_file, reproject_thin_file, transform_file
@@ -50,7 +49,7 @@ def _copy(options: argparse.Namespace) -> int:
 
 
 def _load(options: argparse.Namespace) -> int:
-    table = DeliveryTable(_session(), storage.absolute(options.table), newest_only=True)
+    table = DeliveryTable(_session(), options.table, newest_only=True)
     table.load_paths(options.paths)
     print(f"{options.table} holds {table.points().count()} points; {table.quarantine().count()} files are set aside")
     return 0

@@ -30,11 +30,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have too many rows for one task, each with the number of ``_salts`` it needs.
 
     Frequencies are estimated, as they only steer the balance: a key that is missed is still
-    processed whole. The list is stored so that all its readers agree, and is short enough to broadcast.
+    processed whole. A hot key also holds over 1 / ``MAX_SALTED_KEYS`` of all rows, so there can't be more
+    than that many, and the list can be broadcast. It is stored so that all its readers agree.
     """
-    probe = rows.select(*keys).sample(_PROBE_FRACTION, seed=1)
-    needs = probe.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {_PROBE_FRACTION * ROWS_PER_SALT})) AS _salts"))
-    return materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    probe, per_salt = rows.select(*keys).sample(_PROBE_FRACTION, seed=1), _PROBE_FRACTION * ROWS_PER_SALT
+    least = probe.selectExpr(f"greatest(count(*) / {MAX_SALTED_KEYS}, {per_salt})").scalar()
+    hot = probe.groupBy(*keys).count().where(F.col("count") > least)
+    return materialize(hot.selectExpr(*keys, f"int(ceil(count / {per_salt})) AS _salts"))
 
 
 def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import io
 import math
 import os
@@ -9,12 +10,15 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +26,10 @@ from pyspark.sql.types import StructType
 from pointframe import storage
 
 _contexts_with_package = weakref.WeakSet()
+_qualified_folders: dict[str, str] = {}
 _scratch_in_scope: ContextVar[list[str]] = ContextVar("scratch_in_scope")
+_scratch_sessions: dict[str, SparkSession] = {}
+_scratch_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,26 +40,38 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if configured and storage.locate(configured)[1] not in (current or ""):
+    if configured and os.path.normpath(urlsplit(configured).path or "/") not in (current or ""):
         context.setCheckpointDir(configured)
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pointframe-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(f"file:{tempfile.mkdtemp(prefix='pointframe-')}")
+    current = context.getCheckpointDir()
+    if current not in _qualified_folders:
+        _qualified_folders[current] = current if storage.is_mounted(current) else storage.qualify(spark, current)
+    return _qualified_folders[current]
 
 
 def output_folder(spark: SparkSession, label: str, chosen: str | os.PathLike | None = None) -> str:
     """The folder that the caller chose, or else a new one in the shared folder."""
     if chosen is not None:
-        return storage.absolute(chosen)
+        return storage.qualify(spark, chosen)
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is refused."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*(f"`{name}`" for name in rows.columns)) if partition_by else written
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which is removed with the enclosing ``scratch_scope`` or at exit."""
+    path = f"{shared_folder(spark)}/scratch/step-{uuid.uuid4().hex}"
+    _scratch_in_scope.get([]).append(path)
+    _scratch_sessions[path] = spark
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,17 +79,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer a true size.
     """
-    path = f"{shared_folder(rows.sparkSession)}/scratch/step-{uuid.uuid4().hex}"
-    _scratch_in_scope.get([]).append(path)
-    return write_table(rows, path)
+    path = scratch_folder(rows.sparkSession)
+    stored = write_table(rows, path)
+    _scratch_paths[stored] = path
+    return stored
+
+
+def _remove_scratch(paths: Iterable[str | None]) -> None:
+    for path in paths:
+        if spark := _scratch_sessions.pop(path, None):
+            storage.remove_own_folder(spark, path)
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    _remove_scratch(_scratch_paths.pop(rows, None) for rows in stored)
+
+
+@atexit.register
+def _release_all() -> None:
+    with suppress(ConnectionError, Py4JError, PySparkException):
+        _remove_scratch(list(_scratch_sessions))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, the tables that ``materialize`` made during it.
 
-    Results must have been written or fetched by then. Outside such a block the tables stay, since a lazy
-    DataFrame may still need them.
+    Results must have been written or fetched by then. Outside such a block the tables stay until the program
+    ends, since a lazy DataFrame may still need them.
     """
     made: list[str] = []
     token = _scratch_in_scope.set(made)
@@ -78,8 +115,16 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _scratch_in_scope.reset(token)
-        for system, folder in map(storage.locate, filter(storage.exists, made)):
-            system.delete_dir(folder)
+        _remove_scratch(made)
+
+
+def materialize_step(step: Callable[..., DataFrame], *args: object) -> DataFrame:
+    """Like ``materialize(step(*args))``, but remove the tables that the step made on its way."""
+    with scratch_scope():
+        stored = materialize(step(*args))
+        _scratch_in_scope.get().remove(_scratch_paths[stored])
+    _scratch_in_scope.get([]).append(_scratch_paths[stored])
+    return stored
 
 
 @contextmanager
@@ -112,8 +157,7 @@ def ship_package(spark: SparkSession) -> None:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{output_folder(spark, 'scratch/pointframe')}.zip"
-    with storage.open_output(path) as file:
-        file.write(content.getvalue())
+    storage.write_small_file(spark, path, content.getvalue())
     context.addPyFile(storage.absolute(path))
     _contexts_with_package.add(context)
 

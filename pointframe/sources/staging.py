@@ -7,7 +7,6 @@ Stores without random writes (HDFS, object stores) get a hidden part per piece,
 
 from __future__ import annotations
 
-import contextlib
 import shutil
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pointframe import storage
 from pointframe.runtime import extend_rows, materialize, over_all_cores
 
-OPENED_COLUMNS = "status string, head_size bigint, byte_count bigint"
+OPENED_COLUMNS = "status string, head_size bigint, byte_count bigint, old_version bigint"
 PIECES_WRITTEN = "path string, piece_size bigint"
 
 _COPY_BUFFER = 8 << 20
@@ -33,8 +32,12 @@ def open_file(file: dict, head: bytes, body_size: int, overwrite: bool) -> dict:
         staged = Path(storage.absolute(file["staged_path"]))
         staged.parent.mkdir(parents=True, exist_ok=True)
         staged.touch()
-    write_piece(file["staged_path"], 0, head)
-    return {"status": "staged", "head_size": len(head), "byte_count": len(head) + body_size}
+    return {
+        "status": "staged",
+        "head_size": write_piece(file["staged_path"], 0, head),
+        "byte_count": len(head) + body_size,
+        "old_version": storage.modified_at(file["path"]),
+    }
 
 
 def _parts_folder(staged: str) -> str:
@@ -45,16 +48,18 @@ def _part_path(staged: str, offset: int) -> str:
     return f"{_parts_folder(staged)}/{offset:020d}"
 
 
-def write_piece(staged: str, offset: int, data: bytes | memoryview) -> None:
-    """Put ``data`` at this byte offset of a staged file."""
+def write_piece(staged: str, offset: int, data: bytes | memoryview) -> int:
+    """Put ``data`` at this byte offset of a staged file, and return how many bytes really went there."""
     if not storage.is_mounted(staged):
         with storage.open_output(_part_path(staged, offset)) as part:
-            part.write(data)
-        return
-    # A task may be run again after its file has been published; it must not create the file anew.
-    with contextlib.suppress(FileNotFoundError), open(storage.locate(staged)[1], "r+b") as file:
-        file.seek(offset)
-        file.write(data)
+            return part.write(data)
+    try:
+        with open(storage.locate(staged)[1], "r+b") as file:
+            file.seek(offset)
+            return file.write(data)
+    except FileNotFoundError:
+        # Either a repeated task finds its file published, or this node can't see it. Publishing tells which.
+        return 0
 
 
 def _join_parts(staged: str) -> None:
@@ -82,15 +87,15 @@ def publish_file(file: dict) -> dict:
     """Give a staged file its real name. Doing so a second time only checks that it is there."""
     if file["status"] != "staged":
         return {"status": file["status"]}
-    staged, path = file["staged_path"], file["path"]
-    if file["head_size"] + (file["piece_size"] or 0) != file["byte_count"]:
-        raise OSError(f"The pieces of {path} don't add up to its planned size")
+    staged, path, size = file["staged_path"], file["path"], file["byte_count"]
     _join_parts(staged)
-    if storage.file_size(staged) == file["byte_count"]:
+    if storage.exists(staged):
+        if not file["head_size"] + (file["piece_size"] or 0) == storage.file_size(staged) == size:
+            raise OSError(f"Some pieces of {path} never reached it; can every node write to that folder?")
         system, inner = storage.locate(staged)
         system.move(inner, storage.locate(path)[1])
-    elif storage.exists(staged) or storage.file_size(path) != file["byte_count"]:
-        raise OSError(f"The staged copy of {path} is incomplete")
+    elif storage.file_size(path) != size or storage.modified_at(path) == file["old_version"]:
+        raise OSError(f"The staged copy of {path} is lost; can every node write to that folder?")
     _discard_staged(file)
     return {"status": "written"}
 
@@ -110,7 +115,7 @@ def publish_files(opened: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     sizes = pieces.groupBy("path").agg(F.expr("sum(piece_size) AS piece_size"))
     files = over_all_cores(opened, "path").join(sizes, "path", "left")
-    kept = [name for name in opened.columns if name not in ("staged_path", "head_size")]
+    kept = [name for name in opened.columns if name not in ("staged_path", "old_version")]
     try:
         return materialize(extend_rows(files, publish_file, "status string", kept))
     except Exception:

@@ -1,7 +1,8 @@
 """Byte-level access to shared storage, usable both in a job's main program and inside tasks.
 
 A path is either a URI (``hdfs://``, ``s3a://``, ``gs://``, ``file:``) or a plain path on a file
-system that every node mounts at the same place.
+system that every node mounts at the same place. Spark reads a plain path against ``fs.defaultFS``
+instead, so every path that a caller gives goes through ``qualify`` first.
 """
 
 from __future__ import annotations
@@ -9,9 +10,13 @@ from __future__ import annotations
 import os
 import posixpath
 import re
+from contextlib import closing
 from functools import lru_cache
 
 from pyarrow import NativeFile, fs
+from pyspark.sql import SparkSession
+
+_REMOTE = re.compile(r"(?!file:)([a-z][a-z0-9+.-]+):(?://([^/]*)/?|/)(.*)")
 
 
 @lru_cache(maxsize=32)
@@ -21,16 +26,16 @@ def _remote_file_system(scheme: str, authority: str) -> tuple[fs.FileSystem, str
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``path``, and the path within it."""
-    remote = re.match(r"(?!file:)(\w+)://([^/]*)/?(.*)", path)
+    remote = _REMOTE.match(path)
     if remote is None:
         return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", path))
-    system, root = _remote_file_system(remote[1], remote[2])
+    system, root = _remote_file_system(remote[1], remote[2] or "")
     return system, posixpath.join(root, remote[3])
 
 
 def is_mounted(path: str) -> bool:
     """Whether ``path`` is on a mounted file system, where files can be written at any offset."""
-    return isinstance(locate(path)[0], fs.LocalFileSystem)
+    return not _REMOTE.match(path)
 
 
 def absolute(path: str | os.PathLike) -> str:
@@ -39,6 +44,44 @@ def absolute(path: str | os.PathLike) -> str:
     return locate(path)[1] if is_mounted(path) else path
 
 
+def _through_hadoop(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path that Spark makes of ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(target)
+
+
+def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
+    """The place that Spark means by ``path``, spelt so that this module means the same. Mount tables are followed."""
+    system, target = _through_hadoop(spark, os.fspath(path))
+    below = []
+    if system.getUri().getScheme() == "viewfs":
+        while not system.exists(target):
+            below, target = [target.getName(), *below], target.getParent()
+        target = system.resolvePath(target)
+    qualified = posixpath.join(target.toString(), *below)
+    return absolute(qualified) if is_mounted(_through_hadoop(spark, "/")[1].toString()) else qualified
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file from a job's main program, on any file system that Spark can reach."""
+    system, target = _through_hadoop(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(content)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made under a name of its own choosing, if it is still there."""
+    system, target = _through_hadoop(spark, folder)
+    system.delete(target, True)
+
+
+def modified_at(path: str) -> int | None:
+    """When the file was last written, in nanoseconds, or None if there is no such file."""
+    system, inner = locate(path)
+    return system.get_file_info(inner).mtime_ns
+
+
 def file_size(path: str) -> int | None:
     """The length of the file in bytes, or None if there is no such file."""
     system, inner = locate(path)
