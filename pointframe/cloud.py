@@ -47,16 +47,27 @@ def require_cloud(value: object, role: str) -> DataFrame:
 
 
 def with_chunks(points: DataFrame, points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK) -> DataFrame:
-    """Set ``chunk_id`` from ``point_index``. The size is noted on the column as a planning hint."""
+    """Set ``chunk_id`` from ``point_index``. Both columns note the size, until either is replaced."""
     size = require_count("points_per_chunk", points_per_chunk)
     chunked = points.withColumn("chunk_id", F.expr(f"point_index div {size}"))
-    return chunked.withMetadata("chunk_id", {"points_per_chunk": size})
+    hint = {"points_per_chunk": size}
+    return chunked.withMetadata("chunk_id", hint).withMetadata("point_index", hint)
 
 
-def has_small_chunks(points: DataFrame) -> bool:
-    """Whether chunks are known to be no larger than a block."""
-    size = points.schema["chunk_id"].metadata.get("points_per_chunk")
-    return size is not None and size <= BLOCK_POINTS
+def chunk_size(points: DataFrame) -> int | None:
+    """The n for which ``chunk_id`` is known to be ``point_index div n``, if any."""
+    sizes = {points.schema[name].metadata.get("points_per_chunk") for name in ("chunk_id", "point_index")}
+    return sizes.pop() if len(sizes) == 1 else None
+
+
+def notes(points: DataFrame) -> dict:
+    """What earlier steps have noted about the cloud. Notes ride on ``source_id``, which stages leave alone."""
+    return points.schema["source_id"].metadata if "source_id" in points.columns else {}
+
+
+def with_notes(points: DataFrame, **new: object) -> DataFrame:
+    """Add to the ``notes``. Rows that aren't a cloud take none."""
+    return points.withMetadata("source_id", notes(points) | new) if "source_id" in points.columns else points
 
 
 def with_blocks(points: DataFrame) -> DataFrame:

@@ -127,6 +127,20 @@ BUILT_IN: Catalog = {
     "epsg:4258": CoordinateSystem("geographic", *_GRS80),
     "epsg:5070": CoordinateSystem("albers", *_GRS80, 23.0, -96.0, 29.5, 45.5),
     "epsg:2154": CoordinateSystem("lambert_conic", *_GRS80, 46.5, 3.0, 49.0, 44.0, 1.0, 700_000.0, 6_600_000.0),
+    "epsg:2227": CoordinateSystem(
+        "lambert_conic", *_GRS80, 36.5, -120.5, 38 + 26 / 60, 37 + 4 / 60, 1.0, 6561666.667, 1640416.667, 1200 / 3937
+    ),
+    "epsg:27700": CoordinateSystem(
+        "transverse_mercator",
+        *ELLIPSOIDS["airy"],
+        lat_origin=49.0,
+        lon_origin=-2.0,
+        scale_factor=0.9996012717,
+        false_easting=400_000.0,
+        false_northing=-100_000.0,
+        to_wgs84=Helmert(446.448, -125.157, 542.06, 0.15, 0.247, 0.842, -20.489),
+    ),
+    **{f"epsg:{6329 + zone}": utm(zone, ellipsoid="grs80") for zone in range(1, 20)},
     **{f"epsg:{25800 + zone}": utm(zone, ellipsoid="grs80") for zone in range(28, 39)},
     **{f"epsg:{26900 + zone}": utm(zone, ellipsoid="grs80") for zone in range(1, 24)},
     **{f"epsg:{32600 + zone}": utm(zone) for zone in range(1, 61)},
@@ -157,7 +171,12 @@ _PROJ_PARAMETERS = {
     "rf": "inv_flattening",
     "to_meter": "unit_metres",
 }
-_PROJ_DATUM_ELLIPSOIDS = {"wgs84": "wgs84", "nad83": "grs80"}
+# Each datum's ellipsoid and shift to WGS 84; for NAD27, the mean shift of the contiguous states.
+_PROJ_DATUMS = {
+    "wgs84": ("wgs84", Helmert()),
+    "nad83": ("grs80", Helmert()),
+    "nad27": ("clrk66", Helmert(-8, 160, 176)),
+}
 _PROJ_OTHER_KEYS = {"proj", "zone", "south", "ellps", "datum", "b", "units", "towgs84", "no_defs", "type"}
 
 
@@ -167,18 +186,20 @@ def _from_proj_options(options: Mapping[str, str]) -> CoordinateSystem:
     if options["proj"] == "utm":
         values.update(vars(utm(int(options["zone"]), "south" in options)))
     values["projection"] = _PROJ_PROJECTIONS[options["proj"]]
-    ellipsoid = options.get("ellps") or _PROJ_DATUM_ELLIPSOIDS[options.get("datum", "wgs84")]
-    values["semi_major"], values["inv_flattening"] = ELLIPSOIDS[ellipsoid]
+    ellipsoid, values["to_wgs84"] = _PROJ_DATUMS[options.get("datum", "wgs84")]
+    values["semi_major"], values["inv_flattening"] = ELLIPSOIDS[options.get("ellps", ellipsoid)]
     values["unit_metres"] = METRES_PER_UNIT[options.get("units", "m")]
     values.update({_PROJ_PARAMETERS[key]: float(options[key]) for key in options if key not in _PROJ_OTHER_KEYS})
-    if "a" in options and "rf" not in options:
-        polar_loss = values["semi_major"] - float(options.get("b", options["a"]))
+    if options.keys() & {"a", "b"} and "rf" not in options:
+        polar_loss = values["semi_major"] - float(options.get("b", values["semi_major"]))
         values["inv_flattening"] = values["semi_major"] / polar_loss if polar_loss else math.inf
     if options["proj"] == "lcc" and "lat_2" not in options:
         values["parallel_2"] = values["parallel_1"]
         values.setdefault("lat_origin", values["parallel_1"])
     if "towgs84" in options:
-        values["to_wgs84"] = Helmert(*map(float, options["towgs84"].split(",")))
+        if len(shift := options["towgs84"].split(",")) not in (3, 7):
+            raise KeyError("towgs84")
+        values["to_wgs84"] = Helmert(*map(float, shift))
     system = CoordinateSystem(**values)
     # The text states the false origin in metres, whatever the system's unit.
     return replace(

@@ -23,6 +23,7 @@ from numpy.polynomial import Chebyshev, Polynomial
 
 from pointframe.functions.crs import PROJECTIONS, CoordinateSystem, Helmert
 from pointframe.functions.expressions import NAN, double_sql
+from pointframe.functions.far_mercator import SERIES_REACH, far_field, polynomial_sql
 
 Step = dict[str, str]
 
@@ -45,8 +46,10 @@ _KRUEGER_INVERSE = (
     (0, 0, 0, 0, 4583 / 161280, -108847 / 3991680),
     (0, 0, 0, 0, 0, 20648693 / 638668800),
 )
-# The easting in earth radii, 67 degrees from the central meridian, up to which the series holds to a millimetre.
-_MAX_ETA = 1.6
+# On a sphere the series is exact, and only has to stay clear of overflow.
+_SPHERE_REACH = 40.0
+# Half a turn, and the rounding that a point on the edge of a map may have picked up.
+_MAP_EDGE = double_sql(math.pi + 1e-10)
 
 
 def _eccentricity(inv_flattening: float) -> float:
@@ -108,7 +111,12 @@ def _mercator_series(e: float, lat_origin: float) -> tuple[float, dict[str, floa
 
 def _mercator_constants(system: CoordinateSystem, e: float) -> dict[str, float]:
     rectifying, series = _mercator_series(e, system.lat_origin)
-    return {"radius": system.semi_major * system.scale_factor * rectifying, **series}
+    own = {"radius": system.semi_major * system.scale_factor * rectifying, "series_reach": _SPHERE_REACH, **series}
+    if e:
+        far = far_field(e)._asdict()
+        own.update({name: far[name] for name in ("branch_longitude", "branch_easting", "widest_easting")})
+        own["series_reach"] = SERIES_REACH
+    return own
 
 
 def _lambert_constants(system: CoordinateSystem, e: float) -> dict[str, float]:
@@ -187,7 +195,7 @@ def _krueger_steps(series: str) -> list[Step]:
         {
             "_sin": "sin(2 * _v)",
             "_cos": "cos(2 * _v)",
-            "_exp": f"IF(abs(_u) < {double_sql(_MAX_ETA)}, exp(2 * _u), {NAN})",
+            "_exp": f"IF(abs(_u) < {{series_reach}}, exp(2 * _u), {NAN})",
         },
         {"_cosh": cosh, "_re": f"_cos * {cosh}", "_norm": f"{cosh} * {cosh} - _sin * _sin"},
         # Dividing P by the real quadratic that has w as a root leaves P(w) = b1 w + (c0 - |w|^2 b2).
@@ -202,10 +210,11 @@ def _krueger_steps(series: str) -> list[Step]:
 
 # Between the plane (_u east and _v north, in units of {radius}) and the sphere (_aux and _dlon).
 _FROM_PLANE: dict[str, list[Step]] = {
-    "geographic": [{"_aux": f"IF(abs(x) <= 90, radians(x), {NAN})", "_dlon": "radians(y)"}],
+    "geographic": [{"_aux": f"IF(abs(x) <= 90, radians(x), {NAN})", "_dlon": _wrapped("radians(y)")}],
     "web_mercator": [{"_aux": "atan(sinh(_v))", "_dlon": "_u"}],
     "transverse_mercator": [
-        {"_v": "_v + {origin}"},
+        {"_east": "_u", "_north": f"IF(abs(_v + {{origin}}) <= {_MAP_EDGE}, _v + {{origin}}, {NAN})"},
+        {"_v": "_north"},
         *_krueger_steps("from_grid"),
         {"_u": "sinh(_u)", "_cos": "cos(_v)"},
         {"_aux": "atan2(sin(_v), sqrt(_u * _u + _cos * _cos))", "_dlon": "atan2(_u, _cos)"},
@@ -237,8 +246,48 @@ _TO_PLANE: dict[str, list[Step]] = {
 }
 
 
-def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str], given: set[str]) -> list[Step]:
-    """Lay several projections' steps side by side, so that a row only pays for its own."""
+def _fitted(systems: Collection[CoordinateSystem], direction: str) -> dict[str, np.ndarray]:
+    """The far polynomial of each ellipsoid that needs one, under the SQL condition for its rows."""
+    ellipsoids = {_eccentricity(own.inv_flattening) for own in systems if own.projection == "transverse_mercator"}
+    return {f"{{e2}} = {double_sql(e * e)}": getattr(far_field(e), direction) for e in sorted(ellipsoids - {0})}
+
+
+def _folded(angle: str) -> str:
+    """The size of an angle, measured from the nearer of the central meridian and the opposite one."""
+    return f"least(abs({angle}), pi() - abs({angle}))"
+
+
+def _far_from_plane(terms: dict[str, np.ndarray]) -> Step:
+    """Take over where the series gave up. The gap in the map beyond the branch point has southern latitudes."""
+    results = {
+        "_aux": f"IF(p.re < -5e-11, {NAN}, IF(_north < 0, -1, 1) * atan(sinh(abs(p.re))))",
+        "_dlon": "sign(_east) * IF(abs(_north) > pi() / 2, pi() - p.im, p.im)",
+    }
+    is_far = "abs(_east) >= {series_reach} AND abs(_east) <= {widest_easting}"
+    offset = _folded("_north"), "abs(_east) - {branch_easting}"
+    return {name: f"IF({is_far}, {polynomial_sql(terms, *offset, sql)}, {name})" for name, sql in results.items()}
+
+
+def _far_to_plane(terms: dict[str, np.ndarray]) -> Step:
+    results = {
+        "_u": "sign(_dlon) * p.im",
+        "_v": "IF(_aux < 0, -1, 1) * IF(abs(_dlon) > pi() / 2, pi() - p.re, p.re) - {origin}",
+    }
+    is_far = "isnan(_u) AND NOT isnan(_aux + _dlon)"
+    offset = "asinh(tan(abs(_aux)))", f"{_folded('_dlon')} - {{branch_longitude}}"
+    return {name: f"IF({is_far}, {polynomial_sql(terms, *offset, sql)}, {name})" for name, sql in results.items()}
+
+
+def _with_far_field(
+    formulas: dict[str, list[Step]], far_step: Callable[[dict], Step], terms: dict[str, np.ndarray]
+) -> dict[str, list[Step]]:
+    extra = [far_step(terms)] if terms else []
+    return formulas | {"transverse_mercator": formulas["transverse_mercator"] + extra}
+
+
+def _by_projection(formulas: dict[str, list[Step]], systems: Collection[CoordinateSystem], given: set) -> list[Step]:
+    """Lay the systems' steps side by side, so that a row only pays for its own projection."""
+    projections = {system.projection for system in systems}
     chosen = {index: formulas[name] for index, name in enumerate(PROJECTIONS) if name in projections}
     if len(chosen) == 1:
         return next(iter(chosen.values()))
@@ -258,23 +307,25 @@ def _by_projection(formulas: dict[str, list[Step]], projections: Collection[str]
     return merged
 
 
-def unproject(projections: Collection[str]) -> list[Step]:
-    """From ``x`` and ``y`` in any of the projections to ``_lat`` and ``_lon`` in radians."""
+def unproject(systems: Collection[CoordinateSystem]) -> list[Step]:
+    """From ``x`` and ``y`` in any of the systems to ``_lat`` and ``_lon`` in radians; NaN off the map."""
+    formulas = _with_far_field(_FROM_PLANE, _far_from_plane, _fitted(systems, "from_grid"))
     return [
         {"_u": "(x - {false_easting}) / {radius}", "_v": "(y - {false_northing}) / {radius}"},
-        *_by_projection(_FROM_PLANE, projections, given={"_u", "_v"}),
+        *_by_projection(formulas, systems, given={"_u", "_v"}),
         *_latitude_steps("_aux", "_lat", "from_aux"),
-        {"_lon": _wrapped("_dlon + {meridian}")},
+        {"_lon": f"IF(abs(_dlon) <= {_MAP_EDGE}, {_wrapped('_dlon + {meridian}')}, {NAN})"},
     ]
 
 
-def project(projections: Collection[str]) -> list[Step]:
+def project(systems: Collection[CoordinateSystem]) -> list[Step]:
     """From ``_lat`` and ``_lon`` to ``_x`` and ``_y``. A geographic system has the latitude as x."""
     geographic = f"{{family}} = {PROJECTIONS.index('geographic')}"
+    formulas = _with_far_field(_TO_PLANE, _far_to_plane, _fitted(systems, "to_grid"))
     return [
         {"_dlon": _wrapped("_lon - {meridian}")},
         *_latitude_steps("_lat", "_aux", "to_aux"),
-        *_by_projection(_TO_PLANE, projections, given={"_aux", "_dlon"}),
+        *_by_projection(formulas, systems, given={"_aux", "_dlon"}),
         {
             "_x": f"IF({geographic}, degrees(_u), {{false_easting}} + {{radius}} * _u)",
             "_y": f"IF({geographic}, degrees(_v), {{false_northing}} + {{radius}} * _v)",

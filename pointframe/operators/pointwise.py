@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XYZ
+from pointframe.cloud import XYZ, notes, with_notes
 from pointframe.functions.expressions import double_sql
 
 
@@ -29,7 +29,8 @@ def scale(points: DataFrame, x: float = 1.0, y: float = 1.0, z: float = 1.0) ->
 
 def swap_xy(points: DataFrame) -> DataFrame:
     """Exchange the two horizontal axes."""
-    return points.withColumns({"x": F.col("y"), "y": F.col("x")})
+    swapped, latitude = points.withColumns({"x": F.col("y"), "y": F.col("x")}), notes(points).get("latitude_axis")
+    return with_notes(swapped, latitude_axis={"x": "y", "y": "x"}[latitude]) if latitude else swapped
 
 
 def filter_box(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import XY, XYZ
+from pointframe.cloud import XY, XYZ, with_notes
 from pointframe.functions import projections
 from pointframe.functions.crs import (
     MAX_CATALOG_SIZE,
@@ -22,10 +22,12 @@ from pointframe.functions.crs import (
     Helmert,
     is_built_in,
     is_proj_text,
+    require_known,
     resolve,
 )
 from pointframe.functions.expressions import INFINITY, NAN, compute_once, double_sql, finite_sql, one_of_sql
 from pointframe.functions.projections import Step
+from pointframe.functions.wkt import to_wkt
 from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.user_functions import map_points
 
@@ -120,7 +122,7 @@ def _transform(points: DataFrame, source: _Side, target: _Side) -> DataFrame:
     if source.geocentric:
         rows = source.evaluate(rows, projections.READ_GEOCENTRIC)
     else:
-        rows = source.evaluate(rows, projections.unproject(source.projections))
+        rows = source.evaluate(rows, projections.unproject(source.systems.values()))
         if in_space or source.column or target.column:
             rows = compute_once(rows, {"_lat": "_lat", "_lon": "_lon"})
         if in_space:
@@ -132,7 +134,7 @@ def _transform(points: DataFrame, source: _Side, target: _Side) -> DataFrame:
     else:
         if in_space:
             rows = lander.evaluate(rows, projections.FROM_GEOCENTRIC)
-        rows = target.evaluate(rows, projections.project(target.projections))
+        rows = target.evaluate(rows, projections.project(target.systems.values()))
 
     axes = XYZ if source.geocentric or target.geocentric else XY
     rows = _publish(rows, axes, _same_system(source, target), points.columns)
@@ -153,19 +155,24 @@ def reproject(
     or a ``PerRow``. Geographic codes have their official axis order, latitude as x, unless
     ``always_xy`` is set; PROJ strings always have the longitude first. A point that cannot be
     transformed becomes +infinity and raises nothing. Names that the built-in formulas don't cover,
-    such as WKT or datums that need a grid, go to ``pyproj`` if it is installed.
+    such as WKT or datums that need a grid, go to ``pyproj`` if it is installed. The cloud notes its new
+    system, for ``write_las`` to state.
     """
     names = (from_crs, to_crs)
     if all(isinstance(name, PerRow) or is_built_in(name, catalog) for name in names):
         source, target = (_Side(name, role, catalog, always_xy) for name, role in zip(names, ("from", "to")))
-        return _transform(points, source, target)
+        is_fixed, name = target.column is None, str(to_crs) if isinstance(to_crs, (str, int)) else ""
+        latitude_axis = ("y" if target.longitude_first else "x") if target.projections == {"geographic"} else ""
+        wkt = to_wkt(target.systems[""], name or "unnamed") if is_fixed else ""
+        return with_notes(_transform(points, source, target), crs=name, wkt=wkt, latitude_axis=latitude_axis)
     if any(not isinstance(name, (str, int)) or str(name).strip().lower() in (catalog or {}) for name in names):
         # One side is known only here and the other only to pyproj, so they meet at latitude and longitude.
         halfway = reproject(points, from_crs, _MEETING_SYSTEM, always_xy=always_xy, catalog=catalog)
         return reproject(halfway, _MEETING_SYSTEM, to_crs, always_xy=always_xy, catalog=catalog)
     # Building the transformer once here makes a bad name fail before any task runs.
     _pyproj_transformer(from_crs, to_crs, always_xy)
-    return map_points(points, _transform_with_pyproj, args=(from_crs, to_crs, always_xy))
+    moved = map_points(points, _transform_with_pyproj, args=(from_crs, to_crs, always_xy))
+    return with_notes(moved, crs=str(to_crs), wkt="", latitude_axis=_pyproj_latitude_axis(to_crs, always_xy))
 
 
 def helmert_shift(points: DataFrame, shift: Helmert) -> DataFrame:
@@ -181,5 +188,9 @@ def _pyproj_transformer(from_crs: str | int, to_crs: str | int, always_xy: bool)
     return pyproj.Transformer.from_crs(from_crs, to_crs, always_xy=always_xy)
 
 
+def _pyproj_latitude_axis(crs: str | int, always_xy: bool) -> str:
+    return ("y" if always_xy or is_proj_text(crs) else "x") if require_known(crs).is_geographic else ""
+
+
 def _transform_with_pyproj(xyz: np.ndarray, from_crs: str | int, to_crs: str | int, always_xy: bool) -> np.ndarray:
     return np.column_stack(_pyproj_transformer(from_crs, to_crs, always_xy).transform(*xyz.T))

@@ -93,12 +93,27 @@ def test_southern_systems_far_from_their_meridian_and_across_the_date_line(spark
     np.testing.assert_allclose(reprojected(spark, there, system, 4326), places, rtol=0, atol=1e-10)
 
 
-def test_transverse_mercator_is_within_a_millimetre_or_gives_up(spark):
-    places = np.array([(0.5, -117 + away, 0) for away in range(1, 80)])
+def test_transverse_mercator_is_within_a_millimetre_all_over_the_globe(spark):
+    latitudes = (0.5, -2.7, 0, 10, -30)
+    places = np.array([(latitude, away - 117.25, 0) for latitude in latitudes for away in range(-62, 180)])
     there = reprojected(spark, places, 4326, 26911)
-    exact = geodesy.forward(vars(BUILT_IN["epsg:26911"]), *places[:66].T[:2])
-    np.testing.assert_allclose(there[:66, :2].T, exact, rtol=0, atol=1e-3)
-    assert np.isinf(there[67:, :2]).all()
+    # Further out, the definition's own iteration stops converging.
+    near = np.abs(places[:, 1] + 117) < 73
+    exact = geodesy.forward(vars(BUILT_IN["epsg:26911"]), *places[near].T[:2])
+    np.testing.assert_allclose(there[near, :2].T, exact, rtol=0, atol=1e-3)
+    np.testing.assert_allclose(reprojected(spark, there, 26911, 4326), places, rtol=0, atol=5e-9)
+
+
+def test_the_farthest_point_of_transverse_mercator_is_where_it_was_published(spark):
+    # From Karney (2011), for WGS 84.
+    corner = reprojected(spark, [(0, 90, 0)], 4326, "+proj=tmerc +ellps=WGS84")
+    np.testing.assert_allclose(corner, [(25963978.4, 10001965.7, 0)], rtol=0, atol=0.1)
+
+
+def test_a_point_from_a_distant_zone_stays_finite(spark):
+    there = reprojected(spark, [(500_000, 9_700_000, 0)], 32723, 26911)
+    exact = geodesy.transform(vars(BUILT_IN["epsg:32723"]), vars(BUILT_IN["epsg:26911"]), np.array([(5e5, 9.7e6, 0)]))
+    np.testing.assert_allclose(there, exact, rtol=0, atol=1e-3)
 
 
 def test_axis_order(spark):
@@ -111,10 +126,12 @@ def test_axis_order(spark):
 def test_impossible_points_become_infinite_and_nothing_raises(spark):
     nowhere = [(91, 0, 1), (math.nan, 0, 1), (0, math.inf, 1)]
     for rows, systems in [
-        ([*nowhere, (0, -27, 1)], (4326, 26911)),
+        (nowhere, (4326, 26911)),
         ([*nowhere, (90, 0, 1), (-90, 0, 1)], (4326, 3857)),
         ([(-90, 0, 1)], (4326, 2154)),
-        ([(1e8, 0, 1), (1e300, 0, 1)], (26911, 4326)),
+        ([(1e8, 0, 1), (1e300, 0, 1), (500_000, 39e6, 1), (24e6, 1e6, 1)], (26911, 4326)),
+        ([(2.1e7, 0, 1)], (3857, 4326)),
+        ([(700_000, 2e7, 1)], (2154, 4326)),
         ([(1e8, 0, 1)], (5070, 26911)),
     ]:
         assert reprojected(spark, rows, *systems).tolist() == [[math.inf, math.inf, 1]] * len(rows)
@@ -126,11 +143,23 @@ def test_the_same_system_changes_no_bit(spark):
 
 def test_definition_text_is_understood_fully_or_refused():
     assert resolve("+proj=utm +zone=11 +datum=NAD83 +units=m +no_defs") == BUILT_IN["epsg:26911"]
-    for text in ("epsg:99999", "+proj=stere", "+proj=utm +zone=11 +datum=NAD27", "+proj=longlat +pm=paris"):
+    assert resolve("+proj=utm +zone=11 +ellps=GRS80") == resolve(6340)
+    for text in ("+proj=utm +zone=11 +datum=NAD27", "+proj=utm +zone=11 +ellps=clrk66 +datum=NAD27"):
+        assert resolve(text) == resolve(jobs.NAD27_UTM_11)
+    senseless = ["+proj=longlat +ellps=clrk66 +datum=nonsense", "+proj=longlat +towgs84=1,2", "+proj=longlat +pm=paris"]
+    for text in ("epsg:99999", "+proj=stere", *senseless):
         with pytest.raises(UnknownSystemError):
             resolve(text)
 
 
+def test_national_grids_by_code(spark):
+    # The Ordnance Survey's worked example, which the published Helmert shift reproduces to a few metres.
+    caister = [(degrees(52, 39, 28.8282), degrees(1, 42, 57.8663), 0)]
+    np.testing.assert_allclose(reprojected(spark, caister, 4326, 27700), [(651409.8, 313177.4, 0)], rtol=0, atol=4)
+    origin = reprojected(spark, [(36.5, -120.5, 0)], 4326, 2227) * 1200 / 3937
+    np.testing.assert_allclose(origin, [(2_000_000, 500_000, 0)], rtol=0, atol=1e-3)
+
+
 @pytest.fixture(scope="module")
 def systems(archive):
     return geodesy.systems_of(archive)

@@ -54,6 +54,7 @@ def test_a_system_known_only_here_meets_pyproj_at_longitude_and_latitude(spark,
     monkeypatch.setattr("pointframe.functions.crs.find_spec", lambda name: object())
     monkeypatch.setattr("pointframe.operators.reproject._pyproj_transformer", lambda *names: None)
     monkeypatch.setattr("pointframe.operators.reproject._transform_with_pyproj", lambda xyz, *names: 2 * xyz)
+    monkeypatch.setattr("pointframe.operators.reproject._pyproj_latitude_axis", lambda *names: "")
     catalog = {"site:1": pf.CoordinateSystem("transverse_mercator", lat_origin=40, lon_origin=-100)}
     result = pf.reproject(pf.from_numpy(spark, [(0, 0, 3)]), "SITE:1", "epsg:3413", catalog=catalog)
     np.testing.assert_allclose(pf.to_numpy(result), [(-200, 80, 6)])
