@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.cloud import POINT_KEY, XYZ
+from pointframe.cloud import CLOUD_COLUMNS, POINT_KEY, XYZ
 from pointframe.functions.crs import Catalog
 from pointframe.functions.expressions import BOUNDS, aggregates, bounds
 from pointframe.jobs.inputs import (
@@ -14,7 +14,8 @@ from pointframe.jobs.inputs import (
     archive_sources,
     has_projected_crs,
     read_catalog,
-    reproject_sources,
+    reproject_located,
+    with_source_crs,
 )
 from pointframe.operators import compare
 from pointframe.operators.edits import apply_edits, invalid_edits, latest_edits, valid_edits
@@ -27,12 +28,14 @@ from pointframe.sources.tables import read_table
 POINTS_PER_WAVE = 5_000_000_000
 MIN_WAVES = 2
 
+_VOTES_PER_WAVE = 1000
 _THINNED_SCHEMA = """source_id bigint, point_index bigint, x double, y double, z double,
     intensity int, classification int"""
 
 
 def _thinned(points: DataFrame, sources: DataFrame, catalog: Catalog) -> DataFrame:
-    kept = reproject_and_thin(points, lambda rows: reproject_sources(rows, sources, catalog, STANDARD_CRS))
+    located = with_source_crs(points.select(*CLOUD_COLUMNS, "intensity", "classification"), sources, catalog)
+    kept = reproject_and_thin(located, lambda rows: reproject_located(rows, catalog, STANDARD_CRS))
     return kept.select(*POINT_KEY, *XYZ, "intensity", "classification")
 
 
@@ -42,13 +45,17 @@ def archive_reproject_thin(spark: SparkSession, data_dir: str) -> DataFrame:
     return _thinned(points, archive_sources(spark, data_dir), read_catalog(spark, data_dir))
 
 
-def _wave_conditions(points: DataFrame, path: str) -> list[str]:
+def _wave_conditions(counts: DataFrame, path: str) -> list[str]:
     """Ranges of ``source_id`` with about equally many points. The cuts are stored for a restart to find."""
-    plan = BatchTable(points.sparkSession, path, "cuts array<bigint>")
+    plan = BatchTable(counts.sparkSession, path, "cuts array<bigint>")
     if not plan.batches():
-        waves = max(MIN_WAVES, points.count() // POINTS_PER_WAVE)
+        total = counts.selectExpr("sum(point_count)").first()[0] or 1
+        waves = max(MIN_WAVES, total // POINTS_PER_WAVE)
+        # Each source is listed in proportion to its points, rounded up or down by lot.
+        weight = f"int(point_count * {_VOTES_PER_WAVE * waves / total}D + pmod(xxhash64(source_id), 1000) / 1000)"
+        votes = counts.selectExpr(f"explode(array_repeat(source_id, {weight})) AS source_id")
         shares = [wave / waves for wave in range(1, waves)]
-        plan.append(0, points.agg(F.array_distinct(F.percentile_approx("source_id", shares)).alias("cuts")))
+        plan.append(0, votes.agg(F.array_distinct(F.percentile_approx("source_id", shares)).alias("cuts")))
     cuts = plan.read().first().cuts or []
     lower = ["true", *(f"source_id > {cut}" for cut in cuts)]
     upper = [*(f"source_id <= {cut}" for cut in cuts), "true"]
@@ -59,20 +66,21 @@ def archive_reproject_thin_job(spark: SparkSession, data_dir: str, out_dir: str
     """Write the standard delivery chain over the whole archive as a table, with a report per source.
 
     Sources are committed in waves. Run again with the same ``out_dir`` after a stop, and finished waves
-    are skipped while a half-written one is ignored and redone.
+    are skipped while a half-written one is ignored and redone. A wave is a range of ``source_id``, so it
+    reads only its own row groups of a table that is clustered by source.
     """
     out = output_folder(spark, "archive-thinned", out_dir)
     catalog, sources = read_catalog(spark, data_dir), archive_sources(spark, data_dir)
     points = archive_clouds(spark, data_dir, STANDARD_POINTS_PER_CHUNK)
     table = BatchTable(spark, f"{out}/points", _THINNED_SCHEMA)
-    finished = table.batches()
-    for wave, condition in enumerate(_wave_conditions(points, f"{out}/waves")):
+    finished, counts = table.batches(), materialize(compare.point_counts(points))
+    for wave, condition in enumerate(_wave_conditions(counts, f"{out}/waves")):
         if wave not in finished:
             table.append(wave, _thinned(points.where(condition), sources.where(condition), catalog))
     written = table.read()
     report = (
         sources.select("source_id", "crs", has_projected_crs(catalog).alias("is_known"))
-        .join(compare.point_counts(points).withColumnRenamed("point_count", "input_count"), "source_id", "full")
+        .join(counts.withColumnRenamed("point_count", "input_count"), "source_id", "full")
         .join(compare.point_counts(written).withColumnRenamed("point_count", "output_count"), "source_id", "left")
         .selectExpr(
             "source_id", "crs", "IF(is_known, 'written', 'unknown_crs') AS status", "input_count", "output_count"

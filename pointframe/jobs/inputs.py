@@ -80,7 +80,16 @@ def archive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sources").withColumn("crs", normalised("crs"))
 
 
+def with_source_crs(points: DataFrame, sources: DataFrame, catalog: Catalog) -> DataFrame:
+    """The points of the sources that have a projected system, with its code as ``crs``."""
+    return attach(points, sources.where(has_projected_crs(catalog)).select("source_id", "crs"), "source_id")
+
+
+def reproject_located(located: DataFrame, catalog: Catalog, to_crs: SystemName) -> DataFrame:
+    """Reproject each point from the projected system that its ``crs`` names. Other points give nothing."""
+    return reproject(located, PerRow("crs", projected_only(catalog)), to_crs, catalog=catalog)
+
+
 def reproject_sources(points: DataFrame, sources: DataFrame, catalog: Catalog, to_crs: SystemName) -> DataFrame:
     """Reproject each point from its source's own system. Sources without a projected one give nothing."""
-    located = attach(points, sources.where(has_projected_crs(catalog)).select("source_id", "crs"), "source_id")
-    return reproject(located, PerRow("crs", projected_only(catalog)), to_crs, catalog=catalog)
+    return reproject_located(with_source_crs(points, sources, catalog), catalog, to_crs)

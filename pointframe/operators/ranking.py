@@ -15,15 +15,20 @@ from pointframe.cloud import with_blocks
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize
 
+# Spark reuses a shuffle only if its readers ask for the same rows and columns. This condition always holds, but
+# the optimizer can neither move a filter below it nor prune a column there.
+_SAME_FOR_ALL_READERS = "spark_partition_id() >= 0 OR string(struct(*)) = ''"
+
 
 def with_point_rank(points: DataFrame, name: str, per_chunk: bool = False) -> DataFrame:
     """Add each point's rank by ``point_index``, from 0, within its cloud or within its chunk.
 
-    Both the join and the window work on (source, block), so together they need one shuffle of the
-    points. The LAS writer groups by the same key, and so needs no shuffle after it.
+    The points are shuffled once, by block, and both the blocks' sizes and the ranks within them are read
+    from that shuffle. The LAS writer groups by the same key, and so needs no shuffle after it.
     """
     run = "chunk_id" if per_chunk else "bigint(0)"
-    blocks = with_blocks(points).withColumn("_run", F.expr(run))
+    blocks = with_blocks(points).repartition("block_id", "source_id").where(_SAME_FOR_ALL_READERS)
+    blocks = blocks.withColumn("_run", F.expr(run))
     earlier = Window.partitionBy("source_id", "_run").orderBy("block_id").rowsBetween(Window.unboundedPreceding, -1)
     # Only a block's first run can have begun in an earlier block, so this has at most one row per block.
     carried = (

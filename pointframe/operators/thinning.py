@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.cloud import has_small_chunks, require_count
+from pointframe.cloud import BLOCK_POINTS, chunk_size, notes, require_count, with_notes
 from pointframe.operators.ranking import with_point_rank, with_sort_rank
+from pointframe.runtime import materialize
+
+# The largest chunk that one task ranks alone.
+TASK_CHUNK_POINTS = 1 << 20
 
 
 def with_chunk_rank(points: DataFrame, name: str) -> DataFrame:
-    """Add each point's rank, from 0, among the points that are left in its chunk."""
-    if not has_small_chunks(points):
-        return with_point_rank(points, name, per_chunk=True)
-    chunk = Window.partitionBy("source_id", "chunk_id").orderBy("point_index")
-    return points.withColumn(name, F.row_number().over(chunk).cast("bigint") - 1)
+    """Add each point's rank, from 0, among the points that are left in its chunk. The input is computed once."""
+    if (chunk_size(points) or math.inf) <= TASK_CHUNK_POINTS:
+        chunk = Window.partitionBy("source_id", "chunk_id").orderBy("point_index")
+        return points.withColumn(name, F.row_number().over(chunk).cast("bigint") - 1)
+    # Ranking by blocks names its input twice, so a chain of them is stored in between rather than doubling the plan.
+    source = materialize(points) if notes(points).get("is_ranked") else points
+    return with_notes(with_point_rank(source, name, per_chunk=True), is_ranked=True)
 
 
 def decimate(points: DataFrame, n: int) -> DataFrame:
@@ -35,8 +43,15 @@ def decimate_source(points: DataFrame, n: int) -> DataFrame:
 
 
 def take_chunks(points: DataFrame, n: int = 2) -> DataFrame:
-    """The first ``n`` chunks of each cloud. A chunk that a filter has emptied still counts."""
-    return points.where(f"chunk_id < {require_count('n', n, least=0)}")
+    """The first ``n`` chunks of each cloud. A chunk that a filter has emptied still counts.
+
+    The bound is restated for indexes and blocks, by which Parquet and LAS scans can skip what lies beyond.
+    """
+    taken, size = points.where(f"chunk_id < {require_count('n', n, least=0)}"), chunk_size(points)
+    if size is None:
+        return taken
+    taken = taken.where(f"point_index < {n * size}")
+    return taken.where(f"block_id < {-(-n * size // BLOCK_POINTS)}") if "block_id" in points.columns else taken
 
 
 def _first_per_source(points: DataFrame, order: list[str], n: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pointframe.runtime import materialize, over_all_cores
 from pointframe.sources.las.headers import IS_READABLE
 from pointframe.sources.las.reader import LOSSLESS, cut_blocks, decode_blocks
 
+_POINT_COLUMNS = (*CLOUD_COLUMNS, *LOSSLESS)
 _STEPS = """transform(transform(stages, text -> lower(text)), text -> struct(
     text AS text,
     substring_index(text, '=', 1) AS name,
@@ -116,32 +117,35 @@ def _apply_edits(points: DataFrame) -> DataFrame:
     return survivors.withColumns({axis: F.col(f"_point.{axis}") for axis in XYZ})
 
 
+def _run_pass(rows: DataFrame, systems: list[PerRow]) -> DataFrame:
+    if systems:
+        rows = reproject(rows, *systems).unionByName(rows.where("from_crs IS NULL"))
+    edited = _apply_edits(rows).select(*_POINT_COLUMNS, "stride", "is_last")
+    ranked = with_point_rank(edited, "_rank", per_chunk=True)
+    return ranked.where("_rank % stride = 0").select(*_POINT_COLUMNS, "is_last")
+
+
 def run_requests(requests: DataFrame, files: DataFrame, catalog: Catalog) -> DataFrame:
-    """The cloud that each faultless, validated request leaves, with its ``request_id`` as ``source_id``."""
+    """The cloud that each faultless, validated request leaves, with its ``request_id`` as ``source_id``.
+
+    The first pass runs as the files are decoded, and only what survives a pass is stored.
+    """
+    passes = materialize(_passes(requests))
     chunk_size = f"coalesce(points_per_chunk, {DEFAULT_POINTS_PER_CHUNK}) AS chunk_size"
     readers = requests.selectExpr("file_id AS source_id", "request_id", chunk_size)
-    blocks = (
-        attach(cut_blocks(files), readers, "source_id").drop("source_id").withColumnRenamed("request_id", "source_id")
-    )
-    columns = [*CLOUD_COLUMNS, *LOSSLESS]
-    points = decode_blocks(blocks, LOSSLESS).withColumn("chunk_id", F.expr("point_index div chunk_size"))
-    points = materialize(points.select(*columns))
+    readers = readers.join(passes.where("pass_no = 1").withColumnRenamed("source_id", "request_id"), "request_id")
+    blocks = attach(cut_blocks(files), readers, "source_id").drop("source_id")
+    rows = decode_blocks(blocks.withColumnRenamed("request_id", "source_id"), LOSSLESS)
+    rows = rows.withColumn("chunk_id", F.expr("point_index div chunk_size"))
 
-    passes = materialize(_passes(requests))
-    finished = [points.limit(0)]
+    results = [rows.select(*_POINT_COLUMNS, "is_last").limit(0)]
     # One row per pass, naming the catalog's systems that it uses, so that no other formulas are compiled.
     outline = passes.groupBy("pass_no").agg(F.collect_set("from_crs"), F.collect_set("to_crs")).collect()
-    for pass_no, from_codes, to_codes in sorted(outline):
-        rows = attach(points, passes.where(f"pass_no = {pass_no}"), "source_id")
-        if from_codes:
-            source, target = (
-                PerRow(column, {code: catalog[code] for code in codes})
-                for column, codes in (("from_crs", from_codes), ("to_crs", to_codes))
-            )
-            rows = reproject(rows, source, target).unionByName(rows.where("from_crs IS NULL"))
-        edited = materialize(_apply_edits(rows).select(*columns, "stride", "is_last"))
-        thinned = with_point_rank(edited.where("stride > 1"), "_rank", per_chunk=True).where("_rank % stride = 0")
-        kept = thinned.drop("_rank").unionByName(edited.where("stride = 1"))
-        finished.append(kept.where("is_last").select(*columns))
-        points = kept.where("NOT is_last").select(*columns)
-    return materialize(reduce(DataFrame.unionByName, finished))
+    for pass_no, *used in sorted(outline):
+        if pass_no > 1:
+            unfinished = results[-1].where("NOT is_last").drop("is_last")
+            rows = attach(unfinished, passes.where(f"pass_no = {pass_no}"), "source_id")
+        named = zip(("from_crs", "to_crs"), used)
+        systems = [PerRow(column, {code: catalog[code] for code in codes}) for column, codes in named if codes]
+        results.append(materialize(_run_pass(rows, systems)))
+    return reduce(DataFrame.unionByName, results).where("is_last").drop("is_last")

@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,17 @@ ARGUMENT_PATTERNS = {
     "decimate": r"=(?=0*[1-9])[0-9]{1,18}",
     "reproject": r"=[^,]+,[^,]+",
 }
+_BUILT_IN: dict[str, StageFunction] = {
+    "translate": translate,
+    "scale": scale,
+    "filter": filter_box,
+    "decimate": decimate,
+    "reproject": reproject,
+    "swap_xy": swap_xy,
+    "take": take_chunks,
+    "map_points": map_points,
+    "map_chunks": map_chunks,
+}
 
 
 @dataclass(frozen=True)
@@ -54,8 +66,10 @@ class Stage:
 
     @property
     def arguments(self) -> dict[str, Any]:
-        """The given arguments by parameter name."""
-        return inspect.signature(self.function).bind(None, *self.args, **self.kwargs).arguments
+        """The arguments by parameter name, defaults included."""
+        bound = inspect.signature(self.function).bind(None, *self.args, **self.kwargs)
+        bound.apply_defaults()
+        return bound.arguments
 
     def __call__(self, points: DataFrame) -> DataFrame:
         require_cloud(points, f"The input of stage {self.name}")
@@ -77,17 +91,7 @@ class StageLibrary:
     """Stages by name, ignoring case. It starts with the built-in ones."""
 
     def __init__(self) -> None:
-        self._functions: dict[str, StageFunction] = {
-            "translate": translate,
-            "scale": scale,
-            "filter": filter_box,
-            "decimate": decimate,
-            "reproject": reproject,
-            "swap_xy": swap_xy,
-            "take": take_chunks,
-            "map_points": map_points,
-            "map_chunks": map_chunks,
-        }
+        self._functions = dict(_BUILT_IN)
 
     def define(self, name: str) -> Callable[[StageFunction], StageFunction]:
         """A decorator that adds a function ``(points, ...) -> points`` under ``name``."""
@@ -126,6 +130,12 @@ def run_stages(points: DataFrame, stages: Iterable[Stage | str], library: StageL
     return points
 
 
+def chunks_needed(stages: Iterable[Stage]) -> int | None:
+    """How many leading chunks a chain can use, if it takes only some. Built-in stages never look across chunks."""
+    built_in = takewhile(lambda stage: stage.function in _BUILT_IN.values(), stages)
+    return min((stage.arguments["n"] for stage in built_in if stage.function is take_chunks), default=None)
+
+
 def as_stages(stages: Iterable[Stage | str], library: StageLibrary | None = None) -> list[Stage]:
     """Turn those stages that are given as command-line text into ``Stage`` objects."""
     library = library or StageLibrary()

@@ -22,5 +22,7 @@ def reproject_and_thin(points: DataFrame, reprojection: Callable[[DataFrame], Da
     Which points survive depends only on their height and order, and a map projection changes neither.
     So the horizontal steps come last: the result is the same, for a third of the trigonometry.
     """
-    kept = decimate(filter_box(translate(points, z=SHIFT_Z), min_z=LOWEST_Z), KEEP_EVERY)
+    # A scan can't test a shifted height, so it first gets a bound on the stored one that rounding can't cross.
+    likely = filter_box(points, min_z=LOWEST_Z - SHIFT_Z - 1e-9)
+    kept = decimate(filter_box(translate(likely, z=SHIFT_Z), min_z=LOWEST_Z), KEEP_EVERY)
     return translate(reprojection(kept) if reprojection else kept, x=SHIFT_X, y=SHIFT_Y)

@@ -10,8 +10,10 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import pointframe as pf
+from pointframe.jobs.clouds.archive import archive_reproject_thin
 from pointframe.jobs.clouds.custom import range_gate, showcase_stages
 from pointframe.jobs.inputs import archive_clouds
+from pointframe.plans.stages import as_stages, chunks_needed
 from tests.support.archives import plan_of
 
 GRID = np.array([(i, 10 - i, i % 5) for i in range(10)], float)
@@ -120,6 +122,26 @@ def test_point_stages_stay_in_one_scan_and_push_the_height_filter_down(spark, ar
     assert plan.count("SIN(") < 20
 
 
+@pytest.mark.parametrize("points_per_chunk", [1_000_000, 10**9])
+def test_repeated_decimation_does_not_multiply_the_scans(spark, archive, points_per_chunk):
+    points = archive_clouds(spark, archive.dir, points_per_chunk)
+    once, four_times = (pf.run_stages(points, stages) for stages in (["decimate=16"], ["decimate=2"] * 4))
+    assert indexes(four_times) == indexes(once)
+    assert plan_of(four_times).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_height_and_chunk_bounds_reach_the_scan(spark, archive):
+    assert "GreaterThanOrEqual(z,0.999999999)" in plan_of(archive_reproject_thin(spark, archive.dir), "formatted")
+    assert "LessThan(point_index,200)" in plan_of(pf.take_chunks(archive_clouds(spark, archive.dir, 100)), "formatted")
+
+
+def test_taking_follows_chunks_also_where_indexes_were_renumbered(grid):
+    assert pf.take_chunks(pf.map_chunks(grid, np.negative), 2).count() == 8
+    assert pf.take_chunks(grid.withColumn("point_index", F.expr("point_index + 100")), 2).count() == 8
+    assert chunks_needed(as_stages(["decimate=2", "take=3", "scale", "take"])) == 2
+    assert chunks_needed(as_stages([pf.Stage("own", lambda points: points), "take=1"])) is None
+
+
 class TestUserFunctions:
     def test_a_chunk_function_sees_whole_chunks_in_order_and_may_add_points(self, grid):
         grown = pf.map_chunks(
