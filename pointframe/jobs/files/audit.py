@@ -16,10 +16,16 @@ from pointframe.sources.las.reader import read_points, scan_blocks
 QUARANTINE_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp_ntz, verdict string, file_bytes binary"
 
 
+def without_readable_bytes(files: DataFrame) -> DataFrame:
+    """The file table with ``file_bytes`` only for the unreadable files that came inline."""
+    content = f"IF({IS_READABLE}, NULL, file_bytes)" if is_inline(files) else "binary(NULL)"
+    return files.withColumn("file_bytes", F.expr(content))
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The delivered files to set aside, with their reason and, if they came inline, their bytes."""
-    content = "file_bytes" if is_inline(files) else "binary(NULL) AS file_bytes"
-    return files.where(f"NOT ({IS_READABLE})").selectExpr("file_id", "file_path", "delivered_at", "verdict", content)
+    unreadable = without_readable_bytes(files).where(f"NOT ({IS_READABLE})")
+    return unreadable.select("file_id", "file_path", "delivered_at", "verdict", "file_bytes")
 
 
 def las_header_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import aggregates
-from pointframe.jobs.files.audit import QUARANTINE_SCHEMA, unreadable_files
+from pointframe.jobs.files.audit import QUARANTINE_SCHEMA, unreadable_files, without_readable_bytes
 from pointframe.jobs.inputs import as_file_table, deliveries_by_path
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize, output_folder
-from pointframe.sources.incremental import BatchTable
+from pointframe.runtime import materialize, output_folder, scratch_scope
+from pointframe.sources.incremental import BatchTable, PartedTable
 from pointframe.sources.las.headers import IS_READABLE, Paths, list_files
 from pointframe.sources.las.layout import ATTRIBUTES
 from pointframe.sources.las.reader import read_points
 from pointframe.sources.tables import read_table
 
 TABLE_POINTS_PER_CHUNK = 1000
+POINTS_PER_PART = 50_000_000
 TABLE_ATTRIBUTES = (
     "intensity",
     "return_number",
@@ -35,7 +36,7 @@ TABLE_ATTRIBUTES = (
     "blue",
 )
 
-_LEDGER_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp_ntz, verdict string, load_id bigint"
+_LEDGER_SCHEMA = "file_id bigint, file_path string, delivered_at timestamp_ntz, verdict string, part bigint"
 
 
 def _newest_per_path(ledger: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ class DeliveryTable:
 
     A load writes its points and quarantine first and its ledger entries last, and only loads that reached
     the ledger are read. So a load counts whole or not at all, and no file is ever taken twice.
-    With ``newest_only``, a path shows just the points of its latest readable delivery.
+    With ``newest_only``, a path keeps just the points of its latest readable delivery. Files are stored in parts
+    of about ``POINTS_PER_PART``, and a load rewrites only the parts that hold a file which it replaces.
     """
 
     def __init__(
@@ -57,24 +59,34 @@ class DeliveryTable:
         self.attributes = attributes
         columns = [f"{name} bigint" for name in ("file_id", "point_index", "chunk_id")]
         columns += [f"{axis} double" for axis in XYZ] + [f"{name} {ATTRIBUTES[name]}" for name in attributes]
-        self._points = BatchTable(spark, f"{path}/points", ", ".join(columns))
+        self._points = PartedTable(spark, f"{path}/points", ", ".join(columns), "part")
         self._quarantine = BatchTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
         self._ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
 
+    @scratch_scope()
     def load(self, deliveries: DataFrame) -> None:
         """Add a batch of ``las_files`` rows. Batches may come in any order and may overlap."""
-        load_id = self._points.next_batch_id()
-        known = self.ledger()
-        files = as_file_table(deliveries)
-        entries = files.selectExpr("file_id", "file_path", "delivered_at", "verdict", f"{load_id}L AS load_id")
-        entries = materialize(entries.join(known, "file_id", "anti"))
-        wanted = entries.where(IS_READABLE)
+        load_id, known = self._points.next_batch_id(), self.ledger()
+        files = as_file_table(deliveries.join(known, "file_id", "anti"))
+        # One pass over the bytes serves both the ledger and the quarantine.
+        seen = materialize(without_readable_bytes(files).select(*self._quarantine.schema.names, "point_count"))
+        size = seen.where(IS_READABLE).selectExpr("coalesce(sum(point_count), 0)").first()[0]
+        part = F.expr(f"{load_id << 32}L + pmod(xxhash64(file_id), {size // POINTS_PER_PART + 1})")
+        entries = seen.withColumn("part", part).select(*known.columns)
+        stale, files = set(), files.where(IS_READABLE).withColumn("part", part)
         if self.newest_only:
-            wanted = materialize(_newest_per_path(entries.unionByName(known)).where(f"load_id = {load_id}"))
-        points = read_points(files.join(wanted, "file_id", "semi"), TABLE_POINTS_PER_CHUNK, self.attributes)
-        self._points.append(load_id, points.withColumnRenamed("source_id", "file_id"))
-        self._quarantine.append(load_id, unreadable_files(files).join(entries, "file_id", "semi"))
+            current = materialize(_newest_per_path(entries.union(known)).select("file_id", "part"))
+            stale = self._points.parts_of(_newest_per_path(known).join(current, "file_id", "anti"))
+            files = files.join(current, "file_id", "semi")
+        points = read_points(files, TABLE_POINTS_PER_CHUNK, self.attributes, carry=["part"])
+        points = points.withColumnRenamed("source_id", "file_id").drop("block_id")
+        if stale:
+            neighbours = self._points.read_parts(self._ledger.batches(), stale)
+            points = points.unionByName(attach(neighbours, current.where(F.col("part").isin(stale)), "file_id"))
+        self._points.append(load_id, points, replaces=stale)
+        self._quarantine.append(load_id, unreadable_files(seen))
         self._ledger.append(load_id, entries)
+        self._points.discard_replaced(self._ledger.batches(), stale)
 
     def load_paths(self, paths: Paths) -> None:
         """Add stored files, folders or glob patterns. A large file is read by many tasks."""
@@ -87,10 +99,7 @@ class DeliveryTable:
         return self._quarantine.read_batches(self._ledger.batches())
 
     def points(self) -> DataFrame:
-        points = self._points.read_batches(self._ledger.batches())
-        if not self.newest_only:
-            return points
-        return attach(points, materialize(_newest_per_path(self.ledger()).select("file_id")), "file_id", "semi")
+        return self._points.read_batches(self._ledger.batches())
 
 
 def las_to_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,18 +12,18 @@ from pointframe.operators.ranking import first_per_key
 EDITED_COLUMNS = (*XYZ, "classification")
 
 _IS_DELETE = "lower(trim(op)) <=> 'delete'"
-_IS_VALID = f"{_IS_DELETE} OR (lower(trim(op)) <=> 'upsert' AND {finite_sql(*XYZ)} AND classification IS NOT NULL)"
+IS_VALID = f"{_IS_DELETE} OR (lower(trim(op)) <=> 'upsert' AND {finite_sql(*XYZ)} AND classification IS NOT NULL)"
 
 
 def invalid_edits(edits: DataFrame) -> DataFrame:
     """The edits that ``valid_edits`` leaves out, unchanged."""
-    return edits.where(f"NOT ({_IS_VALID})")
+    return edits.where(f"NOT ({IS_VALID})")
 
 
 def valid_edits(edits: DataFrame) -> DataFrame:
     """Deletes, and upserts with finite coordinates and a class. A delete has ``is_deleted`` and no values."""
     values = [f"IF({_IS_DELETE}, NULL, {name}) AS {name}" for name in EDITED_COLUMNS]
-    return edits.where(_IS_VALID).selectExpr(*POINT_KEY, "edit_id", "edited_at", f"{_IS_DELETE} AS is_deleted", *values)
+    return edits.where(IS_VALID).selectExpr(*POINT_KEY, "edit_id", "edited_at", f"{_IS_DELETE} AS is_deleted", *values)
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 Each try at a batch writes a folder of its own, and counts only once Spark has put its ``_SUCCESS``
 marker there. A batch is therefore visible whole or not at all, and writing it again does nothing.
-No folder is ever renamed or removed. Each table takes one writer at a time.
+Each table takes one writer at a time, and that writer only ever removes folders that it wrote itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import sys
 import uuid
-from collections.abc import Container, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Container, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,47 +23,74 @@ from pointframe import storage
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
 
+MAX_HASHED_PARTS = 1024
+
+_PART, _REPLACES = "part", "_replaces.json"
+
+
+def _up_to(last: int | None) -> range:
+    return range(sys.maxsize if last is None else last + 1)
+
 
 class BatchTable:
     """An append-only table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         self.spark = spark
-        self.path = path
+        self.path = storage.qualify(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._complete: dict[int, str] = {}
+        self._written_here: set[int] = set()
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each complete batch."""
-        for name in storage.list_names(self.path):
-            match = re.fullmatch(r"batch-(\d+)-\w+", name)
-            if match and int(match[1]) not in self._complete and storage.exists(f"{self.path}/{name}/_SUCCESS"):
-                self._complete[int(match[1])] = f"{self.path}/{name}"
-        return dict(self._complete)
+    def batches(self, last: int | None = None) -> dict[int, str]:
+        """The folder of each complete batch up to ``last``. A writer needn't list what it has just written."""
+        if last is None or not self._written_here & {last - 1, last}:
+            for name in storage.list_names(self.path):
+                match = re.fullmatch(r"batch-(\d+)-\w+", name)
+                if match and int(match[1]) not in self._complete and storage.exists(f"{self.path}/{name}/_SUCCESS"):
+                    self._complete[int(match[1])] = f"{self.path}/{name}"
+        return {batch_id: folder for batch_id, folder in self._complete.items() if batch_id in _up_to(last)}
 
     def next_batch_id(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, batch_id: int, rows: DataFrame, **options: Collection[int]) -> None:
         """Store ``rows`` as this batch. If the batch is already complete, they are not even computed."""
-        if batch_id not in self.batches():
-            typed = rows.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema])
-            writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/batch-{batch_id:08d}-{uuid.uuid4().hex}")
+        if batch_id in self.batches(batch_id):
+            return
+        folder = f"{self.path}/batch-{batch_id:08d}-{uuid.uuid4().hex}"
+        self._write(rows, folder, **options)
+        if not storage.exists(f"{folder}/_SUCCESS"):
+            raise OSError(f"Spark wrote {folder}, but it can't be found there; is that storage shared?")
+        self._complete[batch_id] = folder
+        self._written_here.add(batch_id)
+
+    def _typed(self) -> list[str]:
+        return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        _write_marked(rows.selectExpr(*self._typed()), folder)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_batches(self, batch_ids: Container[int]) -> DataFrame:
-        folders = [folder for batch_id, folder in self.batches().items() if batch_id in batch_ids]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read(folder for batch_id, folder in self.batches().items() if batch_id in batch_ids)
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of batches ``first`` to ``last``; by default, of all."""
-        return self.read_batches(range(first, sys.maxsize if last is None else last + 1))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.read_batches(_up_to(None))
 
     def latest(self) -> DataFrame:
         """The last complete batch alone, for a table whose batches are successive versions."""
         return self.read_batches([self.next_batch_id() - 1])
 
 
+def _write_marked(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(folder, mode="append")
+
+
 def publish_version(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the next version at ``path`` and read it back. Until then, the last one stands."""
     versions = BatchTable(rows.sparkSession, path, rows.schema)
@@ -68,38 +98,118 @@ def publish_version(rows: DataFrame, path: str) -> DataFrame:
     return versions.latest()
 
 
+def part_by(*neighbourhood: str) -> str:
+    """SQL for a part number that rows share if they agree in these SQL expressions, such as a day or a map tile."""
+    return f"pmod(xxhash64({', '.join(neighbourhood)}), {MAX_HASHED_PARTS})"
+
+
+class PartedTable(BatchTable):
+    """A table cut into parts by the SQL expression ``part``, so that a reader opens only those it needs.
+
+    A batch adds a segment to each part that it has rows for. ``append(..., replaces=parts)`` says that the batch
+    holds everything that is left of those parts, and their earlier segments are then never read again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, part: str):
+        super().__init__(spark, path, schema)
+        self.part = part
+        self._layouts: dict[int, tuple[set[int], set[int]]] = {}
+
+    def _write(self, rows: DataFrame, folder: str, replaces: Collection[int] = ()) -> None:
+        with storage.open_output(f"{folder}/{_REPLACES}") as file:
+            file.write(json.dumps(sorted(replaces)).encode())
+        parted = rows.selectExpr(*self._typed(), f"{self.part} AS {_PART}")
+        _write_marked(parted.hint("rebalance", _PART), folder, _PART)
+
+    def layout(self, batch_id: int) -> tuple[set[int], set[int]]:
+        """The parts that a complete batch has rows for, and those that it replaces."""
+        if batch_id not in self._layouts:
+            folder = self._complete[batch_id]
+            names = (name.split("=") for name in storage.list_names(folder) if name.startswith(f"{_PART}="))
+            with storage.open_input(f"{folder}/{_REPLACES}") as file:
+                self._layouts[batch_id] = {int(part) for _, part in names}, set(json.loads(file.read()))
+        return self._layouts[batch_id]
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` would go to."""
+        return {row[0] for row in rows.selectExpr(self.part).distinct().collect()}
+
+    def segments(self, batch_ids: Iterable[int], parts: set[int] | None = None) -> dict[int, list[str]]:
+        """For all or the given parts, the folders that make them up after these complete batches."""
+        found, settled = defaultdict(list), set()
+        for batch_id in sorted(batch_ids, reverse=True):
+            if parts is not None and parts <= settled:
+                break
+            present, replaced = self.layout(batch_id)
+            for part in (present if parts is None else present & parts) - settled:
+                found[part].append(self._segment(batch_id, part))
+            settled |= replaced
+        return found
+
+    def _segment(self, batch_id: int, part: int) -> str:
+        return f"{self._complete[batch_id]}/{_PART}={part}"
+
+    def read_parts(self, batch_ids: Iterable[int], parts: set[int] | None = None) -> DataFrame:
+        """The rows of ``segments``."""
+        return self._read(chain.from_iterable(self.segments(batch_ids, parts).values()))
+
+    def read_batches(self, batch_ids: Container[int]) -> DataFrame:
+        return self.read_parts(batch_id for batch_id in self.batches() if batch_id in batch_ids)
+
+    def discard_replaced(self, batch_ids: Collection[int], parts: set[int]) -> None:
+        """Remove the segments of ``parts`` that these batches have replaced, as far as this object wrote them."""
+        live = self.segments(batch_ids, parts)
+        for batch_id in self._written_here.intersection(batch_ids):
+            present, _ = self.layout(batch_id)
+            for part in present & parts:
+                if self._segment(batch_id, part) not in live[part]:
+                    storage.remove_own_folder(self.spark, self._segment(batch_id, part))
+                    present.remove(part)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts whose batch ids ascend.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key. A snapshot
-    after every ``snapshot_interval`` batches keeps reads from growing with the length of the history.
+    An upsert writes only the changed rows, and a read takes the newest row of each key. ``part`` is a SQL expression
+    of the keys. Looking keys up reads only their parts, and a part is compacted once it has ``max_segments``, so
+    neither reads nor writes grow with the length of the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_interval: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: str = "0", max_segments: int = 16
+    ):
         self.keys = list(keys)
-        self.snapshot_interval = snapshot_interval
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{path}/changes", f"{schema}, _batch bigint, _removed boolean")
+        self.max_segments = max_segments
+        self._changes = PartedTable(spark, f"{path}/changes", f"{schema}, _batch bigint, _removed boolean", part)
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        return first_per_key(history, self.keys, F.desc("_batch"), "_removed").where("NOT _removed")
 
     def read(self, last: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of batch ``last``, optionally only the rows ``matching`` on some key columns."""
-        base = max((key for key in self._snapshots.batches() if last is None or key <= last), default=-1)
-        snapshot = self._snapshots.read(base, base).selectExpr("*", f"{base}L AS _batch", "false AS _removed")
-        history = snapshot.unionByName(self._changes.read(base + 1, last))
-        if matching is not None and history.inputFiles():
+        """The table as of batch ``last``; or only the rows ``matching`` on some key columns, which fix the part."""
+        batches = self._changes.batches(last)
+        if matching is None or not batches:
+            history = self._changes.read_parts(batches)
+        else:
+            history = self._changes.read_parts(batches, self._changes.parts_of(matching))
             history = attach(history, matching.distinct(), matching.columns, "semi")
-        current = first_per_key(history, self.keys, F.desc("_batch"), "_removed").where("NOT _removed")
-        return current.select(*self._snapshots.schema.names)
+        return self._newest(history).select(*self._changes.schema.names[:-2])
 
     def upsert(self, batch_id: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Set ``rows`` by key. Those in ``replacing`` are removed, unless ``rows`` has their key too."""
         changes = rows.withColumn("_removed", F.lit(False))
         if replacing is not None:
             changes = changes.unionByName(replacing.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
-        self._changes.append(batch_id, changes.withColumn("_batch", F.lit(batch_id)))
-        if batch_id - max(self._snapshots.batches(), default=-1) >= self.snapshot_interval:
-            self._snapshots.append(batch_id, self.read(batch_id))
+        changes = changes.withColumn("_batch", F.lit(batch_id)).select(*self._changes.schema.names)
+        earlier = self._changes.batches(batch_id - 1)
+        grown = self._changes.segments(earlier, self._changes.layout(max(earlier))[0]) if earlier else {}
+        due = {part for part, segments in grown.items() if len(segments) >= self.max_segments}
+        if due:
+            changes = changes.unionByName(self._newest(self._changes.read_parts(earlier, due)))
+            # What this compaction replaces stays until the next, for readers that are under way.
+            self._changes.discard_replaced(earlier, due)
+        self._changes.append(batch_id, changes, replaces=due)
 
     def changed_keys(self, batch_id: int) -> DataFrame:
         """The keys that this batch set or removed, possibly more than once."""
-        return self._changes.read(batch_id, batch_id).select(*self.keys)
+        return self._changes.read_parts([batch_id]).where(f"_batch = {batch_id}").select(*self.keys)

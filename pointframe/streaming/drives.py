@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pointframe.functions.expressions import aggregates, epoch_micros_sql
 from pointframe.runtime import materialize, output_folder
-from pointframe.sources.incremental import KeyedTable
+from pointframe.sources.incremental import KeyedTable, part_by
 from pointframe.sources.tables import read_table_stream
 from pointframe.streaming.job import StreamJob
 
 LONGEST_PAUSE = "INTERVAL 30 SECONDS"
 
 _PART_MICROS, _PART_FRAMES = 3_600_000_000, 4096
+_FLEET = part_by("sensor_id div 16")
 _DRIVE_KEY = ["sensor_id", "started_at"]
 _DRIVE_COLUMNS = """sensor_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
     frame_count bigint, point_count bigint"""
@@ -54,8 +55,9 @@ class DriveSessions(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
         stretch_columns = f"{_DRIVE_COLUMNS}, first_no bigint, last_no bigint"
-        self.stretches = KeyedTable(spark, f"{out_dir}/stretches", stretch_columns, [*_DRIVE_KEY, "first_no"])
-        self.drives = KeyedTable(spark, f"{out_dir}/drives", f"{_DRIVE_COLUMNS}, lost_frames bigint", _DRIVE_KEY)
+        self.stretches = KeyedTable(spark, f"{out_dir}/stretches", stretch_columns, [*_DRIVE_KEY, "first_no"], _FLEET)
+        drive_columns = f"{_DRIVE_COLUMNS}, lost_frames bigint"
+        self.drives = KeyedTable(spark, f"{out_dir}/drives", drive_columns, _DRIVE_KEY, _FLEET)
 
     def prepare(self, frames: DataFrame) -> DataFrame:
         return frames.selectExpr(

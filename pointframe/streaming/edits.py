@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointframe.cloud import POINT_KEY
-from pointframe.operators.edits import invalid_edits, latest_edits, valid_edits
+from pointframe.operators.edits import IS_VALID, invalid_edits, latest_edits, valid_edits
 from pointframe.runtime import output_folder
-from pointframe.sources.incremental import BatchTable, KeyedTable
+from pointframe.sources.incremental import BatchTable, KeyedTable, part_by
 from pointframe.sources.tables import SCHEMAS, read_table_stream
 from pointframe.streaming.job import StreamJob
 
+_PART = part_by("source_id div 256", "point_index div 100000000")
+
 
 class EditOverlay(StreamJob):
     """``overlay`` has each point's winning edit. Deletes stay as marked rows, so a late upsert can't revive a point."""
@@ -19,11 +21,12 @@ class EditOverlay(StreamJob):
         super().__init__(spark, out_dir)
         schema = """source_id bigint, point_index bigint, edit_id bigint, edited_at timestamp_ntz,
             is_deleted boolean, x double, y double, z double, classification int"""
-        self.overlay = KeyedTable(spark, f"{out_dir}/overlay", schema, POINT_KEY)
+        self.overlay = KeyedTable(spark, f"{out_dir}/overlay", schema, POINT_KEY, _PART)
         self.quarantine = BatchTable(spark, f"{out_dir}/quarantine", SCHEMAS["point_edits"])
 
     def prepare(self, edits: DataFrame) -> DataFrame:
-        return edits
+        # Valid edits may repeat freely, so only the few invalid ones need their ids remembered.
+        return edits.where(IS_VALID).union(invalid_edits(edits).dropDuplicates(["edit_id"]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, invalid_edits(batch))

@@ -9,7 +9,7 @@ from pointframe.functions.expressions import aggregates, finite_sql, squared_len
 from pointframe.plans.stages import run_stages
 from pointframe.runtime import output_folder
 from pointframe.sources.arrays import from_array_column
-from pointframe.sources.incremental import BatchTable, KeyedTable
+from pointframe.sources.incremental import BatchTable, KeyedTable, part_by
 from pointframe.sources.tables import SCHEMAS, read_table_stream
 from pointframe.streaming.job import StreamJob
 
@@ -45,7 +45,8 @@ class FrameWindows(StreamJob):
         super().__init__(spark, out_dir)
         schema = """sensor_id bigint, window_start timestamp_ntz,
             frame_count bigint, point_count bigint, valid_count bigint, nearest_range double"""
-        self.windows = KeyedTable(spark, f"{out_dir}/windows", schema, ["sensor_id", "window_start"])
+        by_day = part_by("date(window_start)")
+        self.windows = KeyedTable(spark, f"{out_dir}/windows", schema, ["sensor_id", "window_start"], by_day)
         self.late = BatchTable(spark, f"{out_dir}/late", SCHEMAS["sensor_frames"])
 
     def prepare(self, frames: DataFrame) -> DataFrame:

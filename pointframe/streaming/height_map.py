@@ -7,20 +7,25 @@ frames and those that its poses affect, and then adds up again only the cells th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.expressions import aggregates, epoch_micros_sql
 from pointframe.operators.poses import MAX_POSE_GAP_MICROS, latest_poses, place_points, usable_poses
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, output_folder
-from pointframe.sources.incremental import BatchTable, KeyedTable
+from pointframe.sources.incremental import KeyedTable, PartedTable, part_by
 from pointframe.sources.tables import SCHEMAS, read_table_stream
 from pointframe.streaming.job import StreamJob
 
 CELL_SIZE = 5
 
+_MAX_TIME_FILTERS = 32
 _CELL = ["cell_x", "cell_y"]
+_DISTRICT = part_by("cell_x div 8192", "cell_y div 8192")
 _CELL_COLUMNS = """cell_x bigint, cell_y bigint,
     point_count bigint, min_z double, max_z double, last_seen_at timestamp_ntz"""
 
@@ -32,11 +37,26 @@ def _ticks(rows: DataFrame, time: str, *offsets: int) -> DataFrame:
     return instants.selectExpr("sensor_id", f"instant div {MAX_POSE_GAP_MICROS} AS tick").distinct()
 
 
-def _around(rows: DataFrame, time: str, first: str | None, last: str | None) -> DataFrame:
-    """The rows near a span of time: a new pose can affect a frame whose own pose lies a little further out."""
-    margin = F.expr(f"INTERVAL {2 * MAX_POSE_GAP_MICROS} MICROSECONDS")
-    start, end = (F.lit(text).cast("timestamp_ntz") for text in (first, last))
-    return rows.where(F.col(time).between(start - margin, end + margin))
+def _by_day(time: str) -> str:
+    return part_by(f"date({time})")
+
+
+def _spans_in_reach(batch: DataFrame) -> list[Row]:
+    """For each day that a batch can affect: its part, and the ``first`` and ``last`` such time.
+
+    A new pose can affect a frame whose own pose lies a little further out, hence the margin.
+    """
+    time, margin = "coalesce(captured_at, measured_at)", f"INTERVAL {2 * MAX_POSE_GAP_MICROS} MICROSECONDS"
+    ends = batch.selectExpr(f"{time} - {margin} AS first", f"{time} + {margin} AS last")
+    days = ends.withColumn("end", F.explode(F.array("first", "last"))).groupBy(F.expr(f"{_by_day('end')} AS part"))
+    return days.agg(*aggregates(first="string(min(first))", last="string(max(last))")).collect()
+
+
+def _read_spans(table: PartedTable, time: str, batch_id: int, spans: list[Row]) -> DataFrame:
+    """Only the days of the spans are opened, so a late row doesn't cost all the time in between."""
+    within = (F.expr(f"{time} BETWEEN TIMESTAMP_NTZ '{span.first}' AND TIMESTAMP_NTZ '{span.last}'") for span in spans)
+    days = table.read_parts(table.batches(batch_id), {span.part for span in spans})
+    return days.where(reduce(or_, within, F.lit(False))) if len(spans) <= _MAX_TIME_FILTERS else days
 
 
 class HeightMap(StreamJob):
@@ -44,10 +64,13 @@ class HeightMap(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.frames = BatchTable(spark, f"{out_dir}/frames", SCHEMAS["sensor_frames"])
-        self.poses = BatchTable(spark, f"{out_dir}/poses", SCHEMAS["sensor_poses"])
-        self.shares = KeyedTable(spark, f"{out_dir}/shares", f"frame_id bigint, {_CELL_COLUMNS}", ["frame_id", *_CELL])
-        self.cells = KeyedTable(spark, f"{out_dir}/cells", _CELL_COLUMNS, _CELL)
+        self.frames = PartedTable(spark, f"{out_dir}/frames", SCHEMAS["sensor_frames"], _by_day("captured_at"))
+        self.poses = PartedTable(spark, f"{out_dir}/poses", SCHEMAS["sensor_poses"], _by_day("measured_at"))
+        share_columns, share_key = f"frame_id bigint, {_CELL_COLUMNS}", ["frame_id", "last_seen_at", *_CELL]
+        # The same rows twice: to be looked up by place, and by their frame's time.
+        self.shares = KeyedTable(spark, f"{out_dir}/shares", share_columns, share_key, _DISTRICT)
+        self.footprints = KeyedTable(spark, f"{out_dir}/footprints", share_columns, share_key, _by_day("last_seen_at"))
+        self.cells = KeyedTable(spark, f"{out_dir}/cells", _CELL_COLUMNS, _CELL, _DISTRICT)
 
     def prepare(self, frames: DataFrame, poses: DataFrame) -> DataFrame:
         return frames.dropDuplicates(["frame_id"]).unionByName(usable_poses(poses), allowMissingColumns=True)
@@ -56,12 +79,9 @@ class HeightMap(StreamJob):
         new_frames, new_poses = batch.where("frame_id IS NOT NULL"), batch.where("frame_id IS NULL")
         self.frames.append(batch_id, new_frames)
         self.poses.append(batch_id, new_poses)
-        # A plain range of times lets Parquet skip the history that this batch can't affect.
-        span = batch.selectExpr(
-            *[f"string({end}(coalesce(captured_at, measured_at)))" for end in ("min", "max")]
-        ).first()
-        frames = _around(self.frames.read(last=batch_id), "captured_at", *span)
-        poses = _around(self.poses.read(last=batch_id), "measured_at", *span)
+        spans = _spans_in_reach(batch)
+        frames = _read_spans(self.frames, "captured_at", batch_id, spans)
+        poses = _read_spans(self.poses, "measured_at", batch_id, spans)
         unsettled = materialize(_ticks(new_frames, "captured_at", 0).union(_ticks(new_poses, "measured_at", 0, 1)))
         frames = frames.withColumn("tick", F.expr(f"{epoch_micros_sql('captured_at')} div {MAX_POSE_GAP_MICROS}"))
         frames = attach(frames, unsettled, ["sensor_id", "tick"], "semi")
@@ -70,9 +90,11 @@ class HeightMap(StreamJob):
         shares = placed.groupBy("frame_id", *cell).agg(
             *aggregates(point_count="count(*)", min_z="min(map_z)", max_z="max(map_z)", last_seen_at="max(captured_at)")
         )
-        self.shares.upsert(
-            batch_id, shares, replacing=self.shares.read(batch_id - 1, matching=frames.select("frame_id"))
-        )
+        shares = materialize(shares)
+        moved = frames.selectExpr("frame_id", "captured_at AS last_seen_at")
+        outdated = self.footprints.read(batch_id - 1, matching=moved)
+        for table in (self.shares, self.footprints):
+            table.upsert(batch_id, shares, replacing=outdated)
 
         changed = self.shares.changed_keys(batch_id).select(*_CELL).distinct()
         totals = self.shares.read(batch_id, matching=changed).groupBy(*_CELL).agg(

@@ -7,8 +7,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pointframe import storage
 from pointframe.runtime import cached, scratch_scope
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``out_dir`` current, exactly once.
@@ -17,12 +21,12 @@ class StreamJob(ABC):
     the tables of ``pointframe.sources.incremental``, and reads them only as of a given batch.
 
     No job sets a watermark, because their feeds may deliver a row arbitrarily late and it must still count.
-    Spark's state holds nothing but the ids seen so far; use the RocksDB state store for large feeds.
+    Spark's state holds nothing but the ids seen so far, on disk in RocksDB unless the session names another store.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
-        self.out_dir = out_dir
+        self.out_dir = storage.qualify(spark, out_dir)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -45,7 +49,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the query. The keywords are those of ``DataStreamWriter.trigger``."""
         writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{self.out_dir}/position")
-        return writer.foreachBatch(self._store_cached).trigger(**(trigger or {"processingTime": "1 minute"})).start()
+        writer = writer.foreachBatch(self._store_cached).trigger(**(trigger or {"processingTime": "1 minute"}))
+        if self.spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        # A query copies the session's settings as it starts.
+        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

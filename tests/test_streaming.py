@@ -22,8 +22,8 @@ from tests.support.las_bytes import unpack
 def feed(spark, archive, tmp_path, monkeypatch):
     append = BatchTable.append
 
-    def crash_after_writing(table, batch_id, rows):
-        append(table, batch_id, rows)
+    def crash_after_writing(table, batch_id, rows, **options):
+        append(table, batch_id, rows, **options)
         raise InterruptedError
 
     def run(job, *tables):
