@@ -6,5 +6,6 @@ HIGH_VEGETATION = "classification = 5"
 BUILDING = "classification = 6"
 WATER = "classification = 9"
 BRIDGE = "classification = 17"
-NOISE = "classification IN (7, 18)"
+NOISE_CLASSES = (7, 18)
+NOISE = f"classification IN {NOISE_CLASSES}"
 NOT_NOISE = f"NOT ({NOISE})"

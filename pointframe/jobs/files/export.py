@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import double_sql, path_sql
-from pointframe.jobs.inputs import archive_points, archive_sources, delivered_files, distinct_frames
+from pointframe.jobs.inputs import archive_points, archive_sources, delivered_files, distinct_frames, read_catalog
 from pointframe.operators.ranking import first_per_key, with_sort_rank
 from pointframe.runtime import materialize, output_folder, write_table
 from pointframe.sources.arrays import from_array_column
@@ -15,7 +15,7 @@ from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES
 from pointframe.sources.las.layout import FIELDS
 from pointframe.sources.las.reader import STORED, read_points, written_files
-from pointframe.sources.las.writer import INT32_RANGE, METRE_SCALE, write_las_files
+from pointframe.sources.las.writer import INT32_RANGE, METRE_SCALE, with_wkt, write_las_files
 
 MERGED_FORMAT = 6
 
@@ -26,6 +26,7 @@ def las_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, o
     path = f"{path_sql(out, 'files/%s.las', 'source_id')} AS path"
     header = ["las_version", "point_format", *SCALES, *OFFSETS, "crs"]
     targets = archive_sources(spark, data_dir).selectExpr("source_id", path, *header)
+    targets = with_wkt(targets, read_catalog(spark, data_dir))
     report = write_las_files(archive_points(spark, data_dir), targets, overwrite=overwrite, cache=False)
     publish_version(report, f"{out}/report")
     shown = [*STORED, "intensity", "return_number", "classification", "gps_time", "red"]

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK
-from pointframe.functions.crs import is_proj_text, require_known
 from pointframe.functions.expressions import text_sql
-from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.reproject import reproject
-from pointframe.plans.stages import Stage, as_stages, run_stages
+from pointframe.plans.stages import Stage, as_stages, chunks_needed, run_stages
 from pointframe.plans.standard import STANDARD_CRS, STANDARD_POINTS_PER_CHUNK, reproject_and_thin
 from pointframe.sources.las.copier import copy_las_files
-from pointframe.sources.las.reader import LOSSLESS, open_files, read_points
+from pointframe.sources.las.reader import LOSSLESS, first_chunks, open_files, read_points
 from pointframe.sources.las.writer import require_free_target, require_written, write_las
 
 
@@ -49,17 +47,16 @@ def transform_file(
 
     It also keeps the scales, and the offsets as long as they fit. If a stage reprojects, both are chosen anew,
     the header states the new system, and geographic coordinates are stored longitude first, as LAS requires.
+    With a ``take`` stage, no record beyond its chunks is read.
     """
     stages = as_stages(stages)
-    require_free_target(outfile, overwrite)
+    require_free_target(spark, outfile, overwrite)
     files = open_one_file(spark, infile)
-    points = run_stages(read_points(files, points_per_chunk, LOSSLESS), stages)
-    last = next((stage.arguments for stage in reversed(stages) if "to_crs" in stage.arguments), {})
-    crs = last.get("to_crs")
-    if crs is not None and require_known(crs).is_geographic and not (last.get("always_xy") or is_proj_text(crs)):
-        points = swap_xy(points)
+    chunks = chunks_needed(stages)
+    wanted = files if chunks is None else first_chunks(files, points_per_chunk, chunks)
+    points = run_stages(read_points(wanted, points_per_chunk, LOSSLESS), stages)
     header = {**files.first().asDict(), "may_move_offsets": True}
-    return PointCounts(header["point_count"], write_las(points, outfile, header, crs, overwrite).point_count)
+    return PointCounts(header["point_count"], write_las(points, outfile, header, overwrite=overwrite).point_count)
 
 
 def reproject_thin_file(
@@ -81,7 +78,7 @@ def copy_file(
     points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK,
 ) -> int:
     """Copy one LAS or LAZ file to uncompressed LAS, replacing ``outfile``, and return its point count."""
-    target = text_sql(require_free_target(outfile, overwrite=True))
+    target = text_sql(require_free_target(spark, outfile, overwrite=True))
     files = open_one_file(spark, infile)
     report = copy_las_files(files, target, overwrite=True, block_points=points_per_chunk)
     return require_written(report).point_count

@@ -14,7 +14,7 @@ from pointframe.plans.requests import run_requests, validate_requests, with_verd
 from pointframe.runtime import materialize, output_folder
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.headers import headers_only
-from pointframe.sources.las.writer import DEGREE_SCALE, LAYOUT_COLUMNS, METRE_SCALE, write_las_files
+from pointframe.sources.las.writer import DEGREE_SCALE, LAYOUT_COLUMNS, METRE_SCALE, with_wkt, write_las_files
 from pointframe.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def _write_results(points: DataFrame, requests: DataFrame, headers: DataFrame, c
         "input_count",
         *LAYOUT_COLUMNS,
     )
-    targets = materialize(targets)
+    targets = materialize(with_wkt(targets, catalog))
     # LAS stores the longitude as x.
     stored = attach(points, targets.select("source_id", "is_geographic"), "source_id").withColumns(
         {"x": F.expr("IF(is_geographic, y, x)"), "y": F.expr("IF(is_geographic, x, y)")}

@@ -5,22 +5,22 @@ Each writes ``files/`` and a versioned ``report`` table that accounts for every
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.cloud import DEFAULT_POINTS_PER_CHUNK, XYZ
-from pointframe.functions.crs import projected_only
+from pointframe.functions.classes import NOISE_CLASSES
 from pointframe.functions.expressions import path_sql
-from pointframe.jobs.inputs import delivered_files, has_projected_crs, read_catalog
+from pointframe.jobs.inputs import delivered_files, has_projected_crs, read_catalog, reproject_located
 from pointframe.operators.pointwise import translate
-from pointframe.operators.reproject import PerRow, reproject
 from pointframe.operators.skew import attach
 from pointframe.plans.standard import STANDARD_CRS, STANDARD_POINTS_PER_CHUNK, reproject_and_thin
-from pointframe.runtime import output_folder
+from pointframe.runtime import materialize, output_folder
 from pointframe.sources.incremental import publish_version
-from pointframe.sources.las.copier import copy_las_files, with_record_digest
+from pointframe.sources.las.copier import Sieve, copied_files, copy_las_files, with_record_digest
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, headers_only
-from pointframe.sources.las.reader import LOSSLESS, read_points, written_files
+from pointframe.sources.las.reader import LOSSLESS, STORED, read_points, written_files
 from pointframe.sources.las.writer import LAYOUT_COLUMNS, write_las_files
 from pointframe.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def las_reproject_thin_job(spark: SparkSession, data_dir: str, out_dir: str | No
     headers = headers_only(files)
     points = reproject_and_thin(
         read_points(files.where(IS_READABLE).where(is_known), STANDARD_POINTS_PER_CHUNK, LOSSLESS, carry=["crs"]),
-        lambda kept: reproject(kept, PerRow("crs", projected_only(catalog)), STANDARD_CRS, catalog=catalog),
+        lambda kept: reproject_located(kept, catalog, STANDARD_CRS),
     )
     written = write_las_files(points, _targets(headers.where(is_known), out, f"'{STANDARD_CRS}' AS crs"))
     _publish_report(headers, written, out)
@@ -102,9 +102,16 @@ def las_copy_job(
     """Copy every readable file with its header and attributes; returns each copy's header and record hash."""
     out = output_folder(spark, "copies", out_dir)
     files = delivered_files(spark, data_dir)
-    written = copy_las_files(files.where(IS_READABLE), _file_path(out), overwrite=True, block_points=points_per_chunk)
-    _publish_report(files, written, out)
-    return with_record_digest(written_files(written)).selectExpr(
+    headers = headers_only(files)
+    written = copy_las_files(
+        files.where(IS_READABLE),
+        _file_path(out),
+        overwrite=True,
+        block_points=points_per_chunk,
+        headers=headers.where(IS_READABLE),
+    )
+    _publish_report(headers, written, out)
+    return with_record_digest(copied_files(written)).selectExpr(
         "source_id AS file_id",
         "las_version",
         "point_format",
@@ -115,3 +122,37 @@ def las_copy_job(
         "point_count",
         "records_sha256",
     )
+
+
+def _is_clean(withheld: np.ndarray, classification: np.ndarray) -> np.ndarray:
+    return ~withheld & ~np.isin(classification, NOISE_CLASSES)
+
+
+def las_clean_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+    points_per_chunk: int = DEFAULT_POINTS_PER_CHUNK,
+) -> DataFrame:
+    """Drop withheld and noise points from every readable file, and return the remaining records as written.
+
+    Those records, the header's settings and the embedded coordinate system are kept byte for byte.
+    """
+    out = output_folder(spark, "cleaned", out_dir)
+    files = delivered_files(spark, data_dir)
+    headers = headers_only(files)
+    written = copy_las_files(
+        files.where(IS_READABLE),
+        _file_path(out),
+        overwrite,
+        block_points=points_per_chunk,
+        sieve=Sieve(("withheld", "classification"), _is_clean),
+        headers=headers.where(IS_READABLE),
+    )
+    _publish_report(headers, written, out)
+    kind = ["las_version", "point_format"]
+    echo = ["intensity", "return_number", "number_of_returns", "classification", "flight_line", "gps_time"]
+    shown = [*STORED, *echo, "red", "green", "blue"]
+    points = read_points(materialize(copied_files(written)), attributes=shown, carry=kind)
+    return points.selectExpr("source_id AS file_id", "point_index AS out_index", *kind, *shown)

@@ -11,7 +11,7 @@ from pointframe.jobs.inputs import archive_points
 from pointframe.operators.layout import TILE_KEY, buffered_tiles, with_detail_level, with_z_order
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.runtime import output_folder, write_table
-from pointframe.sources.las.writer import write_las_files
+from pointframe.sources.las.writer import out_of_range, write_las_files
 from pointframe.sources.outputs import write_clustered
 
 TILE_SIZE, TILE_BUFFER = 50.0, 5.0
@@ -21,11 +21,20 @@ LAYOUT_BLOCK_POINTS = 1000
 
 
 def tile_split_buffered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recut each survey into 50 m LAS tiles with a 5 m buffer, with an index; returns which tile holds which point."""
+    """Recut each survey into 50 m LAS tiles with a 5 m buffer, with an index; returns which tile holds which point.
+
+    An attribute that LAS can't hold is stored as 0, and its true value goes in the table ``zeroed``.
+    """
     out = output_folder(spark, "tiles", out_dir)
     tiled = buffered_tiles(archive_points(spark, data_dir), TILE_SIZE, TILE_BUFFER)
     members = with_sort_rank(tiled, TILE_KEY, POINT_KEY, "position")
-    clouds = members.withColumns(
+    faults = out_of_range(members, TILE_FORMAT)
+    listed = ", ".join(f"'{name}', IF({is_bad}, {name}, NULL)" for name, is_bad in faults.items())
+    zeroed = members.where(f"NOT is_buffer AND ({' OR '.join(faults.values())})")
+    zeroed = zeroed.selectExpr(*POINT_KEY, f"stack({len(faults)}, {listed}) AS (attribute, true_value)")
+    write_table(zeroed.where("true_value IS NOT NULL"), f"{out}/zeroed")
+    storable = members.withColumns({name: F.expr(f"IF({is_bad}, 0, {name})") for name, is_bad in faults.items()})
+    clouds = storable.withColumns(
         {"source_id": F.struct(*TILE_KEY), "point_index": F.col("position"), "overlap": F.col("is_buffer")}
     )
     path = path_sql(out, "files/%s/%s_%s.las", *TILE_KEY)

@@ -1,21 +1,67 @@
-"""Copy LAS files record for record, without turning the records into rows."""
+"""Copy LAS files record for record, all or some of them, without turning the records into rows."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from pointframe import storage
 from pointframe.cloud import BLOCK_POINTS, require_count
-from pointframe.functions.expressions import BOUNDS
-from pointframe.runtime import extend_rows, over_all_cores
+from pointframe.functions.expressions import BOUNDS, aggregates
+from pointframe.runtime import extend_rows, materialize, over_all_cores
 from pointframe.sources import staging
+from pointframe.sources.las import records
+from pointframe.sources.las.headers import describe_files
+from pointframe.sources.las.layout import RETURN_NUMBERS
 from pointframe.sources.las.preamble import Preamble
 from pointframe.sources.las.reader import POINTS_PER_TASK, cut_blocks, is_decodable, load_block, spread_blocks
 
 _HASH_BUFFER = 8 << 20
+_CONTENTS = ("point_count", "return_counts", *BOUNDS)
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """Chooses records. ``keep`` gets an array for each of the ``attributes``, and returns a boolean one."""
+
+    attributes: Sequence[str]
+    keep: Callable[..., np.ndarray]
+
+    def load(self, block: dict) -> bytes:
+        """The records of a block that pass."""
+        data = load_block(block)
+        decoded = records.decode(data, block["point_format"], block["record_length"], self.attributes)
+        passes = self.keep(*(decoded.field(name).to_numpy(zero_copy_only=False) for name in self.attributes))
+        return np.frombuffer(data, np.uint8).reshape(-1, block["record_length"])[passes].tobytes()
+
+
+def _summarise_passing(row: dict, sieve: Sieve) -> dict:
+    block = row["block"]
+    kept = records.decode(sieve.load(block), block["point_format"], block["record_length"], ["return_number"])
+    returns = np.bincount(kept.field("return_number").to_numpy(), minlength=RETURN_NUMBERS.stop)[1:]
+    return {"point_count": len(kept), "return_counts": returns.tolist(), **records.bounds(kept, row)}
+
+
+def _sieved(files: DataFrame, headers: DataFrame, sieve: Sieve, block_points: int) -> tuple[DataFrame, DataFrame]:
+    """The headers with the contents that pass, and for each block how many records were ``dropped`` before it."""
+    columns = ", ".join(["point_count bigint, return_counts array<bigint>", *(f"{name} double" for name in BOUNDS)])
+    blocks, summarise = spread_blocks(cut_blocks(files, size=block_points)), partial(_summarise_passing, sieve=sieve)
+    blocks = materialize(extend_rows(blocks, summarise, columns, ["source_id", "block_id"]))
+    returns = ", ".join(f"coalesce(sum(return_counts[{number - 1}]), 0)" for number in RETURN_NUMBERS)
+    extremes = {name: f"{name[:3]}({name})" for name in BOUNDS}
+    contents = blocks.unionByName(headers.select("source_id"), allowMissingColumns=True).groupBy("source_id")
+    contents = contents.agg(
+        *aggregates(point_count="coalesce(sum(point_count), 0)", return_counts=f"array({returns})", **extremes)
+    )
+    passed = F.sum("point_count").over(Window.partitionBy("source_id").orderBy("block_id")) - F.col("point_count")
+    dropped = blocks.select("source_id", "block_id", (F.col("block_id") * block_points - passed).alias("dropped"))
+    return headers.drop(*_CONTENTS).join(contents, "source_id"), dropped
 
 
 def _open_copy(file: dict, overwrite: bool, restate: bool) -> dict:
@@ -27,45 +73,68 @@ def _open_copy(file: dict, overwrite: bool, restate: bool) -> dict:
     return staging.open_file(file, preamble.to_bytes(), file["body_size"] + file["trailer_size"], overwrite)
 
 
-def _copy_block(row: dict) -> dict:
-    block, data = row["block"], load_block(row["block"])
-    offset = row["head_size"] + row["section_offset"] + block["first_point"] * block["record_length"]
-    staging.write_piece(row["staged_path"], offset, data)
-    return {"path": row["target"], "piece_size": len(data)}
+def _copy_block(row: dict, sieve: Sieve | None) -> dict:
+    block = row["block"]
+    if row["is_trailer"]:
+        data, offset = load_block(block), row["body_size"] + block["first_point"]
+    else:
+        data = sieve.load(block) if sieve else load_block(block)
+        offset = (block["first_point"] - row.get("dropped", 0)) * block["record_length"]
+    written = staging.write_piece(row["staged_path"], row["head_size"] + offset, data)
+    return {"path": row["target"], "piece_size": written}
 
 
 def copy_las_files(
-    files: DataFrame, target_path: str, overwrite: bool = False, restate: bool = False, block_points: int = BLOCK_POINTS
+    files: DataFrame,
+    target_path: str,
+    overwrite: bool = False,
+    restate: bool = False,
+    block_points: int = BLOCK_POINTS,
+    sieve: Sieve | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Copy each decodable file to uncompressed LAS at the SQL expression ``target_path``.
 
     The header, its variable-length and extended records, and every declared point record are kept
     byte for byte. With ``restate``, the header gets the table's bounds and fifteen ``return_counts``.
+    With a ``sieve``, only the records that pass are kept, and the header describes those.
     A task copies up to ``block_points`` records at a time, which doesn't change the result.
+    The same files as ``headers_only``, if that is at hand, save one pass over inline bytes.
     Returns ``source_id``, ``path``, ``point_count`` and a ``status``: 'written' or 'exists'.
     """
     block_points = min(require_count("block_points", block_points), POINTS_PER_TASK)
-    files = files.where(is_decodable()).selectExpr(
-        "*", "point_count * record_length AS body_size", "coalesce(byte_count - trailer_start, 0) AS trailer_size"
+    files, headers = (
+        table.where(is_decodable()).withColumn("trailer_size", F.expr("coalesce(byte_count - trailer_start, 0)"))
+        for table in (files, files if headers is None else headers)
     )
-    details = ["preamble", "body_size", "trailer_start", "trailer_size", "return_counts", *BOUNDS]
-    planned = files.selectExpr("source_id", f"{target_path} AS path", "point_count", *details)
-    opener = partial(_open_copy, overwrite=overwrite, restate=restate)
-    opened = staging.stage_files(planned, opener, keep=["source_id", "path", "point_count"])
-
     # The trailer is copied in blocks too, as a second section of plain one-byte records.
     section_columns = ["points_offset", "point_count", "record_length", "is_compressed"]
     sections = files.selectExpr(
         *[name for name in files.columns if name not in section_columns],
-        f"""stack(2, 0L, {", ".join(section_columns)}, body_size, trailer_start, trailer_size, 1, false)
-            AS (section_offset, {", ".join(section_columns)})""",
+        f"""stack(2, false, {", ".join(section_columns)}, true, trailer_start, trailer_size, 1, false)
+            AS (is_trailer, {", ".join(section_columns)})""",
     )
-    places = opened.where("status = 'staged'").selectExpr("source_id", "path AS target", "staged_path", "head_size")
-    blocks = spread_blocks(cut_blocks(sections, ["section_offset"], block_points).join(places, "source_id"))
-    pieces = extend_rows(blocks, _copy_block, staging.PIECES_WRITTEN, keep=["source_id"])
+    blocks = cut_blocks(sections, ["is_trailer"], block_points)
+    if sieve:
+        headers, dropped = _sieved(files, headers, sieve, block_points)
+        blocks = blocks.join(dropped, ["source_id", "block_id"], "left")
+
+    details = ["preamble", "point_count * record_length AS body_size", "trailer_start", "trailer_size", *_CONTENTS]
+    planned = headers.selectExpr("source_id", f"{target_path} AS path", *details)
+    opener = partial(_open_copy, overwrite=overwrite, restate=restate or sieve is not None)
+    opened = staging.stage_files(planned, opener, keep=["source_id", "path", "point_count", "body_size"])
+    places = opened.where("status = 'staged'").withColumnRenamed("path", "target")
+    blocks = blocks.join(places.select("source_id", "target", "staged_path", "head_size", "body_size"), "source_id")
+    copy = partial(_copy_block, sieve=sieve)
+    pieces = extend_rows(spread_blocks(blocks), copy, staging.PIECES_WRITTEN, keep=["source_id"])
     return staging.publish_files(opened, pieces)
 
 
+def copied_files(report: DataFrame) -> DataFrame:
+    """The file table of the copies that ``report`` lists as written, read from the copies themselves."""
+    return describe_files(report.where("status = 'written'").select("source_id", "path"))
+
+
 def _hash_records(file: dict) -> dict:
     digest = hashlib.sha256()
     end = file["points_offset"] + file["point_count"] * file["record_length"]

@@ -62,8 +62,8 @@ def _describe(head: bytes, byte_count: int) -> dict:
         return {"byte_count": byte_count, "verdict": "bad_header"}
     minor, start, length = header["minor"], header["points_offset"], header["record_length"]
     count, returns = (header[name if minor == 4 else f"legacy_{name}"] for name in ("count", "returns"))
-    count, is_compressed = min(count, _LONG_MAX), header["format_byte"] >= 128
-    lost = None if is_compressed else max(count - max(byte_count - start, 0) // length, 0)
+    is_compressed, present = header["format_byte"] >= 128, max(byte_count - start, 0) // length
+    lost = None if is_compressed else min(max(count - present, 0), _LONG_MAX)
     # Waveform data and extended records may follow the points; anything else there is not part of the file.
     pointers = [header["waveform_start"] * (minor >= 3), header["evlr_start"] * (minor == 4)]
     points_end = start if is_compressed else start + count * length
@@ -74,14 +74,15 @@ def _describe(head: bytes, byte_count: int) -> dict:
         "las_version": f"1.{minor}",
         "point_format": header["format_byte"] & 127,
         "is_compressed": is_compressed,
-        "point_count": count,
+        "point_count": min(count, _LONG_MAX),
         "return_counts": returns.astype(np.int64).tolist(),
         "trailer_start": min((pointer for pointer in pointers if points_end <= pointer < byte_count), default=None),
         **{name: header[name] for name in _VERBATIM},
     }
 
 
-def _describe_stored(file: dict) -> dict:
+def describe_stored(file: dict) -> dict:
+    """The file table's columns for the one file at a row's ``path``."""
     with storage.open_input(file["path"]) as stream:
         description = _describe(stream.read(HEADER.itemsize), stream.size())
         return {**description, "preamble": stream.read_at(min(description.get("points_offset", 0), stream.size()), 0)}
@@ -98,9 +99,10 @@ def describe_files(files: DataFrame) -> DataFrame:
     Adds the header's fields, null unless it is sound; ``preamble``, the bytes before
     the points; ``byte_count``; ``lost_count``, the declared records that aren't wholly there; and
     ``verdict``, the first of not_las, bad_header, compressed, truncated and readable that applies.
+    A count beyond the range of bigint is given as the greatest bigint.
     """
     if not is_inline(files):
-        return extend_rows(files, _describe_stored, f"{_DESCRIPTION}, preamble binary")
+        return extend_rows(files, describe_stored, f"{_DESCRIPTION}, preamble binary")
     ship_package(files.sparkSession)
     schema = StructType.fromDDL(_DESCRIPTION)
     arrow_type = to_arrow_type(schema)

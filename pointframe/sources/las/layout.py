@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -50,7 +51,7 @@ RETURN_NUMBERS = range(1, 16)
 VLR_HEAD = "<H16sHH32s"
 VLR_HEAD_SIZE = 54
 PROJECTION_USER_ID = b"LASF_Projection"
-GEO_KEY_RECORD = 34735
+GEO_KEY_RECORD, WKT_RECORD = 34735, 2112
 MODEL_TYPE_KEY, GEOGRAPHIC_CODE_KEY, PROJECTED_CODE_KEY = 1024, 2048, 3072
 HIGHEST_EPSG_KEY = 32766
 
@@ -144,3 +145,10 @@ def _fields_of(point_format: int) -> dict[str, Field]:
 
 # By point format: the attributes it has.
 FIELDS = tuple(_fields_of(point_format) for point_format in range(len(RECORD_LENGTHS)))
+
+
+def simplest_kind(attributes: Iterable[str]) -> dict:
+    """The lowest ``point_format`` without waveforms that holds these attributes, and a ``las_version`` for it."""
+    wanted = ATTRIBUTES.keys() & attributes
+    point_format = next(n for n in (0, 1, 2, 3, 6, 7, 8) if wanted <= FIELDS[n].keys())
+    return {"point_format": point_format, "las_version": "1.2" if point_format < FIRST_EXTENDED_FORMAT else "1.4"}

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import struct
+from contextlib import suppress
 
 import numpy as np
 
-from pointframe.functions.crs import BUILT_IN
+from pointframe.functions.crs import BUILT_IN, CoordinateSystem, require_known
 from pointframe.functions.expressions import BOUNDS
+from pointframe.functions.wkt import to_wkt
 from pointframe.sources.las import layout
 from pointframe.sources.las.layout import HEADER
 
@@ -16,6 +18,25 @@ _U32_MAX = (1 << 32) - 1
 _INTERNAL_WAVEFORM_BIT, _WKT_BIT = 1 << 1, 1 << 4
 
 
+def _projection_record(record_id: int, body: bytes) -> bytes:
+    return struct.pack(layout.VLR_HEAD, 0, layout.PROJECTION_USER_ID, record_id, len(body), b"") + body
+
+
+def _geo_keys(code: int) -> bytes:
+    system = BUILT_IN[f"epsg:{code}"]
+    model = 1 if system.is_projected else 2 if system.is_geographic else 3
+    code_key = layout.PROJECTED_CODE_KEY if system.is_projected else layout.GEOGRAPHIC_CODE_KEY
+    return struct.pack("<12H", 1, 1, 0, 2, layout.MODEL_TYPE_KEY, 0, 1, model, code_key, 0, 1, code)
+
+
+def _known_wkt(crs: str) -> str:
+    """The text of a named system; empty if the name is unknown, which ``pyproj`` says by a RuntimeError."""
+    with suppress(ValueError, RuntimeError):
+        system = require_known(crs)
+        return to_wkt(system, crs) if isinstance(system, CoordinateSystem) else system.to_wkt("WKT1_GDAL")
+    return ""
+
+
 class Preamble:
     """An editable copy of a preamble. ``header`` is a NumPy record with the fields of ``HEADER``."""
 
@@ -59,18 +80,18 @@ class Preamble:
         self.header["vlr_count"] = len(kept) + len(new_records)
         self._rest = b"".join([self._rest[:first], *kept, *new_records])
 
-    def set_crs(self, crs: str) -> None:
-        """Drop the stated system, and state ``crs`` instead if GeoTIFF keys can name it in this format."""
-        code = re.fullmatch(r"epsg:(\d+)", crs.strip().lower())
-        new_records = []
-        if code and code[0] in BUILT_IN and self.header["format_byte"] & 127 < layout.FIRST_EXTENDED_FORMAT:
-            system = BUILT_IN[code[0]]
-            model = 1 if system.is_projected else 2 if system.is_geographic else 3
-            code_key = layout.PROJECTED_CODE_KEY if system.is_projected else layout.GEOGRAPHIC_CODE_KEY
-            body = struct.pack("<12H", 1, 1, 0, 2, layout.MODEL_TYPE_KEY, 0, 1, model, code_key, 0, 1, int(code[1]))
-            head = struct.pack(layout.VLR_HEAD, 0, layout.PROJECTION_USER_ID, layout.GEO_KEY_RECORD, len(body), b"")
-            new_records.append(head + body)
+    def set_crs(self, crs: str, wkt: str | None = None) -> None:
+        """Replace the stated system by ``crs``, or by none if that name is unknown and has no ``wkt``.
+
+        Formats 0 to 5 get GeoTIFF keys for a built-in code. All else is stated as well-known text.
+        """
+        code, new_records = re.fullmatch(r"(?:epsg:)?(\d+)", crs.strip().lower()), []
+        if code and f"epsg:{code[1]}" in BUILT_IN and self.header["format_byte"] & 127 < layout.FIRST_EXTENDED_FORMAT:
+            new_records.append(_projection_record(layout.GEO_KEY_RECORD, _geo_keys(int(code[1]))))
             self.header["global_encoding"] &= ~np.uint16(_WKT_BIT)
+        elif wkt := wkt or _known_wkt(crs):
+            new_records.append(_projection_record(layout.WKT_RECORD, wkt.encode() + b"\0"))
+            self.header["global_encoding"] |= _WKT_BIT if self.header["minor"] == 4 else 0
         self._replace_records(layout.PROJECTION_USER_ID, new_records)
 
     def move_trailer(self, old_start: int | None, body_size: int) -> None:

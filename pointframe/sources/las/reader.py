@@ -6,7 +6,7 @@ decoded by one NumPy call. So a large file is read by many tasks, and many small
 
 from __future__ import annotations
 
-import io
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe import storage
-from pointframe.cloud import BLOCK_POINTS, DEFAULT_POINTS_PER_CHUNK, XYZ, require_count, with_chunks
+from pointframe.cloud import BLOCK_POINTS, DEFAULT_POINTS_PER_CHUNK, XYZ, require_count, with_chunks, with_notes
 from pointframe.functions.expressions import BOUNDS
-from pointframe.runtime import extend_rows, materialize, ship_package, task_count
+from pointframe.runtime import extend_rows, materialize, scratch_folder, ship_package, task_count
 from pointframe.sources.las import laz, records
-from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, Paths, describe_files, is_inline, read_headers
-from pointframe.sources.las.layout import ATTRIBUTES, RECORD_TAIL
+from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, Paths, is_inline, read_headers
+from pointframe.sources.las.layout import ATTRIBUTES, FIELDS, RECORD_TAIL, simplest_kind
 
 POINTS_PER_TASK = 2_000_000
 STORED = tuple(f"stored_{axis}" for axis in XYZ)
@@ -34,8 +34,31 @@ def is_decodable() -> str:
     return "verdict IN ('readable', 'compressed')" if laz.has_decoder() else IS_READABLE
 
 
+def _with_stored_copy(files: DataFrame) -> DataFrame:
+    """Put each inline compressed file at a ``path``. It can't be sliced, so its blocks would each carry all of it."""
+    ship_package(files.sparkSession)
+    folder = scratch_folder(files.sparkSession)
+
+    def store(content: bytes) -> str:
+        path = f"{folder}/{uuid.uuid4().hex}.laz"
+        with storage.open_output(path) as file:
+            file.write(content)
+        return path
+
+    @F.arrow_udf("string")
+    def store_all(contents: pa.Array) -> pa.Array:
+        return pa.array([content and store(content) for content in contents.to_pylist()], pa.string())
+
+    return files.withColumn("path", store_all.asNondeterministic()(F.expr("IF(is_compressed, file_bytes, NULL)")))
+
+
 def cut_blocks(files: DataFrame, carry: Sequence[str] = (), size: int = BLOCK_POINTS) -> DataFrame:
     """One row per block of each decodable file. ``block`` is a struct that holds or locates its records."""
+    origin = "path"
+    if is_inline(files):
+        origin = "IF(is_compressed, NULL, substring(file_bytes, first_byte + 1, block_points * record_length)) AS data"
+        if laz.has_decoder():
+            files, origin = _with_stored_copy(files), f"{origin}, path"
     blocks = (
         files.where(f"{is_decodable()} AND point_count > 0")
         .selectExpr("*", f"explode(sequence(0, (point_count - 1) div {size})) AS block_id")
@@ -46,8 +69,6 @@ def cut_blocks(files: DataFrame, carry: Sequence[str] = (), size: int = BLOCK_PO
             "points_offset + first_point * record_length AS first_byte",
         )
     )
-    sliced = "substring(file_bytes, first_byte + 1, block_points * record_length)"
-    origin = f"IF(is_compressed, file_bytes, {sliced}) AS data" if is_inline(files) else "path"
     fields = "first_byte, first_point, block_points, is_compressed, point_format, record_length"
     kept = dict.fromkeys(["source_id", "block_id", *SCALES, *OFFSETS, *carry])
     return blocks.selectExpr(*kept, f"struct({origin}, {fields}) AS block")
@@ -65,7 +86,7 @@ def load_block(block: dict) -> bytes:
     """The uncompressed records of one ``block`` struct. This runs inside tasks."""
     length = block["block_points"] * block["record_length"]
     if block["is_compressed"]:
-        with io.BytesIO(block["data"]) if "data" in block else storage.open_input(block["path"]) as file:
+        with storage.open_input(block["path"]) as file:
             data = laz.decompress(file, block["first_point"], block["block_points"])
     else:
         data = block["data"] if "data" in block else storage.read_range(block["path"], block["first_byte"], length)
@@ -113,6 +134,7 @@ def read_points(
     """The declared records of each decodable file as a cloud; other files give nothing.
 
     File columns named in ``carry`` are repeated on the points, which saves joining them on later.
+    Spark underrates the size of a cloud that is read by path, so give it a ``merge`` hint before a plain join.
     """
     require_count("points_per_chunk", points_per_chunk)
     return with_chunks(decode_blocks(cut_blocks(files, carry), attributes), points_per_chunk)
@@ -124,12 +146,7 @@ def _scan_block(row: dict) -> dict:
         stored = records.decode(load_block(block), block["point_format"], block["record_length"], ())
     except laz.DecodingError as error:
         return {"problem": str(error)}
-    axes = {
-        axis: values.to_numpy() * row[f"scale_{axis}"] + row[f"offset_{axis}"]
-        for axis, values in zip(XYZ, stored.flatten())
-    }
-    extremes = {f"{end}_{axis}": getattr(values, end)() for axis, values in axes.items() for end in ("min", "max")}
-    return {"points_read": len(stored), **extremes}
+    return {"points_read": len(stored), **records.bounds(stored, row)}
 
 
 def scan_blocks(files: DataFrame) -> DataFrame:
@@ -149,8 +166,28 @@ def open_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def written_files(report: DataFrame, key: str = "source_id") -> DataFrame:
-    """The stored file table of what a writer or copier reports as written, with ``key`` as ``source_id``."""
-    return materialize(describe_files(report.where("status = 'written'").selectExpr(f"{key} AS source_id", "path")))
+    """What ``read_points`` needs of the files that a writer reports as written, with ``key`` as ``source_id``."""
+    described = ["point_format", "record_length", "point_count", *SCALES, *OFFSETS, "head_size AS points_offset"]
+    described += ["'readable' AS verdict", "false AS is_compressed"]
+    return report.where("status = 'written'").selectExpr(f"{key} AS source_id", "path", *described)
+
+
+def first_chunks(files: DataFrame, points_per_chunk: int, chunks: int) -> DataFrame:
+    """The file table as if each file ended after that many chunks. Damage further on no longer matters."""
+    limit = require_count("chunks", chunks, least=0) * require_count("points_per_chunk", points_per_chunk)
+    shortened = files.withColumn("point_count", F.expr(f"bigint(least(point_count, {limit}))"))
+    is_whole = "point_count <= greatest(byte_count - points_offset, 0) div record_length"
+    return shortened.withColumn("verdict", F.expr(f"IF(verdict = 'truncated' AND {is_whole}, 'readable', verdict)"))
+
+
+def _header_to_hand_over(files: DataFrame) -> dict:
+    """Where the header of a single file is; for several, one that holds the attributes and precision of them all."""
+    least = [f"min({name}) AS {name}" for name in ("path", *SCALES)]
+    found = files.selectExpr("count(*) AS files", "collect_set(point_format) AS formats", *least).first()
+    if found.files == 1:
+        return {"path": found.path}
+    kind = simplest_kind(name for point_format in found.formats for name in FIELDS[point_format])
+    return kind | {name: found[name] for name in SCALES if found[name]}
 
 
 def read_las(
@@ -164,10 +201,10 @@ def read_las(
 
     ``attributes`` is True for all of ``ATTRIBUTES``, or a list of names. ``max_chunks`` reads only the
     start of each file. An unreadable file raises; to skip those, use ``read_headers`` and ``read_points``.
-    Spark can't see how large the cloud is, so give it a ``merge`` hint before joining it to a large table.
+    The cloud carries the files' header along for ``write_las``. Spark sizes it by its few block rows, so it also
+    carries a join hint that keeps it from being broadcast.
     """
     files = open_files(spark, paths)
-    if max_chunks is not None:
-        limit = require_count("max_chunks", max_chunks, least=0) * points_per_chunk
-        files = files.withColumn("point_count", F.expr(f"least(point_count, {limit})"))
-    return read_points(files, points_per_chunk, list(ATTRIBUTES) if attributes is True else attributes or ())
+    wanted = files if max_chunks is None else first_chunks(files, points_per_chunk, max_chunks)
+    points = read_points(wanted, points_per_chunk, list(ATTRIBUTES) if attributes is True else attributes or ())
+    return with_notes(points, header=_header_to_hand_over(files)).hint("merge")

@@ -41,6 +41,16 @@ def decode(data: bytes | pa.Buffer, point_format: int, record_length: int, attri
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def bounds(decoded: pa.StructArray, header: dict) -> dict[str, float]:
+    """The least and greatest coordinates of decoded records, by the header's scales and offsets; none if empty."""
+    axes = {axis: decoded.field(f"stored_{axis}").to_numpy() for axis in XYZ if len(decoded)}
+    return {
+        f"{end.__name__}_{axis}": end(stored) * header[f"scale_{axis}"] + header[f"offset_{axis}"]
+        for axis, stored in axes.items()
+        for end in (np.min, np.max)
+    }
+
+
 def encode(points: pa.Table, header: dict) -> np.ndarray:
     """Records for points whose values are known to fit. Attributes that are null or absent are 0."""
     records = np.zeros((points.num_rows, header["record_length"]), np.uint8)

@@ -13,17 +13,19 @@ from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointframe import storage
-from pointframe.cloud import XYZ, with_blocks
-from pointframe.functions.crs import require_known
+from pointframe.cloud import XYZ, notes, with_blocks
+from pointframe.functions.crs import Catalog, require_known
 from pointframe.functions.expressions import BOUNDS, NAN, aggregates, double_sql, finite_sql
-from pointframe.runtime import cached, materialize
+from pointframe.functions.wkt import to_wkt
+from pointframe.operators.pointwise import swap_xy
+from pointframe.runtime import cached, materialize, release
 from pointframe.sources import staging
 from pointframe.sources.las import layout, records
-from pointframe.sources.las.headers import OFFSETS, SCALES
+from pointframe.sources.las.headers import OFFSETS, SCALES, describe_stored
 from pointframe.sources.las.preamble import Preamble
 
 METRE_SCALE = 0.001
@@ -40,6 +42,7 @@ _TARGET_DEFAULTS = {
     "may_move_offsets": "false",
     "preamble": "binary(NULL)",
     "crs": "string(NULL)",
+    "wkt": "string(NULL)",
 }
 # The columns of a file table that make a new file the same kind as an old one.
 LAYOUT_COLUMNS = ("las_version", "point_format", "record_length", "preamble")
@@ -141,7 +144,7 @@ def _open_file(file: dict, overwrite: bool) -> dict:
     preamble = Preamble(given) if given else Preamble.new(file["las_version"], file["point_format"])
     preamble.mark_uncompressed()
     if file["crs"] is not None:
-        preamble.set_crs(file["crs"])
+        preamble.set_crs(file["crs"], file["wkt"])
     for name in (*SCALES, *OFFSETS, "record_length"):
         preamble.header[name] = file[name]
     preamble.set_contents(file)
@@ -165,12 +168,30 @@ def _slots(blocks: DataFrame, opened: DataFrame) -> DataFrame:
 
 
 def _write_block(points: pa.Table, slots: pa.Table) -> pa.Table:
+    written = []
     for slot in slots.to_pylist():
         data = records.encode(points.sort_by("point_index"), slot)
         if data.nbytes != slot["piece_size"]:
             raise RuntimeError("The points changed while they were being written; materialize them first")
-        staging.write_piece(slot["staged_path"], slot["piece_offset"], data.reshape(-1).data)
-    return slots.select(["path", "piece_size"])
+        written.append(staging.write_piece(slot["staged_path"], slot["piece_offset"], data.reshape(-1).data))
+    return pa.table({"path": slots["path"], "piece_size": pa.array(written, pa.int64())})
+
+
+def with_wkt(targets: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add the ``wkt`` by which a target can state a ``crs`` that only the catalog knows. Catalogs are bounded."""
+    texts = pa.table({"crs": list(catalog), "wkt": [to_wkt(system, code) for code, system in catalog.items()]})
+    lookup = targets.sparkSession.createDataFrame(texts, "crs string, wkt string")
+    return targets.join(F.broadcast(lookup), "crs", "left")
+
+
+def out_of_range(points: DataFrame, point_format: int) -> dict[str, str]:
+    """For each attribute column that the format stores as an integer, a SQL condition for values it can't hold."""
+    fields = {name: layout.FIELDS[point_format].get(name) for name in _limited_columns(points)}
+    return {
+        name: "rint({} / {}) NOT BETWEEN {} AND {}".format(name, double_sql(field.unit), *field.stored_range)
+        for name, field in fields.items()
+        if field
+    }
 
 
 def write_las_files(
@@ -180,7 +201,7 @@ def write_las_files(
 
     A target has a ``path`` of its own and a value of ``key``. It gets the clouds whose points all have
     that value, in source and point order. It may set ``las_version``, ``point_format``,
-    ``scale_x`` to ``offset_z``, a ``crs`` to state, and the other ``LAYOUT_COLUMNS`` of an existing file.
+    ``scale_x`` to ``offset_z``, a ``crs`` (and its ``wkt``), and the other ``LAYOUT_COLUMNS`` of an existing file.
     The default is LAS 1.2, format 0, millimetres, and whole-number offsets at the cloud's centre; with
     ``may_move_offsets``, those also replace given offsets that the points are too far from. Point columns
     named like LAS attributes are written, and a target without points gets a valid empty file.
@@ -201,6 +222,7 @@ def write_las_files(
         opened = staging.stage_files(planned, partial(_open_file, overwrite=overwrite), reported)
         pairs = points.drop("_file").groupBy(*_BLOCK_KEY).cogroup(_slots(blocks, opened).groupBy(*_BLOCK_KEY))
         report = staging.publish_files(opened, pairs.applyInArrow(_write_block, staging.PIECES_WRITTEN))
+    release(blocks, opened)
     return report.withColumnRenamed("_file", key)
 
 
@@ -214,9 +236,9 @@ def require_written(report: DataFrame) -> Row:
     return file
 
 
-def require_free_target(path: str | os.PathLike, overwrite: bool) -> str:
-    """The absolute form of a path that an uncompressed LAS file may be written to."""
-    path = storage.absolute(path)
+def require_free_target(spark: SparkSession, path: str | os.PathLike, overwrite: bool) -> str:
+    """The qualified form of a path that an uncompressed LAS file may be written to."""
+    path = storage.qualify(spark, path)
     if path.lower().endswith(".laz"):
         raise ValueError(f"Output is never compressed, so {path} would be misnamed; use .las")
     if not overwrite and storage.exists(path):
@@ -224,6 +246,12 @@ def require_free_target(path: str | os.PathLike, overwrite: bool) -> str:
     return path
 
 
+def _own_header(points: DataFrame) -> dict:
+    """The header that the cloud's reader handed over, or else the simplest one that holds its attribute columns."""
+    handed = notes(points).get("header") or layout.simplest_kind(points.columns)
+    return {**(describe_stored(handed) if "path" in handed else handed), "may_move_offsets": True}
+
+
 def write_las(
     points: DataFrame,
     path: str | os.PathLike,
@@ -234,16 +262,22 @@ def write_las(
     """Write all ``points`` as one LAS file, in source and point order, and return its report row.
 
     ``header`` is a row of ``read_headers``, or a mapping with any target setting of ``write_las_files``.
-    Pass ``crs`` after reprojecting: it replaces the header's system, scales and offsets. LAS expects
-    the longitude as x, so reproject to a geographic system with ``always_xy``.
+    By default it is the one that ``read_las`` handed over, or else one that holds all attribute columns.
+    A ``crs``, by default the one that the cloud was last reprojected to, replaces the header's system, scales
+    and offsets. Points that were reprojected to degrees are stored longitude first, as LAS requires.
     """
-    path = require_free_target(path, overwrite)
-    given = header.asDict() if isinstance(header, Row) else dict(header or {})
+    path = require_free_target(points.sparkSession, path, overwrite)
+    given = header.asDict() if isinstance(header, Row) else dict(header or _own_header(points))
     settings = {name: given[name] for name in _TARGET_DEFAULTS if given.get(name) is not None}
-    if crs is not None:
-        horizontal = DEGREE_SCALE if require_known(crs).is_geographic else METRE_SCALE
+    noted = notes(points)
+    if noted.get("latitude_axis") == "x":
+        points = swap_xy(points)
+    if crs is not None or "crs" in noted:
+        in_degrees = noted["latitude_axis"] if crs is None else require_known(crs).is_geographic
+        horizontal = DEGREE_SCALE if in_degrees else METRE_SCALE
         settings = {name: value for name, value in settings.items() if name not in OFFSETS}
-        settings.update(zip(SCALES, (horizontal, horizontal, METRE_SCALE)), crs=crs)
+        settings.update(zip(SCALES, (horizontal, horizontal, METRE_SCALE)))
+        settings.update({"crs": noted["crs"], "wkt": noted["wkt"]} if crs is None else {"crs": str(crs)})
     target = points.sparkSession.range(1).select(*[F.lit(value).alias(name) for name, value in settings.items()], "id")
     merged = points.withColumn("id", F.lit(0).cast("bigint"))
     return require_written(write_las_files(merged, target.withColumn("path", F.lit(path)), "id", overwrite))

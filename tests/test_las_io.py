@@ -1,5 +1,7 @@
 """Reading and writing LAS by path, and the command line."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -8,6 +10,7 @@ import pointframe as pf
 from pointframe import storage
 from pointframe.cli import main
 from pointframe.cloud import BLOCK_POINTS
+from pointframe.plans.standard import reproject_and_thin
 from pointframe.sources import staging
 from pointframe.sources.las import laz
 from pointframe.sources.las.layout import ATTRIBUTES
@@ -45,6 +48,50 @@ def test_max_chunks_reads_only_the_start(spark, large_file):
     assert pf.read_las(spark, large_file, 10, max_chunks=3).count() == 30
 
 
+def test_a_huge_chunk_is_decoded_once_and_ranked_by_many_tasks(spark, large_file):
+    thinned = reproject_and_thin(pf.read_las(spark, large_file, 10_000_000)).select("z")
+    heights = unpack(large_file.read_bytes()).xyz[:, 2] + 2
+    assert sorted(row.z for row in thinned.collect()) == sorted(heights[heights >= 3][::3])
+    plan = plan_of(thinned).split("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == 1 and re.search(r"row_number\(\) windowspecdefinition\(block_id", plan)
+
+
+def test_taking_chunks_never_opens_the_later_blocks(spark, large_file, tmp_path):
+    (tmp_path / "in.las").write_bytes(large_file.read_bytes())
+    points = pf.translate(pf.read_las(spark, tmp_path / "in.las", 1000), 1)
+    (tmp_path / "in.las").write_bytes(large_file.read_bytes()[: 227 + 20 * BLOCK_POINTS])
+    assert len(pf.to_numpy(pf.take_chunks(points, 2))) == 2000
+
+
+def test_a_plain_join_never_broadcasts_a_cloud(spark, large_file):
+    joined = pf.read_las(spark, large_file).join(spark.range(10**9).toDF("point_index"), "point_index")
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_the_reader_hands_its_header_to_the_writer(spark, grid_file, tmp_path):
+    points = pf.read_las(spark, grid_file, attributes=True)
+    pf.write_las(pf.decimate(pf.translate(points, 1), 2), tmp_path / "one.las")
+    before, after = unpack(grid_file.read_bytes()), read_valid(tmp_path / "one.las")
+    assert (after.point_format, after.scales, after.offsets) == (3, before.scales, before.offsets)
+    assert [point.attributes for point in after.points] == [point.attributes for point in before.points[::2]]
+    assert embedded_code((tmp_path / "one.las").read_bytes()) == "epsg:26910"
+
+    for name, point_format in (("time.las", 1), ("colour.las", 2)):
+        (tmp_path / name).write_bytes(pack(GRID, 2, point_format))
+    both = pf.read_las(spark, [tmp_path / "time.las", tmp_path / "colour.las"], attributes=True)
+    assert pf.write_las(both, tmp_path / "both.las").point_format == 3
+
+
+def test_the_writer_knows_what_a_cloud_was_reprojected_to(spark, tmp_path):
+    points = pf.from_numpy(spark, [(750_000, 3_900_000, 5)]).selectExpr("*", "true AS overlap")
+    in_degrees = pf.reproject(points, 26910, 4326)
+    pf.write_las(pf.translate(in_degrees, z=1), tmp_path / "out.las")
+    (latitude, longitude, _), file = pf.to_numpy(in_degrees)[0], read_valid(tmp_path / "out.las")
+    np.testing.assert_allclose(file.xyz, [(longitude, latitude, 6)], rtol=0, atol=1e-7)
+    content = (tmp_path / "out.las").read_bytes()
+    assert file.point_format == 6 and content[6] & 16 and content[375 + 54 :].startswith(b'GEOGCS["4326",DATUM[')
+
+
 @pytest.mark.parametrize("minor, point_format", [(2, 3), (4, 8)])
 def test_attribute_columns_carry_every_bit(spark, tmp_path, minor, point_format):
     (tmp_path / "in.las").write_bytes(pack(GRID, minor, point_format))
@@ -111,6 +158,17 @@ def test_repeated_tasks_publish_a_file_exactly_once(tmp_path, monkeypatch, is_mo
     assert target.read_bytes() == b"headabcd"
 
 
+def test_a_piece_that_misses_the_staged_file_fails_the_write(tmp_path):
+    (tmp_path / "file").write_bytes(b"old size")
+    file = {"path": str(tmp_path / "file"), "staged_path": str(tmp_path / ".staged")}
+    opened, unseen = file | staging.open_file(file, b"head", 4, overwrite=True), str(tmp_path / "another node")
+    written = staging.write_piece(unseen, 4, b"ab") + staging.write_piece(file["staged_path"], 6, b"cd")
+    for staged_path in (file["staged_path"], unseen):
+        with pytest.raises(OSError, match="every node"):
+            staging.publish_file(opened | {"piece_size": written, "staged_path": staged_path})
+    assert (tmp_path / "file").read_bytes() == b"old size"
+
+
 def run(*words):
     return main([str(word) for word in words])
 

@@ -8,13 +8,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pointframe.jobs.files import audit, export, ingest, submitted, transform
+from pointframe.jobs.files import audit, export, ingest, preview, submitted, transform
 from pointframe.jobs.spatial.layouts import tile_split_buffered
 from pointframe.sources.incremental import BatchTable
 from pointframe.sources.tables import read_table
 from tests.support import geodesy
-from tests.support.archives import assert_same_rows, stored_rows
-from tests.support.las_bytes import COLOUR_AT, embedded_code, patched, read_valid, unpack
+from tests.support.archives import Archive, assert_same_rows, stored_rows
+from tests.support.las_bytes import COLOUR_AT, embedded_code, pack, patched, read_valid, unpack
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +160,7 @@ def test_reproject_and_thin(spark, archive, readable, systems, tmp_path):
             path = tmp_path / "files" / f"{key}.las"
             assert read_valid(path).scales == (0.001,) * 3
             assert embedded_code(path.read_bytes()) == ("epsg:26911" if file.point_format < 6 else None)
+            assert (b'AUTHORITY["EPSG","26911"]]\0' in path.read_bytes()) == (file.point_format >= 6)
     assert_same_rows(result, expected, tolerance=0.00051)
 
 
@@ -263,10 +264,10 @@ def test_stage_lists_run_as_they_would_one_by_one(spark, archive, readable, syst
 def test_table_load_is_repeatable_and_survives_a_stop(spark, archive, files, readable, tmp_path, monkeypatch):
     append = BatchTable.append
 
-    def stop_before_the_ledger(table, batch_id, rows):
+    def stop_before_the_ledger(table, batch_id, rows, **options):
         if table.path.endswith("ledger"):
             raise InterruptedError
-        append(table, batch_id, rows)
+        append(table, batch_id, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BatchTable, "append", stop_before_the_ledger)
@@ -290,14 +291,15 @@ def test_redelivery_does_not_depend_on_batches(spark, archive, readable, tmp_pat
         (path, last.file_id, last.delivered_at, 1 + len(earlier), last.count, *last.true_bounds[2::3])
         for path, (*earlier, last) in versions.items()
     ]
-    assert_same_rows(ingest.las_redelivery_upsert(spark, archive.dir), expected)
+    assert_same_rows(ingest.las_redelivery_upsert(spark, archive.dir, tmp_path / "halves"), expected)
+    assert len(stored_rows(tmp_path / "halves" / "points")) == sum(row[4] for row in expected)
     table, deliveries = ingest.DeliveryTable(spark, str(tmp_path), newest_only=True), read_table(
         spark, archive.dir, "las_files"
     )
     for batch in ("file_id % 2 = 1", "true"):
         table.load(deliveries.where(batch))
     assert_same_rows(ingest.summarise_paths(table), expected)
-    assert table.points().count() == sum(row[4] for row in expected)
+    assert table.points().count() == len(stored_rows(tmp_path / "points")) == sum(row[4] for row in expected)
 
 
 def test_merge_joins_the_newest_tiles_in_order(spark, archive, readable, tmp_path):
@@ -370,9 +372,62 @@ def test_tile_files_hold_their_points_in_order(spark, archive, tmp_path):
     tiles = members.sort_values(["source_id", "point_index"]).groupby(["survey_id", "tile_x", "tile_y"])
     assert {key: row["point_count"] for key, row in index.items()} == tiles.size().to_dict()
     for (survey, i, j), tile in tiles:
-        if (tile.intensity > 65535).any():
-            assert index[survey, i, j]["status"] == "unstorable"
-            continue
         file = read_valid(tmp_path / "files" / str(survey) / f"{i}_{j}.las")
         np.testing.assert_allclose(file.xyz, tile[["x", "y", "z"]], rtol=0, atol=0.00051)
         assert [bool(point.raw[15] & 8) for point in file.points] == tile.is_buffer.tolist()
+        assert [point.intensity for point in file.points] == tile.intensity.where(tile.intensity <= 65535, 0).tolist()
+    too_bright = archive.frame("points").query("intensity > 65535")
+    zeroed = [(p.source_id, p.point_index, "intensity", p.intensity) for p in too_bright.itertuples()]
+    assert zeroed and sorted(tuple(row.values()) for row in stored_rows(tmp_path / "zeroed")) == sorted(zeroed)
+
+
+def test_cleaning_keeps_the_other_records_and_all_around_them(spark, archive, files, readable, tmp_path):
+    result, expected = transform.las_clean_job(spark, archive.dir, tmp_path, points_per_chunk=7), []
+    counts = {row["file_id"]: (row["input_count"], row["output_count"]) for row in stored_rows(tmp_path / "report")}
+    for key, file in readable.items():
+        kept = [point for point in file.points if not point.withheld and point.classification not in (7, 18)]
+        path = tmp_path / "files" / f"{key}.las"
+        new, content = read_valid(path), path.read_bytes()
+        assert new.points == kept and counts[key] == (file.count, len(kept))
+        assert embedded_code(content) == embedded_code(file.file_bytes)
+        if file.version == "1.4" and (extended_start := int.from_bytes(file.file_bytes[235:243], "little")):
+            assert content[int.from_bytes(content[235:243], "little") :] == file.file_bytes[extended_start:]
+        expected += [
+            (key, index, file.version, file.point_format, *p.stored, *p.attributes[:4], *p.attributes[6:])
+            for index, p in enumerate(kept)
+        ]
+    assert_same_rows(result, expected, tolerance=0)
+    assert statuses(tmp_path / "report") == {key: f.verdict.replace("readable", "written") for key, f in files.items()}
+    assert transform.las_clean_job(spark, archive.dir, tmp_path).isEmpty()
+
+
+def test_previews_of_readable_files(spark, archive, readable, systems):
+    expected = []
+    for key, file in readable.items():
+        xyz, system = file.xyz[:1000], geodesy.projected_system(systems, file.crs)
+        if np.abs(xyz[:, :2]).max(initial=0) < 9e6:
+            places = geodesy.inverse(system, *xyz.T[:2]).T if system else [(None, None)] * len(xyz)
+            expected += [(key, index, *point, *place) for index, (point, place) in enumerate(zip(xyz, places))]
+    result = preview.las_preview_job(spark, archive.dir)
+    assert_same_rows(result.where(result.file_id.isin({row[0] for row in expected})), expected, tolerance=1e-9)
+
+
+def test_a_preview_needs_only_its_own_chunks_to_be_whole(spark, archive, tmp_path):
+    # These files are made up, and cut short on purpose.
+    whole = pack([(0, 0, 0)] * 5 + [(0, 2 * 10**9, 0)] * 5, scales=(0.02,) * 3, offsets=(500_000, 0, 0))
+    (tmp_path / "in").mkdir()
+    for name, lost_bytes in (("later.las", 4 * 20), ("within.las", 4 * 20 + 1)):
+        (tmp_path / "in" / name).write_bytes(whole[:-lost_bytes])
+    result = preview.las_preview_job(spark, archive.dir, tmp_path / "out", 3, 2, tmp_path / "in", " EPSG:26911")
+    expected = [*((index, 0.0, -117.0) for index in range(5)), (5, math.inf, math.inf)]
+    assert_same_rows(result.select("point_index", "latitude", "longitude"), expected)
+    assert sorted(statuses(tmp_path / "out" / "report").values()) == ["previewed", "truncated"]
+
+
+def test_counts_beyond_bigint_are_reported_as_the_greatest_one(spark, archive, tmp_path):
+    # These headers are made up, and corrupted on purpose.
+    template, file = archive.rows("las_files")[0], pack([(0, 0, 0)] * 3, 4, 6)
+    counts = [2**64 - 1, 2**63 + 1]
+    rows = [{**template, "file_id": n, "file_bytes": patched(file, 247, "<Q", count)} for n, count in enumerate(counts)]
+    result = audit.las_validation(spark, Archive.build(tmp_path, archive.sample, keep_sample=False, las_files=rows).dir)
+    assert_same_rows(result.select("declared_count", "lost_count"), [(2**63 - 1, 2**63 - 1), (2**63 - 1, 2**63 - 2)])
