@@ -1,49 +1,149 @@
-"""The Delaunay triangles of one tile, by Bowyer-Watson insertion with exact predicates.
+"""The Delaunay triangles of one tile: many points are inserted at once, and then many edges are flipped at once.
 
-Floating point decides where its error bound allows (Shewchuk, 1997), and rationals decide the rest, so
+Floating point decides where its error bound allows (Shewchuk, 1997), and whole numbers decide the rest, so
 overlapping tiles always agree. Points on a common circle fan out from the first of them.
 """
 
 from __future__ import annotations
 
 import math
-from fractions import Fraction
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 
-Point = tuple[float, float]
-
 OUTSIDE = -1
 _ERROR_BOUND = 2e-15
-
-
-def _turn(a: Point, b: Point, c: Point) -> float | Fraction:
-    """Positive if c is left of the line from a to b, zero if on it."""
-    left, right = (a[0] - c[0]) * (b[1] - c[1]), (a[1] - c[1]) * (b[0] - c[0])
-    if isinstance(left, Fraction) or abs(left - right) > _ERROR_BOUND * (abs(left) + abs(right)):
-        return left - right
-    return _turn(*(tuple(map(Fraction, point)) for point in (a, b, c)))
-
-
-def _in_circle(a: Point, b: Point, c: Point, d: Point) -> bool:
-    """Whether d is inside the circle through the counter-clockwise triangle a, b, c."""
-    ax, ay, bx, by, cx, cy = a[0] - d[0], a[1] - d[1], b[0] - d[0], b[1] - d[1], c[0] - d[0], c[1] - d[1]
-    a2, b2, c2 = ax * ax + ay * ay, bx * bx + by * by, cx * cx + cy * cy
-    volume = a2 * (bx * cy - cx * by) + b2 * (cx * ay - ax * cy) + c2 * (ax * by - bx * ay)
-    if not isinstance(volume, Fraction) and not abs(volume) > _ERROR_BOUND * (a2 * b2 + b2 * c2 + c2 * a2):
-        return _in_circle(*(tuple(map(Fraction, point)) for point in (a, b, c, d)))
-    if volume:
-        return volume > 0
-    # A tie is settled as if the first of the four lay just inside the others' circle.
-    first = min(a, b, c, d)
-    return first == d or _turn(*(d if corner == first else corner for corner in (a, b, c))) < 0
-
-
-def _insertion_order(y: np.ndarray) -> list[int]:
-    """Ever denser random subsets, each walked in a snake, which keeps both searches and repairs short."""
-    strip = np.arange(len(y)) // math.isqrt(4 * len(y))
-    rarity = np.random.default_rng(0).geometric(0.85, len(y))
-    return np.lexsort((np.where(strip % 2, -y, y), strip, -rarity)).tolist()
+_CORNERS = np.arange(3)
+
+
+def _turn(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positive if the origin is left of the line from the first point to the second; and the size of its terms."""
+    left, right = x[0] * y[1], y[0] * x[1]
+    return left - right, abs(left) + abs(right)
+
+
+def _in_circle(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positive if the origin is inside the circle through a counter-clockwise triangle; and the size of its terms."""
+    a, b, c = x * x + y * y
+    volume = a * (x[1] * y[2] - x[2] * y[1]) + b * (x[2] * y[0] - x[0] * y[2]) + c * (x[0] * y[1] - x[1] * y[0])
+    return volume, a * b + b * c + c * a
+
+
+class _Mesh:
+    """Triangle t has the half-edges 3t to 3t + 2, counter-clockwise. Each has an ``origin`` and a ``twin``."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self.x, self.y, self.size = x, y, 0
+        # The spare entry at the end takes whatever is written to OUTSIDE.
+        self.origin, self.twin = np.full((2, 9 * len(x) + 1), OUTSIDE)
+        self._moved = np.append(np.arange(9 * len(x)), OUTSIDE)
+        self._claims = np.empty(9 * len(x), np.int64)
+        triangles = self._moved[:-1].reshape(-1, 3)
+        self.next, self.previous = triangles[:, [1, 2, 0]].ravel(), triangles[:, [2, 0, 1]].ravel()
+
+    @cached_property
+    def _whole_numbers(self) -> np.ndarray:
+        mantissas, exponents = np.frexp([self.x, self.y])
+        return (mantissas * 2.0**53).astype(np.int64).astype(object) << (exponents - exponents.min()).astype(object)
+
+    def sign(self, test: Callable, corners: np.ndarray, centre: np.ndarray) -> np.ndarray:
+        """The exact sign of a test on the points in the rows of ``corners``, as seen from ``centre``."""
+        value, size = test(self.x[corners] - self.x[centre], self.y[corners] - self.y[centre])
+        signs = np.sign(value)
+        if len(doubtful := np.flatnonzero(~(np.abs(value) > _ERROR_BOUND * size))):
+            exact = self._whole_numbers[:, corners[:, doubtful]] - self._whole_numbers[:, None, centre[doubtful]]
+            signs[doubtful] = np.sign(test(*exact)[0])
+        return signs
+
+    def _convex_chain(self, chain: np.ndarray) -> np.ndarray:
+        """Drop points that don't turn left between two others. The stride grows while that drops only a few."""
+        stride = 1
+        while True:
+            turns = self.sign(_turn, np.array([chain[: -2 * stride], chain[stride:-stride]]), chain[2 * stride :])
+            dents = stride + np.flatnonzero(turns <= 0)
+            if stride == 1 and not len(dents):
+                return chain
+            chain = np.delete(chain, dents)
+            stride = 2 * stride if 0 < len(dents) <= 2 * stride else 1
+
+    def cover_hull(self) -> np.ndarray:
+        """Triangulate the corners of the convex hull, and return them."""
+        everyone = np.arange(len(self.x))
+        ring = hull = np.concatenate([self._convex_chain(chain)[:-1] for chain in (everyone, everyone[::-1])])
+        while len(ring) > 2:
+            ears = np.column_stack([ring[:-2:2], ring[1:-1:2], ring[2::2]]).ravel()
+            self.origin[self.size : self.size + len(ears)] = ears
+            self.size, ring = self.size + len(ears), np.delete(ring, slice(1, -1, 2))
+        start, end = self.origin[: self.size], self.origin[self.next[: self.size]]
+        _, edges, twins = np.intersect1d(start * len(self.x) + end, end * len(self.x) + start, return_indices=True)
+        self.twin[edges] = twins
+        self._restore(edges)
+        return hull
+
+    def _winners(self, *wanted: np.ndarray) -> np.ndarray:
+        """The positions that get all they want, where of several that want the same number only the last does."""
+        wanted, askers = np.column_stack(wanted), np.arange(len(wanted[0]))[:, None]
+        self._claims[wanted] = askers
+        return np.flatnonzero((self._claims[wanted] == askers).all(axis=1))
+
+    def _join(self, edges: np.ndarray, twins: np.ndarray) -> None:
+        self.twin[edges], self.twin[twins] = twins, edges
+
+    def _relocate(self, old: np.ndarray, new: np.ndarray) -> None:
+        """Tell the twins of half-edges that those have new numbers. A twin may be moving too."""
+        self._moved[old] = new
+        self._join(new, self._moved[self.twin[old]])
+        self._moved[old] = old
+
+    def _restore(self, edges: np.ndarray) -> None:
+        """Flip these edges, and then those around them, until all are Delaunay."""
+        while len(edges := edges[self.twin[edges] != OUTSIDE]):
+            edges = edges[self._winners(np.minimum(edges, self.twin[edges]))]
+            twins = self.twin[edges]
+            a, b, c, d = quads = self.origin[np.array([edges, twins, self.previous[edges], self.previous[twins]])]
+            signs = self.sign(_in_circle, quads[:3], d)
+            wrong = np.flatnonzero((signs > 0) | ((signs == 0) & (np.minimum(c, d) < np.minimum(a, b))))
+            flipped = wrong[chosen := self._winners(edges[wrong] // 3, twins[wrong] // 3)]
+            sides = np.concatenate([edges[flipped], twins[flipped]])
+            diagonals = self.previous[np.array([twins[flipped], edges[flipped]])]
+            self.origin[sides] = np.concatenate([d[flipped], c[flipped]])
+            self._relocate(diagonals.ravel(), sides)
+            self._join(*diagonals)
+            edges = np.concatenate([sides, self.next[sides], edges[np.delete(wrong, chosen)]])
+
+    def _locate(self, points: np.ndarray, triangles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Walk to each point. Gives a half-edge of its triangle, and whether the point lies on that half-edge."""
+        found, on_edge, walking = np.empty_like(points), np.empty(len(points), bool), np.arange(len(points))
+        while len(walking):
+            edges = np.add.outer(3 * triangles, _CORNERS).ravel()
+            sides = self.sign(_turn, self.origin[np.array([edges, self.next[edges]])], points[walking].repeat(3))
+            worst = 3 * np.arange(len(walking)) + sides.reshape(-1, 3).argmin(axis=1)
+            found[walking], on_edge[walking], is_beyond = edges[worst], sides[worst] == 0, sides[worst] < 0
+            walking, triangles = walking[is_beyond], self.twin[edges[worst[is_beyond]]] // 3
+        # Two points on one edge must contend for the same triangle.
+        return np.where(on_edge, np.maximum(found, self.twin[found]), found), on_edge
+
+    def insert(self, points: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Insert up to one of ``points`` per triangle, searching from the vertices ``near``. Returns those inserted."""
+        triangle_at = np.empty(len(self.x) + 1, np.int64)
+        triangle_at[self.origin[: self.size]] = np.arange(self.size) // 3
+        edges, on_edge = self._locate(points, triangle_at[near])
+        chosen = self._winners(edges // 3)
+        points, edges, on_edge = points[chosen], edges[chosen], on_edge[chosen]
+        old = np.array([edges, self.next[edges], self.previous[edges]])
+        new = np.vstack([edges, self.size + 3 * np.arange(2 * len(points)).reshape(2, -1)])
+        corners, self.size = self.origin[old], self.size + 6 * len(points)
+        self._relocate(old.ravel(), new.ravel())
+        self.origin[new], self.origin[self.next[new]] = corners, corners[[1, 2, 0]]
+        self.origin[self.previous[new]] = points
+        self._join(self.next[new], self.previous[new[[1, 2, 0]]])
+        # A point on an edge leaves a flat triangle. Inside the mesh a flip removes it; on the hull it is cut off.
+        flat = edges[on_edge & (self.twin[edges] == OUTSIDE)]
+        cut = np.concatenate([flat, self.next[flat], self.previous[flat]])
+        self.twin[self.twin[cut]] = self.twin[cut] = self.origin[cut] = OUTSIDE
+        self._restore(new.ravel())
+        return points
 
 
 def triangulate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -51,44 +151,18 @@ def triangulate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
     Each hull edge also gives a row that starts with ``OUTSIDE``. Points all on one line give no rows.
     """
-    points = list(zip(x.tolist(), y.tolist()))
-    third = next((index for index in range(2, len(points)) if _turn(points[0], points[1], points[index])), None)
-    if third is None:
+    mesh = _Mesh(np.ascontiguousarray(x), np.ascontiguousarray(y))
+    if len(x) < 3 or len(hull := mesh.cover_hull()) < 3:
         return np.empty((0, 3), np.int64)
-    a, b = (0, 1) if _turn(points[0], points[1], points[third]) > 0 else (1, 0)
-    apex = {}  # For each directed edge, the third corner of the triangle on its left.
-    for u, v, w in ((a, b, third), (b, a, OUTSIDE), (third, b, OUTSIDE), (a, third, OUTSIDE)):
-        apex[u, v], apex[v, w], apex[w, u] = w, u, v
-
-    def is_invalidated(u: int, v: int, w: int, new: int) -> bool:
-        if OUTSIDE not in (u, v, w):
-            return _in_circle(points[u], points[v], points[w], points[new])
-        u, v = (v, w) if u == OUTSIDE else (w, u) if v == OUTSIDE else (u, v)
-        side = _turn(points[u], points[v], points[new])
-        return side > 0 or (side == 0 and min(u, v) < new < max(u, v))
-
-    for new in _insertion_order(y):
-        if new in (0, 1, third):
-            continue
-        target = points[new]
-        if _turn(points[a], points[b], target) < 0:
-            a, b = b, a
-        while (c := apex[a, b]) != OUTSIDE:
-            if _turn(points[b], points[c], target) < 0:
-                a = c
-            elif _turn(points[c], points[a], target) < 0:
-                b = c
-            else:
-                break
-        rim = [(a, b), (b, c), (c, a)]
-        while rim:
-            u, v = rim.pop()
-            w = apex[v, u]
-            if is_invalidated(v, u, w, new):
-                del apex[u, v], apex[v, u]
-                rim += (u, w), (w, v)
-            else:
-                apex[u, v], apex[v, new], apex[new, u] = new, u, v
-                if OUTSIDE not in (u, v):
-                    a, b = u, v
-    return np.sort(np.array([(u, v, w) for (u, v), w in apex.items() if u < v and u < w]), axis=1)
+    # Points come in by lot. Each sets out from the last vertex before it on a path that snakes through the tile.
+    strip = np.arange(len(x)) // math.isqrt(4 * len(x))
+    snake, lots = np.lexsort((np.where(strip % 2, -y, y), strip)), np.random.default_rng(0).permutation(len(x))
+    is_in = np.isin(np.arange(len(x)), hull)
+    while len(placed := np.flatnonzero(is_in[snake])) < len(x):
+        due = np.flatnonzero(~is_in[snake] & (lots < 2 * len(placed)))
+        due = due[np.argsort(lots[due])]
+        is_in[mesh.insert(snake[due], snake[placed[np.maximum(np.searchsorted(placed, due) - 1, 0)]])] = True
+    corners = mesh.origin[: mesh.size]
+    rim = np.flatnonzero((mesh.twin[: mesh.size] == OUTSIDE) & (corners != OUTSIDE))
+    outer = np.column_stack([np.full(len(rim), OUTSIDE), corners[rim], corners[mesh.next[rim]]])
+    return np.sort(np.vstack([corners[corners != OUTSIDE].reshape(-1, 3), outer]), axis=1)

@@ -1,4 +1,4 @@
-"""Find the ground, measure from it, and turn it into meshes and contour lines."""
+"""Find the ground, measure from it, and turn it into meshes, contour lines and drainage."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pointframe.functions.expressions import aggregates, cell_of, double_sql
 from pointframe.jobs.inputs import archive_points
 from pointframe.jobs.terrain.grids import CELL_SIZE, lowest_ground
 from pointframe.operators.contours import trace_contours
+from pointframe.operators.drainage import drainage
 from pointframe.operators.rasters import CELL_KEY, open_surface, rasterise
 from pointframe.operators.skew import attach
 from pointframe.operators.tiled_search import with_nearest
 from pointframe.operators.triangulation import delaunay_mesh
-from pointframe.runtime import materialize, output_folder, write_table
+from pointframe.runtime import materialize, materialize_step, output_folder, write_table
 
 # Each opening's reach in cells, and how far above its surface a ground point may lie.
 OPENINGS = ((1, 0.5), (2, 1.0), (4, 2.0))
@@ -47,6 +48,12 @@ def terrain_triangulation(spark: SparkSession, data_dir: str) -> DataFrame:
     return delaunay_mesh(archive_points(spark, data_dir).where(GROUND))
 
 
+def terrain_drainage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where rain ponds and runs off: each 2 m cell's filled height, its outlet, and how many cells drain through it."""
+    lowest = rasterise(archive_points(spark, data_dir).where(NOT_NOISE), CELL_SIZE, surface_z="min(z)")
+    return materialize_step(drainage, lowest)
+
+
 def contour_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace one-metre contours over each survey's ground and summarise each line.
 

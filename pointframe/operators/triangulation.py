@@ -20,7 +20,7 @@ from pointframe.cloud import POSITION, XY, XYZ
 from pointframe.functions.delaunay import OUTSIDE, triangulate
 from pointframe.functions.expressions import cell_of, cells_within_sql, double_sql
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize, ship_package, task_count
+from pointframe.runtime import materialize, release, ship_package, task_count
 
 TILE_SIZE = 128.0
 TILE_VERTICES = 50_000
@@ -94,8 +94,12 @@ def _in_tiles(vertices: DataFrame, size: float) -> DataFrame:
 
 
 def _tile_everything(vertices: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
-    """The tiles of one level, and the vertices that sit it out: here, none."""
-    surveys = vertices.groupBy("survey_id").agg(F.expr(f"count(*) <= {TILE_VERTICES} AS is_whole_survey"))
+    """The tiles of one level, and the vertices that sit it out: here, none.
+
+    Hull vertices never drop out, so a survey ends when a tile is as large as it is, or earlier if little is left.
+    """
+    fits = f"count(*) <= {TILE_VERTICES} OR greatest(max(x) - min(x), max(y) - min(y)) <= {double_sql(size)}"
+    surveys = vertices.groupBy("survey_id").agg(F.expr(f"{fits} AS is_whole_survey"))
     flagged = attach(vertices, surveys, "survey_id").withColumn("is_waiting", F.lit(False))
     return _in_tiles(flagged, size), vertices.limit(0)
 
@@ -122,6 +126,8 @@ def delaunay_mesh(points: DataFrame) -> DataFrame:
         tiles = tiles.repartition(2 * task_count(spark, count, VERTICES_PER_TASK), *_TILE_KEY)
         levels.append(materialize(tiles.groupBy(*_TILE_KEY).applyInArrow(_mesh_tile, _RESULT_SCHEMA)))
         carried = levels[-1].where("role != 'triangle'").selectExpr("survey_id", "x1", "y1", "z1", "role = 'open'")
-        vertices = materialize(idle.union(carried).groupBy(*POSITION).agg(F.expr("bool_or(is_open) AS is_open")))
+        left = materialize(idle.union(carried).groupBy(*POSITION).agg(F.expr("bool_or(is_open) AS is_open")))
+        release(vertices)
+        vertices = left
         size *= _GROWTH
     return reduce(DataFrame.unionByName, levels).where("role = 'triangle'").drop("role")

@@ -1,5 +1,6 @@
 """Meshes, contours and filled grids against their definitions."""
 
+import heapq
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -15,7 +16,8 @@ from pointframe.functions.delaunay import OUTSIDE, triangulate
 from pointframe.jobs.objects.forests import tree_crowns
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.terrain.grids import terrain_void_fill
-from pointframe.jobs.terrain.ground import contour_lines, ground_filter, terrain_triangulation
+from pointframe.jobs.terrain.ground import contour_lines, ground_filter, terrain_drainage, terrain_triangulation
+from pointframe.operators.triangulation import delaunay_mesh
 from tests.support.archives import Archive, assert_same_rows, stored_rows
 from tests.support.awkward_rows import point
 
@@ -74,6 +76,60 @@ def test_tiles_of_many_sizes_join_without_a_seam(spark, archive, tmp_path):
     assert_same_rows(terrain_triangulation(spark, land.dir), whole_meshes(land), tolerance=0)
 
 
+def test_surveys_that_are_all_hull_come_to_an_end(spark):
+    line = spark.range(50_001).selectExpr("1L AS survey_id", "id / 256 AS x", "id / 512 AS y", "0D AS z")
+    corridor = spark.range(2 * 25_001).selectExpr("2L", "(id div 2) / 128", "double(id % 2)", "0D")
+    triangles = delaunay_mesh(line.union(corridor)).selectExpr("survey_id", "x3 - x1 AS width")
+    assert_same_rows(triangles.groupBy("survey_id", "width").count(), [(2, 1 / 128, 50_000)])
+
+
+def drainage_by_hand(surface):
+    def around(cell):
+        others = [(cell[0], cell[1] + i, cell[2] + j) for i, j in product((-1, 0, 1), repeat=2) if i or j]
+        return [other for other in others if other in surface]
+
+    outlets = {cell for cell in surface if len(around(cell)) < 8}
+    filled, shore = {}, sorted((surface[cell], cell) for cell in outlets)
+    while shore:
+        level, cell = heapq.heappop(shore)
+        if cell not in filled:
+            filled[cell] = level
+            for other in around(cell):
+                heapq.heappush(shore, (max(level, surface[other]), other))
+    queue = [cell for cell in surface if cell in outlets or min(map(filled.get, around(cell))) < filled[cell]]
+    steps = dict.fromkeys(queue, 0)
+    for cell in queue:
+        further = [other for other in around(cell) if other not in steps and filled[other] == filled[cell]]
+        steps |= dict.fromkeys(further, steps[cell] + 1)
+        queue += further
+
+    def receiver(cell):
+        falls = {other: (filled[cell] - filled[other]) / math.dist(cell, other) for other in around(cell)}
+        return min(falls, key=lambda other: (-falls[other], 0 if falls[other] else steps[other], other))
+
+    upstream, ends = Counter(), {}
+    for start in surface:
+        way = [start]
+        while way[-1] not in outlets:
+            way.append(receiver(way[-1]))
+        upstream.update(way)
+        ends[start] = way[-1][1:]
+    return [(*cell, surface[cell], filled[cell], *ends[cell], upstream[cell]) for cell in surface]
+
+
+@pytest.mark.parametrize("tile_cells", [512, 16])
+def test_drainage_over_hollows_flats_and_tile_borders(spark, archive, tmp_path, monkeypatch, tile_cells):
+    monkeypatch.setattr("pointframe.operators.drainage.TILE_CELLS", tile_cells)
+    random = np.random.default_rng(4)
+    cells = [(i, j) for i, j in product(range(-14, 15), repeat=2) if (i, j) != (11, -11)]
+    basin = [(2 * i, 2 * j, round(math.hypot(i, j) / 3) + random.integers(3)) for i, j in cells]
+    rows = [point(-1, n, -1, *xyz) for n, xyz in enumerate(basin)] + [point(-1, 9999, -1, 0, 0, -50, 7)]
+    land = Archive.build(tmp_path, archive.sample, keep_sample=tile_cells == 512, points=rows)
+    used = land.frame("points").query("classification not in (7, 18)")
+    surface = used.groupby([used.survey_id, (used.x // 2).astype(int), (used.y // 2).astype(int)]).z.min().to_dict()
+    assert_same_rows(terrain_drainage(spark, land.dir), drainage_by_hand(surface), tolerance=0)
+
+
 def ground_cells(archive, how):
     ground = archive.frame("points").query("classification == 2")
     return (
