@@ -20,7 +20,7 @@ from pointframe.runtime import materialize
 GROUND_BAND = 3.0
 ROOF_TOLERANCE, LEAST_ROOF_POINTS = 0.15, 10
 ROOF_LINK_RADIUS, ROOF_LINK_NEIGHBOURS = 2.0, 6
-LEAST_OUTLINE_AREA = 6.0
+SHED_AREA = 6.0
 
 
 def building_heights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def building_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a square-cornered outline around each cluster of roof points, for places without footprints.
 
     Clustering in three dimensions sheds wrongly labelled points on the ground and in trees. A building is
-    named by its first core point; specks smaller than a shed give no outline.
+    named by its first core point. Its courtyards are ``holes``, and ``is_speck`` marks what is smaller than a shed.
     """
     points = archive_points(spark, data_dir).where(BUILDING).select(*POINT_KEY, *POSITION)
     roofs = materialize(density_clusters(points, ROOF_LINK_RADIUS, ROOF_LINK_NEIGHBOURS).where("cluster IS NOT NULL"))
@@ -81,6 +81,8 @@ def building_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_z",
         "orientation AS orientation_degrees",
         "size(ring) AS corner_count",
-        f"{RING_AREA} AS outline_area",
+        "area AS outline_area",
+        f"area < {SHED_AREA} AS is_speck",
         "ring",
-    ).where(f"outline_area >= {LEAST_OUTLINE_AREA}")
+        "holes",
+    )

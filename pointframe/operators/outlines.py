@@ -13,11 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.functions.expressions import double_sql
-from pointframe.functions.rings import RING_SIGNED_AREA
+from pointframe.functions.expressions import aggregates, double_sql
+from pointframe.functions.rings import RING_EDGES, RING_SIGNED_AREA, inside_sql
 from pointframe.operators.contours import trace_contours
 from pointframe.operators.hulls import convex_hulls
-from pointframe.operators.ranking import with_row_ids
+from pointframe.operators.ranking import first_per_key, with_row_ids
 from pointframe.operators.rasters import filter_raster, over_windows
 from pointframe.operators.skew import attach
 from pointframe.runtime import extend_rows
@@ -71,9 +71,24 @@ def _tidy_ring(rim: dict, shortest_side: float) -> dict:
     return {"ring": ring, "orientation": np.angle(direction, deg=True)}
 
 
+def _with_holes(rings: DataFrame) -> DataFrame:
+    """Give each clockwise ring to the smallest ring of its frame that is around it, or else to the largest."""
+    outer = rings.where("area >= 0")
+    inner = rings.where("area < 0").selectExpr(
+        "frame", "ring_id AS hole_id", "ring AS hole", "area AS loss", "ring[0].x AS x", "ring[0].y AS y"
+    )
+    pairs = inner.join(outer.withColumn("edges", F.expr(RING_EDGES)), "frame")
+    is_around = F.expr(f"area > -loss AND {inside_sql('edges')}")
+    owned = first_per_key(pairs, ["hole_id"], F.when(is_around, F.col("area")).asc_nulls_last(), F.desc("area"))
+    holes = owned.groupBy("ring_id").agg(*aggregates(holes="sort_array(collect_list(hole))", loss="sum(loss)"))
+    net = {"holes": F.expr("coalesce(holes, array())"), "area": F.expr("area + coalesce(loss, 0)")}
+    return outer.join(holes, "ring_id", "left").withColumns(net).drop("ring_id", "loss")
+
+
 def square_outlines(points: DataFrame, key: str, cell_size: float, shortest_side: float, margin: float) -> DataFrame:
     """A counter-clockwise ``ring`` around each separate part of each cluster, and its ``orientation`` in degrees.
 
+    Courtyards are its clockwise ``holes``, and don't count for its ``area``.
     Jogs below ``shortest_side`` are evened out. ``margin`` widens the shape, since the outermost points
     lie a little inside the true edge. A ``key`` belongs to one ``survey_id``.
     """
@@ -101,6 +116,5 @@ def square_outlines(points: DataFrame, key: str, cell_size: float, shortest_side
         frames, "frame"
     )
     tidy = partial(_tidy_ring, shortest_side=shortest_side)
-    rings = extend_rows(rims, tidy, "ring array<struct<x: double, y: double>>, orientation double", ["survey_id", key])
-    # Courtyards are traced clockwise.
-    return rings.where(f"{RING_SIGNED_AREA} > 0")
+    rings = extend_rows(rims, tidy, "ring array<struct<x: double, y: double>>, orientation double", [*shape_key, key])
+    return _with_holes(with_row_ids(rings.withColumn("area", F.expr(RING_SIGNED_AREA)), "ring_id")).drop("frame")

@@ -1,13 +1,15 @@
 """The plane that most of a group's points lie on, by random sample consensus (Fischler and Bolles, 1981).
 
-A bounded draw from each group only proposes planes. Spark scores the proposals against all the group's
-points, so a group of any size is spread over tasks and the reported count is exact.
+Triples are drawn from all of a group's points until the best share found so far makes it very unlikely that a
+clearly better plane was missed. A huge group is dealt at random into parts, which are all searched side by side.
+Spark then scores the parts' best planes against all the group's points, so the reported count is exact.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,67 +22,109 @@ from pointframe.operators.ranking import first_per_key
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, over_all_cores, ship_package
 
-DRAWN_POINTS = 600
-TRIALS = 2000
-PROPOSALS = 8
+PART_POINTS = 100_000
+FINALISTS = 8
+# A plane is good enough with this share of the best one's points, and may fall short of that with this chance.
+GOOD_SHARE, MISS_CHANCE = 0.8, 1e-12
 PLANE = ("centre_z", "slope_x", "slope_y")
 
-
-def _trial_planes(design: np.ndarray, z: np.ndarray) -> np.ndarray:
-    """Planes through three points: all of them if they are few, or else a seeded random choice."""
-    if math.comb(len(z), 3) <= 2 * TRIALS:
-        triples = np.array(list(combinations(range(len(z)), 3)), np.int64).reshape(-1, 3)
-    else:
-        triples = np.random.default_rng(0).integers(len(z), size=(TRIALS, 3))
-    triples = triples[np.abs(np.linalg.det(design[triples])) > 1e-9]
-    return np.linalg.solve(design[triples], z[triples][..., None])[..., 0]
-
-
-def _propose(drawn: pa.Table, tolerance: float) -> pa.Table:
-    drawn = drawn.sort_by("lot")
-    z = drawn["z"].to_numpy()
-    design = np.column_stack([np.ones(len(z)), drawn["east"].to_numpy(), drawn["north"].to_numpy()])
-
-    def inliers(planes: np.ndarray) -> np.ndarray:
-        return np.abs(planes @ design.T - z) <= tolerance
-
-    def best(planes: np.ndarray) -> np.ndarray:
-        return planes[np.argsort(-inliers(planes).sum(axis=1), kind="stable")[:PROPOSALS]]
-
-    # The level plane stands in where no three points span one.
-    leaders = best(np.vstack([_trial_planes(design, z), [np.sort(z)[len(z) // 2], 0, 0]]))
-    refitted = [np.linalg.lstsq(design[chosen], z[chosen])[0] for chosen in inliers(leaders) if chosen.any()]
-    planes = best(np.vstack([*refitted, leaders]))
-    return pa.table(
-        {
-            "key": pa.repeat(drawn["key"][0], len(planes)),
-            "proposal": np.arange(len(planes)),
-            **dict(zip(PLANE, planes.T.copy())),
-        }
-    )
+_TRIALS_AT_ONCE, _POINTS_AT_ONCE = 2048, 512
+_HOPELESS_TRIALS = 2_000_000_000
+
+
+class _Search:
+    """The best plane so far for points in random order. ``design`` has a row of (1, east, north) for each."""
+
+    def __init__(self, design: np.ndarray, z: np.ndarray, tolerance: float):
+        self.design, self.z, self.tolerance = design, z, tolerance
+        self.plane, self.count = np.zeros(3), 0
+        # The level plane stands in where no three points span one.
+        self._consider(np.array([[np.sort(z)[len(z) // 2], 0, 0]]))
+
+    def _inliers(self, planes: np.ndarray, points: slice = slice(None)) -> np.ndarray:
+        return np.abs(planes @ self.design[points].T - self.z[points]) <= self.tolerance
+
+    def _consider(self, planes: np.ndarray) -> None:
+        """Score on all points, but give up on a plane once it lags six standard deviations behind a near match."""
+        counts = np.zeros(len(planes), np.int64)
+        for first in range(0, len(self.z), _POINTS_AT_ONCE):
+            expected = GOOD_SHARE * self.count * first / len(self.z)
+            in_the_running = counts >= expected - 6 * math.sqrt(expected)
+            if not len(planes := planes[in_the_running]):
+                return
+            counts = counts[in_the_running] + self._inliers(planes, slice(first, first + _POINTS_AT_ONCE)).sum(axis=1)
+        leaders = planes[np.argsort(-counts, kind="stable")[:FINALISTS]]
+        refitted = [np.linalg.lstsq(self.design[chosen], self.z[chosen])[0] for chosen in self._inliers(leaders)]
+        for plane in (*refitted, *leaders):
+            if (count := self._inliers(plane).sum()) > self.count:
+                self.plane, self.count = plane, int(count)
+
+    def _trials_needed(self) -> float:
+        """How many triples it takes to draw one from any plane that would show the best so far to be too poor."""
+        better = max(math.floor(self.count / GOOD_SHARE) + 1, 3)
+        return -math.log(MISS_CHANCE) * math.comb(len(self.z), 3) / math.comb(better, 3)
+
+    def _triples(self) -> Iterator[np.ndarray]:
+        """Random triples while more are needed; or all there are, once that has become the shorter way."""
+        random, tried, possible = np.random.default_rng(0), 0, math.comb(len(self.z), 3)
+        while tried < self._trials_needed():
+            if possible <= tried + 2 * _TRIALS_AT_ONCE:
+                yield from map(np.array, batched(combinations(range(len(self.z)), 3), _TRIALS_AT_ONCE))
+                return
+            if tried > _HOPELESS_TRIALS / 100 and self._trials_needed() > _HOPELESS_TRIALS:
+                raise ValueError(f"No plane stands out among {len(self.z)} points; the best found holds {self.count}")
+            tried += _TRIALS_AT_ONCE
+            yield random.integers(len(self.z), size=(_TRIALS_AT_ONCE, 3))
+
+    def run(self) -> None:
+        """Try the planes through triples of points."""
+        if np.linalg.matrix_rank(self.design, tol=1e-6) < 3:
+            return
+        places = np.column_stack([self.design[:, 1:], self.z])
+        for triples in self._triples():
+            a, b, c = places[triples.T]
+            normals = np.cross(b - a, c - a)
+            spanning = np.abs(normals[:, 2]) > 1e-9
+            planes = np.column_stack([(normals * a).sum(axis=1), -normals[:, :2]])
+            self._consider(planes[spanning] / normals[spanning, 2:])
+
+
+def _propose(part: pa.Table, tolerance: float) -> pa.Table:
+    part = part.sort_by("lot")
+    design = np.column_stack([np.ones(part.num_rows), part["east"].to_numpy(), part["north"].to_numpy()])
+    search = _Search(design, part["z"].to_numpy(), tolerance)
+    search.run()
+    found = {"share": [search.count / part.num_rows], **dict(zip(PLANE, search.plane[:, None]))}
+    return pa.table({"key": part["key"][:1], "part": part["part"][:1], **found})
 
 
 def dominant_planes(points: DataFrame, key: str, tolerance: float, least_points: int) -> DataFrame:
     """Per bigint ``key`` with enough points: z = centre_z + slope_x (x - mean_x) + slope_y (y - mean_y).
 
-    ``inlier_count`` of its ``point_count`` points lie within ``tolerance`` of that plane, vertically.
+    ``inlier_count`` of its ``point_count`` points lie within ``tolerance`` of that plane, vertically. A large
+    group that has no plane with even 0.2% of its points would take days to search, and raises instead.
     """
     ship_package(points.sparkSession)
     points = materialize(points.selectExpr(f"{key} AS key", *POINT_KEY, "x", "y", "z"))
     groups = points.groupBy("key").agg(*aggregates(point_count="count(*)", mean_x="avg(x)", mean_y="avg(y)"))
     groups = materialize(groups.where(f"point_count >= {least_points}"))
     centred = attach(points, groups, "key").selectExpr(
-        "key", *POINT_KEY, "x - mean_x AS east", "y - mean_y AS north", "z"
+        "key",
+        f"xxhash64({', '.join(POINT_KEY)}) AS lot",
+        f"pmod(lot, ceil(point_count / {PART_POINTS})) AS part",
+        "x - mean_x AS east",
+        "y - mean_y AS north",
+        "z",
     )
-    drawn = first_per_key(centred.withColumn("lot", F.xxhash64(*POINT_KEY)), ["key"], "lot", count=DRAWN_POINTS)
-    drawn = over_all_cores(drawn, "key").groupBy("key")
-    schema = f"key bigint, proposal bigint, {', '.join(f'{name} double' for name in PLANE)}"
-    proposals = materialize(drawn.applyInArrow(lambda rows: _propose(rows, tolerance), schema))
+    schema = f"key bigint, part bigint, {', '.join(f'{name} double' for name in ('share', *PLANE))}"
+    parts = over_all_cores(centred, "key", "part").groupBy("key", "part")
+    proposals = parts.applyInArrow(lambda rows: _propose(rows, tolerance), schema)
+    finalists = materialize(first_per_key(proposals, ["key"], F.desc("share"), "part", count=FINALISTS))
     is_inlier = f"abs(z - (centre_z + slope_x * east + slope_y * north)) <= {double_sql(tolerance)}"
     scored = (
-        attach(centred, proposals, "key")
-        .groupBy("key", "proposal", *PLANE)
+        attach(centred.drop("part"), finalists, "key")
+        .groupBy("key", "part", *PLANE)
         .agg(F.expr(f"count_if({is_inlier}) AS inlier_count"))
     )
-    winners = first_per_key(scored, ["key"], F.desc("inlier_count"), "proposal").drop("proposal")
+    winners = first_per_key(scored, ["key"], F.desc("inlier_count"), "part").drop("part")
     return groups.join(winners, "key").withColumnRenamed("key", key)

@@ -15,6 +15,7 @@ from pointframe.jobs.quality.flight_lines import flight_line_adjustment
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.spatial.density import occupied_voxel_estimate
 from pointframe.jobs.spatial.extracts import clip_to_polygons
+from pointframe.operators.planes import dominant_planes
 from tests.support.archives import Archive, assert_same_rows, stored_rows
 from tests.support.awkward_rows import LINE, LONELY, point
 
@@ -115,6 +116,29 @@ def test_roof_planes_hold_nearly_as_many_points_as_the_best(spark, archive):
         assert row.inlier_count >= 0.9 * (np.abs(planes @ design.T - z) <= 0.15).sum(axis=1).max()
 
 
+@pytest.mark.parametrize("part_points", [100_000, 1500])
+def test_a_plane_with_a_twentieth_of_the_points_is_found(spark, monkeypatch, part_points):
+    monkeypatch.setattr("pointframe.operators.planes.PART_POINTS", part_points)
+    random, index = np.random.default_rng(0), np.arange(30_000 if part_points > 3000 else 6000)
+    x, y, scattered = random.uniform(0, 60, (3, len(index)))
+    z = np.where(index % 3000 < 150, 20 + 0.3 * x - 0.2 * y + random.uniform(-0.1, 0.1, len(index)), scattered)
+    roofs = pd.DataFrame({"source_id": index // 3000, "point_index": index, "x": x, "y": y, "z": z})
+    found = [row.inlier_count for row in dominant_planes(spark.createDataFrame(roofs), "source_id", 0.15, 10).collect()]
+    assert len(found) == len(index) // 3000 and min(found) >= 150
+
+
+def test_outlines_keep_courtyards_and_specks(spark, archive, tmp_path):
+    x, y = np.mgrid[0:40:81j, 0:40:81j].reshape(2, -1)
+    block = np.column_stack([x, y])[np.maximum(abs(x - 20), abs(y - 20)) >= 12]
+    speck = np.column_stack([x, y])[np.maximum(x, y) <= 1.5] + 100
+    rows = [point(1, n, 1, *xy, 8, 6) for n, xy in enumerate([*block, *speck])]
+    town = Archive.build(tmp_path, archive.sample, keep_sample=False, points=rows)
+    small, large = building_outlines(spark, town.dir).orderBy("outline_area").collect()
+    assert (small.is_speck, small.holes, small.roof_count) == (True, [], 16)
+    assert (large.is_speck, list(map(len, large.holes))) == (False, [4])
+    assert large.outline_area == pytest.approx(40**2 - 24**2, rel=0.1)
+
+
 def test_outlines_recover_a_turned_rectangle_and_an_l_shape(spark, archive, tmp_path):
     random, turn = np.random.default_rng(3), np.exp(1j * math.radians(25))
     shapes = [np.array([0, 18, 18 + 9j, 9j]), 40 + np.array([0, 24, 24 + 9j, 9 + 9j, 9 + 21j, 21j])]
