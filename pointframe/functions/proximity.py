@@ -120,3 +120,29 @@ def moments_within(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray
             total += (in_range @ (vectors[:, None] * vectors * weights[members]).reshape(16, -1).T).reshape(-1, 4, 4)
         sums[rows] = _moved(total, low - own)
     return sums
+
+
+def spaced_choice(points: np.ndarray, spacing: float) -> np.ndarray:
+    """Which points a pass in the given order keeps, taking each unless a kept one is closer than ``spacing``.
+
+    All close pairs are listed, so the caller must bound how dense the points are.
+    """
+    if not points.size:
+        return np.zeros(0, bool)
+    boxes, pairs = _Packed(points, np.arange(points.shape[1]), 1), []
+    for rows in _boxes(points, np.arange(points.shape[1]), 2 * _BOX_POINTS):
+        own = points.take(rows, axis=1)
+        near = boxes.members[boxes.distance_range(own)[0] < spacing * spacing].ravel()
+        low, high, others = own.min(axis=1, keepdims=True), own.max(axis=1, keepdims=True), points.take(near, axis=1)
+        near = near[(near >= 0) & (_squared_gap(low, high, others, others) < spacing * spacing)]
+        is_close = _squared_length(own[:, :, None] - points.take(near, axis=1)[:, None]) < spacing * spacing
+        one, other = np.nonzero(is_close & (rows[:, None] < near))
+        pairs.append([rows[one], near[other]])
+    earlier, later = np.concatenate(pairs, axis=1)
+    is_kept = np.ones(points.shape[1], bool)
+    while len(earlier):
+        is_waiting = np.bincount(later, minlength=len(is_kept)) > 0
+        is_kept[later[~is_waiting[earlier]]] = False
+        still_open = is_kept[earlier] & is_kept[later]
+        earlier, later = earlier[still_open], later[still_open]
+    return is_kept

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.cloud import POSITION, XYZ
-from pointframe.functions.expressions import cell_of
-from pointframe.operators.graphs import connected_components
+from pointframe.cloud import POINT_KEY, POSITION, XYZ
+from pointframe.functions.expressions import cell_of, double_sql
+from pointframe.functions.proximity import spaced_choice
+from pointframe.operators.graphs import connected_components, spanning_edges
 from pointframe.operators.neighbours import linking_pairs, neighbours_within, without_closer
-from pointframe.operators.ranking import with_row_ids
+from pointframe.operators.ranking import first_per_key, with_row_ids
 from pointframe.operators.skew import attach
 from pointframe.operators.tiled_search import with_nearest
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, release, ship_package
+
+TILE_SPACINGS = 64
+RIVALS_PER_CUBE = 4
 
 
 def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
@@ -22,7 +28,7 @@ def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
     places = cores.groupBy(*POSITION).agg(F.expr("min(struct(source_id, point_index)) AS name"))
     places = with_row_ids(places, "node")
     edges = linking_pairs(places.drop("name"), radius).selectExpr("node AS a", "near_node AS b", *POSITION)
-    labelled = places.join(connected_components(edges), "node", "left")
+    labelled = places.join(connected_components(spanning_edges(edges)), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     names = materialize(labelled.groupBy("component").agg(F.min("name").alias("cluster")))
     return attach(labelled, names, "component").select(*POSITION, "cluster")
@@ -46,20 +52,39 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     return labelled.selectExpr(*points.columns, f"{role} AS point_role", "cluster")
 
 
+def _choose_inside_tiles(undecided: DataFrame, spacing: float, pass_no: int) -> DataFrame:
+    """Points that are well spaced, chosen tile by tile away from the borders. Each pass shifts the tiles.
+
+    Only a few points per small cube compete, which bounds a tile however dense or repeated its points are.
+    """
+    size, shift = spacing * TILE_SPACINGS, double_sql(spacing * TILE_SPACINGS * (0.3 + pass_no % 4 / 4))
+    lots = undecided.select("*", *cell_of(spacing / 2, "cube", XYZ), F.xxhash64(*POINT_KEY).alias("lot"))
+    rivals = first_per_key(lots, ["cube_x", "cube_y", "cube_z", "survey_id"], "lot", *POINT_KEY, count=RIVALS_PER_CUBE)
+
+    def tile_of(axis: str, nudge: float) -> str:
+        return f"floor(({axis} + {shift} + {double_sql(nudge)}) / {double_sql(size)})"
+
+    def choose(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([(name, "ascending") for name in ("lot", *POINT_KEY)])
+        places = np.array([tile[axis].to_numpy() for axis in XYZ])
+        return tile.select([*POINT_KEY, *POSITION]).filter(spaced_choice(places, spacing))
+
+    inside = rivals.where(" AND ".join(f"{tile_of(axis, 0)} = {tile_of(axis, 1.01 * spacing)}" for axis in XYZ))
+    tiles = inside.withColumns({f"tile_{axis}": F.expr(tile_of(axis, 0)) for axis in XYZ})
+    return tiles.groupBy("tile_x", "tile_y", "tile_z", "survey_id").applyInArrow(choose, undecided.schema)
+
+
 def spaced_subset(points: DataFrame, spacing: float) -> DataFrame:
     """The keys of points at least ``spacing`` apart, such that every other point is closer than that to one.
 
-    This is Luby's algorithm with a hash as each point's lot, so row order doesn't matter. Only the best lot
-    in each small cube competes in a pass; that bounds the pairs however dense or repeated the points are.
+    The first pass settles the insides of all tiles, and later ones see little but the seams. Points take turns
+    by a hash of their key, so row order doesn't matter.
     """
-    lot = "struct(xxhash64(source_id, point_index) AS draw, source_id, point_index) AS lot"
-    undecided = points.selectExpr(*POSITION, lot)
+    ship_package(points.sparkSession)
+    undecided = points.select(*POINT_KEY, *POSITION)
     kept = [undecided.limit(0)]
     while not undecided.isEmpty():
-        best = undecided.groupBy(*cell_of(spacing / 2, "cube", XYZ), "survey_id").agg(
-            F.expr("min(struct(lot, x, y, z)) AS best")
-        )
-        rivals = materialize(best.select("survey_id", "best.*"))
-        kept.append(materialize(without_closer(rivals, rivals, spacing, "near_lot < lot")))
-        undecided = materialize(without_closer(undecided, kept[-1].select(*POSITION), spacing))
-    return reduce(DataFrame.unionByName, kept).select("lot.source_id", "lot.point_index")
+        kept.append(materialize(_choose_inside_tiles(undecided, spacing, len(kept))))
+        earlier, undecided = undecided, materialize(without_closer(undecided, kept[-1].select(*POSITION), spacing))
+        release(earlier)
+    return reduce(DataFrame.unionByName, kept).select(*POINT_KEY)

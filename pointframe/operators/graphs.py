@@ -9,6 +9,7 @@ Rows may carry ``survey_id``, ``x`` and ``y`` to decide which of them share a ta
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize, ship_package, task_count
+from pointframe.runtime import materialize, release, ship_package, task_count
 
 EDGES_PER_TASK = 4_000_000
 SINGLE_TASK_EDGES = 250_000
 
 PLACE = ("survey_id", "x", "y")
+_BATCHES_AT_ONCE = 100
 _STRIP_WIDTHS = (256, 2048, 16384, 131072)
 
 
@@ -51,7 +53,9 @@ def _resolve_regions(
 
     if _place(edges.columns):
         schema += ", survey_id bigint, x double, y double"
-    return materialize(regions.mapInArrow(resolve_region, schema)), count <= SINGLE_TASK_EDGES
+    resolved = materialize(regions.mapInArrow(resolve_region, schema))
+    release(edges)
+    return resolved, count <= SINGLE_TASK_EDGES
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
@@ -78,6 +82,19 @@ def _label_region(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "component": nodes[lowest_connected(a, b, len(nodes))], **place})
 
 
+def spanning_edges(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, but only about one per node of each task. They are thinned as they stream by."""
+    ship_package(edges.sparkSession)
+    edges = edges.select("a", "b", *_place(edges.columns))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window in batched(batches, _BATCHES_AT_ONCE):
+            stars = _label_region(pa.Table.from_batches(window)).rename_columns(window[0].schema.names)
+            yield from stars.filter(stars["a"].to_numpy() != stars["b"].to_numpy()).to_batches()
+
+    return edges.mapInArrow(contract, ", ".join(map(" ".join, edges.dtypes)))
+
+
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     """For each ``node`` that the bigint edges (``a``, ``b``) mention, the lowest node of its ``component``."""
     place = _place(edges.columns)

@@ -45,12 +45,12 @@ def _grid_join(queries: DataFrame, targets: DataFrame, radius: float, how: str,
     return joined.drop(*_CELL_KEY[:-1], *(f"near_{key}" for key in _CELL_KEY))
 
 
-def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: float, also: str = "true") -> DataFrame:
-    """The queries with no target strictly closer than ``distance`` that meets the SQL condition ``also``.
+def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: float) -> DataFrame:
+    """The queries with no target strictly closer than ``distance``.
 
     The caller vouches that the targets are spaced out, so that a cell can only hold a bounded number.
     """
-    is_close = f"{_DISTANCE2} < {double_sql(distance * distance)} AND ({also})"
+    is_close = f"{_DISTANCE2} < {double_sql(distance * distance)}"
     return _grid_join(queries, sparse_targets, distance, "anti", is_close)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pointframe.cloud import POINT_KEY, POSITION, XYZ
 from pointframe.functions.expressions import aggregates
 from pointframe.operators.ranking import first_per_key
-from pointframe.operators.skew import attach
-from pointframe.operators.tiled_search import with_nearest
-from pointframe.runtime import extend_rows, materialize
+from pointframe.operators.skew import attach, fits_broadcast
+from pointframe.operators.tiled_search import nearest_finder
+from pointframe.runtime import extend_rows, materialize, release
 
 PAIR = ("survey_id", "earlier_survey_id")
 
@@ -23,13 +23,16 @@ _MOTION = ("centre", "rotation", "shift")
 _RANK_TOLERANCE = 1e-10
 
 
-def _with_motion(points: DataFrame, motions: DataFrame) -> DataFrame:
+def _with_motion(points: DataFrame, motions: DataFrame, are_few: bool = False) -> DataFrame:
+    """With ``are_few``, the caller has measured that the motions can be broadcast."""
     arms = [f"({axis} - centre[{index}])" for index, axis in enumerate(XYZ)]
     turned = [
         " + ".join(f"rotation[{3 * row + column}] * {arm}" for column, arm in enumerate(arms)) for row in range(3)
     ]
     moved = {axis: F.expr(f"{axis} + ({turned[i]} - {arms[i]} + shift[{i}])") for i, axis in enumerate(XYZ)}
-    return attach(points, motions.select(*PAIR, *_MOTION), "survey_id").withColumns(moved)
+    facts = motions.select(*PAIR, *_MOTION)
+    located = points.join(F.broadcast(facts), "survey_id") if are_few else attach(points, facts, "survey_id")
+    return located.withColumns(moved)
 
 
 def move_points(points: DataFrame, motions: DataFrame) -> DataFrame:
@@ -37,12 +40,16 @@ def move_points(points: DataFrame, motions: DataFrame) -> DataFrame:
     return _with_motion(points, motions).drop(*_MOTION)
 
 
-def _match(later: DataFrame, earlier: DataFrame, motions: DataFrame, radius: float) -> DataFrame:
-    """The motions, with the moments about the centre of the matches that they lead to."""
+def _queries(later: DataFrame, motions: DataFrame, are_few: bool) -> DataFrame:
+    """The later points as moved so far, placed in their earlier survey."""
     centres = [f"centre[{index}] AS centre_{axis}" for index, axis in enumerate(XYZ)]
-    moved = _with_motion(later, motions)
-    queries = moved.selectExpr("survey_id AS later_id", "earlier_survey_id AS survey_id", *XYZ, *centres, "copies")
-    matches = with_nearest(queries, earlier, radius).where("near_x IS NOT NULL")
+    moved = _with_motion(later, motions, are_few)
+    return moved.selectExpr("survey_id AS later_id", "earlier_survey_id AS survey_id", *XYZ, *centres, "copies")
+
+
+def _with_moments(motions: DataFrame, found: DataFrame) -> DataFrame:
+    """The motions, with the moments about the centre of the matches that they led to."""
+    matches = found.where("near_x IS NOT NULL")
     ours, theirs = ([f"({prefix}{axis} - centre_{axis})" for axis in XYZ] for prefix in ("", "near_"))
 
     def means(values: list[str]) -> str:
@@ -95,10 +102,15 @@ def register_surveys(points: DataFrame, pairs: DataFrame, radius: float, iterati
         "array_repeat(0D, 3) AS shift",
     )
     motions = materialize(motions)
-    for _ in range(iterations):
-        matched = _match(later, earlier, motions, radius)
-        motions = materialize(
-            extend_rows(matched, _improve, "rotation array<double>, shift array<double>", motions.columns)
-        )
-    final = _match(later, earlier, motions, radius).fillna({"matched_count": 0})
-    return materialize(final.select(*motions.columns, "matched_count", "rms_distance"))
+    # The number of motions never changes, so they are measured once, with the longest numbers they could hold.
+    are_few = fits_broadcast(motions.withColumns(dict.fromkeys(_MOTION, F.expr("array_repeat(-pi() / 1e9, 9)"))))
+    with nearest_finder(_queries(later, motions, are_few), earlier, radius) as find:
+        for _ in range(iterations):
+            matched = _with_moments(motions, find(_queries(later, motions, are_few)))
+            improved = extend_rows(matched, _improve, "rotation array<double>, shift array<double>", motions.columns)
+            outdated, motions = motions, materialize(improved)
+            release(outdated)
+        final = _with_moments(motions, find(_queries(later, motions, are_few))).fillna({"matched_count": 0})
+        result = materialize(final.select(*motions.columns, "matched_count", "rms_distance"))
+    release(later, earlier, motions)
+    return result

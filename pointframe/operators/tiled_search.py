@@ -9,7 +9,8 @@ and Spark merges their partial answers. Both sides are read more than once.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -24,7 +25,7 @@ from pointframe.functions.proximity import k_nearest, moments_within
 from pointframe.operators import skew
 from pointframe.operators.ranking import first_per_key
 from pointframe.operators.search_tree import CUBE_KEY, SearchTree, as_targets
-from pointframe.runtime import materialize, ship_package
+from pointframe.runtime import cached, materialize, ship_package
 
 TILE_SIZE = 128.0
 TILE_TARGETS = 500_000
@@ -111,15 +112,12 @@ def _has_hot_tile(asking: DataFrame, offered: DataFrame) -> bool:
     return not counts.where(f"count > IF(asks, {skew.ROWS_PER_SALT}, {TILE_TARGETS})").isEmpty()
 
 
-def _tiles_by_density(queries: DataFrame, targets: DataFrame, overlap: float) -> tuple[DataFrame, DataFrame]:
-    """Tile both sides anew, with smaller tiles for each survey whose typical target is in a full one."""
+def _sizes_by_density(targets: DataFrame, overlap: float) -> DataFrame:
+    """A tile ``_size`` for each survey, which is smaller than usual if its typical target is in a full tile."""
     counts = _touched_tiles(targets, double_sql(TILE_SIZE), 0).groupBy(*_TILE_KEY).count()
     typical = "sum(double(count) * count) / sum(count)"
     fitting = f"greatest({TILE_SIZE} * sqrt({TILE_TARGETS / 10} / ({typical})), {double_sql(2 * overlap)})"
-    sizes = materialize(counts.groupBy("survey_id").agg(F.expr(f"{fitting} AS _size")))
-    queries, targets = (skew.attach(side, sizes, "survey_id", "left") for side in (queries, targets))
-    size = f"least(_size, {double_sql(TILE_SIZE)})"
-    return _own_tiles(queries, size).drop("_size"), _touched_tiles(targets, size, overlap).drop("_size")
+    return materialize(counts.groupBy("survey_id").agg(F.expr(f"{fitting} AS _size")))
 
 
 def _ask_by_key(
@@ -151,31 +149,52 @@ def _ask_through_tree(question: _Question, queries: DataFrame, targets: DataFram
     return skew.attach(queries, materialize(answers.agg(*aggregates(**question.merged))), places.columns)
 
 
-def _ask(question: _Question, queries: DataFrame, targets: DataFrame, radius: float, overlap: float) -> DataFrame:
-    """Answer in tiles where that is exact, and through the tree elsewhere.
+class _TiledTargets:
+    """Targets cut into tiles that suit some queries, ready to answer those or others that lie much the same.
 
     ``overlap`` may be below ``radius`` only for a question that answers with ``distances2``.
     """
-    ship_package(queries.sparkSession)
-    size = double_sql(TILE_SIZE)
-    asking, offered = _own_tiles(queries, size), _touched_tiles(targets, size, overlap)
-    unsettled = []
-    if is_skewed := _has_hot_tile(asking, offered):
-        targets = materialize(question.without_copies(targets))
-        asking, offered = _tiles_by_density(queries, targets, overlap)
-        crowded = materialize(offered.groupBy(*_TILE_KEY).count().where(f"count > {TILE_TARGETS}").drop("count"))
-        if not crowded.isEmpty():
-            unsettled.append(skew.attach(asking, crowded, _TILE_KEY, "semi"))
-            asking, offered = (skew.attach(side, crowded, _TILE_KEY, "anti") for side in (asking, offered))
-    found = _ask_by_key(question, asking, offered, _TILE_KEY, overlap, is_skewed)
-    if radius > overlap:
-        found = materialize(found)
-        unsettled.append(found.where(f"size(distances2) < {question.k}"))
-        found = found.where(f"size(distances2) = {question.k}")
-    if unsettled:
-        rest = reduce(DataFrame.union, [rows.select(*queries.columns) for rows in unsettled])
-        found = found if rest.isEmpty() else found.unionByName(_ask_through_tree(question, rest, targets, radius))
-    return found.select(*queries.columns, *question.types)
+
+    def __init__(self, question: _Question, queries: DataFrame, targets: DataFrame, radius: float, overlap: float):
+        ship_package(queries.sparkSession)
+        self.question, self.targets, self.radius, self.overlap = question, targets, radius, overlap
+        self._sizes = self._crowded = None
+        self.offered = self._tiled(targets, _touched_tiles, overlap)
+        if _has_hot_tile(self._tiled(queries, _own_tiles), self.offered):
+            self.targets = materialize(question.without_copies(targets))
+            self._sizes = _sizes_by_density(self.targets, overlap)
+            self.offered = self._tiled(self.targets, _touched_tiles, overlap)
+            crowded = materialize(self.offered.groupBy(*_TILE_KEY).count().where(f"count > {TILE_TARGETS}"))
+            if not crowded.isEmpty():
+                self._crowded, self.offered = crowded, skew.attach(self.offered, crowded, _TILE_KEY, "anti")
+
+    def _tiled(self, rows: DataFrame, cut: Callable[..., DataFrame], *args: float) -> DataFrame:
+        if self._sizes is None:
+            return cut(rows, double_sql(TILE_SIZE), *args)
+        sized = skew.attach(rows, self._sizes, "survey_id", "left")
+        return cut(sized, f"least(_size, {double_sql(TILE_SIZE)})", *args).drop("_size")
+
+    def ask(self, queries: DataFrame) -> DataFrame:
+        """Answer in tiles where that is exact, and through the tree elsewhere."""
+        question, asking, unsettled = self.question, self._tiled(queries, _own_tiles), []
+        if self._crowded is not None:
+            unsettled.append(skew.attach(asking, self._crowded, _TILE_KEY, "semi"))
+            asking = skew.attach(asking, self._crowded, _TILE_KEY, "anti")
+        found = _ask_by_key(question, asking, self.offered, _TILE_KEY, self.overlap, salted=self._sizes is not None)
+        if self.radius > self.overlap:
+            found = materialize(found)
+            unsettled.append(found.where(f"size(distances2) < {question.k}"))
+            found = found.where(f"size(distances2) = {question.k}")
+        if unsettled:
+            rest = reduce(DataFrame.union, [rows.select(*queries.columns) for rows in unsettled])
+            if not rest.isEmpty():
+                found = found.unionByName(_ask_through_tree(question, rest, self.targets, self.radius))
+        return found.select(*queries.columns, *question.types)
+
+
+def _nearest(queries: DataFrame, targets: DataFrame, radius: float, k: int, axes: Sequence[str]) -> _TiledTargets:
+    targets = as_targets(targets)
+    return _TiledTargets(_Nearest(k, axes, dict(targets.dtypes)), queries, targets, radius, min(radius, MAX_OVERLAP))
 
 
 def with_nearest(
@@ -186,14 +205,25 @@ def with_nearest(
     Also adds the columns of the very nearest, prefixed ``near_``; ties go to the least by those of its
     columns that aren't ``axes``. ``radius`` may be infinite.
     """
-    targets = as_targets(targets)
-    return _ask(_Nearest(k, axes, dict(targets.dtypes)), queries, targets, radius, min(radius, MAX_OVERLAP))
+    return _nearest(queries, targets, radius, k, axes).ask(queries)
+
+
+@contextmanager
+def nearest_finder(typical: DataFrame, targets: DataFrame, radius: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``with_nearest`` as a function of queries that lie roughly like the ``typical`` ones.
+
+    The targets are counted, tiled, shuffled and sorted once, and stay on the executors for the length of the block.
+    """
+    tiles = _nearest(typical, targets, radius, 1, XYZ)
+    partitions, keys = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), _TILE_KEY[::-1]
+    with cached(tiles.offered.repartition(partitions, *keys).sortWithinPartitions(*keys)) as tiles.offered:
+        yield tiles.ask
 
 
 def with_moments(points: DataFrame, radius: float) -> DataFrame:
     """Add ``MOMENTS`` over all points within ``radius``, the point itself included."""
     targets = as_targets(points.selectExpr("survey_id", *XYZ, "1L AS copies"))
-    return _ask(_Moments(), points, targets, radius, overlap=radius)
+    return _TiledTargets(_Moments(), points, targets, radius, overlap=radius).ask(points)
 
 
 def roughly_near(targets: DataFrame, few_queries: DataFrame, radius: float) -> DataFrame:

@@ -13,10 +13,10 @@ from pointframe.functions.expressions import double_sql, text_sql
 from pointframe.jobs.clouds.custom import split_by_class
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.spatial.layouts import octree_levels
-from pointframe.operators.graphs import connected_components, path_positions
+from pointframe.operators.graphs import connected_components, path_positions, spanning_edges
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys
-from pointframe.runtime import materialize, scratch_scope, shared_folder
+from pointframe.runtime import materialize, materialize_step, release, scratch_scope, shared_folder
 from pointframe.sources.incremental import BatchTable, KeyedTable, publish_version
 from tests.support.archives import assert_same_rows
 
@@ -34,6 +34,21 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3 and not storage.exists(file)
 
 
+def test_loops_and_steps_free_their_dead_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, made = spark.read.parquet(f"{tmp_path}/given"), []
+
+    def step(rows):
+        made.extend(materialize(rows).inputFiles())
+        return rows
+
+    result = materialize_step(step, given)
+    assert result.count() == 3 and not storage.exists(unquote(made[0]))
+    file = unquote(result.inputFiles()[0])
+    release(given, result)
+    assert given.count() == 3 and not storage.exists(file)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -60,11 +75,11 @@ def test_a_failed_version_leaves_the_last_one_standing(spark, tmp_path):
     assert BatchTable(spark, str(tmp_path), first.schema).latest().count() == 3
 
 
-def test_a_keyed_table_upserts_removes_and_reads_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_upserts_removes_and_reads_through_compactions(spark, tmp_path):
     def rows(*values):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, values))} AS rows(key, value)")
 
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_interval=2)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], max_segments=2)
     table.upsert(0, rows((1, 10), (2, 20)))
     table.upsert(1, rows((2, 21), (3, 30)), replacing=table.read(0))
     table.upsert(1, rows((9, 99)))
@@ -74,6 +89,19 @@ def test_a_keyed_table_upserts_removes_and_reads_through_snapshots(spark, tmp_pa
     assert not any("changes/batch-00000000" in path for path in table.read().inputFiles())
 
 
+def test_a_lookup_opens_only_its_own_part_and_history_is_compacted_away(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], "key div 10", max_segments=2)
+    table.upsert(0, spark.range(30).selectExpr("id AS key", "0 AS value"))
+    for batch_id in range(1, 6):
+        table.upsert(batch_id, spark.range(1).selectExpr("12L AS key", f"{batch_id} AS value"))
+    found = table.read(matching=spark.range(11, 13).toDF("key"))
+    assert_same_rows(found, [(11, 0), (12, 5)])
+    assert [file.split("/")[-2] for file in found.inputFiles()] == ["part=1"] * 2
+    assert len(list(tmp_path.rglob("part=1"))) == 4
+    assert_same_rows(table.changed_keys(5), [(12,)])
+    assert KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], "key div 10").read().count() == 30
+
+
 def test_a_declared_key_without_points_has_an_empty_output(spark, archive, tmp_path):
     split_by_class(spark, archive.dir, tmp_path)
     assert spark.read.parquet(str(tmp_path / "points" / "split_key=bridge")).count() == 0
@@ -92,6 +120,18 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(attach(skewed, facts, "key", how), skewed.join(facts, "key", how).collect())
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_the_list_of_hot_keys_is_bounded_by_their_share_and_never_cut(spark, skewed, monkeypatch):
+    monkeypatch.setattr("pointframe.operators.skew.MAX_SALTED_KEYS", 10)
+    assert [row.key for row in hot_keys(skewed, ["key"]).collect()] == [0]
+    assert hot_keys(skewed, ["weight"]).count() == 7
+
+
+def test_all_pairs_of_a_group_are_thinned_to_a_star(spark):
+    pairs = spark.range(200 * 200, numPartitions=1).selectExpr("id div 200 AS a", "id % 200 AS b")
+    assert_same_rows(spanning_edges(pairs.where("a % 2 = b % 2")), [(node, node % 2) for node in range(2, 200)])
+
+
 def test_sort_rank_equals_a_window(skewed):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.row_number().over(group.orderBy("weight", "id")) - 1, F.count("*").over(group))
