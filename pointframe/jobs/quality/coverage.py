@@ -33,14 +33,15 @@ def class_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rolling up the finest groups, rather than the points, avoids tripling every row.
     finest = archive_points(spark, data_dir).groupBy("survey_id", "classification")
     finest = finest.agg(*aggregates(**counts, min_z="min(z)", max_z="max(z)", intensity="sum(intensity)"))
-    return finest.rollup("survey_id", "classification").agg(
-        *aggregates(
-            **{name: f"sum({name})" for name in counts},
-            min_z="min(min_z)",
-            max_z="max(max_z)",
-            mean_intensity="sum(intensity) / sum(point_count)",
-        )
+    totals = aggregates(
+        **{name: f"coalesce(sum({name}), 0)" for name in counts},
+        min_z="min(min_z)",
+        max_z="max(max_z)",
+        mean_intensity="sum(intensity) / sum(point_count)",
     )
+    # Unlike a rollup's, a global aggregate has its row even if the archive is empty.
+    levels = finest.groupingSets([["survey_id", "classification"], ["survey_id"]], "survey_id", "classification")
+    return levels.agg(*totals).unionByName(finest.agg(*totals), allowMissingColumns=True)
 
 
 def elevation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
