@@ -27,6 +27,7 @@ SYSTEM, ASSISTANT = "system", "assistant"
 OPEN_TURN, OPEN_TEXT, CLOSE_TURN = "<turn>", "<text>", "</turn>\n"
 
 _TO_ESCAPE = re.compile(r"\\|<(?=/?turn>|text>|\|)")
+_ORDER = ("is_unnumbered", "turn", "role", "text")
 _WINDOWS_PER_BATCH = 256
 
 
@@ -68,7 +69,7 @@ class WindowBudget:
             raise ValueError("The history must be shorter than a segment")
 
     def spans(self, counts: Sequence[int], start: int, has_system: bool) -> Iterator[tuple[list[int], range]]:
-        """The repeated and the new turns of each window, for the turns with these token ``counts`` from ``start`` on."""
+        """Each window's repeated and new turns, for the turns with these token ``counts`` from ``start`` on."""
         sums = list(accumulate(counts, initial=0))
         while start < len(counts):
             pinned = [0] if has_system and start > 0 else []
@@ -123,16 +124,14 @@ def format_conversations(
     def format_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rendered = _render(batches, load_tokenizer(definition.value))
         segments = (list(segment) for _, segment in groupby(rendered, lambda turn: (turn.conv_id, turn.segment)))
-        for part in batched((window for segment in segments for window in _windows(segment, budget)), _WINDOWS_PER_BATCH):
+        windows = (window for segment in segments for window in _windows(segment, budget))
+        for part in batched(windows, _WINDOWS_PER_BATCH):
             yield dict(zip(_Window._fields, zip(*part)))
 
     dealt = _segments(turns, budget).repartition("conv_id", "segment")
     return map_batches(dealt.sortWithinPartitions("conv_id", "segment", *_ORDER), format_segments, _WINDOW_COLUMNS)
 
 
-_ORDER = ("is_unnumbered", "turn", "role", "text")
-
-
 def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Give each turn its ``segment``, and copy the system turn and the history into later ones as context."""
     turns = turns.selectExpr(

@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointframe.functions.expressions import aggregates
 from pointframe.llm.batches import Columns, broadcast_if_small, explode_texts, unused_name, with_measures
 from pointframe.llm.bloom import BloomFilter
 from pointframe.llm.templates import NAME, WINDOW_COLUMNS, WORD, Templates, Tokens
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, materialize_step
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
     contaminates but isn't listed. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text")
-    leaks = broadcast_if_small(_leaks(texts, benchmark, rule))
+    leaks = broadcast_if_small(materialize_step(_leaks, texts, benchmark, rule))
     return texts.withColumn("document", _document_key()).join(leaks, "document", "left").selectExpr(
         "doc_id",
         "coverage IS NOT NULL AS contaminated",
@@ -59,7 +60,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that ``contamination`` finds clean, with their own columns unchanged."""
     key = unused_name(docs, "document")
-    leaks = _leaks(docs.select("doc_id", "text"), benchmark, rule).select(F.col("document").alias(key))
+    leaks = materialize_step(_leaks, docs.select("doc_id", "text"), benchmark, rule).selectExpr(f"document AS {key}")
     return docs.join(broadcast_if_small(leaks), _document_key() == F.col(key), "anti")
 
 
@@ -69,16 +70,16 @@ def _document_key() -> Column:
 
 def _spellings(texts: list[str]) -> tuple[np.ndarray, Columns]:
     tokens = Tokens(texts)
-    return tokens.owner, {"word": tokens.values.view(np.int64), "is_capitalised": tokens.is_capitalised}
+    return tokens.owner, {"word": tokens.values.view(np.int64), "is_capital": tokens.is_capitalised}
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> tuple[Templates, DataFrame]:
     """How to make templates for this benchmark, and its own windows."""
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    words = explode_texts(items.select("text"), _spellings, "word bigint, is_capitalised boolean")
+    words = explode_texts(items.select("text"), _spellings, "word bigint, is_capital boolean")
     words = materialize(words.distinct())
-    plain, capitalised = (BloomFilter(words.where(words.is_capitalised == flag).select("word")) for flag in (False, True))
-    spelling = Templates(plain, capitalised, widths=())
+    plain, capitalised = (words.where(condition).select("word") for condition in ("NOT is_capital", "is_capital"))
+    spelling = Templates(BloomFilter(plain), BloomFilter(capitalised), widths=())
 
     def count_tokens(texts: list[str]) -> Columns:
         return {"item_tokens": np.bincount(spelling.slots(texts)[0], minlength=len(texts))}
@@ -88,7 +89,8 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> tuple[Templates, Data
     width = F.least("item_tokens", F.lit(rule.window))
     widths = {rule.window, *(row[0] for row in sized.select(width).distinct().collect())}
     templates = replace(spelling, widths=tuple(sorted(widths)))
-    return templates, materialize(explode_texts(sized, templates.windows, WINDOW_COLUMNS).where(F.size("kinds") == width))
+    windows = explode_texts(sized, templates.windows, WINDOW_COLUMNS)
+    return templates, materialize(windows.where(F.size("kinds") == width))
 
 
 def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
@@ -101,11 +103,12 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
         transform(kinds, (kind, i) -> struct(position + i AS at, kind, fillers[i] AS was, refills[i] AS now)),
         slot -> slot.kind != {WORD})"""
 
-    def kinds_of(entries: str, fields: str) -> str:
-        return f"size(array_distinct(transform({entries}, slot -> xxhash64({fields}))))"
+    def distinct(entries: str, fields: str) -> Column:
+        return F.expr(f"size(array_distinct(transform({entries}, slot -> xxhash64({fields}))))")
 
-    conflicts = f"""{kinds_of("slots", "slot.was, slot.now")} - {kinds_of("slots", "slot.was")}
-        + {kinds_of("names", "slot.was, slot.now")} - {kinds_of("names", "slot.now")}"""
+    refilled_twice = distinct("slots", "slot.was, slot.now") - distinct("slots", "slot.was")
+    merged_names = distinct("names", "slot.was, slot.now") - distinct("names", "slot.now")
+    allowed = rule.max_conflict_share * distinct("slots", "slot.at")
     return (
         matches.withColumn("span", F.expr("sequence(position, position + size(kinds) - 1)"))
         .groupBy("document", "item", "item_id", "item_tokens", F.expr("found_at - position AS shift"))
@@ -115,7 +118,7 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
             F.expr(f"flatten(collect_set({slots})) AS slots"),
         )
         .withColumn("names", F.expr(f"filter(slots, slot -> slot.kind = {NAME})"))
-        .withColumn("is_consistent", F.expr(conflicts) <= rule.max_conflict_share * F.expr(kinds_of("slots", "slot.at")))
+        .withColumn("is_consistent", refilled_twice + merged_names <= allowed)
         .withColumn("covered", F.expr("IF(is_consistent, matched, verbatim)"))
         .withColumn("is_refilled", F.expr("is_consistent AND exists(slots, slot -> slot.was != slot.now)"))
     )
@@ -132,10 +135,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     suspects = explode_texts(texts.select(_document_key().alias("document"), "text"), suspect_windows, WINDOW_COLUMNS)
     suspects = suspects.selectExpr("document", "template", "position AS found_at", "fillers AS refills")
-    return materialize(
+    return (
         _passages(suspects.join(broadcast_if_small(item_windows), "template"), rule)
         .groupBy("document", "item", "item_id", "item_tokens")
-        .agg(F.expr("size(array_distinct(flatten(collect_set(covered)))) AS tokens"), F.expr("any(is_refilled) AS refilled"))
+        .agg(*aggregates(tokens="size(array_distinct(flatten(collect_set(covered))))", refilled="any(is_refilled)"))
         .where(F.col("tokens") >= F.least(F.lit(rule.enough_tokens), rule.enough_share * F.col("item_tokens")))
         .groupBy("document")
         .agg(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import Columns, text_slices, with_measures
+from pointframe.llm.batches import Columns, broadcast_if_small, text_slices, with_measures
 from pointframe.llm.texts import IDEOGRAPH, LETTER, Texts, class_table, lower_table, owners
 from pointframe.runtime import materialize, over_all_cores, ship_package
 
@@ -31,7 +31,7 @@ _FAMILY_LEVEL = -1
 
 
 def profiles(texts: Sequence[str]) -> np.ndarray:
-    """For each whole text, the square roots of the shares of its hashed n-grams: a unit vector, or 0 without letters."""
+    """Per whole text, the square roots of the shares of its hashed n-grams: a unit vector, or 0 without letters."""
     batch, width = Texts([f" {text} " for text in texts]), 1 << FEATURE_BITS
     classes = class_table().take(batch.points)
     letters = lower_table().take(batch.points) * ((classes == LETTER) | (classes == IDEOGRAPH))
@@ -101,7 +101,8 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     sizes = materialize(rows.groupBy("lang").agg(F.approx_count_distinct("lot").alias("size")))
     if (found := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"{found} languages are more than the {MAX_LANGUAGES} that a model can hold")
-    drawn = rows.join(F.broadcast(sizes), "lang").where(F.col("lot") / 2.0**64 + 0.5 <= 1.5 * per_language / F.col("size"))
+    is_drawn = F.col("lot") / 2.0**64 + 0.5 <= 1.5 * per_language / F.col("size")
+    drawn = rows.join(F.broadcast(sizes), "lang").where(is_drawn)
     ranked = drawn.distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text")))
     return materialize(ranked.where(F.col("rank") <= per_language).select("lang", "text", "rank"))
 
@@ -156,9 +157,10 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> Languag
     ]
     weights = dict.fromkeys(contests, b"")
     if parts:
-        duels = sample.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(parts))), "lang").where("rank <= quota")
-        machines = over_all_cores(duels, "level", "duel").groupBy("level", "duel")
-        for level, _, found in sorted(machines.applyInArrow(_train_machine, "level long, duel long, weights binary").collect()):
+        duels = sample.join(broadcast_if_small(spark.createDataFrame(pa.Table.from_pylist(parts))), "lang")
+        duels = over_all_cores(duels.where("rank <= quota"), "level", "duel").groupBy("level", "duel")
+        machines = duels.applyInArrow(_train_machine, "level bigint, duel bigint, weights binary")
+        for level, _, found in sorted(machines.collect()):
             weights[level] += found
     between, *within = (np.frombuffer(found, np.float32).reshape(-1, 1 << FEATURE_BITS) for found in weights.values())
     return LanguageModel(families, between, within)

@@ -85,7 +85,14 @@ _GNU_LICENCES = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 _NAMES = {
     "MIT": "MIT License",
     "ISC": "ISC License",
@@ -97,10 +104,7 @@ _NAMES = {
     "MPL-2.0": "Mozilla Public License, Version 2.0",
     "CC0-1.0": "CC0 1.0 Universal",
     **{licence: f"{name}, version {version}" for licence, (name, version) in _GNU_LICENCES.items()},
-    **{
-        f"CC-{terms}-4.0": f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))} 4.0 International License"
-        for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-    },
+    **{f"CC-{code}-4.0": f"Creative Commons {terms} 4.0 International License" for code, terms in _COMMONS.items()},
 }
 _FULL_TEXTS = {
     "MIT": MIT,

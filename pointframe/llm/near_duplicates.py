@@ -22,7 +22,7 @@ from pointframe.llm.batches import Columns, broadcast_if_small, with_measures
 from pointframe.llm.sketches import Similarity, set_digest
 from pointframe.operators.graphs import connected_components
 from pointframe.operators.ranking import with_row_ids
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, materialize_step
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 500_000
@@ -59,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each document that ``near_duplicate_groups`` keeps, with its own columns unchanged."""
-    affected = materialize(near_duplicate_groups(docs, similarity).where("NOT kept OR n_rows > 1"))
+    affected = materialize_step(lambda: near_duplicate_groups(docs, similarity).where("NOT kept OR n_rows > 1"))
     single = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "anti")
     repeated = docs.join(broadcast_if_small(affected.where("kept").select("doc_id")), "doc_id", "semi")
     return docs.limit(0).unionByName(single).unionByName(repeated.dropDuplicates(["doc_id"]))

@@ -129,7 +129,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     row, place = unused_name(pieces, "_row"), unused_name(pieces, "_place")
     stored = with_row_ids(pieces, row)
-    fitting = stored.select(F.col(row).alias("row"), "doc_id", "piece", "length").where(f"length BETWEEN 1 AND {capacity}")
+    fitting = stored.selectExpr(f"{row} AS row", "doc_id", "piece", "length").where(f"length BETWEEN 1 AND {capacity}")
     histogram = dict(fitting.groupBy("length").count().collect())
     places = broadcast_if_small(pieces.sparkSession.createDataFrame(_places(histogram, capacity)))
     placed = (
@@ -147,7 +147,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``sequence_id``, its ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return pieces.agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")).selectExpr(
         "sequence_id",

@@ -6,6 +6,7 @@ raise or lower the score. Patterns and position arithmetic stay near linear howe
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -129,7 +130,7 @@ DETECTORS = (
     ),
     Detector("ssn", r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b", 0.35, "ssn|social security"),
     # Cards and phones next to other figures, which the core patterns swallow, and their shorter forms.
-    Detector("listed_card", r"\b[0-9]{4}([ -]?)(?:[0-9]{4}\1){2}[0-9]{4}\b", 0.55, _CARD_WORDS, passes_luhn, fallback=True),
+    Detector("listed_card", r"\b\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}\b", 0.55, _CARD_WORDS, passes_luhn, fallback=True),
     Detector("short_card", r"\b[0-9]{4}([ -]?)[0-9]{6}\1[0-9]{3,5}\b", 0.35, _CARD_WORDS, passes_luhn, fallback=True),
     Detector("area_phone", r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}\b", 0.55, _PHONE_WORDS, fallback=True),
     Detector("local_phone", r"\b[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}\b", 0.3, _PHONE_WORDS, fallback=True),
@@ -210,7 +211,7 @@ def masked(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # Cutting UTF-32 takes no scan. The decoder drops one leading byte order mark, so it is given one.
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             mark = F.format_string("[%s]", F.upper(span.kind))

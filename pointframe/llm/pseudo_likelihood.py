@@ -149,7 +149,8 @@ def fit_masked_model(
     texts = docs.select(F.col("text").cast("string"))
     model, n_tokens = _untrained_model(texts, architecture, training.seed)
     warm_up = texts.sample(min(training.warm_up_tokens / max(n_tokens, 1), 1.0), training.seed)
-    model = _trained(model, warm_up.repartition(1).sortWithinPartitions(F.xxhash64("text")), replace(training, mask_rate=1))
+    warm_up = warm_up.repartition(1).sortWithinPartitions(F.xxhash64("text"))
+    model = _trained(model, warm_up, replace(training, mask_rate=1))
     for epoch in range(training.epochs):
         model = _trained(model, texts, replace(training, seed=training.seed + epoch))
     return model

@@ -34,6 +34,12 @@ _SPELT_UNITS = """
     milligram gram kilogram tonne ton ounce pound milliliter millilitre liter litre pint quart gallon
     second minute hour day week month year cent dollar euro rupee peso franc degree watt volt joule"""
 _OTHER_UNITS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min hr hrs mph yen usd eur gbp percent"
+_UNITS = " ".join([_OTHER_UNITS, *(f"{unit} {unit}s" for unit in _SPELT_UNITS.split())])
+
+# Words that open English sentences and questions, and are no names even if a benchmark has them nowhere else.
+_SENTENCE_OPENERS = """
+    a an the i you he she it we they this that there each every if when then after before in on at for
+    how what which who where why is are does do given suppose let find compute calculate solve"""
 
 WINDOW_COLUMNS = "position int, template bigint, kinds array<tinyint>, fillers array<bigint>"
 
@@ -54,12 +60,11 @@ class Tokens:
         self.owner = owners(batch.split(starts))
         self.is_number = classes[starts] == DIGIT
         self.is_capitalised = is_capital[starts] & ~is_capital[starts + 1]
-        self.follows_closely = (points[starts - 1] == ord(" ")) & (starts - 1 == np.roll(ends, 1))
 
 
 @cache
-def _units() -> np.ndarray:
-    return Tokens([_OTHER_UNITS, *(f"{unit} {unit}s" for unit in _SPELT_UNITS.split())]).values
+def _hashed(words: str) -> np.ndarray:
+    return Tokens([words]).values
 
 
 @dataclass(frozen=True)
@@ -76,14 +81,16 @@ class Templates:
     widths: tuple[int, ...]
 
     def slots(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, kind and value of each token. A name of several words is one token."""
+        """The text, kind and value of each token. A run of names is one token, whatever divides them."""
         tokens = Tokens(texts)
         is_name = tokens.is_capitalised | self.capitalised.holds(tokens.values)
-        is_name[is_name] = ~self.plain.holds(tokens.values[is_name])
+        capitals = tokens.values[is_name]
+        is_name[is_name] = ~self.plain.holds(capitals) & ~pd.Index(capitals).isin(_hashed(_SENTENCE_OPENERS))
         kinds = is_name * np.int8(NAME)
         kinds[tokens.is_number] = NUMBER
-        kinds[pd.Index(tokens.values).isin(_units())] = UNIT
-        firsts = np.flatnonzero(~((kinds == NAME) & (np.roll(kinds, 1) == NAME) & tokens.follows_closely))
+        kinds[pd.Index(tokens.values).isin(_hashed(_UNITS))] = UNIT
+        continues = (kinds == NAME) & (np.roll(kinds, 1) == NAME) & (np.diff(tokens.owner, prepend=-1) == 0)
+        firsts = np.flatnonzero(~continues)
         return tokens.owner[firsts], kinds[firsts], np.add.reduceat(tokens.values, firsts)
 
     def windows(self, texts: Sequence[str], wanted: BloomFilter | None = None) -> tuple[np.ndarray, Columns]:
