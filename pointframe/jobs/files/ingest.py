@@ -59,7 +59,8 @@ class DeliveryTable:
         self.attributes = attributes
         columns = [f"{name} bigint" for name in ("file_id", "point_index", "chunk_id")]
         columns += [f"{axis} double" for axis in XYZ] + [f"{name} {ATTRIBUTES[name]}" for name in attributes]
-        self._points = PartedTable(spark, f"{path}/points", ", ".join(columns), "part")
+        stored = (spark, f"{path}/points", ", ".join(columns))
+        self._points = PartedTable(*stored, "part") if newest_only else BatchTable(*stored)
         self._quarantine = BatchTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
         self._ledger = BatchTable(spark, f"{path}/ledger", _LEDGER_SCHEMA)
 
@@ -70,23 +71,27 @@ class DeliveryTable:
         files = as_file_table(deliveries.join(known, "file_id", "anti"))
         # One pass over the bytes serves both the ledger and the quarantine.
         seen = materialize(without_readable_bytes(files).select(*self._quarantine.schema.names, "point_count"))
-        size = seen.where(IS_READABLE).selectExpr("coalesce(sum(point_count), 0)").first()[0]
-        part = F.expr(f"{load_id << 32}L + pmod(xxhash64(file_id), {size // POINTS_PER_PART + 1})")
-        entries = seen.withColumn("part", part).select(*known.columns)
-        stale, files = set(), files.where(IS_READABLE).withColumn("part", part)
+        size = seen.where(IS_READABLE).selectExpr("sum(point_count)").first()[0] if self.newest_only else None
+        part = F.expr(f"{load_id << 32}L + pmod(xxhash64(file_id), {(size or 0) // POINTS_PER_PART + 1})")
+        entries, stale = seen.withColumn("part", part).select(*known.columns), set()
         if self.newest_only:
             current = materialize(_newest_per_path(entries.union(known)).select("file_id", "part"))
             stale = self._points.parts_of(_newest_per_path(known).join(current, "file_id", "anti"))
-            files = files.join(current, "file_id", "semi")
-        points = read_points(files, TABLE_POINTS_PER_CHUNK, self.attributes, carry=["part"])
-        points = points.withColumnRenamed("source_id", "file_id").drop("block_id")
-        if stale:
-            neighbours = self._points.read_parts(self._ledger.batches(), stale)
-            points = points.unionByName(attach(neighbours, current.where(F.col("part").isin(stale)), "file_id"))
-        self._points.append(load_id, points, replaces=stale)
+            points = self._decode(files.join(current, "file_id"), carry=["part"])
+            if stale:
+                neighbours = self._points.read_parts(self._ledger.batches(), stale)
+                points = points.unionByName(attach(neighbours, current.where(F.col("part").isin(stale)), "file_id"))
+            self._points.append(load_id, points, replaces=stale)
+        else:
+            self._points.append(load_id, self._decode(files))
         self._quarantine.append(load_id, unreadable_files(seen))
         self._ledger.append(load_id, entries)
-        self._points.discard_replaced(self._ledger.batches(), stale)
+        if stale:
+            self._points.discard_replaced(self._ledger.batches(), stale)
+
+    def _decode(self, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        points = read_points(files.where(IS_READABLE), TABLE_POINTS_PER_CHUNK, self.attributes, carry)
+        return points.withColumnRenamed("source_id", "file_id").drop("block_id")
 
     def load_paths(self, paths: Paths) -> None:
         """Add stored files, folders or glob patterns. A large file is read by many tasks."""

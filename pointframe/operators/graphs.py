@@ -44,8 +44,10 @@ def _resolve_regions(
     elif _place(edges.columns) and level < len(_STRIP_WIDTHS):
         regions = edges.repartitionByRange(tasks, "survey_id", F.expr(f"floor(x / {_STRIP_WIDTHS[level]})"), "y", "a")
     else:
-        # Position is unknown or has stopped helping, so let each edge follow one of its ends by lot.
-        regions = edges.repartition(tasks, F.expr(f"least(xxhash64({level}, a), xxhash64({level}, b))"))
+        # Position is unknown or has stopped helping, so let each edge follow one of its ends by lot. Ranges,
+        # unlike hashing, still split the edges of a node that has very many.
+        lots = f"xxhash64({level}, a), xxhash64({level}, b)"
+        regions = edges.repartitionByRange(tasks, F.expr(f"least({lots})"), F.expr(f"greatest({lots})"))
 
     def resolve_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if region := list(batches):
@@ -87,12 +89,12 @@ def spanning_edges(edges: DataFrame) -> DataFrame:
     ship_package(edges.sparkSession)
     edges = edges.select("a", "b", *_place(edges.columns))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for window in batched(batches, _BATCHES_AT_ONCE):
             stars = _label_region(pa.Table.from_batches(window)).rename_columns(window[0].schema.names)
             yield from stars.filter(stars["a"].to_numpy() != stars["b"].to_numpy()).to_batches()
 
-    return edges.mapInArrow(contract, ", ".join(map(" ".join, edges.dtypes)))
+    return edges.mapInArrow(thin, ", ".join(map(" ".join, edges.dtypes)))
 
 
 def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
