@@ -85,6 +85,7 @@ class WindowBudget:
 class _Turn(NamedTuple):
     conv_id: int | None
     segment: int
+    conv_turns: int | None
     is_context: bool
     role: str
     rendered: str
@@ -93,6 +94,7 @@ class _Turn(NamedTuple):
 
 class _Window(NamedTuple):
     conv_id: int | None
+    conv_turns: int
     first_turn: int
     n_repeated: int
     n_tokens: int
@@ -102,8 +104,8 @@ class _Window(NamedTuple):
 
 
 _WINDOW_COLUMNS = """
-    conv_id bigint, first_turn bigint, n_repeated int, n_tokens bigint, over_budget boolean, text string,
-    loss_spans array<struct<start: int, end: int>>"""
+    conv_id bigint, conv_turns bigint, first_turn bigint, n_repeated int, n_tokens bigint, over_budget boolean,
+    text string, loss_spans array<struct<start: int, end: int>>"""
 
 
 def format_conversations(
@@ -111,9 +113,9 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
-    A window's ``text`` holds ``n_repeated`` turns of context, and then the conversation's turns from number
-    ``first_turn`` on. ``loss_spans`` are the code point ranges of the new assistant texts, still escaped. No turn
-    is ever cut: one that doesn't fit beside the system turn gets a window that is marked ``over_budget``.
+    A window's ``text`` holds ``n_repeated`` turns of context, and then new ones from number ``first_turn`` of the
+    conversation's ``conv_turns``. ``loss_spans`` are the code point ranges of the new assistant texts, still escaped.
+    No turn is ever cut: one that doesn't fit beside the system turn gets a window that is marked ``over_budget``.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are each a turn. A null role
     or text counts as empty, and rows without a ``conv_id`` form one conversation. Only a first turn can be the
@@ -133,7 +135,10 @@ def format_conversations(
 
 
 def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Give each turn its ``segment``, and copy the system turn and the history into later ones as context."""
+    """Give each turn its ``segment``, and copy the system turn and the history into later ones as context.
+
+    ``conv_turns`` is only set for conversations of several segments.
+    """
     turns = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
         "turn IS NULL AS is_unnumbered",
@@ -144,7 +149,8 @@ def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     # As a struct, a null id is a key like any other.
     keyed, size = turns.withColumn("key", F.struct("conv_id")), budget.segment_turns
     long_ones = broadcast_if_small(materialize(keyed.groupBy("key").count().where(f"count > {size}").select("key")))
-    short = keyed.join(long_ones, "key", "anti").selectExpr(*turns.columns, "0L AS segment", "false AS is_context")
+    short = keyed.join(long_ones, "key", "anti")
+    short = short.selectExpr(*turns.columns, "0L AS segment", "bigint(NULL) AS conv_turns", "false AS is_context")
     # Equal rows get a serial number, without which they would all be ranked in one task.
     long = materialize(keyed.join(long_ones, "key", "semi").withColumn("serial", F.monotonically_increasing_id()))
     last_segment = f"""least((group_size - 1) div {size},
@@ -152,20 +158,21 @@ def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     return short.union(
         with_sort_rank(long, ["key"], [*_ORDER, "serial"], "rank")
         .withColumn("segment", F.expr(f"explode(sequence(rank div {size}, {last_segment}))"))
-        .selectExpr(*turns.columns, "segment", f"segment > rank div {size} AS is_context")
+        .selectExpr(*turns.columns, "segment", "group_size", f"segment > rank div {size} AS is_context")
     )
 
 
 def _render(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer) -> Iterator[_Turn]:
     for batch in batches:
         for first, texts in text_slices(batch["text"]):
-            *place, roles = (batch[name].slice(first, len(texts)).to_pylist() for name in _Turn._fields[:4])
+            *place, roles = (batch[name].slice(first, len(texts)).to_pylist() for name in _Turn._fields[:5])
             rendered = list(map(render_turn, roles, texts))
             yield from map(_Turn, *place, roles, rendered, map(len, tokenizer.encode(rendered)))
 
 
 def _windows(segment: list[_Turn], budget: WindowBudget) -> Iterator[_Window]:
     head, n_context = segment[0], sum(turn.is_context for turn in segment)
+    conversation = head.conv_id, head.conv_turns or len(segment)
     has_system = head.role == SYSTEM and (head.segment == 0 or n_context > budget.history_turns)
     for repeated, new in budget.spans([turn.n_tokens for turn in segment], n_context, has_system):
         turns = [segment[index] for index in (*repeated, *new)]
@@ -177,4 +184,4 @@ def _windows(segment: list[_Turn], budget: WindowBudget) -> Iterator[_Window]:
         ]
         first_turn = head.segment * budget.segment_turns + new.start - n_context
         n_tokens, text = sum(turn.n_tokens for turn in turns), "".join(turn.rendered for turn in turns)
-        yield _Window(head.conv_id, first_turn, len(repeated), n_tokens, n_tokens > budget.tokens, text, loss_spans)
+        yield _Window(*conversation, first_turn, len(repeated), n_tokens, n_tokens > budget.tokens, text, loss_spans)

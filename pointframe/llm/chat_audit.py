@@ -5,14 +5,18 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointframe.llm.batches import SLICE_ROWS, Columns, map_batches
-from pointframe.llm.chat import parse_turns, unescape
+from pointframe.llm.chat import CLOSE_TURN, parse_turns, unescape
+from pointframe.runtime import materialize
 
-_COLUMNS = """
+BUFFERED_TURNS = 1024
+
+_DIGESTS = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_windows bigint"""
 
@@ -31,19 +35,43 @@ def _summarise(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **sizes}
 
 
-def _summarise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    conversations = groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["conv_id"])
-    for part in batched((_summarise(*conversation) for conversation in conversations), SLICE_ROWS):
-        yield {name: [summary[name] for summary in part] for name in part[0]}
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[dict]]]:
+    """Neighbouring windows of one conversation, with its id and its number of turns."""
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "conv_turns"))
+
+
+def _digests_or_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict | None, dict | None]]:
+    """Digest each conversation that lies here in one run, and pass on the windows of the others."""
+    for (conv_id, conv_turns), run in _runs(batches):
+        if conv_turns <= BUFFERED_TURNS:
+            run = sorted(run, key=itemgetter("first_turn"))
+            if sum(window["text"].count(CLOSE_TURN) - window["n_repeated"] for window in run) == conv_turns:
+                yield _summarise(conv_id, run), None
+                continue
+        yield from ((None, window) for window in run)
+
+
+def _first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in batched(_digests_or_windows(batches), SLICE_ROWS):
+        yield dict(zip(("digests", "window"), zip(*part)))
+
+
+def _second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for part in batched((_summarise(conv_id, run) for (conv_id, _), run in _runs(batches)), SLICE_ROWS):
+        yield {name: [digests[name] for digests in part] for name in part[0]}
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """One row per conversation in the output of ``format_conversations``, made from that output alone.
 
     ``turns_sha256`` covers the role, a line feed, the text and a line feed of each of its ``n_turns``.
-    ``loss_sha256`` covers the ``loss_chars`` under the mask, unescaped. SHA-256 can't be split, so a conversation's
-    windows stream through one task, which holds one batch of them at a time.
+    ``loss_sha256`` covers the ``loss_chars`` under the mask, unescaped. The windows may be in any order, and only
+    those of scattered conversations are shuffled. SHA-256 can't be split, so each of these streams through one
+    task, which holds a batch of windows at a time.
     """
-    needed = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-    in_order = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return map_batches(in_order, _summarise_all, _COLUMNS)
+    needed = windows.select("conv_id", "conv_turns", "first_turn", "n_repeated", "text", "loss_spans")
+    columns = f"digests struct<{_DIGESTS}>, window {needed.schema.simpleString()}"
+    found = materialize(map_batches(needed, _first_pass, columns))
+    scattered = found.where("window IS NOT NULL").select("window.*").repartition("conv_id")
+    gathered = map_batches(scattered.sortWithinPartitions("conv_id", "first_turn"), _second_pass, _DIGESTS)
+    return found.where("digests IS NOT NULL").select("digests.*").union(gathered)

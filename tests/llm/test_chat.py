@@ -70,7 +70,9 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, cor
         targets = [unescape(window.text[start:end]) for start, end in window.loss_spans]
         assert targets == [text for role, text in new if role == "assistant"]
 
-    digests = {str(row.conv_id): row[1:5] for row in conversation_digests(windows).collect()}
+    in_place, scattered = (set(conversation_digests(rows).collect()) for rows in (windows, windows.repartition(3)))
+    assert in_place == scattered
+    digests = {str(row.conv_id): row[1:5] for row in in_place}
     for conv, turns in expected.items():
         answers = "".join(text for role, text in turns if role == "assistant")
         transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
