@@ -97,11 +97,12 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Join up the windows that match at one shift, and keep the item positions ``covered`` by credible ones.
 
     A group holds at most one entry per token of its item. A value conflicts if it was refilled in two ways, or if
-    two names became one. Windows that match word for word count whatever happens around them.
+    two names became one. A name at either end of an item isn't judged, as it may run on into the text around it.
+    Windows that match word for word count whatever happens around them.
     """
     slots = f"""filter(
         transform(kinds, (kind, i) -> struct(position + i AS at, kind, fillers[i] AS was, refills[i] AS now)),
-        slot -> slot.kind != {WORD})"""
+        slot -> slot.kind != {WORD} AND NOT (slot.kind = {NAME} AND slot.at IN (0, item_tokens - 1)))"""
 
     def distinct(entries: str, fields: str) -> Column:
         return F.expr(f"size(array_distinct(transform({entries}, slot -> xxhash64({fields}))))")

@@ -35,6 +35,8 @@ def test_copies_and_consistent_refillings_are_caught_and_nothing_else(spark):
         " ".join(map(str, range(100))): ([], False),
         f"{prose(30, 5)} {' '.join(passage.split()[20:33])} {prose(30, 6)}": ([4], False),
         "yes": ([], False),
+        f"Exercise: {ITEM}": ([1], False),
+        "Exercise: " + QUESTION.format("Kim", "Lee", "Kim", "Lee", 3, 2, "tons", "tons"): ([1], True),
         **dict.fromkeys([*ODD_TEXTS, prose(500, 7)], ([], False)),
     }
     items = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, SUMS), (4, passage), (5, "yes"), (6, ""), (7, None)]
