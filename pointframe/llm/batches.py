@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,14 +16,27 @@ from pyspark.sql.types import StructType
 from pointframe.operators.skew import fits_broadcast
 from pointframe.runtime import ship_package
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1024
 VECTOR_BLOCK = 4096
 VECTOR_SCHEMA = "block int, numbers binary"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the package, and send Python small batches unless the session has chosen their size.
+
+    A running task holds several copies of a batch outside the JVM's heap, and texts fill Spark's default of 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
     """Cut a column into runs of whole texts of about ``SLICE_BYTES``, each with the index of its first row.
 
@@ -53,7 +66,7 @@ def with_fields(rows: DataFrame, value: Column, derive: Callable[[Column], dict[
 
 def with_measures(docs: DataFrame, measure: Callable[[list[str]], Columns], columns: str) -> DataFrame:
     """Add or replace the DDL ``columns``, for which ``measure`` gives a value per text. Only texts leave the JVM."""
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -71,7 +84,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its DDL ``columns`` by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
