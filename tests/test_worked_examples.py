@@ -7,14 +7,17 @@ from math import inf, nan
 import pytest
 
 from pointframe.jobs.clouds import archive as whole_archive
-from pointframe.jobs.clouds import basics, previews
+from pointframe.jobs.clouds import basics, custom, previews
 from pointframe.jobs.coordinates.vehicles import frame_georeference
 from pointframe.jobs.objects.buildings import building_heights
 from pointframe.jobs.objects.forests import forest_plot_metrics, tree_crowns
+from pointframe.jobs.quality.accuracy import cloud_to_cloud_distance
 from pointframe.jobs.quality.coverage import class_return_summary, pulse_density_check
+from pointframe.jobs.quality.flight_lines import flight_line_overlap
+from pointframe.jobs.spatial.density import duplicate_point_removal, voxel_downsample
 from pointframe.jobs.spatial.extracts import clip_to_polygons, crop_to_boxes
 from pointframe.jobs.spatial.layouts import octree_levels, spatial_order_layout, tile_split_buffered
-from pointframe.jobs.terrain.grids import terrain_slope_aspect
+from pointframe.jobs.terrain.grids import cut_fill_volumes, surface_model_grid, terrain_model_grid, terrain_slope_aspect
 from pointframe.jobs.terrain.ground import ground_filter, height_above_ground
 from pointframe.streaming.drives import stream_drive_sessions
 from pointframe.streaming.edits import stream_point_edits
@@ -38,6 +41,13 @@ def cloud(*places):
     return [point(1, index, 1, *place) for index, place in enumerate(places)]
 
 
+def source(source_id, earlier_survey_id=None):
+    """The header of the one file of the survey with the same number."""
+    ids = {"source_id": source_id, "survey_id": source_id, "earlier_survey_id": earlier_survey_id}
+    grid = {f"{name}_{axis}": 1.0 for name, axis in product(("scale", "offset"), "xyz")}
+    return {**ids, "file_path": f"{source_id}.las", "las_version": "1.2", "point_format": 0, **grid}
+
+
 def area(area_id, corners, kind=None, **limits):
     ring = corners and [{"x": x, "y": y} for x, y in corners]
     return {"area_id": area_id, "survey_id": 1, "area_kind": kind, "ring": ring, **limits}
@@ -187,6 +197,89 @@ def test_a_block_passes_with_exactly_enough_pulses_and_cells(spark, tables):
     assert_same_rows(result, expected)
 
 
+def test_point_by_point_jobs(spark, tables):
+    data_dir = tables(points=cloud((5, 10, 3), (0, 0, 2.999), (0, 0, 1500), (0, 0, 1500.001)))
+    for job, expected in [
+        (basics.translate_archive, (7.0, 11.0, 7.0)),
+        (basics.scale_archive, (10.0, 10.0, 9.0)),
+        (basics.swap_archive_axes, (10.0, 5.0, 3.0)),
+        (custom.point_function_affine, (0.0, 12.0, 7.0)),
+    ]:
+        assert_same_rows(job(spark, data_dir).where("point_index = 0").select("x", "y", "z"), [expected])
+    assert_same_rows(basics.filter_archive_heights(spark, data_dir).select("point_index"), [(0,), (2,)])
+
+
+def test_chunk_functions_never_see_the_next_chunk(spark, tables):
+    first_chunk = cloud((0, 0, 0, 2), (0, 0, 30, 3), (0, 0, 0, 5), (0, 0, 0, 6), (0, 0, 35, 9))
+    data_dir = tables(points=[*first_chunk, point(1, 1000, 1, 0, 0, 99, 17)])
+    centred = custom.chunk_function_centre(spark, data_dir).select("out_index", "z")
+    assert_same_rows(centred, [*enumerate([-13.0, 17.0, -13.0, -13.0, 22.0]), (0, 0.0)])
+    despiked = custom.chunk_function_despike(spark, data_dir).select("out_index", "z")
+    assert_same_rows(despiked, [*enumerate([0.0, 30.0, 0.0, 0.0]), (0, 99.0)])
+    by_height = custom.split_by_chunk_function(spark, data_dir).select("point_index", "split_key")
+    assert_same_rows(by_height, [(0, "low"), (4, "high"), (1000, "low")])
+    by_class = custom.split_by_class(spark, data_dir).select("point_index", "split_key")
+    assert_same_rows(by_class, [*enumerate(["ground", "vegetation", "vegetation", "building"]), (1000, "bridge")])
+
+
+def test_stage_chains_over_frames(spark, tables):
+    places = [(-1, 2, 0), (0, 0, 1.999), None, (0, 0, 2), (inf, 0, 0), (0, 30, 0), (-1.001, 0, 0)]
+    data_dir = tables(sensor_frames=[frame(1, 0, *places), frame(1, 0, *places), frame(2, 0)])
+    assert_same_rows(custom.custom_stage_chain(spark, data_dir), [(1, 0, -1.0, 2.0, 1.8), (1, 5, 0.0, 30.0, 1.8)])
+    stages = custom.array_stage_chain_job(spark, data_dir)
+    assert_same_rows(stages.where("stage_no = 1").select("point_index"), zip([0, 2, 4, 6]))
+    assert_same_rows(stages.where("stage_no = 5"), [(1, 5, 0, 3.0, -4.0, 1.5), (1, 5, 4, 1.0, inf, 1.5)])
+
+
+def test_files_without_points_and_points_without_a_file(spark, tables):
+    points = [*cloud((1, 2, 2.999), (3, 4, 3)), point(1, 1_000_000, 1, 5, 6, 7), point(3, 0, 3, 9, 9, 9)]
+    data_dir = tables(points=points, sources=[source(1), source(2)])
+    summary = whole_archive.source_summary(spark, data_dir).drop("min_x", "min_y", "max_y", "max_z")
+    expected = [(1, "1.las", 3, 2, 2.999, 5.0), (2, "2.las", 0, 0, None, None), (3, None, 1, 1, 9.0, 9.0)]
+    assert_same_rows(summary, expected)
+    assert_same_rows(previews.collect_in_order(spark, data_dir), [(1, 2, [[3, 4, 3], [5, 6, 7]]), (2, 0, [])])
+
+
+def test_a_rerun_with_lost_extra_doubled_and_moved_points(spark, tables):
+    heights = [(0, 0.001), (0, 0.001), (1, 0.002), (2, nan), (9, 0.0), (9, None)]
+    rerun = [{"source_id": 1, "point_index": index, "x": 0, "y": 0, "z": z} for index, z in heights]
+    result = whole_archive.compare_clouds(spark, tables(points=cloud(*[(0, 0, 0)] * 4), rerun_points=rerun))
+    assert_same_rows(result, [(1, 4, 6, True, 1, 1, 2, 2, 0.002, False)])
+
+
+def test_change_between_two_flights_at_its_limits(spark, tables):
+    later = cloud((0, 0, 0.25), (20, 0, 2), (40, 0, -5), (60, 0, 5.5), (80, 0, 0))
+    earlier = [point(2, n, 2, 20 * n, 0, 0, 2 if n < 4 else 7) for n in range(5)]
+    data_dir = tables(points=later + earlier, sources=[source(1, 2), source(2), source(3, 2)])
+    distances = cloud_to_cloud_distance(spark, data_dir).drop("source_id", "earlier_survey_id")
+    assert_same_rows(distances, [(0, 0.25, False), (1, 2.0, False), (2, 5.0, True), (3, None, True), (4, None, True)])
+    volumes = [(1, 2, 4, 1, 2, 20.0, 30.0, 0.6875), (3, 2, 0, 0, 0, 0.0, 0.0, None)]
+    assert_same_rows(cut_fill_volumes(spark, data_dir), volumes)
+
+
+def test_a_cell_seen_by_three_flight_lines_counts_for_all_pairs(spark, tables):
+    seen = [(0, 0, 1), (0, 2, 1), (0, 4, 2), (0, 1, 3), (2, 4, 1), (2, 0, 2), (4, 0, 4)]
+    points = [point(1, n, 1, x, 0, z, flight_line=line) for n, (x, z, line) in enumerate(seen)]
+    expected = [(1, 1, 2, 2, -0.5, math.sqrt(12.5), 4.0), (1, 1, 3, 1, 0.0, 0.0, 0.0), (1, 2, 3, 1, -3.0, 3.0, 3.0)]
+    assert_same_rows(flight_line_overlap(spark, tables(points=points)), expected)
+
+
+def test_cells_voxels_and_copies_around_zero(spark, tables):
+    data_dir = tables(points=cloud((0.0, 1, 1, 5), (-0.0, 1, 1, 3), (-1, 1, 1), (-1, 1, 0, 4), (0, 1, 1.5, 7)))
+    kept = duplicate_point_removal(spark, data_dir).select("point_index", "classification", "copy_count")
+    assert_same_rows(kept, [(0, 5, 2), (2, 2, 1), (3, 4, 1), (4, 7, 1)])
+    voxels = voxel_downsample(spark, data_dir).select("voxel_x", "point_count", "z", "classification")
+    assert_same_rows(voxels, [(0, 2, 1.0, 3), (-1, 2, 0.5, 2)])
+    surface = [(1, 0, 0, 2, 1.0, 1.0, 1.0, 0.5, None), (1, -1, 0, 2, 0.0, 1.0, 0.5, 2.5, 0.0)]
+    assert_same_rows(surface_model_grid(spark, data_dir), surface)
+
+
+def test_the_terrain_model_weighs_neighbours_up_to_exactly_three_metres(spark, tables):
+    result = terrain_model_grid(spark, tables(points=cloud((0, 1, 0), (4, 1, 10)))).where("cell_y = 0")
+    expected = [(-2, 1, 0.0), (-1, 1, 0.0), (0, 2, 1.0), (1, 2, 9.0), (2, 1, 10.0), (3, 1, 10.0)]
+    assert_same_rows(result.drop("survey_id", "cell_y"), expected)
+
+
 def test_the_latest_valid_edit_is_merged_and_invalid_ones_are_set_aside_once(spark, tables, tmp_path):
     data_dir = tables(points=cloud((0, 0, 0), (0, 0, 0), (0, 0, 2)), point_edits=EDITS)
     result = whole_archive.point_edit_merge(spark, data_dir, tmp_path).drop("source_id", "x", "y")
