@@ -91,7 +91,7 @@ def is_one_of(name: str, texts: Iterable[str]) -> Column:
     return F.expr(one_of_sql(name, texts))
 
 
-def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def compute_once(rows: DataFrame, columns: Mapping[str, str], split_code: bool = True) -> DataFrame:
     """Like ``withColumns`` with SQL expressions, for the end of a long formula. It guards against two things.
 
     Catalyst pushes a filter below a projection by pasting in the projected expressions, so a chain of
@@ -99,16 +99,16 @@ def compute_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     The JVM doesn't JIT-compile a method of over 8,000 bytes, and several formulas fused into one would
     run ten times slower. Spark never fuses code across a lambda, hence the filter that keeps every row.
+    A formula with a lambda of its own near its end can turn ``split_code`` off.
 
     Partitioning is kept, and filters on other columns still pass.
     """
     fields = ", ".join(f"({sql}) AS _once_{name}" for name, sql in columns.items())
     names = dict.fromkeys([*rows.columns, *columns])
-    return (
-        rows.selectExpr("*", f"inline(array(struct({fields})))")
-        .where(f"forall(array(_once_{next(iter(columns))}), _ -> true)")
-        .selectExpr(*[f"_once_{name} AS {name}" if name in columns else f"`{name}`" for name in names])
-    )
+    computed = rows.selectExpr("*", f"inline(array(struct({fields})))")
+    if split_code:
+        computed = computed.where(f"forall(array(_once_{next(iter(columns))}), _ -> true)")
+    return computed.selectExpr(*[f"_once_{name} AS {name}" if name in columns else f"`{name}`" for name in names])
 
 
 # Shifts and masks that spread the low 32 bits of an integer over the even bit positions.

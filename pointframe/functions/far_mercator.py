@@ -78,10 +78,10 @@ def _terms_sql(terms: np.ndarray) -> str:
     return f"arrays_zip({', '.join(lists)})"
 
 
-def polynomial_sql(terms: Mapping[str, np.ndarray], real: str, imaginary: str, result: str) -> str:
+def polynomial_sql(terms: Mapping[str, np.ndarray], real: str, imaginary: str) -> str:
     """SQL for a fitted polynomial at an offset from the branch point, taking the ``terms`` whose condition holds.
 
-    ``result`` turns its value, ``p.re`` and ``p.im``, into the number that is wanted.
+    Its value is a struct with the fields ``re`` and ``im``, or null if no condition holds.
     """
     chosen = " ".join(f"WHEN {condition} THEN {_terms_sql(rows)}" for condition, rows in terms.items())
     size, angle = f"cbrt(hypot({real}, {imaginary}))", f"atan2({imaginary}, {real}) / 3"
@@ -92,5 +92,4 @@ def polynomial_sql(terms: Mapping[str, np.ndarray], real: str, imaginary: str, r
             p.re * (p.a - t.`0`) - p.im * (p.b - t.`1`) + t.`2` AS re,
             p.re * (p.b - t.`1`) + p.im * (p.a - t.`0`) + t.`3` AS im,
             p.a AS a,
-            p.b AS b),
-        p -> {result})"""
+            p.b AS b))"""

@@ -28,6 +28,8 @@ from pointframe.functions.far_mercator import SERIES_REACH, far_field, polynomia
 Step = dict[str, str]
 
 SERIES_ORDER = 6
+# The one column that is no double: the complex result of the far polynomial, null where the series suffices.
+FAR_VALUE = "_far"
 
 # Krüger's coefficients: row k weighs sin(2kz), and lists the factors of n, n^2, ... n^6.
 _KRUEGER_FORWARD = (
@@ -257,32 +259,35 @@ def _folded(angle: str) -> str:
     return f"least(abs({angle}), pi() - abs({angle}))"
 
 
-def _far_from_plane(terms: dict[str, np.ndarray]) -> Step:
-    """Take over where the series gave up. The gap in the map beyond the branch point has southern latitudes."""
+def _far_steps(terms: dict[str, np.ndarray], is_far: str, offset: tuple[str, str], results: Step) -> list[Step]:
+    """Where the transverse Mercator series gave up, evaluate the polynomial once and take ``results`` from it."""
+    if not terms:
+        return []
+    is_far = f"{{family}} = {PROJECTIONS.index('transverse_mercator')} AND {is_far}"
+    return [
+        {FAR_VALUE: f"IF({is_far}, {polynomial_sql(terms, *offset)}, NULL)"},
+        {name: f"IF({FAR_VALUE} IS NULL, {name}, {sql})" for name, sql in results.items()},
+    ]
+
+
+def _far_from_plane(systems: Collection[CoordinateSystem]) -> list[Step]:
+    """The gap in the map beyond the branch point has southern latitudes."""
     results = {
-        "_aux": f"IF(p.re < -5e-11, {NAN}, IF(_north < 0, -1, 1) * atan(sinh(abs(p.re))))",
-        "_dlon": "sign(_east) * IF(abs(_north) > pi() / 2, pi() - p.im, p.im)",
+        "_aux": f"IF(_far.re < -5e-11, {NAN}, IF(_north < 0, -1, 1) * atan(sinh(abs(_far.re))))",
+        "_dlon": "sign(_east) * IF(abs(_north) > pi() / 2, pi() - _far.im, _far.im)",
     }
     is_far = "abs(_east) >= {series_reach} AND abs(_east) <= {widest_easting}"
     offset = _folded("_north"), "abs(_east) - {branch_easting}"
-    return {name: f"IF({is_far}, {polynomial_sql(terms, *offset, sql)}, {name})" for name, sql in results.items()}
+    return _far_steps(_fitted(systems, "from_grid"), is_far, offset, results)
 
 
-def _far_to_plane(terms: dict[str, np.ndarray]) -> Step:
+def _far_to_plane(systems: Collection[CoordinateSystem]) -> list[Step]:
     results = {
-        "_u": "sign(_dlon) * p.im",
-        "_v": "IF(_aux < 0, -1, 1) * IF(abs(_dlon) > pi() / 2, pi() - p.re, p.re) - {origin}",
+        "_u": "sign(_dlon) * _far.im",
+        "_v": "IF(_aux < 0, -1, 1) * IF(abs(_dlon) > pi() / 2, pi() - _far.re, _far.re) - {origin}",
     }
-    is_far = "isnan(_u) AND NOT isnan(_aux + _dlon)"
     offset = "asinh(tan(abs(_aux)))", f"{_folded('_dlon')} - {{branch_longitude}}"
-    return {name: f"IF({is_far}, {polynomial_sql(terms, *offset, sql)}, {name})" for name, sql in results.items()}
-
-
-def _with_far_field(
-    formulas: dict[str, list[Step]], far_step: Callable[[dict], Step], terms: dict[str, np.ndarray]
-) -> dict[str, list[Step]]:
-    extra = [far_step(terms)] if terms else []
-    return formulas | {"transverse_mercator": formulas["transverse_mercator"] + extra}
+    return _far_steps(_fitted(systems, "to_grid"), "isnan(_u) AND NOT isnan(_aux + _dlon)", offset, results)
 
 
 def _by_projection(formulas: dict[str, list[Step]], systems: Collection[CoordinateSystem], given: set) -> list[Step]:
@@ -309,10 +314,10 @@ def _by_projection(formulas: dict[str, list[Step]], systems: Collection[Coordina
 
 def unproject(systems: Collection[CoordinateSystem]) -> list[Step]:
     """From ``x`` and ``y`` in any of the systems to ``_lat`` and ``_lon`` in radians; NaN off the map."""
-    formulas = _with_far_field(_FROM_PLANE, _far_from_plane, _fitted(systems, "from_grid"))
     return [
         {"_u": "(x - {false_easting}) / {radius}", "_v": "(y - {false_northing}) / {radius}"},
-        *_by_projection(formulas, systems, given={"_u", "_v"}),
+        *_by_projection(_FROM_PLANE, systems, given={"_u", "_v"}),
+        *_far_from_plane(systems),
         *_latitude_steps("_aux", "_lat", "from_aux"),
         {"_lon": f"IF(abs(_dlon) <= {_MAP_EDGE}, {_wrapped('_dlon + {meridian}')}, {NAN})"},
     ]
@@ -321,11 +326,11 @@ def unproject(systems: Collection[CoordinateSystem]) -> list[Step]:
 def project(systems: Collection[CoordinateSystem]) -> list[Step]:
     """From ``_lat`` and ``_lon`` to ``_x`` and ``_y``. A geographic system has the latitude as x."""
     geographic = f"{{family}} = {PROJECTIONS.index('geographic')}"
-    formulas = _with_far_field(_TO_PLANE, _far_to_plane, _fitted(systems, "to_grid"))
     return [
         {"_dlon": _wrapped("_lon - {meridian}")},
         *_latitude_steps("_lat", "_aux", "to_aux"),
-        *_by_projection(formulas, systems, given={"_aux", "_dlon"}),
+        *_by_projection(_TO_PLANE, systems, given={"_aux", "_dlon"}),
+        *_far_to_plane(systems),
         {
             "_x": f"IF({geographic}, degrees(_u), {{false_easting}} + {{radius}} * _u)",
             "_y": f"IF({geographic}, degrees(_v), {{false_northing}} + {{radius}} * _v)",

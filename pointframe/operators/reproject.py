@@ -26,7 +26,7 @@ from pointframe.functions.crs import (
     resolve,
 )
 from pointframe.functions.expressions import INFINITY, NAN, compute_once, double_sql, finite_sql, one_of_sql
-from pointframe.functions.projections import Step
+from pointframe.functions.projections import FAR_VALUE, Step
 from pointframe.functions.wkt import to_wkt
 from pointframe.operators.pointwise import swap_xy
 from pointframe.operators.user_functions import map_points
@@ -88,7 +88,7 @@ def _evaluate(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
     present = set(rows.columns)
     for step in steps:
         replaced = ", ".join(name for name in step if name in present)
-        values = [f"coalesce({sql}, {NAN}) AS {name}" for name, sql in step.items()]
+        values = [f"{sql if name == FAR_VALUE else f'coalesce({sql}, {NAN})'} AS {name}" for name, sql in step.items()]
         rows = rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", *values)
         present |= step.keys()
     return rows
@@ -104,11 +104,16 @@ def _same_system(source: _Side, target: _Side) -> str:
     return one_of_sql(varying.column, codes) if varying.column else str(bool(codes))
 
 
+def _end_leg(rows: DataFrame, results: Step) -> DataFrame:
+    """Compute ``results`` once. If this leg had a far polynomial, its lambda has split the generated code already."""
+    return compute_once(rows.drop(FAR_VALUE), results, split_code=FAR_VALUE not in rows.columns)
+
+
 def _publish(rows: DataFrame, axes: Sequence[str], unchanged: str, columns: Sequence[str]) -> DataFrame:
     """Move the results into the coordinate columns, with +infinity where there is none."""
     valid = finite_sql(" + ".join(f"{axis} + _{axis}" for axis in axes))
     results = {axis: f"IF({valid}, IF({unchanged}, {axis}, _{axis}), {INFINITY})" for axis in axes}
-    return compute_once(rows, results).select(*columns)
+    return _end_leg(rows, results).select(*columns)
 
 
 def _transform(points: DataFrame, source: _Side, target: _Side) -> DataFrame:
@@ -124,7 +129,7 @@ def _transform(points: DataFrame, source: _Side, target: _Side) -> DataFrame:
     else:
         rows = source.evaluate(rows, projections.unproject(source.systems.values()))
         if in_space or source.column or target.column:
-            rows = compute_once(rows, {"_lat": "_lat", "_lon": "_lon"})
+            rows = _end_leg(rows, {"_lat": "_lat", "_lon": "_lon"})
         if in_space:
             rows = lifter.evaluate(rows, projections.TO_GEOCENTRIC)
     if is_shifted:

@@ -1,6 +1,7 @@
 """Reprojection against published examples and against projections computed from their definitions."""
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -14,7 +15,7 @@ from pointframe.jobs.coordinates import systems as jobs
 from pointframe.jobs.quality.accuracy import control_point_accuracy
 from pointframe.sources.incremental import BatchTable
 from tests.support import geodesy
-from tests.support.archives import assert_same_rows, stored_rows
+from tests.support.archives import assert_same_rows, plan_of, stored_rows
 from tests.support.awkward_rows import LATTICE
 
 KEY = ["source_id", "point_index"]
@@ -116,6 +117,14 @@ def test_a_point_from_a_distant_zone_stays_finite(spark):
     np.testing.assert_allclose(there, exact, rtol=0, atol=1e-3)
 
 
+def test_each_leg_has_one_far_polynomial_and_its_code_is_small_enough_to_compile(spark):
+    cloud = spark.range(1).selectExpr("id + 5e5D AS x", "id + 4e6D AS y", "double(id) AS z")
+    for target in ("epsg:26911", "epsg:27700"):
+        moved = pf.reproject(cloud, "epsg:26910", target)
+        assert plan_of(moved, "formatted").count("aggregate(") == 2 and "forall" not in plan_of(moved)
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(moved, "codegen")))) < 8000
+
+
 def test_axis_order(spark):
     origin = [(500_000, 0, 7)]
     np.testing.assert_allclose(reprojected(spark, origin, " EPSG:26911", 4326), [(0, -117, 7)], atol=1e-12)
