@@ -27,8 +27,9 @@ def with_point_rank(points: DataFrame, name: str, per_chunk: bool = False) -> Da
     from that shuffle. The LAS writer groups by the same key, and so needs no shuffle after it.
     """
     run = "chunk_id" if per_chunk else "bigint(0)"
-    blocks = with_blocks(points).repartition("block_id", "source_id").where(_SAME_FOR_ALL_READERS)
-    blocks = blocks.withColumn("_run", F.expr(run))
+    # Adding 0 hides any earlier partitioning by block, for which Spark would skip the shuffle and decode twice.
+    blocks = with_blocks(points).withColumn("block_id", F.expr("block_id + 0")).repartition("source_id", "block_id")
+    blocks = blocks.where(_SAME_FOR_ALL_READERS).withColumn("_run", F.expr(run))
     earlier = Window.partitionBy("source_id", "_run").orderBy("block_id").rowsBetween(Window.unboundedPreceding, -1)
     # Only a block's first run can have begun in an earlier block, so this has at most one row per block.
     carried = (

@@ -74,9 +74,22 @@ def cut_blocks(files: DataFrame, carry: Sequence[str] = (), size: int = BLOCK_PO
     return blocks.selectExpr(*kept, f"struct({origin}, {fields}) AS block")
 
 
+def _hold_data(blocks: DataFrame) -> bool:
+    return "data" in blocks.schema["block"].dataType.names
+
+
+def _rated_as_points(blocks: DataFrame) -> DataFrame:
+    """The same rows, which Spark now rates by the points they locate, so that no later join broadcasts a large cloud.
+
+    It rates a join at the product of its sides and a filter at its input. Hence the one row out of a block's worth.
+    """
+    one_row = blocks.sparkSession.range(0, BLOCK_POINTS, 1, 1).toDF("_zero").where("_zero = 0")
+    return blocks.join(F.broadcast(one_row), F.expr("least(block_id, 0) = _zero"), "left").drop("_zero")
+
+
 def spread_blocks(blocks: DataFrame) -> DataFrame:
     """Partition by (source, block). Rows that only locate their data are too small for Spark to size."""
-    if "data" in blocks.schema["block"].dataType.names:
+    if _hold_data(blocks):
         return blocks.repartition("source_id", "block_id")
     total = blocks.selectExpr("sum(block.block_points)").first()[0] or 0
     return blocks.repartition(task_count(blocks.sparkSession, total, POINTS_PER_TASK), "source_id", "block_id")
@@ -115,7 +128,8 @@ def decode_blocks(blocks: DataFrame, attributes: Sequence[str] = ()) -> DataFram
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.concat_arrays(parts))
 
     carried = [name for name in blocks.columns if name not in ("source_id", "block", *SCALES, *OFFSETS)]
-    points = spread_blocks(blocks).select("*", F.posexplode_outer(decode_records("block")).alias("_place", "_record"))
+    spread = spread_blocks(blocks) if _hold_data(blocks) else _rated_as_points(spread_blocks(blocks))
+    points = spread.select("*", F.posexplode_outer(decode_records("block")).alias("_place", "_record"))
     return points.selectExpr(
         "source_id",
         f"block_id * {BLOCK_POINTS} + _place AS point_index",
@@ -134,7 +148,6 @@ def read_points(
     """The declared records of each decodable file as a cloud; other files give nothing.
 
     File columns named in ``carry`` are repeated on the points, which saves joining them on later.
-    Spark underrates the size of a cloud that is read by path, so give it a ``merge`` hint before a plain join.
     """
     require_count("points_per_chunk", points_per_chunk)
     return with_chunks(decode_blocks(cut_blocks(files, carry), attributes), points_per_chunk)
@@ -201,10 +214,9 @@ def read_las(
 
     ``attributes`` is True for all of ``ATTRIBUTES``, or a list of names. ``max_chunks`` reads only the
     start of each file. An unreadable file raises; to skip those, use ``read_headers`` and ``read_points``.
-    The cloud carries the files' header along for ``write_las``. Spark sizes it by its few block rows, so it also
-    carries a join hint that keeps it from being broadcast.
+    The cloud carries the files' header along for ``write_las``.
     """
     files = open_files(spark, paths)
     wanted = files if max_chunks is None else first_chunks(files, points_per_chunk, max_chunks)
     points = read_points(wanted, points_per_chunk, list(ATTRIBUTES) if attributes is True else attributes or ())
-    return with_notes(points, header=_header_to_hand_over(files)).hint("merge")
+    return with_notes(points, header=_header_to_hand_over(files))

@@ -22,7 +22,7 @@ from pointframe.functions.crs import Catalog, require_known
 from pointframe.functions.expressions import BOUNDS, NAN, aggregates, double_sql, finite_sql
 from pointframe.functions.wkt import to_wkt
 from pointframe.operators.pointwise import swap_xy
-from pointframe.runtime import cached, materialize, release
+from pointframe.runtime import cached, materialize, over_all_cores, release
 from pointframe.sources import staging
 from pointframe.sources.las import layout, records
 from pointframe.sources.las.headers import OFFSETS, SCALES, describe_stored
@@ -220,7 +220,8 @@ def write_las_files(
         planned = _plan_files(targets.withColumn("_file", F.col(key)), blocks, limited)
         reported = ["_file", "path", "las_version", *_ENCODING, "point_count", *BOUNDS]
         opened = staging.stage_files(planned, partial(_open_file, overwrite=overwrite), reported)
-        pairs = points.drop("_file").groupBy(*_BLOCK_KEY).cogroup(_slots(blocks, opened).groupBy(*_BLOCK_KEY))
+        slots = over_all_cores(_slots(blocks, opened), *_BLOCK_KEY)
+        pairs = points.drop("_file").groupBy(*_BLOCK_KEY).cogroup(slots.groupBy(*_BLOCK_KEY))
         report = staging.publish_files(opened, pairs.applyInArrow(_write_block, staging.PIECES_WRITTEN))
     release(blocks, opened)
     return report.withColumnRenamed("_file", key)

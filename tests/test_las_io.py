@@ -63,9 +63,21 @@ def test_taking_chunks_never_opens_the_later_blocks(spark, large_file, tmp_path)
     assert len(pf.to_numpy(pf.take_chunks(points, 2))) == 2000
 
 
-def test_a_plain_join_never_broadcasts_a_cloud(spark, large_file):
-    joined = pf.read_las(spark, large_file).join(spark.range(10**9).toDF("point_index"), "point_index")
-    assert "Broadcast" not in plan_of(joined)
+@pytest.mark.parametrize("read", [pf.read_las, lambda spark, path: pf.read_points(pf.read_headers(spark, path))])
+def test_a_plain_join_never_broadcasts_a_cloud(spark, large_file, read):
+    cloud, small = read(spark, large_file), spark.range(3).toDF("chunk_id")
+    for side in (cloud, cloud.join(small, "chunk_id")):
+        plan = plan_of(side.join(spark.range(10**9).toDF("point_index"), "point_index"))
+        above_decoder = plan[: plan.index("decode_records")]
+        assert "SortMergeJoin [point_index" in above_decoder and "BroadcastExchange" not in above_decoder
+
+
+def test_a_thinned_cloud_is_written_without_another_shuffle(spark, large_file, tmp_path, monkeypatch):
+    plans, publish = [], staging.publish_files
+    monkeypatch.setattr(staging, "publish_files", lambda *steps: plans.append(plan_of(steps[1])) or publish(*steps))
+    cloud = pf.read_las(spark, large_file, 10_000_000)
+    assert pf.write_las(pf.decimate(cloud, 3), tmp_path / "out.las").point_count == -(-cloud.count() // 3)
+    assert "Exchange" not in plans[0][: plans[0].index("InMemoryTableScan")]
 
 
 def test_the_reader_hands_its_header_to_the_writer(spark, grid_file, tmp_path):
