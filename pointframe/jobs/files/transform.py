@@ -16,7 +16,7 @@ from pointframe.jobs.inputs import delivered_files, has_projected_crs, read_cata
 from pointframe.operators.pointwise import translate
 from pointframe.operators.skew import attach
 from pointframe.plans.standard import STANDARD_CRS, STANDARD_POINTS_PER_CHUNK, reproject_and_thin
-from pointframe.runtime import materialize, output_folder
+from pointframe.runtime import materialize, meanwhile, output_folder
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.copier import Sieve, copied_files, copy_las_files, with_record_digest
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, headers_only
@@ -68,14 +68,15 @@ def las_translate_job(
 def las_reproject_thin_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the standard delivery chain on every file with a known system, and return the points as written."""
     out = output_folder(spark, "thinned", out_dir)
-    catalog = read_catalog(spark, data_dir)
-    is_known = has_projected_crs(catalog)
     files = delivered_files(spark, data_dir)
-    headers = headers_only(files)
-    points = reproject_and_thin(
-        read_points(files.where(IS_READABLE).where(is_known), STANDARD_POINTS_PER_CHUNK, LOSSLESS, carry=["crs"]),
-        lambda kept: reproject_located(kept, catalog, STANDARD_CRS),
-    )
+    with meanwhile(headers_only, files) as scanning:
+        catalog = read_catalog(spark, data_dir)
+        is_known = has_projected_crs(catalog)
+        points = reproject_and_thin(
+            read_points(files.where(IS_READABLE).where(is_known), STANDARD_POINTS_PER_CHUNK, LOSSLESS, carry=["crs"]),
+            lambda kept: reproject_located(kept, catalog, STANDARD_CRS),
+        )
+    headers = scanning.result()
     written = write_las_files(points, _targets(headers.where(is_known), out, f"'{STANDARD_CRS}' AS crs"))
     _publish_report(headers, written, out)
     return read_points(written_files(written)).selectExpr("source_id AS file_id", "point_index AS out_index", *XYZ)

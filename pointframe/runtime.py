@@ -11,13 +11,15 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -127,6 +129,18 @@ def materialize_step(step: Callable[..., DataFrame], *args: object) -> DataFrame
     return stored
 
 
+@contextmanager
+def meanwhile(step: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Iterator[Future[DataFrame]]:
+    """Run ``step(rows)`` during the block, so that executors don't idle while a long plan is being built.
+
+    The step keeps the caller's job group and scratch scope, and the block doesn't end before it does.
+    """
+    # Where Python threads aren't pinned to JVM threads, PySpark gives no decorator.
+    inherit = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(1) as thread:
+        yield thread.submit(copy_context().run, inherit(step) if callable(inherit) else step, rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are simply computed again."""

@@ -16,7 +16,7 @@ from pointframe.jobs.spatial.layouts import octree_levels
 from pointframe.operators.graphs import connected_components, path_positions, spanning_edges
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys
-from pointframe.runtime import materialize, materialize_step, release, scratch_scope, shared_folder
+from pointframe.runtime import materialize, materialize_step, meanwhile, release, scratch_scope, shared_folder
 from pointframe.sources.incremental import BatchTable, KeyedTable, publish_version
 from tests.support.archives import assert_same_rows
 
@@ -34,6 +34,17 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outer.count() == 3 and not storage.exists(file)
 
 
+def test_a_step_run_meanwhile_keeps_the_scratch_scope_and_reports_its_error(spark):
+    with scratch_scope():
+        with meanwhile(materialize, spark.range(3)) as storing:
+            assert spark.range(5).count() == 5
+        assert storing.done() and storing.result().count() == 3
+        file = unquote(storing.result().inputFiles()[0])
+    assert not storage.exists(file)
+    with meanwhile(lambda rows: rows.missing, spark.range(3)) as failing, pytest.raises(AttributeError):
+        failing.result()
+
+
 def test_loops_and_steps_free_their_dead_tables_and_no_others(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/given")
     given, made = spark.read.parquet(f"{tmp_path}/given"), []
