@@ -19,6 +19,7 @@ from tests.support.archives import assert_same_rows, plan_of, stored_rows
 from tests.support.awkward_rows import LATTICE
 
 KEY = ["source_id", "point_index"]
+JIT_LIMIT_BYTES = 8000
 
 
 def degrees(whole, minutes=0, seconds=0):
@@ -29,6 +30,10 @@ def reprojected(spark, rows, *systems, **options):
     return pf.to_numpy(pf.reproject(pf.from_numpy(spark, rows), *systems, **options))
 
 
+def longest_method(frame):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))))
+
+
 # Worked examples from IOGP Guidance Note 7-2 and, for Albers, from Snyder (1987).
 @pytest.mark.parametrize(
     "system, position, expected, tolerance",
@@ -122,7 +127,17 @@ def test_each_leg_has_one_far_polynomial_and_its_code_is_small_enough_to_compile
     for target in ("epsg:26911", "epsg:27700"):
         moved = pf.reproject(cloud, "epsg:26910", target)
         assert plan_of(moved, "formatted").count("aggregate(") == 2 and "forall" not in plan_of(moved)
-        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(moved, "codegen")))) < 8000
+        assert longest_method(moved) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize(
+    "job", [archive_reproject_thin, jobs.crs_round_trip_job, jobs.reproject_any_system, jobs.web_map_tile_pyramid]
+)
+def test_code_for_many_systems_is_small_enough_to_compile(spark, archive, job):
+    # An adaptive plan has no generated code until it runs.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert longest_method(job(session, archive.dir)) < JIT_LIMIT_BYTES
 
 
 def test_axis_order(spark):
