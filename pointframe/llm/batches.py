@@ -8,12 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pointframe.operators.skew import fits_broadcast
+from pointframe.llm.frames import with_fields
 from pointframe.runtime import ship_package
 
 BATCH_BYTES = 8 << 20
@@ -50,20 +50,6 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield first, [text.decode(errors="replace") for text in raw[first:end].to_pylist()]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with underscores in front until no column of ``rows`` is called that."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def with_fields(rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Compute ``value`` once per row, and add or replace the columns that ``derive`` makes of it."""
-    name = unused_name(rows, "_value")
-    return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
-
-
 def with_measures(docs: DataFrame, measure: Callable[[list[str]], Columns], columns: str) -> DataFrame:
     """Add or replace the DDL ``columns``, for which ``measure`` gives a value per text. Only texts leave the JVM."""
     _prepare(docs.sparkSession)
@@ -109,11 +95,6 @@ def explode_texts(
     return map_batches(rows, explode, ", ".join([*map(" ".join, carried.items()), columns]))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it measures small. Otherwise its join shuffles, and Spark splits skew."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def vector_blocks(vector: np.ndarray) -> Columns:
     """A task's vector as rows of ``VECTOR_SCHEMA``."""
     firsts = range(0, len(vector), VECTOR_BLOCK)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import Columns, broadcast_if_small, map_batches, text_slices
-from pointframe.llm.tokenizer import WordTokenizer, load_tokenizer, share_tokenizer
+from pointframe.llm.batches import Columns, map_batches, text_slices
+from pointframe.llm.frames import broadcast_if_small
+from pointframe.llm.tokenizer import load_tokenizer, share_tokenizer
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.runtime import materialize
 
@@ -115,7 +116,8 @@ def format_conversations(
 
     A window's ``text`` holds ``n_repeated`` turns of context, and then new ones from number ``first_turn`` of the
     conversation's ``conv_turns``. ``loss_spans`` are the code point ranges of the new assistant texts, still escaped.
-    No turn is ever cut: one that doesn't fit beside the system turn gets a window that is marked ``over_budget``.
+    ``n_tokens`` adds up the turns, each tokenized alone. No turn is ever cut: one that doesn't fit beside the system
+    turn gets a window that is marked ``over_budget``.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are each a turn. A null role
     or text counts as empty, and rows without a ``conv_id`` form one conversation. Only a first turn can be the
@@ -124,7 +126,7 @@ def format_conversations(
     definition = share_tokenizer(turns.sparkSession, tokenizer_path)
 
     def format_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rendered = _render(batches, load_tokenizer(definition.value))
+        rendered = _render(batches, definition.value)
         segments = (list(segment) for _, segment in groupby(rendered, lambda turn: (turn.conv_id, turn.segment)))
         windows = (window for segment in segments for window in _windows(segment, budget))
         for part in batched(windows, _WINDOWS_PER_BATCH):
@@ -162,7 +164,8 @@ def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     )
 
 
-def _render(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer) -> Iterator[_Turn]:
+def _render(batches: Iterator[pa.RecordBatch], definition: str | bytes) -> Iterator[_Turn]:
+    tokenizer = load_tokenizer(definition)
     for batch in batches:
         for first, texts in text_slices(batch["text"]):
             *place, roles = (batch[name].slice(first, len(texts)).to_pylist() for name in _Turn._fields[:5])

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.functions.expressions import aggregates
-from pointframe.llm.batches import Columns, broadcast_if_small, explode_texts, unused_name, with_measures
+from pointframe.llm.batches import Columns, explode_texts, with_measures
 from pointframe.llm.bloom import BloomFilter
+from pointframe.llm.frames import broadcast_if_small, unused_name
 from pointframe.llm.templates import NAME, WINDOW_COLUMNS, WORD, Templates, Tokens
 from pointframe.runtime import materialize, materialize_step
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import Columns, broadcast_if_small, text_slices, with_measures
+from pointframe.llm.batches import Columns, text_slices, with_measures
+from pointframe.llm.frames import broadcast_if_small
 from pointframe.llm.texts import IDEOGRAPH, LETTER, Texts, class_table, lower_table, owners
 from pointframe.runtime import materialize, over_all_cores, ship_package
 

@@ -7,11 +7,13 @@ paragraph and line, which finds the headers and notices inside other documents.
 
 from __future__ import annotations
 
-import pyarrow as pa
+import json
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import broadcast_if_small
+from pointframe.llm.frames import broadcast_if_small
 from pointframe.llm.licence_texts import known_texts
 
 # Spellings that mean the same in a licence, and the one that stands for them. Spaces are gone by then.
@@ -55,8 +57,18 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue (``licence``, ``text``). Add rows to it, such as the full texts of long licences."""
-    return spark.createDataFrame(pa.table(list(map(list, zip(*known_texts()))), names=["licence", "text"]))
+    """The built-in catalogue (``licence``, ``text``). Add rows to it, such as those of ``read_licence_files``."""
+    entries = json.dumps([{"licence": licence, "text": text} for licence, text in known_texts()])
+    rows = F.inline(F.from_json(F.lit(entries), "array<struct<licence: string, text: string>>"))
+    return spark.range(1, numPartitions=1).select(rows)
+
+
+def read_licence_files(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """A catalogue from a folder or pattern of whole licence texts, each named after its licence (``GPL-3.0.txt``)."""
+    files = spark.read.text(os.fspath(path), wholetext=True)
+    # Spark gives the name as it stands in a URI, where a plus sign is itself and no space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("licence"), F.col("value").alias("text"))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:

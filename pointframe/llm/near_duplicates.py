@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import Columns, broadcast_if_small, with_measures
+from pointframe.llm.batches import Columns, with_measures
+from pointframe.llm.frames import broadcast_if_small
 from pointframe.llm.sketches import Similarity, set_digest
 from pointframe.operators.graphs import connected_components
 from pointframe.operators.ranking import with_row_ids

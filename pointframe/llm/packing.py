@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import Columns, broadcast_if_small, explode_texts, unused_name
+from pointframe.llm.batches import Columns, explode_texts
+from pointframe.llm.frames import broadcast_if_small, unused_name
 from pointframe.llm.tokenizer import load_tokenizer, share_tokenizer
 from pointframe.operators.ranking import with_row_ids, with_sort_rank
 

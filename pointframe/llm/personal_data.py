@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointframe.llm.batches import with_fields
+from pointframe.llm.frames import with_fields
 
 CHARS_BEFORE, CHARS_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.25

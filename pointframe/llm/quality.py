@@ -13,7 +13,8 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
-from pointframe.llm.batches import Columns, unused_name, with_measures
+from pointframe.llm.batches import Columns, with_measures
+from pointframe.llm.frames import unused_name
 from pointframe.llm.texts import Texts, hash_spans, hash_windows, offsets, owners, sum_between, window_starts
 
 MIN_WORDS = 10

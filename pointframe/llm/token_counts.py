@@ -7,13 +7,14 @@ ends in and the tokens it emits. Maps compose associatively, and a parallel pref
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from pointframe.llm.batches import Columns, with_measures
-from pointframe.llm.tokenizer import Words, load_tokenizer, share_tokenizer, spell
+from pointframe.llm.tokenizer import Words, is_plain_bpe, load_tokenizer, read_definition, spell
 from pointframe.llm.transducer import START, WORD_END, CountingTransducer, load_transducer
 
 CHUNK_BYTES = 64
@@ -86,8 +87,12 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | os.PathLike | None
 
     No special tokens are added; one that is spelt out in a text counts as 1. Null and empty texts have 0 tokens.
     Every row is counted alone, repeated ones too. Other columns pass through, but an ``n_tokens`` is replaced.
+    The tokenizer must be a byte-level BPE, with or without word ends, as no other kind compiles to this transducer.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    content = read_definition(tokenizer_path)
+    if isinstance(content, bytes) or not is_plain_bpe(json.loads(content)):
+        raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer")
+    definition = docs.sparkSession.sparkContext.broadcast(content)
 
     def count(texts: list[str]) -> Columns:
         return {"n_tokens": count_tokens(definition.value, texts)}

@@ -1,8 +1,7 @@
-"""Word-level BPE tokenizers, applied to many texts at once.
+"""Tokenizers of the ``tokenizers`` and ``sentencepiece`` libraries, applied to many texts at once.
 
-Such a tokenizer lower-cases a text, cuts it into words, digits and runs of punctuation, and merges the bytes of
-each of those on its own. Cutting is done here on arrays. What a character is, and which ids a word gets, is asked
-of the ``tokenizers`` library, once for each.
+All give the ids that their library gives without added special tokens, truncation or padding. A *definition* is
+the content of a tokenizer's file: the text of a JSON file, or the bytes of a SentencePiece model.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ _UNSEEN = 255
 # Byte-level vocabularies write printable bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = {byte: 0x100 + n for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+_STOOD_FOR = {letter: byte for byte, letter in _STAND_INS.items()}
 
 
 def spell(word: bytes) -> str:
@@ -43,16 +43,17 @@ def spell(word: bytes) -> str:
     return word.decode("latin-1").translate(_STAND_INS)
 
 
-def share_tokenizer(spark: SparkSession, path: str | os.PathLike | None = None) -> Broadcast[str]:
-    """Send a tokenizer file to the executors; by default ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-    parsed = json.loads(definition)
-    normalising = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", [])]
-    cutting = [step.get("pattern") for step in (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])]
-    is_word_level = normalising == ["NFC", "Replace", "Lowercase"] and cutting == [{"Regex": _WORD_PATTERN}, None]
-    if not is_word_level or not parsed["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{path} is not a lower-casing BPE tokenizer with word ends")
-    return spark.sparkContext.broadcast(definition)
+def read_definition(path: str | os.PathLike | None = None) -> str | bytes:
+    """The definition in a ``.json`` or ``.model`` file; by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``."""
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    if file.suffix not in (".json", ".model"):
+        raise ValueError(f"{file} is neither a .json file of tokenizers nor a .model file of sentencepiece")
+    return file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+
+
+def share_tokenizer(spark: SparkSession, path: str | os.PathLike | None = None) -> Broadcast[str | bytes]:
+    """Send the result of ``read_definition`` to the executors. Its size is bounded by the vocabulary."""
+    return spark.sparkContext.broadcast(read_definition(path))
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,56 @@ class Words:
         return self.stretch_bounds[offsets([len(found) + 1 for found in self.specials])]
 
 
-class WordTokenizer:
-    """Gives the ids that the library gives without added special tokens, truncation or padding."""
+class PieceTokenizer:
+    """Any SentencePiece model. Special tokens that are spelt out in a text are ordinary text."""
+
+    def __init__(self, definition: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self._library = SentencePieceProcessor(model_proto=definition)
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, as uint32."""
+        return [np.array(self._library.encode(text), np.uint32) for text in texts]
+
+
+class JsonTokenizer:
+    """Any tokenizer of the ``tokenizers`` library. A special token that is spelt out in a text gets its own id."""
 
     def __init__(self, definition: str):
         self._library = Tokenizer.from_str(definition)
+        self._library.no_truncation()
+        self._library.no_padding()
         self._special_ids = {token.content: n for n, token in self._library.get_added_tokens_decoder().items()}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def _spelt_words(self, stretch: str) -> list[str]:
+        normalised = self._library.normalizer.normalize_str(stretch) if self._library.normalizer else stretch
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normalised)] if normalised else []
+
+    def cut(self, texts: Sequence[str]) -> Words:
+        """Normalise the texts and find their words. Only a byte-level tokenizer can do this."""
+        parts = [self._special.split(text) for text in texts]
+        stretches = [self._spelt_words(stretch) for own in parts for stretch in own[::2]]
+        words = [word for stretch in stretches for word in stretch]
+        data = np.frombuffer("".join(words).translate(_STOOD_FOR).encode("latin-1"), np.uint8)
+        word_bounds, first_words = (offsets([len(item) for item in items]) for items in (words, stretches))
+        return Words(data, word_bounds, word_bounds[first_words], [own[1::2] for own in parts])
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text, as uint32."""
+        return [np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+
+
+class WordTokenizer(JsonTokenizer):
+    """A faster way for BPE that lower-cases a text, and merges each word, digit and run of punctuation on its own.
+
+    Cutting is done on arrays. What a character is, and which ids a word gets, is asked of the library once for each.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         self._classes = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
         self._lower = np.zeros(sys.maxunicode + 1, np.uint32)
         self._known_words: dict[bytes, bytes] = {}
@@ -146,7 +189,32 @@ class WordTokenizer:
         return encoded
 
 
+def _is_word_level(definition: str) -> bool:
+    parsed = json.loads(definition)
+    normalising = [step["type"] for step in (parsed["normalizer"] or {}).get("normalizers", [])]
+    cutting = [step.get("pattern") for step in (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    is_cut_alike = normalising == ["NFC", "Replace", "Lowercase"] and cutting == [{"Regex": _WORD_PATTERN}, None]
+    return is_cut_alike and is_plain_bpe(parsed)
+
+
+def is_plain_bpe(parsed: dict) -> bool:
+    """Whether a parsed definition only merges the bytes of each word by rank, and finds added tokens as spelt."""
+    model, cutting = parsed["model"], parsed["pre_tokenizer"] or {}
+    departures = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")] + [
+        token[name] for token in parsed["added_tokens"] for name in ("single_word", "lstrip", "rstrip")
+    ]
+    departures += [parsed["normalizer"] and token["normalized"] for token in parsed["added_tokens"]]
+    return (
+        model.get("type") == "BPE"
+        and any(step.get("type") == "ByteLevel" for step in cutting.get("pretokenizers", [cutting]))
+        and all(letter in model["vocab"] for letter in spell(bytes(range(256))))
+        and not any(departures)
+    )
+
+
 @lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> WordTokenizer:
+def load_tokenizer(definition: str | bytes) -> JsonTokenizer | PieceTokenizer:
     """This process's tokenizer, which keeps what it has learnt from task to task."""
-    return WordTokenizer(definition)
+    if isinstance(definition, bytes):
+        return PieceTokenizer(definition)
+    return WordTokenizer(definition) if _is_word_level(definition) else JsonTokenizer(definition)

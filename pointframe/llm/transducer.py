@@ -66,7 +66,7 @@ class CountingTransducer:
 
     def __init__(self, definition: str):
         model = json.loads(definition)["model"]
-        self._suffix = model["end_of_word_suffix"]
+        self._suffix = model.get("end_of_word_suffix") or ""
         merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         tokens = (token.removesuffix(self._suffix) for token in model["vocab"])

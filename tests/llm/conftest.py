@@ -21,8 +21,13 @@ def sample_texts(corpus_dir):
 
 
 @pytest.fixture(scope="session")
-def tokenizer_definition():
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE).read_text(encoding="utf-8")
+def tokenizer_dir():
+    return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tokenizer_definition(tokenizer_dir):
+    return (tokenizer_dir / DEFAULT_FILE).read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +35,11 @@ def library_ids(tokenizer_definition):
     """The ids that the tokenizers library itself gives a text."""
     library = Tokenizer.from_str(tokenizer_definition)
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture(scope="session")
+def byte_level(tokenizer_dir):
+    """The definition of a tokenizer that keeps case and spaces, and the ids that its library gives a text."""
+    definition = (tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8")
+    library = Tokenizer.from_str(definition)
+    return definition, lambda text: library.encode(text or "", add_special_tokens=False).ids

@@ -82,3 +82,10 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, cor
 
 def test_an_empty_table_has_no_windows(spark):
     assert conversation_digests(format_conversations(turn_table(spark, []))).collect() == []
+
+
+def test_the_budget_follows_the_chosen_tokenizer(spark, tokenizer_dir, byte_level):
+    turns = turn_table(spark, [(1, n, ["user", "assistant"][n % 2], prose(12, n)) for n in range(20)])
+    windows = format_conversations(turns, WindowBudget(tokens=150), tokenizer_dir / "byte_bpe_50k.json").collect()
+    assert sum(len(window.loss_spans) for window in windows) == 10
+    assert all(window.n_tokens == len(byte_level[1](window.text)) <= 150 for window in windows)

@@ -2,7 +2,7 @@ import re
 import textwrap
 
 from pointframe.llm.licence_texts import ALL_RIGHTS_RESERVED, MIT, known_texts
-from pointframe.llm.licences import scan_licences
+from pointframe.llm.licences import known_licences, read_licence_files, scan_licences
 from pointframe.llm.queries import document_licences
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support.archives import plan_of
@@ -60,3 +60,14 @@ def test_odd_tables_and_a_catalogue_of_ones_own(spark):
     expected = {1: (["Alias", "Own"], True), None: (["Alias", "Own"], False), 2: ([], False), 3: ([], False)}
     assert {n: tuple(row)[1:] for n, row in found.items()} == expected
     assert scan_licences(documents(spark, [])).collect() == []
+
+
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    # Both licences are made up for the test.
+    long_text, short_text = f"{prose(3000, 1)}\n\n{prose(3000, 2)}", prose(40, 3)
+    (tmp_path / "Long-2.0+.txt").write_text(long_text)
+    (tmp_path / "Short 100% 1.1").write_text(short_text)
+    catalogue = known_licences(spark).union(read_licence_files(spark, tmp_path))
+    texts = [f"Copyright 2020 Someone\n{textwrap.fill(long_text.upper())}", short_text, MIT, long_text[:-50]]
+    found = sorted(map(tuple, scan_licences(documents(spark, texts), catalogue).collect()))
+    assert found == [(0, ["Long-2.0+"], True), (1, ["Short 100% 1.1"], True), (2, ["MIT"], True), (3, [], False)]

@@ -5,6 +5,8 @@ from itertools import accumulate
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from pointframe.llm.packing import assemble_sequences, cut_documents, minimum_slack_patterns, pack_pieces
 from pointframe.llm.queries import document_packing
@@ -73,3 +75,18 @@ def test_odd_piece_tables(spark):
     assert [(row.sequence_id, row.offset) for row in packed] == [(0, 0), (0, 5), *[(None, None)] * 3]
     assert all(row._row == row._place == "mine" for row in packed)
     assert pack_pieces(cut_documents(documents(spark, []))).collect() == []
+
+
+def test_other_tokenizers_give_all_their_ids_though_a_file_truncates(spark, tokenizer_dir, byte_level, tmp_path):
+    definition, byte_ids = byte_level
+    truncating = Tokenizer.from_str(definition)
+    truncating.enable_truncation(16)
+    truncating.enable_padding(length=16)
+    truncating.save(str(tmp_path / "truncating.json"))
+    model = tokenizer_dir / "piece_bpe_32k.model"
+    texts = [*ODD_TEXTS, "<s> a </s> <|endoftext|>", prose(400, 1)]
+    for path, ids in {tmp_path / "truncating.json": byte_ids, model: SentencePieceProcessor(str(model)).encode}.items():
+        found = defaultdict(list)
+        for piece in sorted(cut_documents(documents(spark, texts), 64, end_id=2, tokenizer_path=path).collect()):
+            found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+        assert list(found.values()) == [[*ids(text or ""), 2] for text in texts]

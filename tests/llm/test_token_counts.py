@@ -1,4 +1,4 @@
-import os
+import json
 import random
 import string
 
@@ -63,6 +63,25 @@ def test_odd_tables(spark, library_ids):
     assert with_token_counts(documents(spark, [])).collect() == []
 
 
-def test_other_kinds_of_tokenizer_are_refused(spark):
-    with pytest.raises(ValueError, match="word ends"):
-        with_token_counts(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@settings(deadline=None, max_examples=200)
+@given(st.lists(tricky_text, min_size=1, max_size=5))
+def test_counts_equal_the_library_without_word_ends(byte_level, texts):
+    definition, ids = byte_level
+    assert count_tokens(definition, texts).tolist() == [len(ids(text)) for text in texts]
+
+
+def test_whole_tables_are_counted_without_word_ends(spark, tokenizer_dir, byte_level, sample_texts):
+    texts = [*ODD_TEXTS, *long_words(), " " * 999, "a\n\n\n  b \t", *sample_texts.values()]
+    counted = with_token_counts(documents(spark, texts), tokenizer_dir / "byte_bpe_50k.json")
+    assert [row.n_tokens for row in counted.collect()] == [len(byte_level[1](text)) for text in texts]
+
+
+def test_other_kinds_of_tokenizer_are_refused(spark, tokenizer_dir, byte_level, tmp_path):
+    random_merges = json.loads(byte_level[0])
+    random_merges["model"]["dropout"] = 0.1
+    (tmp_path / "dropout.json").write_text(json.dumps(random_merges))
+    for path in (tokenizer_dir / "piece_bpe_32k.model", tmp_path / "dropout.json"):
+        with pytest.raises(ValueError, match="byte-level"):
+            with_token_counts(documents(spark, []), path)
+    with pytest.raises(ValueError, match="neither"):
+        with_token_counts(documents(spark, []), tokenizer_dir / "byte_bpe_50k.tiktoken")
