@@ -9,6 +9,7 @@ from pointframe.operators.thinning import decimate, decimate_source, head_points
 from pointframe.operators.user_functions import map_chunks, map_points, split
 from pointframe.plans.stages import Stage, StageLibrary, run_stages
 from pointframe.runtime import scratch_scope
+from pointframe.session import local_session, session_builder
 from pointframe.sources.arrays import from_array_column, from_numpy, from_table, to_numpy
 from pointframe.sources.las.headers import read_headers
 from pointframe.sources.las.reader import read_las, read_points
@@ -29,6 +30,7 @@ __all__ = [
     "from_table",
     "head_points",
     "helmert_shift",
+    "local_session",
     "map_chunks",
     "map_points",
     "point_counts",
@@ -40,6 +42,7 @@ __all__ = [
     "sample_points",
     "scale",
     "scratch_scope",
+    "session_builder",
     "split",
     "swap_xy",
     "take_chunks",

@@ -17,6 +17,7 @@ from pointframe.jobs.registry import all_jobs
 from pointframe.operators.compare import compare_clouds
 from pointframe.plans.stages import typed_argument
 from pointframe.runtime import scratch_scope
+from pointframe.session import session_builder
 from pointframe.sources.incremental import publish_version
 from pointframe.sources.las.headers import read_headers
 from pointframe.sources.las.reader import read_points
@@ -24,8 +25,7 @@ from pointframe.sources.las.reader import read_points
 
 def _session() -> SparkSession:
     """The running session, or a new one. Its master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("pointframe").config("spark.ui.enabled", "false")
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
 def _print_counts(options: argparse.Namespace, counts: PointCounts) -> int:
