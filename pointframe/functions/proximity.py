@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 
+from pointframe.functions.connectivity import lowest_connected
+
 _BOX_POINTS, _QUERIES_AT_ONCE, _BOXES_AT_ONCE = 64, 384, 16
+_PAIRS_AT_ONCE = 1 << 18
+
+# In radii. All points of such a cube are in range of each other, and none of those three or more cubes away.
+_LINK_CUBE = 0.55
+_CUBES_AHEAD = np.transpose([step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)])
 
 
 def _boxes(points: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -146,3 +154,37 @@ def spaced_choice(points: np.ndarray, spacing: float) -> np.ndarray:
         still_open = is_kept[earlier] & is_kept[later]
         earlier, later = earlier[still_open], later[still_open]
     return is_kept
+
+
+def _cubes(points: np.ndarray, side: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each point's cube, and the pairs (a, b) of cubes that are up to two apart along every axis."""
+    places = ((points - points.min(axis=1, keepdims=True)) / side).astype(np.int64)
+    strides = np.cumprod([1, *(places[:2].max(axis=1) + 3)])
+    keys, cube = np.unique(strides @ places, return_inverse=True)
+    wanted = keys[:, None] + strides @ _CUBES_AHEAD
+    found = np.searchsorted(keys, wanted)
+    a, step = np.nonzero(keys.take(found, mode="clip") == wanted)
+    return cube, a, found[a, step]
+
+
+def linked_groups(points: np.ndarray, radius: float) -> np.ndarray:
+    """For each point, the index of one that stands for all it can reach in steps of at most ``radius``.
+
+    Whole cubes are linked, not points. Two cubes try ever more pairs of their points, but only until they are
+    connected in any way, so denser points make for fewer tries and close pairs are never listed.
+    """
+    cube, a, b = _cubes(points, _LINK_CUBE * radius)
+    order, sizes = np.argsort(cube), np.bincount(cube)
+    points, firsts = points.take(order, axis=1), np.cumsum(sizes) - sizes
+    low, high = (extreme.reduceat(points, firsts, axis=1) for extreme in (np.minimum, np.maximum))
+    is_open = _squared_gap(low[:, a], high[:, a], low[:, b], high[:, b]) <= radius * radius
+    root, tried = np.arange(len(sizes)), 0
+    while is_open.any():
+        a, b = a[is_open], b[is_open]
+        pairs, tries = sizes[a] * sizes[b], min(tried + 1, _PAIRS_AT_ONCE // len(a) + 1)
+        one, other = np.divmod((tried + np.arange(tries)) % pairs[:, None], sizes[b, None])
+        distances = _squared_length(points[:, firsts[a, None] + one] - points[:, firsts[b, None] + other])
+        is_linked = (distances <= radius * radius).any(axis=1)
+        root, tried = lowest_connected(root[a[is_linked]], root[b[is_linked]], len(root))[root], tried + tries
+        is_open = (root[a] != root[b]) & (pairs > tried)
+    return order[firsts[root[cube]]]

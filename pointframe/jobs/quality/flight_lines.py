@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointframe.functions.classes import GROUND
+from pointframe.functions.connectivity import lowest_connected
 from pointframe.functions.expressions import aggregates, cell_of
 from pointframe.jobs.inputs import archive_points
-from pointframe.operators.graphs import lowest_connected
 from pointframe.operators.rasters import CELL_KEY
 from pointframe.operators.skew import attach
 from pointframe.runtime import output_folder, ship_package, write_table

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pointframe.cloud import POINT_KEY, POSITION, XYZ
 from pointframe.functions.expressions import cell_of, double_sql
 from pointframe.functions.proximity import spaced_choice
-from pointframe.operators.graphs import connected_components, spanning_edges
-from pointframe.operators.neighbours import linking_pairs, neighbours_within, without_closer
+from pointframe.operators.graphs import connected_components
+from pointframe.operators.neighbours import linking_edges, neighbours_within, without_closer
 from pointframe.operators.ranking import first_per_key, with_row_ids
 from pointframe.operators.skew import attach
 from pointframe.operators.tiled_search import with_nearest
@@ -27,8 +27,7 @@ def _core_clusters(cores: DataFrame, radius: float) -> DataFrame:
     """Each distinct position of core points with its ``cluster``."""
     places = cores.groupBy(*POSITION).agg(F.expr("min(struct(source_id, point_index)) AS name"))
     places = with_row_ids(places, "node")
-    edges = linking_pairs(places.drop("name"), radius).selectExpr("node AS a", "near_node AS b", *POSITION)
-    labelled = places.join(connected_components(spanning_edges(edges)), "node", "left")
+    labelled = places.join(connected_components(linking_edges(places.drop("name"), radius)), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     names = materialize(labelled.groupBy("component").agg(F.min("name").alias("cluster")))
     return attach(labelled, names, "component").select(*POSITION, "cluster")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointframe.functions.connectivity import lowest_connected
 from pointframe.operators.skew import attach
 from pointframe.runtime import materialize, release, ship_package, task_count
 
@@ -60,17 +61,6 @@ def _resolve_regions(
     return resolved, count <= SINGLE_TASK_EDGES
 
 
-def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For nodes 0 to size - 1 and the edges (a, b): the lowest node in each one's component."""
-    root = np.arange(size)
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return root
-
-
 def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
     return nodes, ends[: edges.num_rows], ends[edges.num_rows :]

@@ -10,18 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.cloud import XYZ
 from pointframe.functions.expressions import SLACK, cells_within_sql, double_sql, squared_length_sql
+from pointframe.functions.proximity import linked_groups
+from pointframe.operators.graphs import PLACE, spanning_edges
 from pointframe.operators.search_tree import SearchTree, as_targets
 from pointframe.operators.skew import attach
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, ship_package
 
 CROWDED_CELL_TARGETS = 4096
 LEAF_TARGETS = 256
 BASE_CUBE_SIZE = 4.0
+LINK_TILE_RADII = 32
 
 # Cell sides in radii. Clouds are thin sheets, so cutting them finely by height would only add copies.
 _CELL_SHAPE = {"x": 2, "y": 2, "z": 32}
@@ -54,11 +59,18 @@ def without_closer(queries: DataFrame, sparse_targets: DataFrame, distance: floa
     return _grid_join(queries, sparse_targets, distance, "anti", is_close)
 
 
-def _split_off_crowded(queries: DataFrame, targets: DataFrame, radius: float) -> tuple[DataFrame, DataFrame | None]:
-    """The queries that the grid can take, and those, if any, in or next to a cell with too many targets."""
+def _crowded_cells(targets: DataFrame, radius: float) -> DataFrame | None:
+    """The cells with too many targets, if there are any."""
     counts = _in_own_cell(targets, radius).groupBy(*_CELL_KEY).count()
     crowded = counts.where(f"count > {CROWDED_CELL_TARGETS}").drop("count")
-    if crowded.isEmpty():
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
+def _split_off_crowded(
+    queries: DataFrame, crowded: DataFrame | None, radius: float
+) -> tuple[DataFrame, DataFrame | None]:
+    """The queries that the grid can take, and those, if any, in or next to a ``crowded`` cell."""
+    if crowded is None:
         return queries, None
     for name in _CELL_KEY[:-1]:
         crowded = crowded.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
@@ -77,7 +89,7 @@ def neighbours_within(queries: DataFrame, targets: DataFrame, radius: float, mer
     In crowded spots, one row may stand for a tight group of targets that are all in range. Its columns are
     then the SQL aggregates in ``merge``, so reduce the pairs by something like a sum or a minimum.
     """
-    calm, hemmed_in = _split_off_crowded(queries, targets, radius)
+    calm, hemmed_in = _split_off_crowded(queries, _crowded_cells(targets, radius), radius)
     pairs = _grid_join(calm, targets, radius, "inner", _in_range(radius))
     if hemmed_in is None:
         return pairs
@@ -85,11 +97,33 @@ def neighbours_within(queries: DataFrame, targets: DataFrame, radius: float, mer
     return pairs.unionByName(tree.within(hemmed_in, radius))
 
 
-def linking_pairs(places: DataFrame, radius: float) -> DataFrame:
-    """Pairs of ``node`` and ``near_node`` within ``radius``: enough to give the same connected components as all."""
-    calm, hemmed_in = _split_off_crowded(places, places, radius)
-    pairs = _grid_join(calm, places, radius, "inner", f"near_node < node AND {_in_range(radius)}")
-    if hemmed_in is None:
-        return pairs
+def _tile_forests(places: DataFrame, radius: float) -> DataFrame:
+    """A spanning forest for each tile. Tiles overlap on one side, so that every close pair lies whole in one."""
+    ship_package(places.sparkSession)
+    size, reach = double_sql(LINK_TILE_RADII * radius), double_sql(radius * SLACK)
+    for axis in XYZ:
+        touched = f"sequence(floor({axis} / {size}), floor(({axis} + {reach}) / {size}))"
+        places = places.selectExpr("*", f"explode({touched}) AS _tile_{axis}")
+
+    def span(tile: pa.Table) -> pa.Table:
+        roots = linked_groups(np.array([tile[axis].to_numpy() for axis in XYZ]), radius)
+        edges = pa.table({"a": tile["node"], "b": tile["node"].take(roots), **{name: tile[name] for name in PLACE}})
+        return edges.filter(roots != np.arange(len(roots)))
+
+    tiles = places.groupBy(*(f"_tile_{axis}" for axis in XYZ), "survey_id")
+    return tiles.applyInArrow(span, "a bigint, b bigint, survey_id bigint, x double, y double")
+
+
+def linking_edges(places: DataFrame, radius: float) -> DataFrame:
+    """Edges (``a``, ``b``) that connect each place's ``node`` as all pairs within ``radius`` would, about one each.
+
+    Tiles leave out the crowded cells, which bounds them. What lies in or next to those is linked through the tree.
+    """
+    crowded = _crowded_cells(places, radius)
+    if crowded is None:
+        return _tile_forests(places, radius)
+    sparse = attach(_in_own_cell(places, radius), crowded, _CELL_KEY, "anti").select(*places.columns)
+    _, hemmed_in = _split_off_crowded(places, crowded, radius)
     tree = SearchTree(as_targets(places), XYZ, BASE_CUBE_SIZE, LEAF_TARGETS, {"near_node": "min(near_node)"})
-    return pairs.unionByName(tree.within(hemmed_in, radius, one_per_clique=True))
+    pairs = tree.within(hemmed_in, radius, one_per_clique=True).selectExpr("node AS a", "near_node AS b", *PLACE)
+    return _tile_forests(sparse, radius).union(spanning_edges(pairs))

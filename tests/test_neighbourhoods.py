@@ -5,13 +5,17 @@ multi-level graph contraction all come into play on these few points.
 """
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pointframe.functions.proximity import linked_groups
 from pointframe.jobs.objects.shapes import object_clusters, surface_normals
 from pointframe.jobs.quality.accuracy import statistical_outliers, survey_registration
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.spatial.density import min_spacing_thinning
 from pointframe.jobs.terrain.ground import height_above_ground
+from pointframe.operators.graphs import connected_components
+from pointframe.operators.neighbours import linking_edges
 from tests.support.archives import assert_same_rows, stored_rows
 from tests.support.awkward_rows import HILL, HILL_AGAIN
 
@@ -121,3 +125,27 @@ def test_registration(spark, archive, tmp_path):
     )
     assert fits[HILL_AGAIN, HILL][:3] == pytest.approx((-0.1, 0.05, -0.3), abs=1e-3)
     assert len(stored_rows(tmp_path / "points")) == sum((points.survey_id == later).sum() for later, _ in pairs)
+
+
+def test_linked_groups_are_those_of_all_close_pairs():
+    random = np.random.default_rng(0)
+    for extent in random.uniform(0, 24, (60, 3)) * random.integers(0, 4, (60, 3)).clip(max=1):
+        scattered = random.uniform(0, extent, (random.integers(1, 90), 3))
+        clumps = scattered[:12].repeat(15, axis=0)
+        # Whole numbers put many pairs at exactly the radius.
+        for points in (scattered, scattered.round(), clumps + random.normal(0, 0.2, clumps.shape)):
+            is_close, names, before = squared_distances(points, points) <= 4, np.arange(len(points)), None
+            while not np.array_equal(names, before):
+                before, names = names, np.where(is_close, names, len(points)).min(axis=1)
+            roots = linked_groups(points.T, 2.0)
+            assert np.array_equal(roots[:, None] == roots, names[:, None] == names)
+            assert np.array_equal(names[roots], names)
+
+
+def test_dense_sheets_across_tiles_are_linked_by_about_one_edge_a_point(spark):
+    x, y = np.random.default_rng(0).uniform(-20, 20, (2, 60_000))
+    node = np.arange(len(x))
+    sheets = pa.table({"survey_id": 0 * node, "x": x, "y": y, "z": 1 + node % 2 * 2.001, "node": node})
+    edges = linking_edges(spark.createDataFrame(sheets), 2.0)
+    assert edges.count() < 1.2 * len(node)
+    assert connected_components(edges).where("component = node % 2").count() == len(node)
