@@ -27,7 +27,8 @@ class LeakRule:
     """A text leaks an item if matching windows cover ``enough_tokens`` of it, or ``enough_share`` of a short one.
 
     An item shorter than a ``window`` must match whole, and one of under ``min_item_tokens`` is no evidence at all.
-    At most ``max_conflict_share`` of a passage's slots may contradict how the others were refilled.
+    At most ``max_conflict_share`` of a passage's slots may contradict how the others were refilled. To tell it
+    from a table of figures, a refilled passage needs half a window of plain words or ``enough_share`` of its item.
     """
 
     window: int = 8
@@ -111,18 +112,22 @@ def _passages(matches: DataFrame, rule: LeakRule) -> DataFrame:
     refilled_twice = distinct("slots", "slot.was, slot.now") - distinct("slots", "slot.was")
     merged_names = distinct("names", "slot.was, slot.now") - distinct("names", "slot.now")
     allowed = rule.max_conflict_share * distinct("slots", "slot.at")
+    is_specific = (2 * F.size("words") >= rule.window) | (F.size("matched") >= rule.enough_share * F.col("item_tokens"))
     return (
         matches.withColumn("span", F.expr("sequence(position, position + size(kinds) - 1)"))
         .groupBy("document", "item", "item_id", "item_tokens", F.expr("found_at - position AS shift"))
         .agg(
             F.expr("array_distinct(flatten(collect_set(span))) AS matched"),
             F.expr("array_distinct(flatten(collect_set(IF(fillers = refills, span, NULL)))) AS verbatim"),
+            F.expr(f"array_distinct(flatten(collect_set(filter(span, (at, i) -> kinds[i] = {WORD})))) AS words"),
             F.expr(f"flatten(collect_set({slots})) AS slots"),
         )
         .withColumn("names", F.expr(f"filter(slots, slot -> slot.kind = {NAME})"))
-        .withColumn("is_consistent", refilled_twice + merged_names <= allowed)
-        .withColumn("covered", F.expr("IF(is_consistent, matched, verbatim)"))
-        .withColumn("is_refilled", F.expr("is_consistent AND exists(slots, slot -> slot.was != slot.now)"))
+        .withColumn("is_credible", is_specific & (refilled_twice + merged_names <= allowed))
+        .withColumn("covered", F.expr("IF(is_credible, matched, verbatim)"))
+        .withColumn("changes", F.expr("filter(slots, slot -> is_credible AND slot.was != slot.now)"))
+        .withColumn("refilled_at", F.expr("transform(changes, slot -> slot.at + shift)"))
+        .withColumn("copied_at", F.expr("transform(verbatim, at -> at + shift)"))
     )
 
 
@@ -137,10 +142,12 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     suspects = explode_texts(texts.select(_document_key().alias("document"), "text"), suspect_windows, WINDOW_COLUMNS)
     suspects = suspects.selectExpr("document", "template", "position AS found_at", "fillers AS refills")
+    # A copy of a list of figures also fits its own template a few places on, which is no refilling.
+    refilled = "size(array_except(flatten(collect_set(refilled_at)), flatten(collect_set(copied_at)))) > 0"
     return (
         _passages(suspects.join(broadcast_if_small(item_windows), "template"), rule)
         .groupBy("document", "item", "item_id", "item_tokens")
-        .agg(*aggregates(tokens="size(array_distinct(flatten(collect_set(covered))))", refilled="any(is_refilled)"))
+        .agg(*aggregates(tokens="size(array_distinct(flatten(collect_set(covered))))", refilled=refilled))
         .where(F.col("tokens") >= F.least(F.lit(rule.enough_tokens), rule.enough_share * F.col("item_tokens")))
         .groupBy("document")
         .agg(

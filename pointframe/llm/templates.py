@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,6 +23,7 @@ from pointframe.llm.texts import (
     lower_table,
     offsets,
     owners,
+    scramble,
     token_spans,
 )
 
@@ -41,11 +42,16 @@ _SENTENCE_OPENERS = """
     a an the i you he she it we they this that there each every if when then after before in on at for
     how what which who where why is are does do given suppose let find compute calculate solve"""
 
+_SIGNS = [ord(sign) for sign in "+-−*×·/÷^=<>"]
+
 WINDOW_COLUMNS = "position int, template bigint, kinds array<tinyint>, fillers array<bigint>"
 
 
 class Tokens:
-    """The words and numbers of some texts, without case or punctuation, as hashed ``values``."""
+    """The words and numbers of some texts, without case or punctuation, as hashed ``values``.
+
+    ``signs`` stands for the arithmetic signs just before each token, and is 0 where there are none.
+    """
 
     def __init__(self, texts: Sequence[str]):
         batch = Texts([text.replace("ß", "ss") for text in texts])
@@ -53,13 +59,16 @@ class Tokens:
         after_digit = np.flatnonzero(classes[:-2] == DIGIT) + 1
         in_number = np.isin(points[after_digit], [ord("."), ord(",")]) & (classes[after_digit + 1] == DIGIT)
         classes[after_digit[in_number]] = DIGIT
-        classes[classes == SYMBOL] = SPACE
+        symbols = np.flatnonzero(classes == SYMBOL)
+        signs = symbols[np.isin(points[symbols], _SIGNS)]
+        classes[symbols] = SPACE
         starts, ends = token_spans(classes)
         is_capital = points != lower
         self.values = hash_spans(lower, starts, ends)
         self.owner = owners(batch.split(starts))
         self.is_number = classes[starts] == DIGIT
         self.is_capitalised = is_capital[starts] & ~is_capital[starts + 1]
+        self.signs = np.bincount(np.searchsorted(starts, signs), points[signs], len(starts) + 1)[:-1].astype(np.uint64)
 
 
 @cache
@@ -67,6 +76,33 @@ def _hashed(words: str) -> np.ndarray:
     return Tokens([words]).values
 
 
+def _window_keys(
+    owner: np.ndarray, kinds: np.ndarray, values: np.ndarray, signs: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts of windows and their templates.
+
+    A window of nothing but slots would fit any table of figures, so it has up to four narrower templates: with its
+    values, with its arithmetic signs, and with the nearest plain word on either side and the distance to that.
+    """
+    is_word = kinds == WORD
+    templates = hash_windows(np.where(is_word, values, kinds.astype(np.uint64)), width)
+    words_before = offsets(is_word)
+    has_word = words_before[width:] > words_before[:-width]
+    yield np.flatnonzero(has_word), templates[has_word]
+    if has_word.all():
+        return
+    bare, words, signs_before = np.flatnonzero(~has_word), np.flatnonzero(is_word), offsets(signs != 0)
+    yield bare, hash_windows(values, width)[bare]
+    signed = bare[signs_before[bare + width] > signs_before[bare + 1]]
+    yield signed, templates[signed] + hash_windows(signs, max(width - 1, 1))[signed + 1]
+    for nearest in (words_before[bare] - 1, words_before[bare]):
+        exists = (nearest >= 0) & (nearest < len(words))
+        starts, anchors = bare[exists], words[nearest[exists]]
+        anchored = templates[starts] + scramble(values[anchors] + (starts - anchors).view(np.uint64))
+        same_text = owner[starts] == owner[anchors]
+        yield starts[same_text], anchored[same_text]
+
+
 @dataclass(frozen=True)
 class Templates:
     """Cuts texts into template windows of the given ``widths``.
@@ -80,8 +116,8 @@ class Templates:
     capitalised: BloomFilter
     widths: tuple[int, ...]
 
-    def slots(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, kind and value of each token. A run of names is one token, whatever divides them."""
+    def slots(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text, kind, value and signs of each token. A run of names is one token, whatever divides them."""
         tokens = Tokens(texts)
         is_name = tokens.is_capitalised | self.capitalised.holds(tokens.values)
         capitals = tokens.values[is_name]
@@ -91,24 +127,19 @@ class Templates:
         kinds[pd.Index(tokens.values).isin(_hashed(_UNITS))] = UNIT
         continues = (kinds == NAME) & (np.roll(kinds, 1) == NAME) & (np.diff(tokens.owner, prepend=-1) == 0)
         firsts = np.flatnonzero(~continues)
-        return tokens.owner[firsts], kinds[firsts], np.add.reduceat(tokens.values, firsts)
+        return tokens.owner[firsts], kinds[firsts], np.add.reduceat(tokens.values, firsts), tokens.signs[firsts]
 
     def windows(self, texts: Sequence[str], wanted: BloomFilter | None = None) -> tuple[np.ndarray, Columns]:
-        """The text and the ``WINDOW_COLUMNS`` of every window, or of those whose template is ``wanted``.
-
-        A window that is mostly slots would fit any table of figures, so its template keeps their values.
-        """
-        owner, kinds, values = self.slots(texts)
+        """The text and the ``WINDOW_COLUMNS`` of every window, or of those whose template is ``wanted``."""
+        owner, kinds, values, signs = self.slots(texts)
         is_slot = kinds != WORD
-        canonical, slots_before = np.where(is_slot, kinds.astype(np.uint64), values), offsets(is_slot)
         found = []
         for width in self.widths:
-            mostly_slots = 2 * (slots_before[width:] - slots_before[:-width]) > width
-            templates = np.where(mostly_slots, hash_windows(values, width), hash_windows(canonical, width))
-            starts = np.arange(len(templates)) if wanted is None else np.flatnonzero(wanted.holds(templates))
-            starts = starts[owner[starts] == owner[starts + width - 1]]
-            members = np.add.outer(starts, np.arange(width)).ravel()
-            found.append((starts, templates[starts], np.full(len(starts), width), members))
+            for starts, templates in _window_keys(owner, kinds, values, signs, width):
+                chosen = np.arange(len(templates)) if wanted is None else np.flatnonzero(wanted.holds(templates))
+                chosen = chosen[owner[starts[chosen]] == owner[starts[chosen] + width - 1]]
+                members = np.add.outer(starts[chosen], np.arange(width)).ravel()
+                found.append((starts[chosen], templates[chosen], np.full(len(chosen), width), members))
         starts, templates, widths, members = map(np.concatenate, zip(*found))
         bounds = offsets(widths).astype(np.int32)
         return owner[starts], {

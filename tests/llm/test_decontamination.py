@@ -46,6 +46,35 @@ def test_copies_and_consistent_refillings_are_caught_and_nothing_else(spark):
     assert (rows[0].coverage, rows[12].coverage, rows[13].coverage) == (1, 13 / 60, 0)
 
 
+def test_refillings_are_caught_however_dense_their_slots(spark):
+    def figures(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    # Benchmark questions, made up for the test.
+    race = "{} runs {} km in {} minutes and {} runs {} km in {} minutes. Who is faster?"
+    items = [
+        (1, race.format("Ann", 5, 30, "Bob", 7, 45)),
+        (2, f"Find the mean: {figures(1, 30)}"),
+        (3, f"{figures(40, 20)}: what comes next?"),
+        (4, SUMS),
+    ]
+    cases = {
+        race.format("Kim", 8, 50, "Lee", 3, 20): ([1], 1, True),
+        f"{prose(30, 1)} {race.format('Kim', 8, 50, 'Lee', 3, 20)} {prose(30, 2)}": ([1], 1, True),
+        race.format("Ann", 5, 30, "Bob", 7, 45): ([1], 1, False),
+        "Kim runs 8 km in 50 minutes and Lee runs 3 miles in 2 hours. Who is faster?": ([], 0, False),
+        f"find the mean: {figures(100, 33)}": ([2], 1, True),
+        f"{figures(200, 25)}, what comes next": ([3], 1, True),
+        "so 71 + 5 - 8 + 23 - 7 + 13 - 9 + 44 - 2 + 51 - 1 + 10 it is": ([4], 1, True),
+        f"yearly mean {figures(300, 15)}": ([], 0, False),
+        "find the mean": ([], 0, False),
+        figures(400, 50): ([], 0, False),
+    }
+    rows = by_id(contamination(documents(spark, cases), benchmark(spark, items)))
+    found = [(rows[n].item_ids, rows[n].coverage, rows[n].reparameterised) for n in range(len(cases))]
+    assert found == list(cases.values())
+
+
 def test_sample_documents_are_flagged_exactly_where_a_search_finds_an_item(spark, corpus_dir, sample_texts):
     items = pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()
     expected = {
