@@ -1,7 +1,7 @@
 """Reject junk by how well it compresses.
 
-Prose of a given length shrinks by a predictable amount. Repetitive text shrinks far more, and random or encoded
-data far less. Fixed chunks are judged too, since the two kinds of junk can cancel out over a whole document.
+Prose of a given length and script shrinks by a predictable amount. Repetitive text shrinks far more, and random or
+encoded data far less. Fixed chunks are judged too, since the two kinds of junk can cancel out over a whole document.
 """
 
 from __future__ import annotations
@@ -33,28 +33,80 @@ PROSE_BANDS = (
     (65536, 0.15, 0.62),
 )
 
+# Length in bytes, and the highest compressed share of prose in plain Latin letters, in accented Latin, and in other
+# scripts of two bytes a letter. Ideographs and mixtures of scripts need the whole band.
+SCRIPT_CEILINGS = (
+    (32, 1.50, 1.50, 1.50),
+    (128, 1.08, 1.10, 1.10),
+    (192, 0.94, 1.02, 1.00),
+    (256, 0.88, 0.94, 0.92),
+    (512, 0.77, 0.82, 0.79),
+    (1024, 0.67, 0.72, 0.67),
+    (2048, 0.59, 0.64, 0.57),
+    (8192, 0.53, 0.56, 0.47),
+    (65536, 0.50, 0.52, 0.43),
+)
+
+_MAX_FOREIGN_SHARE = 0.02
+_MIN_TWO_BYTE_SHARE = 0.7
+_MIN_LETTERS = 80
+
 _COLUMNS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, kept boolean, compression_ratio double, odd_chunk_share double, reason string"""
 
 
+def _byte_counts(parts: list[bytes]) -> np.ndarray:
+    counts = [np.bincount(np.frombuffer(part, np.uint8), minlength=256) for part in parts]
+    return np.array(counts, float).reshape(-1, 256)
+
+
+def _scripts(counts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Which parts fit each script of ``SCRIPT_CEILINGS``, going by the first bytes of their UTF-8 characters."""
+    plain = counts[:, :0x80].sum(axis=1)
+    accented, two_byte = 2 * counts[:, 0xC2:0xCD].sum(axis=1), 2 * counts[:, 0xCD:0xE0].sum(axis=1)
+    nearly_all = (1 - _MAX_FOREIGN_SHARE) * lengths
+    return [plain >= nearly_all, plain + accented >= nearly_all, two_byte >= _MIN_TWO_BYTE_SHARE * lengths]
+
+
+def _has_even_letters(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which parts are mostly the letters a to z, all about equally frequent.
+
+    Under about 2 KB, random letters shrink as much as prose does, only because their alphabet is small. But two of
+    them are equal with a chance of 0.038, against 0.055 or more in prose. Few letters get a wider margin.
+    """
+    letters = counts[:, ord("a") : ord("z") + 1] + counts[:, ord("A") : ord("Z") + 1]
+    total = np.maximum(letters.sum(axis=1), 2)
+    coincidence = (letters * (letters - 1)).sum(axis=1) / (total * (total - 1))
+    return (total >= _MIN_LETTERS) & (2 * total > lengths) & (coincidence < 0.051 - 0.85 / total)
+
+
 @dataclass(frozen=True)
 class CompressionBands:
-    """The zstandard ratios that pass. ``limits`` are interpolated over the logarithm of the length."""
+    """The zstandard ratios that pass: within ``limits``, and under the one of the ``ceilings`` that fits the script.
+
+    Both are interpolated over the logarithm of the length.
+    """
 
     limits: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
     level: int = 3
+    ceilings: tuple[tuple[int, float, float, float], ...] = SCRIPT_CEILINGS
 
     def judge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each part's compressed share, and whether that is below and above the band for its length."""
+        """Each part's compressed share, and whether it is too repetitive and too random for its length and script."""
         compress = zstandard.ZstdCompressor(level=self.level, write_content_size=False).compress
         lengths = np.array([len(part) or 1 for part in parts])
         ratios = np.array([len(compress(part)) if part else 1 for part in parts]) / lengths
-        anchors, *limits = np.transpose(self.limits)
-        lowest, highest = (np.interp(np.log(lengths), np.log(anchors), limit) for limit in limits)
-        return ratios, ratios < lowest, ratios > highest
+
+        def at_lengths(table: tuple[tuple[float, ...], ...]) -> list[np.ndarray]:
+            anchors, *limits = np.transpose(table)
+            return [np.interp(np.log(lengths), np.log(anchors), limit) for limit in limits]
+
+        counts, (lowest, highest) = _byte_counts(parts), at_lengths(self.limits)
+        highest = np.minimum(highest, np.select(_scripts(counts, lengths), at_lengths(self.ceilings), np.inf))
+        return ratios, ratios < lowest, (ratios > highest) | _has_even_letters(counts, lengths)
 
     def odd_chunk_shares(self, texts: list[bytes]) -> np.ndarray:
         """The share of each text's bytes that lies in chunks outside their band."""

@@ -1,5 +1,6 @@
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -28,6 +29,11 @@ def noise(words, seed):
     return " ".join(base64.b85encode(rng.randbytes(16)).decode() for _ in range(words))
 
 
+def random_words(alphabet, size):
+    rng = random.Random(size)
+    return " ".join("".join(rng.choices(alphabet, k=rng.randint(3, 10))) for _ in range(size // 4))[:size]
+
+
 def test_base_counts_match_brute_force(spark, corpus_dir, sample_texts):
     texts = [*ODD_TEXTS, "a b c d e", "a b c d e", "x " * 6, "<p>#1 & $2|3%*</p>", prose(300_000, 1)]
     for found, known in (
@@ -61,6 +67,34 @@ def test_bands_reject_junk_that_the_base_rules_let_through(spark):
     assert rows[2].compression_ratio == pytest.approx(len(compressed) / len(texts[2]))
 
 
+def test_random_letters_and_base64_are_rejected_short_and_long(spark):
+    # Deliberately corrupted text, made up for the test.
+    alphabets = (string.ascii_lowercase, f"{string.ascii_letters}{string.digits}+/")
+    texts = [random_words(letters, size) for letters in alphabets for size in (128, 256, 512, 1000, 1600, 100_000)]
+    texts.append(random_words("абвгдежзийклмнопрстуфхцчшщъыьэюя", 20_000))
+    mixed = f"{prose(3000, 1)} {random_words(string.ascii_lowercase, 14_000)}"
+    rows = by_id(with_quality(documents(spark, [*texts, mixed])))
+    assert [rows[n].reason for n in range(len(texts))] == ["incompressible"] * len(texts)
+    assert rows[len(texts)].odd_chunk_share * len(mixed) == pytest.approx(14_000, abs=2048)
+    assert not any(row.kept for row in rows.values())
+
+
+def test_prose_is_kept_in_any_script(spark):
+    # Sentences made up for the test.
+    texts = [
+        "The quick brown fox jumps over the lazy dog again.",
+        "When the ferry finally left the harbour, a thick fog had covered both banks of the river, and most of the "
+        "passengers went below to warm their hands. Only a boy stayed on deck, counting buoys as they slid by.",
+        "Když přívoz konečně vyplul z přístavu, oba břehy řeky už zakrývala hustá mlha a většina cestujících se šla "
+        "ohřát do podpalubí. Jen jeden chlapec zůstal nahoře a počítal bóje, které míjeli.",
+        "Когда паром наконец вышел из гавани, густой туман уже скрыл оба берега реки, и почти все пассажиры "
+        "спустились вниз погреться. Только мальчик остался на палубе и считал проплывающие буи.",
+        "배가 마침내 항구를 떠났을 때 짙은 안개가 강 양쪽을 덮고 있었고 승객 대부분은 몸을 녹이러 아래로 내려갔다.",
+        *(prose(words, words) for words in (20, 40, 80, 160, 320, 1500)),
+    ]
+    assert [row.reason for row in with_quality(documents(spark, texts)).collect()] == [None] * len(texts)
+
+
 def test_odd_tables(spark):
     text = prose(80, 1)
     docs = with_clashing_columns(documents(spark, [(1, text), (1, text), (None, text), (2, None)]), "KEPT", "n_words")
