@@ -2,7 +2,7 @@
 
 Every token in turn is hidden and predicted from both sides, and the log-probabilities are summed. The model is
 learnt from the whole corpus: all tokens are counted for the vocabulary, each task trains a copy of the network on
-all its documents, and Spark averages the copies.
+all its documents, and Spark averages the copies. Only the network is bounded: the counts stay in a Spark table.
 """
 
 from __future__ import annotations
@@ -14,18 +14,21 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointframe.llm.batches import (
     VECTOR_SCHEMA,
     Columns,
+    explode_texts,
     map_batches,
     sum_vectors,
     text_slices,
     vector_blocks,
     with_measures,
 )
+from pointframe.llm.frames import broadcast_if_small, unused_name
 from pointframe.llm.texts import Texts, class_table, hash_spans, lower_table, owners, token_spans
 from pointframe.llm.window_network import Architecture, WindowNetwork
 from pointframe.runtime import materialize
@@ -56,16 +59,22 @@ def _tokenize(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A fitted model, whose size the architecture fixes.
+    """A network, whose size the architecture fixes, and the ``token_counts`` of the whole corpus.
 
-    The ``frequent`` tokens have the lower half of the ids to themselves, and all others share the upper half by
-    hash. ``log_shares`` divides a shared id's probability among its tokens, so that rare ones aren't flattered.
+    The ``frequent`` tokens have the lower half of the ids to themselves, and the rare ones share the upper half by
+    hash. A shared id's probability is divided among its tokens by their counts plus one; ``log_shares`` is the part
+    of a token that the corpus lacks. The counts are a stored table, which lasts as long as its ``scratch_scope``.
     """
 
     architecture: Architecture
     frequent: np.ndarray
     log_shares: np.ndarray
     parameters: np.ndarray
+    token_counts: DataFrame | None
+
+    def broadcast(self) -> Broadcast[MaskedModel]:
+        """Send the executors everything but the table of counts."""
+        return self.token_counts.sparkSession.sparkContext.broadcast(replace(self, token_counts=None))
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -82,8 +91,17 @@ class MaskedModel:
         ids = np.where(ids < 0, half + (tokens & (half - 1)), ids)
         return self.architecture.contexts(ids, bounds), ids, bounds
 
+    def rare_tokens(self, texts: Sequence[str]) -> tuple[np.ndarray, Columns]:
+        """The text and the ``occurrences`` of each rare ``token`` in it, and whether that ``is_first`` of the text."""
+        tokens, bounds = _tokenize(texts)
+        is_rare = self._index.get_indexer(tokens) < 0
+        which, distinct = pd.factorize(tokens[is_rare])
+        pairs, occurrences = np.unique(owners(bounds)[is_rare] * len(distinct) + which, return_counts=True)
+        owner, which = np.divmod(pairs, len(distinct))
+        return owner, {"token": distinct[which], "occurrences": occurrences, "is_first": np.diff(owner, prepend=-1) > 0}
+
     def score(self, texts: Sequence[str]) -> Columns:
-        """The columns of ``with_pseudo_likelihood``."""
+        """The columns of ``with_pseudo_likelihood`` before it adds the counts: every rare token is taken as unseen."""
         contexts, ids, bounds = self.examples(texts)
         of_tokens = self._network.log_probabilities(contexts, ids) + self.log_shares.take(ids)
         totals, counts = np.bincount(owners(bounds), of_tokens, len(texts)), np.diff(bounds)
@@ -114,12 +132,13 @@ def _untrained_model(texts: DataFrame, architecture: Architecture, seed: int) ->
         figure[half + bucket] += of_all
         np.subtract.at(figure, half + frequent % half, of_frequent)
     parameters = WindowNetwork.from_counts(architecture, counts, seed).parameters
-    return MaskedModel(architecture, frequent, -np.log(members), parameters), int(totals[0].sum())
+    log_shares = np.where(np.arange(architecture.n_ids) < half, 0, -np.log(counts + members - 1))
+    return MaskedModel(architecture, frequent, log_shares, parameters, tokens), int(totals[0].sum())
 
 
 def _trained(model: MaskedModel, texts: DataFrame, training: Training) -> MaskedModel:
     """Train a copy in every task, and average the changes by how many tokens each was taught."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = model.broadcast()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         start, random, taught = shared.value, np.random.default_rng(training.seed), 0
@@ -156,12 +175,34 @@ def fit_masked_model(
     return model
 
 
+def _count_gains(texts: DataFrame, token_counts: DataFrame, shared: Broadcast[MaskedModel]) -> DataFrame:
+    """For each ``digest`` of a text, the ``gain`` in log-likelihood from how often the corpus has its rare tokens."""
+    columns = "token bigint, occurrences bigint, is_first boolean"
+    return (
+        explode_texts(texts, lambda part: shared.value.rare_tokens(part), columns)
+        .join(broadcast_if_small(token_counts), "token", "left")
+        .groupBy("digest")
+        # Every copy of a text brings its own rows, one of which is the first.
+        .agg(F.expr("sum(occurrences * log1p(coalesce(count, 0))) / count_if(is_first) AS gain"))
+    )
+
+
 def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_tokens``, the summed ``log_likelihood`` of every token of the text, and ``pseudo_perplexity``.
 
     Lower perplexity means more like the corpus. A null or blank text has no tokens, likelihood 0 and a null
     perplexity. Equal texts get equal scores. Other columns pass through, unless a result column replaces them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
+    shared, text = model.broadcast(), F.col("text").cast("string")
+    digest, key, gain = F.unhex(F.md5(text)), unused_name(docs, "digest"), unused_name(docs, "gain")
+    texts = docs.select(digest.alias("digest"), text)
+    gains = materialize(_count_gains(texts, model.token_counts, shared)).toDF(key, gain)
     columns = "n_tokens bigint, log_likelihood double, pseudo_perplexity double"
-    return with_measures(docs, lambda texts: shared.value.score(texts), columns)
+    scored = with_measures(docs, lambda part: shared.value.score(part), columns)
+    return (
+        scored.withColumn(key, digest)
+        .join(broadcast_if_small(gains), key, "left")
+        .withColumn("log_likelihood", F.expr(f"log_likelihood + coalesce({gain}, 0)"))
+        .withColumn("pseudo_perplexity", F.expr("exp(-log_likelihood / nullif(n_tokens, 0))"))
+        .drop(key, gain)
+    )

@@ -68,6 +68,28 @@ def test_the_model_learns_from_both_sides_and_generalises(spark, warm_up_tokens)
     assert (rows[0].n_tokens, rows[0].log_likelihood) == (240, pytest.approx(one_by_one, abs=1e-3))
 
 
+def test_rare_tokens_divide_their_id_by_their_own_counts(spark, any_limits):
+    counts = {str(1000 + n): n for n in range(1, 41)}
+    model = fit_masked_model(documents(spark, [f"{word} " * count for word, count in counts.items()]), TINY)
+    network, words = WindowNetwork(TINY, model.parameters), [*counts, "unseen"]
+    id_of = dict(zip(words, model.examples(words)[1]))
+
+    def log_share(word):
+        alike = sum(count + 1 for other, count in counts.items() if id_of[other] == id_of[word])
+        return math.log((counts.get(word, 0) + 1) / (alike + 1)) if id_of[word] >= TINY.n_ids // 2 else 0
+
+    def by_hand(text):
+        return network.log_probabilities(*model.examples([text])[:2]).sum() + sum(map(log_share, text.split()))
+
+    texts = [*words, *["1022 1040 1022 unseen 1003"] * 3]
+    docs = with_clashing_columns(documents(spark, texts), "digest", "gain")
+    rows = by_id(with_pseudo_likelihood(docs, model))
+    assert [rows[n].log_likelihood for n in range(len(texts))] == pytest.approx(list(map(by_hand, texts)), abs=1e-3)
+    for row in rows.values():
+        assert row.pseudo_perplexity == pytest.approx(math.exp(-row.log_likelihood / row.n_tokens))
+        assert list(row.asDict()) == [*docs.columns, "n_tokens", "log_likelihood", "pseudo_perplexity"]
+
+
 def test_sample_documents_all_get_a_finite_score(spark, corpus_dir, sample_texts):
     rows = by_id(document_likelihood(spark, corpus_dir))
     assert rows.keys() == sample_texts.keys()
