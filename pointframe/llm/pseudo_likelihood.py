@@ -2,7 +2,8 @@
 
 Every token in turn is hidden and predicted from both sides, and the log-probabilities are summed. The model is
 learnt from the whole corpus: all tokens are counted for the vocabulary, each task trains a copy of the network on
-all its documents, and Spark averages the copies. Only the network is bounded: the counts stay in a Spark table.
+all its documents, and Spark averages the copies several times on the way. Only the network is bounded: the counts
+stay in a Spark table.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,21 +35,25 @@ from pointframe.llm.texts import Texts, class_table, hash_spans, lower_table, ow
 from pointframe.llm.window_network import Architecture, WindowNetwork
 from pointframe.runtime import materialize
 
+_LOTS = 1 << 40
+
 
 @dataclass(frozen=True)
 class Training:
     """Each of the ``epochs`` reads every document and hides ``mask_rate`` of its tokens, one at a time.
 
-    Copies only average well if they set out from a common basin. So one task first learns from randomly chosen
-    documents that add up to about ``warm_up_tokens``.
+    Copies only average well while they stay in a common basin. So an epoch deals the documents at random into
+    ``phases``, and the copies are averaged after each. They drift most at the start, so they are also averaged
+    after about ``warm_up_tokens``.
     """
 
     epochs: int = 1
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     warm_up_tokens: int = 500_000
     batch_size: int = 256
     learning_rate: float = 0.3
     seed: int = 0
+    phases: int = 4
 
 
 def _tokenize(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,11 +173,13 @@ def fit_masked_model(
     """
     texts = docs.select(F.col("text").cast("string"))
     model, n_tokens = _untrained_model(texts, architecture, training.seed)
-    warm_up = texts.sample(min(training.warm_up_tokens / max(n_tokens, 1), 1.0), training.seed)
-    warm_up = warm_up.repartition(1).sortWithinPartitions(F.xxhash64("text"))
-    model = _trained(model, warm_up, replace(training, mask_rate=1))
+    ends = {_LOTS * phase // training.phases for phase in range(training.phases + 1)}
+    warm_up_end = min(_LOTS * training.warm_up_tokens // max(n_tokens, 1), _LOTS)
     for epoch in range(training.epochs):
-        model = _trained(model, texts, replace(training, seed=training.seed + epoch))
+        seed = training.seed + epoch
+        lot = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(_LOTS))
+        for first, end in pairwise(sorted(ends if epoch else ends | {warm_up_end})):
+            model = _trained(model, texts.where(lot.between(first, end - 1)), replace(training, seed=seed))
     return model
 
 

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from pointframe.llm import pseudo_likelihood
 from pointframe.llm.pseudo_likelihood import Training, fit_masked_model, with_pseudo_likelihood
 from pointframe.llm.queries import document_likelihood
 from pointframe.llm.window_network import Architecture, WindowNetwork
@@ -90,6 +91,22 @@ def test_rare_tokens_divide_their_id_by_their_own_counts(spark, any_limits):
         assert list(row.asDict()) == [*docs.columns, "n_tokens", "log_likelihood", "pseudo_perplexity"]
 
 
+def test_every_token_is_a_target_once_and_every_phase_runs_in_parallel(spark, monkeypatch):
+    phases, sum_vectors = [], pseudo_likelihood.sum_vectors
+
+    def recording(blocks, size):
+        sums = sum_vectors(blocks, size)
+        phases.append((blocks.where("block = 0").count(), sums[-1]))
+        return sums
+
+    monkeypatch.setattr(pseudo_likelihood, "sum_vectors", recording)
+    corpus = documents(spark, [sentences(10, seed) for seed in range(200)])
+    fit_masked_model(corpus, TINY, Training(warm_up_tokens=1500))
+    copies, targets = zip(*phases)
+    assert sum(targets) == 200 * 60
+    assert copies == (2,) * 5
+
+
 def test_sample_documents_all_get_a_finite_score(spark, corpus_dir, sample_texts):
     rows = by_id(document_likelihood(spark, corpus_dir))
     assert rows.keys() == sample_texts.keys()
