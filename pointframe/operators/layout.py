@@ -20,9 +20,11 @@ from pointframe.functions.expressions import (
 )
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys, with_salt
-from pointframe.runtime import materialize
+from pointframe.runtime import materialize, task_count
 
 TILE_KEY = ("survey_id", "tile_x", "tile_y")
+# Every level of detail sorts a task's points again, and each sort takes memory of its own.
+LEVELLED_POINTS_PER_TASK = 250_000
 
 _ROOT_KEY = ("survey_id", "_root_x", "_root_y", "_root_z")
 _LAST_MORTON_CELL = (1 << 31) - 1
@@ -58,7 +60,7 @@ def _rank_in_cube(size: float, groups: Sequence[str]) -> Column:
     return F.row_number().over(window)
 
 
-def _contenders_and_rest(rows: DataFrame, sizes: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+def _contenders_and_rest(rows: DataFrame, sizes: Sequence[float], tasks: int) -> tuple[DataFrame, DataFrame]:
     """Whittle hot root cubes down, in parallel parts, to the points that could win a level.
 
     Coarser levels take at most n points from a cube of level n, so only its n + 1 nearest can win it.
@@ -68,7 +70,8 @@ def _contenders_and_rest(rows: DataFrame, sizes: Sequence[float]) -> tuple[DataF
         return rows, rows.limit(0)
     salted, part = with_salt(rows, hot, _ROOT_KEY), [*_ROOT_KEY, "_salt"]
     can_win = reduce(or_, [_rank_in_cube(size, part) <= level + 1 for level, size in enumerate(sizes)])
-    marked = materialize(salted.where("_salts > 1").repartition(*part).select(*rows.columns, can_win.alias("_can_win")))
+    crowded = salted.where("_salts > 1").repartition(tasks, *part)
+    marked = materialize(crowded.select(*rows.columns, can_win.alias("_can_win")))
     calm = salted.where("_salts IS NULL").select(*rows.columns)
     return calm.union(marked.where("_can_win").drop("_can_win")), marked.where("NOT _can_win").drop("_can_win")
 
@@ -77,12 +80,13 @@ def with_detail_level(points: DataFrame, root_size: float = 32.0, depth: int = 6
     """Add ``detail_level``: in each cube of each level, the free point nearest the centre gets that level.
 
     Cubes halve from ``root_size``, and points still free at the end get level ``depth``. All levels are
-    settled within a root cube, so one shuffle serves them all.
+    settled within a root cube, so one shuffle serves them all. More points make more tasks, not larger ones.
     """
     sizes = [root_size / 2**level for level in range(depth)]
     rows = points.select("*", *cell_of(root_size, "_root", XYZ), F.lit(depth).alias("detail_level"))
-    rows, rest = _contenders_and_rest(rows, sizes)
-    rows = rows.repartition(*_ROOT_KEY)
+    tasks = task_count(points.sparkSession, points.count(), LEVELLED_POINTS_PER_TASK)
+    rows, rest = _contenders_and_rest(rows, sizes, tasks)
+    rows = rows.repartition(tasks, *_ROOT_KEY)
     for level, size in enumerate(sizes):
         wins = (_rank_in_cube(size, _ROOT_KEY) == 1) & F.expr(f"detail_level = {depth}")
         rows = rows.withColumn("detail_level", F.when(wins, level).otherwise(F.col("detail_level")))

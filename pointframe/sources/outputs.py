@@ -8,7 +8,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 
 from pointframe import storage
-from pointframe.runtime import materialize, write_table
+from pointframe.runtime import materialize, task_count, write_table
+
+SORTED_ROWS_PER_TASK = 1_000_000
 
 
 def write_per_key(rows: DataFrame, path: str, column: str, keys: Iterable[str | int]) -> DataFrame:
@@ -32,6 +34,6 @@ def write_clustered(rows: DataFrame, path: str, order: Sequence[str], folders: i
     order, if they have few values, can get a folder each as well.
     """
     # Range partitioning samples its input, which would otherwise be computed twice.
-    return write_table(
-        materialize(rows).repartitionByRange(*order).sortWithinPartitions(*order), path, *order[:folders]
-    )
+    stored = materialize(rows)
+    ranges = stored.repartitionByRange(task_count(rows.sparkSession, stored.count(), SORTED_ROWS_PER_TASK), *order)
+    return write_table(ranges.sortWithinPartitions(*order), path, *order[:folders])

@@ -14,10 +14,12 @@ from pointframe.jobs.clouds.custom import split_by_class
 from pointframe.jobs.registry import equivalent_sql
 from pointframe.jobs.spatial.layouts import octree_levels
 from pointframe.operators.graphs import connected_components, path_positions, spanning_edges
+from pointframe.operators.layout import with_detail_level
 from pointframe.operators.ranking import with_sort_rank
 from pointframe.operators.skew import attach, hot_keys
 from pointframe.runtime import materialize, materialize_step, meanwhile, release, scratch_scope, shared_folder
 from pointframe.sources.incremental import BatchTable, KeyedTable, publish_version
+from pointframe.sources.outputs import write_clustered
 from tests.support.archives import assert_same_rows
 
 
@@ -154,6 +156,22 @@ def test_hot_cubes_get_the_same_levels(spark, archive):
     assert_same_rows(octree_levels(spark, archive.dir), archive.query(equivalent_sql(octree_levels))[1])
 
 
+def test_more_points_are_levelled_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("pointframe.operators.layout.LEVELLED_POINTS_PER_TASK", 500, raising=False)
+    keys = ["1 AS survey_id", "1 AS source_id", "id AS point_index"]
+    levelled = with_detail_level(spark.range(12_000).selectExpr(*keys, "id * 8D AS x", "0D AS y", "0D AS z"))
+    sizes = [row["count"] for row in levelled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 1000
+
+
+def test_more_rows_are_clustered_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pointframe.sources.outputs.SORTED_ROWS_PER_TASK", 500, raising=False)
+    written = write_clustered(spark.range(12_000), str(tmp_path / "table"), ["id"])
+    files = written.groupBy("_metadata.file_name").agg(F.min("id"), F.max("id"), F.count("*")).collect()
+    assert sum(size for *_, size in files) == 12_000
+    assert all(last - first + 1 == size < 1000 for _, first, last, size in files)
+
+
 @pytest.mark.usefixtures("low_limits")
 def test_a_path_and_a_loop_resolve_even_when_positions_are_no_help(spark):
     random = np.random.default_rng(0)
