@@ -14,27 +14,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pointframe.llm.frames import with_fields
-from pointframe.runtime import ship_package
+from pointframe.runtime import limit_batches, ship_package
 
-BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1024
 VECTOR_BLOCK = 4096
 VECTOR_SCHEMA = "block int, numbers binary"
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Ship the package, and send Python small batches unless the session has chosen their size.
-
-    A running task holds several copies of a batch outside the JVM's heap, and texts fill Spark's default of 64 MB.
-    """
     ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    limit_batches(spark)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:

@@ -2,12 +2,14 @@
 
 Files are cut into blocks of records, the blocks are spread over tasks by (source, block), and each is
 decoded by one NumPy call. So a large file is read by many tasks, and many small files by few.
+A task hands its points on as it decodes them, so its memory doesn't depend on how many blocks it gets.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pointframe import storage
 from pointframe.cloud import BLOCK_POINTS, DEFAULT_POINTS_PER_CHUNK, XYZ, require_count, with_chunks, with_notes
 from pointframe.functions.expressions import BOUNDS
-from pointframe.runtime import extend_rows, materialize, scratch_folder, ship_package, task_count
+from pointframe.runtime import extend_rows, limit_batches, materialize, scratch_folder, ship_package, task_count
 from pointframe.sources.las import laz, records
 from pointframe.sources.las.headers import IS_READABLE, OFFSETS, SCALES, Paths, is_inline, read_headers
 from pointframe.sources.las.layout import ATTRIBUTES, FIELDS, RECORD_TAIL, simplest_kind
@@ -90,6 +92,7 @@ def _rated_as_points(blocks: DataFrame) -> DataFrame:
 def spread_blocks(blocks: DataFrame) -> DataFrame:
     """Partition by (source, block). Rows that only locate their data are too small for Spark to size."""
     if _hold_data(blocks):
+        limit_batches(blocks.sparkSession)
         return blocks.repartition("source_id", "block_id")
     total = blocks.selectExpr("sum(block.block_points)").first()[0] or 0
     return blocks.repartition(task_count(blocks.sparkSession, total, POINTS_PER_TASK), "source_id", "block_id")
@@ -108,6 +111,18 @@ def load_block(block: dict) -> bytes:
     return data
 
 
+def _decode_in_runs(blocks: pa.StructArray, attributes: Sequence[str]) -> Iterator[pa.ListArray]:
+    """The records of each ``block`` struct, for a run of blocks at a time. A run has under twice ``BLOCK_POINTS``."""
+    sizes = blocks.field("block_points").to_numpy()
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BLOCK_POINTS, prepend=-1)).tolist()
+    for first, end in pairwise([*firsts, len(blocks)]):
+        parts = [
+            records.decode(load_block(block), block["point_format"], block["record_length"], attributes)
+            for block in blocks[first:end].to_pylist()
+        ]
+        yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.concat_arrays(parts))
+
+
 def decode_blocks(blocks: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """The points of the blocks, without chunks yet, and with the blocks' other columns.
 
@@ -120,12 +135,9 @@ def decode_blocks(blocks: DataFrame, attributes: Sequence[str] = ()) -> DataFram
     extra = [name for name in attributes if name not in STORED]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: {types[name]}' for name in [*STORED, *extra])}>>")
-    def decode_records(batch: pa.Array) -> pa.Array:
-        parts = [
-            records.decode(load_block(block), block["point_format"], block["record_length"], extra)
-            for block in batch.to_pylist()
-        ]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), pa.concat_arrays(parts))
+    def decode_records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from _decode_in_runs(batch, extra)
 
     carried = [name for name in blocks.columns if name not in ("source_id", "block", *SCALES, *OFFSETS)]
     spread = spread_blocks(blocks) if _hold_data(blocks) else _rated_as_points(spread_blocks(blocks))
