@@ -8,6 +8,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from pointframe.cloud import BLOCK_POINTS
+from pointframe.jobs.files.export import las_export
 from pointframe.jobs.files.ingest import las_to_table
 from pointframe.sources.las.reader import spread_blocks
 from tests.support.archives import Archive
@@ -72,3 +73,13 @@ def test_inline_records_reach_python_in_small_batches(spark):
     spread = spread_blocks(blocks.selectExpr("source_id", "block_id", "struct(data) AS block"))
     sizes = [row.size for row in spread.mapInArrow(measure, "size bigint").collect()]
     assert sum(sizes) >= 32 << 20 and max(sizes) < 10 << 20
+
+
+def test_a_large_export_is_read_back_in_small_batches(spark, tables, decoded):
+    grid = {f"{name}_{axis}": value for name, value in (("scale", 1.0), ("offset", 0.0)) for axis in "xyz"}
+    source = {"source_id": 1, "survey_id": 1, "file_path": "1.las", "las_version": "1.2", "point_format": 0, **grid}
+    folder, size = tables(sources=[source]), (spark.sparkContext.defaultParallelism + 1) * BLOCK_POINTS
+    cloud = spark.range(size).selectExpr("1L AS source_id", "id AS point_index", "id + 0D AS x", "0D AS y", "0D AS z")
+    cloud.write.parquet(f"{folder}/points.parquet")
+    assert count_and_matches(las_export(spark, folder), "stored_x = out_index") == (size, size)
+    assert max(decoded.value) < 2 * BLOCK_POINTS
