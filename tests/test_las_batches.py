@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointframe.cloud import BLOCK_POINTS
 from pointframe.jobs.files.export import las_export
 from pointframe.jobs.files.ingest import las_to_table
+from pointframe.jobs.files.submitted import las_stage_list_job
 from pointframe.sources.las.reader import spread_blocks
 from tests.support.archives import Archive
 from tests.support.awkward_rows import at
@@ -83,3 +84,11 @@ def test_a_large_export_is_read_back_in_small_batches(spark, tables, decoded):
     cloud.write.parquet(f"{folder}/points.parquet")
     assert count_and_matches(las_export(spark, folder), "stored_x = out_index") == (size, size)
     assert max(decoded.value) < 2 * BLOCK_POINTS
+
+
+def test_many_requests_for_one_file_are_run_in_small_batches(spark, tables, decoded):
+    common = {"file_id": 0, "may_overwrite": False, "stages": ["translate=0,0,5"], "submitted_at": at(0)}
+    requests = [{"request_id": n, **common} for n in range(COPIES)]
+    points = las_stage_list_job(spark, tables(las_files=deliveries(1), job_requests=requests))
+    assert count_and_matches(points, "round(z, 6) = point_index + 5") == (COPIES * FILE_POINTS,) * 2
+    assert max(decoded.value) < 2 * BLOCK_POINTS
