@@ -11,6 +11,7 @@ from pointframe.cloud import BLOCK_POINTS
 from pointframe.jobs.files.export import las_export
 from pointframe.jobs.files.ingest import las_to_table
 from pointframe.jobs.files.submitted import las_stage_list_job
+from pointframe.jobs.files.transform import las_reproject_thin_job
 from pointframe.sources.las.reader import spread_blocks
 from tests.support.archives import Archive
 from tests.support.awkward_rows import at
@@ -92,3 +93,9 @@ def test_many_requests_for_one_file_are_run_in_small_batches(spark, tables, deco
     points = las_stage_list_job(spark, tables(las_files=deliveries(1), job_requests=requests))
     assert count_and_matches(points, "round(z, 6) = point_index + 5") == (COPIES * FILE_POINTS,) * 2
     assert max(decoded.value) < 2 * BLOCK_POINTS
+
+
+def test_many_files_are_thinned_in_small_batches(spark, tables, decoded):
+    points = las_reproject_thin_job(spark, tables(las_files=deliveries(COPIES)))
+    assert count_and_matches(points, "round(z, 6) = 3 * out_index + 3") == (COPIES * (FILE_POINTS // 3),) * 2
+    assert max(decoded.value) < 2 * BLOCK_POINTS
