@@ -151,8 +151,9 @@ def _trained(model: MaskedModel, texts: DataFrame, training: Training) -> Masked
         network = WindowNetwork(start.architecture, start.parameters)
         for contexts, ids, _ in (start.examples(part) for batch in batches for _, part in text_slices(batch["text"])):
             hidden = random.permutation(np.flatnonzero(random.random(len(ids)) < training.mask_rate))
+            contexts, ids = contexts.take(hidden, axis=0), ids.take(hidden)
             for first in range(0, len(hidden), training.batch_size):
-                chosen = hidden[first : first + training.batch_size]
+                chosen = slice(first, first + training.batch_size)
                 network.learn(contexts[chosen], ids[chosen], training.learning_rate)
             taught += len(hidden)
         if taught:

@@ -14,6 +14,7 @@ import numpy as np
 from pointframe.llm.texts import offsets, owners
 
 _SCORING_BATCH = 2048
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -43,13 +44,36 @@ class Architecture:
         return np.stack([padded[places + step] for step in range(-self.radius, self.radius + 1) if step], axis=1)
 
 
+def _aligned_zeros(size: int) -> np.ndarray:
+    """Floats that start on a cache line, so that a row of 16 lies in one line rather than two."""
+    spare = np.zeros(size + _CACHE_LINE, np.float32)
+    return spare[-spare.ctypes.data % _CACHE_LINE // spare.itemsize :][:size]
+
+
+def _outer_products(left: np.ndarray, right: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Of each pair of rows. NumPy leaves the products to BLAS only if zeros pad their inner dimension to two."""
+    columns = np.zeros((*left.shape, 2), np.float32)
+    rows = np.zeros((len(right), 2, right.shape[1]), np.float32)
+    columns[:, :, 0], rows[:, 0] = left, right
+    return np.matmul(columns, rows, out=out)
+
+
+def _add_rows(layer: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+    """Add ``steps`` to the layer's ``rows``, which may repeat. As complex numbers, two columns are added at once."""
+    kind = np.float32 if layer.shape[1] % 2 else np.complex64
+    for column, values in zip(layer.view(kind).T, steps.view(kind).T):
+        np.add.at(column, rows, values)
+
+
 class WindowNetwork:
     """The layers, as views of one flat vector of ``parameters``, so that whole models can be averaged."""
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray | None = None):
         bounds = offsets([rows * columns for rows, columns in architecture.shapes()])
         self.architecture = architecture
-        self.parameters = np.zeros(bounds[-1], np.float32) if parameters is None else parameters.astype(np.float32)
+        self.parameters = _aligned_zeros(bounds[-1])
+        if parameters is not None:
+            self.parameters[:] = parameters
         self._layers = list(map(np.reshape, np.split(self.parameters, bounds[1:-1]), architecture.shapes()))
         self._embeddings, self._hidden, self._hidden_bias, self._nodes, self._node_bias = self._layers
         self._squares = [np.ones(len(layer), np.float32) for layer in self._layers]
@@ -90,16 +114,22 @@ class WindowNetwork:
         inputs, hidden, paths, nodes, margins = self._forward(contexts, targets)
         at_logits = self._turns.take(targets, axis=0) * (0.5 - 0.5 * np.tanh(margins / 2))
         at_hidden = np.matmul(at_logits[:, None, :], nodes)[:, 0] * (1 - hidden * hidden)
+        at_weights = inputs.T @ at_hidden
+        # The large gradients overwrite ``inputs`` and ``nodes`` to stay in the cache. None stands for every row once.
         gradients = [
-            (contexts, at_hidden @ self._hidden.T),
-            (np.arange(len(self._hidden)), inputs.T @ at_hidden),
-            (np.arange(1), at_hidden.sum(axis=0)),
-            (paths, np.einsum("ij,ik->ijk", at_logits, hidden)),
-            (paths, at_logits),
+            (contexts.ravel(), np.matmul(at_hidden, self._hidden.T, out=inputs)),
+            (None, at_weights),
+            (None, at_hidden.sum(axis=0)),
+            (paths.ravel(), _outer_products(at_logits, hidden, out=nodes)),
+            (paths.ravel(), at_logits),
         ]
         for layer, squares, (rows, gradient) in zip(self._layers, self._squares, gradients):
-            rows, width = rows.ravel(), layer.shape[1]
-            gradient = gradient.reshape(len(rows), width)
-            np.add.at(squares, rows, np.einsum("ij,ij->i", gradient, gradient))
-            gradient = gradient * (rate / np.sqrt(squares.take(rows)))[:, None]
-            np.add.at(layer.reshape(-1), np.add.outer(rows * width, np.arange(width)).ravel(), gradient.ravel())
+            gradient = gradient.reshape(-1, layer.shape[1])
+            squared = np.einsum("ij,ij->i", gradient, gradient)
+            if rows is None:
+                squares += squared
+                layer += gradient * (rate / np.sqrt(squares))[:, None]
+            else:
+                np.add.at(squares, rows, squared)
+                gradient *= (rate / np.sqrt(squares.take(rows)))[:, None]
+                _add_rows(layer, rows, gradient)

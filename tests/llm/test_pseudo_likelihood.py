@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -46,6 +47,49 @@ def test_a_step_moves_every_parameter_the_way_of_its_numerical_gradient():
     assert ((step[matters] / gradient[matters] > 0.4) & (step[matters] / gradient[matters] < 1.02)).all()
 
 
+@pytest.mark.parametrize("architecture", [TINY, SMALL])
+def test_steps_equal_adagrad_worked_out_token_by_token(architecture):
+    rng, n_ids = np.random.default_rng(2), architecture.n_ids
+    layers = [rng.normal(0, 0.3, shape) for shape in architecture.shapes()]
+    embeddings, weights, bias, nodes, node_bias = layers
+    network = WindowNetwork(architecture, np.concatenate(layers, axis=None))
+    squares = [np.ones(len(layer)) for layer in layers]
+    for _ in range(3):
+        contexts, targets = rng.integers(0, n_ids + 1, (40, 4)), rng.integers(0, n_ids, 40)
+        gradients, at_weights, at_bias = [], 0, 0
+        for context, target in zip(contexts, targets):
+            inputs = embeddings[context].ravel()
+            hidden, at_hidden, node = np.tanh(inputs @ weights + bias[0]), 0, n_ids + target
+            while node > 1:
+                node, turn = divmod(node, 2)
+                error = turn - 1 / (1 + np.exp(-nodes[node] @ hidden - node_bias[node]))
+                gradients += [(3, node, error * hidden), (4, node, error)]
+                at_hidden += error * nodes[node] * (1 - hidden**2)
+            gradients += [(0, *pair) for pair in zip(context, (weights @ at_hidden).reshape(4, -1))]
+            at_weights, at_bias = at_weights + np.outer(inputs, at_hidden), at_bias + at_hidden
+        gradients += [(1, *pair) for pair in enumerate(at_weights)] + [(2, 0, at_bias)]
+        for layer, row, gradient in gradients:
+            squares[layer][row] += gradient @ gradient
+        for layer, row, gradient in gradients:
+            layers[layer][row] += 0.3 * gradient / math.sqrt(squares[layer][row])
+        network.learn(contexts, targets, 0.3)
+    np.testing.assert_allclose(network.parameters, np.concatenate(layers, axis=None), rtol=0, atol=1e-4)
+
+
+def test_a_step_holds_the_vectors_of_its_paths_only_once():
+    architecture, size = Architecture(), Training().batch_size
+    network, ids = WindowNetwork(architecture), np.random.default_rng(3).integers(0, architecture.n_ids, size)
+    contexts = architecture.contexts(ids, np.array([0, size]))
+    tracemalloc.start()
+    try:
+        network.learn(contexts, ids, 0.3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Everything else in a step takes less than twice as much as those vectors.
+    assert peak < 3 * size * architecture.id_bits * architecture.hidden_size * network.parameters.itemsize
+
+
 def test_contexts_leave_out_the_token_and_other_texts():
     contexts = TINY.contexts(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4]))
     assert contexts.tolist() == [[16, 16, 2, 3], [16, 1, 3, 16], [1, 2, 16, 16], [16, 16, 16, 16]]
