@@ -22,7 +22,7 @@ COPIES, FILE_POINTS = 200, 1000
 
 @pytest.fixture
 def decoded(spark, monkeypatch):
-    """Gathers how many points are in each batch that the decoder hands to Spark."""
+    """Gathers how many points are in each batch that the decoder hands to Spark. One task gets all inline blocks."""
     sizes, arrow_udf = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), F.arrow_udf
 
     def note(batch):
@@ -38,7 +38,10 @@ def decoded(spark, monkeypatch):
         return noting if function.__name__ == "decode_records" else function
 
     monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda function: arrow_udf(kind)(watched(function)))
-    return sizes
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    yield sizes
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 @pytest.fixture
