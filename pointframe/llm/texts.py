@@ -105,11 +105,12 @@ def hash_spans(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """A uint64 hash of the content of each of the ascending spans.
 
     It is a polynomial, taken from differences of running sums. Long spans, where polynomials modulo 2^64 have
-    known collisions, go through xxHash.
+    known collisions, go through xxHash. So do spans that end in NUL after their second character: it adds only
+    to the length, which has the same weight as that character.
     """
     rising, falling = _powers(_MULTIPLIER), _powers(pow(_MULTIPLIER, -1, 1 << 64))
     hashes = (ends - starts).astype(np.uint64)
-    long_spans = np.flatnonzero(hashes > _LONG_SPAN)
+    weak_spans = np.flatnonzero((hashes > _LONG_SPAN) | ((hashes > 2) & (points.take(ends - 1) == 0)))
     sums = np.zeros(len(rising) + 1, np.uint64)
     for origin in range(0, len(points), _HASH_BLOCK):
         block = points[origin : origin + len(rising)]
@@ -117,7 +118,7 @@ def hash_spans(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         inside = slice(*np.searchsorted(starts, [origin, origin + _HASH_BLOCK]))
         first = starts[inside] - origin
         hashes[inside] += (sums.take(ends[inside] - origin, mode="clip") - sums[first]) * falling[first + 1]
-    for span in long_spans:
+    for span in weak_spans:
         hashes[span] = xxhash.xxh3_64_intdigest(points[starts[span] : ends[span]].tobytes())
     return scramble(hashes)
 

@@ -22,6 +22,13 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
 
 
+def test_trailing_nuls_do_not_make_up_for_another_letter():
+    # The corrupted words are made up for the test.
+    words = ["ac", "ab\x00", "aa\x00\x00", "a", "a\x00", "\x00", "\x00\x01", "\x00\x00\x00"]
+    hashes = hashed_words(words * 2)
+    assert hashes[: len(words)] == hashes[len(words) :] and len(set(hashes)) == len(words)
+
+
 def test_hashes_hold_across_blocks_and_for_long_words():
     thue_morse = "".join("ab"[n.bit_count() % 2] for n in range(4096))
     text = " ".join([prose(40_000, 0), thue_morse, thue_morse.translate(str.maketrans("ab", "ba")), "x" * 200_000] * 2)
